@@ -1,0 +1,91 @@
+"""Track filters in which each fix is judged by the outcome for the one before."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.functions.clock import MICROS_PER_SECOND, micros
+from wakeline.functions.geo import wrap_deg
+from wakeline.functions.local_geo import metres_between
+from wakeline.operators.tracks import FIX_COLUMNS
+from wakeline.plans.ordered import Ordered, running_count
+from wakeline.plans.recurrence import Recurrence, State, run_recurrence
+from wakeline.rules import CLEANING, TrackRules
+
+
+def despike(tracks: Ordered, rules: TrackRules = CLEANING) -> DataFrame:
+    """Keep the fixes that the vessel could have reached from the last one kept.
+
+    Unlike the noise flag, this does not also cost the good fix after a spike. `prev_seq` names the kept fix
+    before, and `skipped` counts the fixes dropped since.
+    """
+    gap_us, limit_kmh = micros(rules.gap), rules.noise_kmh
+
+    def advance(kept: State, fix: tuple) -> tuple[State, tuple]:
+        if kept is None:
+            return fix, (None, 0)
+        kept_us, kept_latitude, kept_longitude, kept_seq, kept_no = kept
+        now_us, latitude, longitude, _, fix_no = fix
+        if now_us - kept_us <= gap_us:
+            seconds = (now_us - kept_us) // MICROS_PER_SECOND
+            metres = metres_between(kept_latitude, kept_longitude, latitude, longitude) if seconds else math.inf
+            if metres / max(seconds, 1) * 3.6 > limit_kmh:
+                return kept, (None, None)
+        return fix, (kept_seq, fix_no - kept_no - 1)
+
+    inputs = {"micros": F.unix_micros("ts")} | {
+        name: F.col(name) for name in ("latitude", "longitude", "seq", "fix_no")
+    }
+    recurrence = Recurrence(advance, inputs, "prev_seq bigint, skipped bigint")
+    judged = run_recurrence(tracks.scan(fix_no=running_count()), recurrence, FIX_COLUMNS)
+    return judged.where(F.col("skipped").isNotNull())
+
+
+@dataclass(frozen=True)
+class KalmanNoise:
+    """Variances of a constant-velocity Kalman filter. Only their ratios matter."""
+
+    initial: float = 100.0
+    process: float = 0.01
+    measurement: float = 100.0
+
+
+def smooth(stored: Ordered, noise: KalmanNoise = KalmanNoise()) -> DataFrame:
+    """Filter each session's positions forward with a constant-velocity Kalman filter.
+
+    Both coordinates share one covariance. Estimates are kept as offsets from the latest fix, so the date line
+    is no special place.
+    """
+    initial, process, measurement = noise.initial, noise.process, noise.measurement
+
+    def advance(state: State, fix: tuple) -> tuple[State, tuple]:
+        session, now_us, latitude, longitude = fix
+        if state is None or state[0] != session:
+            return (*fix, 0.0, 0.0, 0.0, 0.0, initial, 0.0, initial), (0.0, 0.0)
+        _, then_us, old_latitude, old_longitude, north, east, north_rate, east_rate, var, cov, rate_var = state
+        dt = (now_us - then_us) / MICROS_PER_SECOND
+        var += dt * (2 * cov + dt * (rate_var + process * dt / 3))
+        cov += dt * (rate_var + process * dt / 2)
+        rate_var += process * dt
+        north += north_rate * dt - (latitude - old_latitude)
+        east += east_rate * dt - math.remainder(longitude - old_longitude, 360.0)
+        retained, rate_gain = measurement / (var + measurement), cov / (var + measurement)
+        offsets = (north * retained, east * retained)
+        rates = (north_rate - north * rate_gain, east_rate - east * rate_gain)
+        return (*fix, *offsets, *rates, var * retained, cov * retained, rate_var - cov * rate_gain), offsets
+
+    inputs = {
+        "session": F.unix_micros("session_start"),
+        "micros": F.unix_micros("ts"),
+        "latitude": F.col("latitude"),
+        "longitude": F.col("longitude"),
+    }
+    return run_recurrence(stored, Recurrence(advance, inputs, "north double, east double"), FIX_COLUMNS).select(
+        "seq",
+        "mmsi",
+        "ts",
+        (F.col("latitude") + F.col("north")).alias("smooth_latitude"),
+        wrap_deg(F.col("longitude") + F.col("east")).alias("smooth_longitude"),
+    )

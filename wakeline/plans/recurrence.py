@@ -1,0 +1,115 @@
+"""Recurrences along ordered rows, where each result depends on the one before and no window function helps.
+
+Slices of a hot key run in parallel by speculation. Each first runs as if it began the key, and then again
+from the state that its predecessor left, until no state changes. The outcome equals a sequential run. Filters
+that forget their past, as those of a track do, settle in two or three passes.
+"""
+
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from wakeline.plans.batches import group_starts
+from wakeline.plans.lineage import computed_once
+from wakeline.plans.ordered import SLICE, Ordered
+
+State = Sequence[float] | None
+
+
+@dataclass(frozen=True)
+class Recurrence:
+    """`advance(state, row)` returns the next state and a tuple of `outputs` for a tuple of `inputs`.
+
+    A state is a short tuple of finite numbers, or None before a key's first row. Inputs are non-null numbers.
+    """
+
+    advance: Callable[[State, tuple], tuple[State, tuple]]
+    inputs: Mapping[str, Column]
+    outputs: str
+
+
+def run_recurrence(ordered: Ordered, recurrence: Recurrence, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns of every row, followed by the recurrence's outputs for it."""
+    advance, keys = recurrence.advance, ordered.slice_keys
+    inputs = [f"_in_{name}" for name in recurrence.inputs]
+    rows = (
+        ordered.rows.withColumns(dict(zip(inputs, recurrence.inputs.values())))
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, *ordered.order)
+    )
+    entries = {}
+    if ordered.is_sliced:
+        entries = _settle(computed_once(rows.where(ordered.is_hot).select(*keys, *inputs)), advance, keys, inputs)
+    outputs = StructType.fromDDL(recurrence.outputs)
+    arrow_types = [to_arrow_type(field.dataType) for field in outputs]
+    names = [*keep, *outputs.names]
+
+    def with_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, results, _ in _walk(batches, advance, keys, inputs, entries):
+            added = [pa.array(values, kind) for values, kind in zip(zip(*results), arrow_types)]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), *added], names)
+
+    schema = StructType([*rows.select(*keep).schema, *outputs])
+    return rows.select(*dict.fromkeys([*keys, *keep, *inputs])).mapInArrow(with_outputs, schema)
+
+
+def _walk(batches, advance, keys, inputs, entries) -> Iterator[tuple[pa.RecordBatch, list, dict]]:
+    """Yield each batch with its rows' outputs and the state that each of its slices has reached."""
+    current, state = None, None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        starts = group_starts(batch, keys)
+        names = zip(*(batch[key].take(starts).to_pylist() for key in keys))
+        rows = list(zip(*(batch[name].to_numpy().tolist() for name in inputs)))
+        results, reached = [], {}
+        for name, (start, end) in zip(names, pairwise([*starts, batch.num_rows])):
+            if name != current:
+                current, state = name, entries.get(name)
+            for row in rows[start:end]:
+                state, result = advance(state, row)
+                results.append(result)
+            reached[name] = state
+        yield batch, results, reached
+
+
+def _settle(hot: DataFrame, advance, keys: Sequence[str], inputs: Sequence[str]) -> dict[tuple, State]:
+    """The true state at the start of each slice. Only one small state per slice leaves the tasks."""
+
+    def exits(rows: DataFrame, entries: dict) -> dict[tuple, State]:
+        def final_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            states = {}
+            for _, _, reached in _walk(batches, advance, keys, inputs, entries):
+                states.update(reached)
+            yield pa.record_batch([pa.array(map(json.dumps, states.items()), pa.string())], ["exit"])
+
+        found = (json.loads(row.exit) for row in rows.mapInArrow(final_states, "exit string").collect())
+        return {tuple(name): state for name, state in found}
+
+    runs = {name: (None, state) for name, state in exits(hot, {}).items()}
+    while True:
+        entries = _chain(runs)
+        stale = {name[-1] for name, entry in entries.items() if entry != runs[name][0]}
+        if not stale:
+            return entries
+        rerun = exits(hot.where(f"{SLICE} IN ({', '.join(map(str, stale))})"), entries)
+        runs.update({name: (entries[name], state) for name, state in rerun.items()})
+
+
+def _chain(runs: dict[tuple, tuple[State, State]]) -> dict[tuple, State]:
+    """Guess each slice's entry from the latest runs. One that left its state alone is assumed to pass any on."""
+    entries = {}
+    for _, slices in groupby(sorted(runs), key=lambda name: name[:-1]):
+        state = None
+        for name in slices:
+            entries[name] = state
+            entered, left = runs[name]
+            if left != entered:
+                state = left
+    return entries

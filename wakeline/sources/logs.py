@@ -1,0 +1,60 @@
+"""Growing log files as a table of appends. Spark's file source would ignore what is added to a known file."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from wakeline.plans.lineage import computed_once
+from wakeline.plans.sizing import shuffle_partitions
+from wakeline.schemas import FILE_APPENDS
+from wakeline.sinks.tables import AppendTable, UpsertTable
+from wakeline.sources.folder import Folder
+from wakeline.sources.line_files import open_store, relative_path
+
+
+def capture_appends(spark: SparkSession, source: str, output: str, *, chunk_bytes: int = 2**16) -> AppendTable:
+    """Add to `output/appends` the bytes that the files below `source` have gained since the last call.
+
+    New bytes are read in parallel chunks, each numbered by its offset in its file. Files must only grow.
+    Each call adds one batch, whose files a reader has to take together to see the chunks in order.
+    """
+    appends = AppendTable(spark, f"{output}/appends")
+    sizes = UpsertTable(spark, f"{output}/sizes", ["file_path"])
+    logs = Folder(spark, source)
+    if not logs.exists():
+        return appends
+    for batch in sorted(set(appends.batches()) - set(sizes.batches())):
+        end = F.max(F.col("append_no") + F.length("chunk")).alias("captured")
+        sizes.merge(batch, appends.read(batch).groupBy("file_path").agg(end))
+
+    files = (
+        spark.read.format("binaryFile")
+        .load(source, recursiveFileLookup=True)
+        .select(
+            relative_path(F.col("_metadata.file_path"), logs).alias("file_path"),
+            F.col("modificationTime").alias("appended_at"),
+            "length",
+        )
+    )
+    captured = F.lit(0).cast("bigint")
+    if sizes.batches():
+        files, captured = files.join(sizes.read(), "file_path", "left"), F.zeroifnull("captured")
+    offsets = F.sequence(captured, F.col("length") - 1, F.lit(chunk_bytes))
+    ranges = computed_once(files.where(F.col("length") > captured).withColumn("append_no", F.explode(offsets)))
+    root = logs.uri
+
+    def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+        for batch in batches:
+            for index, wanted in enumerate(batch.select(["file_path", "append_no", "length"]).to_pylist()):
+                with store.open_input_file(f"{base}/{wanted['file_path']}") as log:
+                    chunk = log.read_at(min(chunk_bytes, wanted["length"] - wanted["append_no"]), wanted["append_no"])
+                origin = batch.select(["file_path", "append_no", "appended_at"]).slice(index, 1)
+                yield origin.append_column("chunk", pa.array([chunk], pa.binary()))
+
+    if not ranges.isEmpty():
+        spread = ranges.repartition(shuffle_partitions(spark), "file_path", "append_no")
+        appends.append(len(appends.batches()), spread.mapInArrow(read_chunks, FILE_APPENDS))
+    return appends
