@@ -14,7 +14,7 @@ STOP_ALERT = "LongTermStop Event"
 TAP_LABEL = "Stream Value: "
 
 LINE_END = r"\r\n|\n|\r"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _PADDING = r"[\x00-\x20]"
 _NUMBER = rf"\A{_PADDING}*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}*+\z"

@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fraction and is then read as epoch seconds or milliseconds. Coordinates are not range-checked. Works on
     streams too.
     """
-    fields = F.split("line", ",", 5)
+    fields = F.col("_values")
     values = F.struct(
         F.size(fields).alias("_fields"),
         text.finite_number(F.get(fields, 0)).try_cast("bigint").alias("_epoch"),
@@ -49,9 +49,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(ts.isNull(), "bad_time")
         .when(F.col("latitude").isNull() | F.col("longitude").isNull(), "bad_position")
     )
-    # Filters are not pushed through a generator, so each line is parsed once, whatever is asked of it later.
+    # Filters are neither pushed through an outer generator nor inferred from it, so each line is parsed once.
     return (
-        lines.select("*", F.inline(F.array(values)))
+        lines.withColumn("_values", F.split("line", ",", 5))
+        .withColumn("_values", F.array(values))
+        .select(*lines.columns, F.inline_outer("_values"))
         .withColumns({"ts": ts, "in_milliseconds": ~text.is_epoch_seconds(F.col("_epoch")), "reason": reason})
         .withColumn("line", F.when(F.col("reason").isNotNull(), line))
         .drop("_fields", "_epoch")

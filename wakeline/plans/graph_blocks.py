@@ -20,8 +20,11 @@ from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import SLICE, Ordered
 from wakeline.plans.sizing import shuffle_partitions
 
+# Every cut through a component costs further passes, so blocks are larger than other slices.
+_COARSENESS = 8
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank `score` of each `node` of `edges(node, target, weight)`, to a relative `tolerance`.
 
     One walker starts at every node and goes on with probability `damping`. Scores are the nodes' shares of
@@ -102,7 +105,7 @@ def _in_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     loops = components.withColumns({"target": F.col("node"), "weight": F.lit(0)})
     labelled = computed_once(salted_join(edges, components, ["node"]).unionByName(loops))
     block = F.pmod(F.xxhash64("component", SLICE), F.lit(4 * shuffle_partitions(edges.sparkSession)))
-    blocks = Ordered.of(labelled, ["component"], ["node"]).rows.select(
+    blocks = Ordered.of(labelled, ["component"], ["node"], coarseness=_COARSENESS).rows.select(
         block.alias("block"), "node", "target", "weight"
     )
     return blocks, blocks.where(F.col("node") == F.col("target")).select("block", "node")

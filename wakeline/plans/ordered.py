@@ -10,9 +10,10 @@ gets exactly the plain window plan.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.sizing import slice_rows
@@ -20,7 +21,7 @@ from wakeline.plans.sizing import slice_rows
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 64
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_MAX_SAMPLE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -127,10 +128,14 @@ def running_max(value: Column | str, *, inclusive: bool = True) -> Scan:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the hot keys of a table are cut: sorted (key hash, order) points, each as a JSON object."""
+    """Where the hot keys of a table are cut: a sorted array of `count` (key hash, order) structs.
+
+    There are about `MAX_SLICES` at most. The array is a subquery, as a literal would swell every printed plan.
+    """
 
     hot_hashes: tuple[int, ...] = ()
-    points: tuple[str, ...] = ()
+    count: int = 0
+    points: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -144,19 +149,26 @@ class Ordered:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        like: DataFrame | None = None,
+        coarseness: int = 1,
     ) -> "Ordered":
         """Order `rows` within `keys`; without keys, the whole table is one sequence.
 
         Finding hot keys counts and samples the table. If `rows` is costly to compute, pass as `like` a cheap
-        frame whose key and order columns are distributed about the same.
+        frame whose key and order columns are distributed about the same. `coarseness` multiplies the smallest
+        slice, for work in which every cut is costly.
         """
-        cuts = _choose_cuts(rows if like is None else like, keys, order)
+        cuts = _choose_cuts(rows if like is None else like, keys, order, coarseness)
         return cls(rows, tuple(keys), tuple(order), cuts).with_rows(rows)
 
     @property
     def is_sliced(self) -> bool:
-        return bool(self.cuts.points)
+        return bool(self.cuts.hot_hashes)
 
     @property
     def is_hot(self) -> Column:
@@ -173,14 +185,12 @@ class Ordered:
         """Other rows with the same key and order columns, cut at the same points."""
         if not self.is_sliced:
             return replace(self, rows=rows.withColumn(SLICE, F.lit(0)))
-        rows = rows.withColumns({"_point": F.when(self.is_hot, _point(self.keys, self.order)), SLICE: F.lit(0)})
-        points = F.from_json(
-            F.lit(f"[{','.join(self.cuts.points)}]"), ArrayType(rows.schema["_point"].dataType), _EXACT_JSON
-        )
+        point = F.struct(F.expr(_key_hash_sql(self.keys)).alias("_key_hash"), *self.order)
+        rows = rows.withColumns({"_point": F.when(self.is_hot, point), SLICE: F.lit(0)})
         # A binary search for the number of cuts at or before the row, one projection per step.
-        for power in reversed(range(len(self.cuts.points).bit_length())):
+        for power in reversed(range(self.cuts.count.bit_length())):
             further = F.col(SLICE) + 2**power
-            reached = F.get(points, further - 1) <= F.col("_point")
+            reached = F.col("_point") >= F.get(self.cuts.points, further - 1)
             rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
         return replace(self, rows=rows.drop("_point"))
 
@@ -232,26 +242,25 @@ def _key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.expr(_key_hash_sql(keys)).alias("key_hash"), *order)
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
-    """Cut every key that would fill two slices or more. Sample and cuts are bounded by `MAX_SLICES`."""
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarseness: int) -> Cuts:
+    """Cut every key that would fill two slices or more, judging by a sample of about `_MAX_SAMPLE` at most."""
     total = rows.count()
-    size = slice_rows(rows.sparkSession, total)
+    size = slice_rows(rows.sparkSession, total, coarseness)
     if total < 2 * size:
         return Cuts()
-    stride = min(_SAMPLES_PER_SLICE, size)
-    of_key = Window.partitionBy("point.key_hash")
-    found = (
-        rows.sample(fraction=stride / size, seed=0)
-        .select(_point(keys, order).alias("point"))
-        .withColumns(
-            {"rank": F.row_number().over(of_key.orderBy("point")), "sampled": F.count("*").over(of_key)}
-        )
-        .where((F.col("rank") % stride == 0) & (F.col("sampled") >= 2 * stride))
-        .select("point.key_hash", "rank", F.to_json("point", _EXACT_JSON).alias("text"))
-        .collect()
+    stride = min(_SAMPLES_PER_SLICE, size, _MAX_SAMPLE * size // total)
+    sample = (
+        rows.select(F.expr(_key_hash_sql(keys)).alias("_key_hash"), *order)
+        .sample(fraction=stride / size, seed=0)
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ("_key_hash", *order)])
     )
-    return Cuts(tuple({cut.key_hash for cut in found}), tuple(cut.text for cut in sorted(found)))
+    hashes, starts, counts = np.unique(sample["_key_hash"].to_numpy(), return_index=True, return_counts=True)
+    is_hot = counts >= 2 * stride
+    if not is_hot.any():
+        return Cuts()
+
+    chosen = [np.arange(start, start + count, stride)[1:] for start, count in zip(starts[is_hot], counts[is_hot])]
+    points = sample.take(np.concatenate(chosen)).to_struct_array().combine_chunks()
+    one_row = pa.table({"points": pa.ListArray.from_arrays([0, len(points)], points)})
+    return Cuts(tuple(hashes[is_hot].tolist()), len(points), rows.sparkSession.createDataFrame(one_row).scalar())

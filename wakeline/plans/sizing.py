@@ -18,7 +18,7 @@ def min_slice_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
 
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
+def slice_rows(spark: SparkSession, total_rows: int, coarseness: int = 1) -> int:
     """Rows per slice such that a few slices fill a shuffle partition and hashing evens them out."""
     slices = min(4 * shuffle_partitions(spark), MAX_SLICES)
-    return max(min_slice_rows(spark), -(-total_rows // slices))
+    return max(coarseness * min_slice_rows(spark), -(-total_rows // slices))

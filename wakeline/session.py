@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Long-running streams cut lineage in every batch; this lets Spark drop the checkpoints it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch compiles more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

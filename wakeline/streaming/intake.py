@@ -37,7 +37,7 @@ def parsed_fixes(step: Step, batch: DataFrame, quarantine: AppendTable) -> DataF
     parsed = parse_lines(fresh_lines(step, batch))
     if not step.is_final:
         parsed = computed_once(parsed)
-        quarantine.append(step.number, invalid_lines(parsed))
+        step.alongside(lambda: quarantine.append(step.number, invalid_lines(parsed)))
     return valid_fixes(parsed)
 
 

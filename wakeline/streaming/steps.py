@@ -3,9 +3,11 @@
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,16 +73,18 @@ class Step:
     is retried, so sinks can use them to recognize a repeat.
     """
 
-    def __init__(self, memory: "_Memory", number: int, manifest: dict) -> None:
+    def __init__(self, memory: "_Memory", number: int, manifest: dict, pool: Executor) -> None:
         self.number = number
         self.is_final = number % 2 == 1
         self.delivery = f"{number:010d}-{memory.job_id}"
         self.values: dict = manifest["values"]
         self._tables: dict = manifest["tables"]
-        self._memory = memory
+        self._memory, self._pool = memory, pool
+        self._writes: list[tuple[str | None, Future]] = []
 
     def recall(self, name: str, since: int | None = None) -> DataFrame | None:
         """A remembered table, or None. With `since`, only the parts that are needed until then or later."""
+        self.wait(name)
         table = self._tables.get(name, {"parts": {}})
         folder = self._memory.folder
         paths = [folder.path_of(part) for part, until in table["parts"].items() if since is None or until >= since]
@@ -104,14 +108,26 @@ class Step:
 
     def add(self, name: str, rows: DataFrame, until: int) -> None:
         """Add a part to a table without rewriting the others. `until` bounds its rows in time."""
+        part = self._memory.new_part(name)
         table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": {}})
-        table["parts"][self._memory.store(name, rows)] = until
+        table["parts"][part.name] = until
+        self.alongside(lambda: rows.write.parquet(part.path), name)
 
     def forget(self, name: str, before: int) -> None:
         """Drop the parts of a table that were added with an earlier `until`."""
         if table := self._tables.get(name):
             table["parts"] = {part: until for part, until in table["parts"].items() if until >= before}
 
+    def alongside(self, write: Callable[[], object], name: str | None = None) -> None:
+        """Start a write that runs beside the rest of the step. The step is not committed unless it succeeds."""
+        self._writes.append((name, self._pool.submit(inheritable_thread_target(self._memory.folder.spark)(write))))
+
+    def wait(self, name: str | None = None) -> None:
+        """Wait for the writes of one table, or for all."""
+        for written, future in self._writes:
+            if name in (None, written):
+                future.result()
+
 
 class _Memory:
     """The folder that holds a job's remembered tables and one manifest per committed step."""
@@ -128,17 +144,19 @@ class _Memory:
                 self.last_step, self._manifest = int(name.split("-")[1]), folder.child(name).read_note(_MANIFEST)
                 break
 
-    def store(self, name: str, rows: DataFrame) -> str:
-        self._made.append(part := self.folder.owned_child(name))
-        rows.write.parquet(part.path)
-        return part.name
+    def new_part(self, table: str) -> Folder:
+        self._made.append(self.folder.owned_child(table))
+        return self._made[-1]
 
     def run(self, number: int, advance: Callable[[Step], None]) -> None:
         """Run and commit a step unless it is committed already, then remove what this run no longer needs."""
         if number <= self.last_step:
             return
         manifest = json.loads(self._manifest)
-        advance(Step(self, number, manifest))
+        with ThreadPoolExecutor() as pool:
+            step = Step(self, number, manifest, pool)
+            advance(step)
+            step.wait()
         commit = self.folder.owned_child(f"step-{number:010d}")
         commit.write_note(_MANIFEST, json.dumps(manifest))
         self.last_step, self._manifest = number, json.dumps(manifest)
