@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from tests.building import at, write_parquet
+from wakeline.functions.text import BYTE_ORDER_MARK
 from wakeline.schemas import TABLES
 
 HOT_ID = "000000000"
@@ -24,8 +25,8 @@ BAD_LINES = (
     "1614960000,1,NaN,2",
     "1614960000,1,1e999,2",
     "1614960000,1,1d,0x1p3",
-    "1614960000,1,1 ,2",
-    "1614960000,1,٣,2",
+    "1614960000,1,1\N{NO-BREAK SPACE},2",
+    "1614960000,1,\N{ARABIC-INDIC DIGIT THREE},2",
     "1614960000,1,.,2",
     '"1614960000","1","1","2"',
     "1e30,1,1,2",
@@ -142,12 +143,12 @@ def _joined(dice: random.Random, lines: list[str]) -> str:
 
 def _files(dice: random.Random, lines: list[tuple]) -> list[tuple]:
     names = ("{}.csv", "{}.csv", "_{}.csv", "{} a+b%20[1]:*.gz", "{}/" + "long" * 70, "{}å.csv")
-    files = [("relay/empty.csv", "relay", at(0), ""), ("../mark.csv", "relay", at(1), "﻿")]
+    files = [("relay/empty.csv", "relay", at(0), ""), ("../mark.csv", "relay", at(1), BYTE_ORDER_MARK)]
     for feed in sorted(set(_FEEDS)):
         own = [line for _, of_feed, _, line in lines if of_feed == feed and line is not None]
         size = 1000 if feed == "relay" else 90
         for start in range(0, len(own), size):
-            text = dice.choice(["", "﻿"]) + _joined(dice, own[max(start - 1, 0) : start + size])
+            text = dice.choice(["", BYTE_ORDER_MARK]) + _joined(dice, own[max(start - 1, 0) : start + size])
             files.append((f"{feed}/{dice.choice(names).format(f'{start:05d}')}", feed, at(dice.randint(0, 999)), text))
     return files
 

@@ -1,6 +1,7 @@
 """Small inputs for tests."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -55,5 +56,26 @@ def fix_frame(spark: SparkSession, fixes: Iterable[tuple]) -> DataFrame:
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return [tuple(row.values()) for row in table.select(columns or table.column_names).to_pylist()]
+    chosen = rows.select(list(columns)) if columns else rows
+    table = chosen if isinstance(chosen, pa.Table) else chosen.toArrow()
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+class Printed(list):
+    """A console that keeps its lines."""
+
+    def __call__(self, lines: DataFrame) -> None:
+        self.extend(row[0] for row in lines.collect())

@@ -19,7 +19,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def expected(data_dir: str, name: str) -> pa.Table:

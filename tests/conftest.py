@@ -2,13 +2,13 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.building import Printed, setting
 from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.session import build_session
 
@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests run much code on few rows, where the optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run in an odd one.
@@ -29,19 +31,6 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make small test data take the paths that hot keys take at scale."""
@@ -59,10 +48,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """The sample tables with default settings, and the awkward ones with their hot keys cut into slices."""
-    if request.param == "sample":
-        return str(request.getfixturevalue("samples") / "sf0.001")
-    request.getfixturevalue("tiny_slices")
-    return request.getfixturevalue("awkward_dir")
+@pytest.fixture
+def sliced_dir(awkward_dir: str, tiny_slices: None) -> str:
+    """The awkward tables, with their hot keys cut into slices."""
+    return awkward_dir
+
+
+@pytest.fixture
+def printed() -> Printed:
+    return Printed()
