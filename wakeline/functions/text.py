@@ -44,13 +44,10 @@ def is_epoch_seconds(epoch: Column) -> Column:
     return epoch.between(10**9, 10**10 - 1) | epoch.between(-(10**9) + 1, -(10**8))
 
 
-def epoch_time(epoch: Column) -> Column:
+def epoch_time(epoch: Column, in_seconds: Column) -> Column:
     """The instant of a whole epoch in seconds or milliseconds; null outside the years 1 to 9999."""
-    return F.timestamp_millis(
-        F.when(is_epoch_seconds(epoch), epoch * 1000).when(
-            epoch.between(_FIRST_EPOCH_MS, _LAST_EPOCH_MS), epoch
-        )
-    )
+    millis = F.try_multiply(epoch, F.when(in_seconds, 1000).otherwise(1))
+    return F.timestamp_millis(F.when(millis.between(_FIRST_EPOCH_MS, _LAST_EPOCH_MS), millis))
 
 
 def utf8_text(data: Column) -> Column:

@@ -30,7 +30,13 @@ _FILE_ORDER = ("file_path", "line_no")
 
 
 def clean_history(
-    spark: SparkSession, source: str, output: str, *, rules: TrackRules = CLEANING, fail_on_invalid: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    rules: TrackRules = CLEANING,
+    fail_on_invalid: bool = False,
+    epoch_unit: str = "auto",
 ) -> DataFrame:
     """Turn a table of raw feed lines into annotated, noise-free tracks in `output/tracks`.
 
@@ -38,7 +44,7 @@ def clean_history(
     `InvalidLineError` instead and writes nothing.
     """
     lines = read_checked(spark, source, FEED_LINES).drop("received_at")
-    cleaned = _clean_fixes(lines, ["seq"], output, rules, fail_on_invalid)
+    cleaned = _clean_fixes(lines, ["seq"], output, rules, fail_on_invalid, epoch_unit)
     return replace_table(cleaned.select(*TRACK_COLUMNS), f"{output}/tracks")
 
 
@@ -110,10 +116,15 @@ def sketch_vessel_counts(spark: SparkSession, source: str, output: str) -> DataF
 
 
 def _clean_fixes(
-    lines: DataFrame, order: Sequence[str], output: str, rules: TrackRules, fail_on_invalid: bool = False
+    lines: DataFrame,
+    order: Sequence[str],
+    output: str,
+    rules: TrackRules,
+    fail_on_invalid: bool = False,
+    epoch_unit: str = "auto",
 ) -> DataFrame:
     """Drop repeats, parse, quarantine, annotate and drop noise. `order` is each feed's order of lines."""
-    parsed = computed_once(parse_lines(drop_repeats(lines, order)))
+    parsed = computed_once(parse_lines(drop_repeats(lines, order), epoch_unit))
     if fail_on_invalid:
         require_all_valid(parsed)
     replace_table(invalid_lines(parsed), f"{output}/quarantine")

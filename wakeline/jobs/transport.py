@@ -23,6 +23,8 @@ from wakeline.streaming.tailing import file_positions, finished_lines
 POSITION_TOPIC = "first"
 ALERT_TOPIC = "longtermevent"
 
+_LOAD_REPORT = "file_path string, feed string, line_count bigint, fixes bigint, rejected bigint"
+
 
 def tap_topic(
     spark: SparkSession, topic: Topic, output: str, *, console: Console = print_lines, options: RunOptions = LIVE
@@ -117,7 +119,8 @@ def ingest_folder(spark: SparkSession, source: str, output: str, *, options: Run
 
     `output/report` gets one row per file with lines, counted from what was stored.
     """
-    fixes, quarantine, report = (AppendTable(spark, f"{output}/{name}") for name in ("fixes", "quarantine", "report"))
+    fixes, quarantine = AppendTable(spark, f"{output}/fixes"), AppendTable(spark, f"{output}/quarantine")
+    report = AppendTable(spark, f"{output}/report", _LOAD_REPORT)
 
     def load(raw: DataFrame, batch: int) -> None:
         parsed = computed_once(parse_lines(number_lines(raw, source)))

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -45,9 +46,10 @@ def cluster_sessions(
         return sessions.withColumn("cluster_no", F.lit(0))
 
     points = sessions.select(array_to_vector(F.array(*_standardized(means, deviations))).alias("features"))
+    starts = [KMeans(k=clusters, seed=seed, maxIter=30, tol=0.005) for seed in range(restarts)]
     with ThreadPoolExecutor(restarts) as pool:
-        fits = pool.map(lambda seed: KMeans(k=clusters, seed=seed, maxIter=30, tol=0.005).fit(points), range(restarts))
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(start.fit), points) for start in starts]
+    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
     centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
     model = sessions.sparkSession.range(1).select(
         F.posexplode(centres).alias("cluster_no", "centre"),

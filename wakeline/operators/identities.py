@@ -2,12 +2,13 @@
 
 Consecutive fixes that one ship could have sailed form a fragment. Fragments are then chained end to start,
 first across seconds and then across ever longer silences. Each pass sees only the loose ends that the shorter
-ones left, so even an id that a whole fleet sends yields few candidates per fix.
+ones left, and searches outward from each, so even an id that a whole fleet sends yields few candidates per fix.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,16 @@ from wakeline.plans.components import connected_components
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import Ordered, following, latest, previous
-from wakeline.plans.proximity import pairs_within
+from wakeline.plans.proximity import RADIUS_GROWTH, nearest_within, pairs_within
 from wakeline.rules import CLEANING, KNOT_KMH
 
-HORIZONS = (timedelta(seconds=40), timedelta(minutes=4), timedelta(minutes=20), CLEANING.gap)
+HORIZONS = (timedelta(seconds=40), timedelta(minutes=4), CLEANING.gap)
 
 _POSITION_ERROR_M = 30.0
 # In choosing a continuation, a second of silence weighs as much as this distance.
 _METRES_PER_SILENT_SECOND = 2.0
+# After a longer silence, a ship is taken to continue at one of this many nearest starts.
+_RIVALS = 3
 
 
 def split_shared_identities(
@@ -60,15 +63,20 @@ def split_shared_identities(
     links = []
     for horizon in horizons:
         reach = buckets_between("a.ts", shifted("a.ts", horizon), 2 * horizon)
-        candidates = pairs_within(
+        metres = distance_m(Point.of("a"), Point.of("b"))
+        widenings = math.ceil(math.log(horizon / horizons[0], RADIUS_GROWTH))
+        nearest = partial(nearest_within, count=_RIVALS, probe_id="earlier", tie_break="b", widenings=widenings)
+        candidates = (nearest if widenings else pairs_within)(
             ends.withColumn("bucket", F.explode(reach)),
             starts.withColumn("bucket", time_bucket("b.ts", 2 * horizon)),
             horizon.total_seconds() * max_speed_kmh / 3.6 + _POSITION_ERROR_M,
             keys=["mmsi", "bucket"],
-            condition=F.col("a") < F.col("b"),
-        ).where(is_reachable(F.col("distance_m"), _seconds("a", "b"), horizon))
+            condition=F.when(F.col("a") < F.col("b"), is_reachable(metres, _seconds("a", "b"), horizon)),
+        )
         links.append(computed_once(_best_continuations(candidates)))
-        ends, starts = ends.join(links[-1], "earlier", "left_anti"), starts.join(links[-1], "later", "left_anti")
+        if horizon != horizons[-1]:
+            ends = computed_once(ends.join(links[-1], "earlier", "left_anti"))
+            starts = computed_once(starts.join(links[-1], "later", "left_anti"))
 
     tracks = connected_components(reduce(DataFrame.union, links)).toDF("fragment", "track_id")
     assigned = computed_once(

@@ -27,13 +27,16 @@ def drop_repeats(lines: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame
     return mark_repeats(lines, order).where(~F.col("is_repeat")).drop("is_repeat")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, epoch_unit: str = "auto") -> DataFrame:
     """Replace each valid `line` by its fix and `in_milliseconds`. An invalid one stays and gets a `reason`.
 
     Fields are split at every comma and stripped, and those after the fourth are ignored. The time loses its
-    fraction and is then read as epoch seconds or milliseconds. Coordinates are not range-checked. Works on
-    streams too.
+    fraction and is then read in `epoch_unit`: `seconds`, `milliseconds`, or `auto` to go by its length, which
+    misreads seconds before September 2001. Coordinates are not range-checked. Works on streams too.
     """
+    if epoch_unit not in ("auto", "seconds", "milliseconds"):
+        raise ValueError(f"the epoch unit must be auto, seconds or milliseconds, not {epoch_unit!r}")
+    in_seconds = text.is_epoch_seconds(F.col("_epoch")) if epoch_unit == "auto" else F.lit(epoch_unit == "seconds")
     fields = F.col("_values")
     values = F.struct(
         F.size(fields).alias("_fields"),
@@ -42,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         text.finite_number(F.get(fields, 2)).alias("latitude"),
         text.finite_number(F.get(fields, 3)).alias("longitude"),
     )
-    line, ts = F.col("line"), text.epoch_time(F.col("_epoch"))
+    line, ts = F.col("line"), text.epoch_time(F.col("_epoch"), in_seconds)
     reason = (
         F.when(line.isNull(), "missing")
         .when(F.col("_fields") < 4, F.when(text.is_blank(line), "blank").otherwise("too_few_fields"))
@@ -54,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("_values", F.split("line", ",", 5))
         .withColumn("_values", F.array(values))
         .select(*lines.columns, F.inline_outer("_values"))
-        .withColumns({"ts": ts, "in_milliseconds": ~text.is_epoch_seconds(F.col("_epoch")), "reason": reason})
+        .withColumns({"ts": ts, "in_milliseconds": ~in_seconds, "reason": reason})
         .withColumn("line", F.when(F.col("reason").isNotNull(), line))
         .drop("_fields", "_epoch")
     )

@@ -245,7 +245,8 @@ def _key_hash_sql(keys: Sequence[str]) -> str:
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarseness: int) -> Cuts:
     """Cut every key that would fill two slices or more, judging by a sample of about `_MAX_SAMPLE` at most."""
     total = rows.count()
-    size = slice_rows(rows.sparkSession, total, coarseness)
+    # A whole table in one sequence is cut however small it is, so that no window ever runs unpartitioned.
+    size = slice_rows(rows.sparkSession, total, coarseness if keys else 0)
     if total < 2 * size:
         return Cuts()
     stride = min(_SAMPLES_PER_SLICE, size, _MAX_SAMPLE * size // total)

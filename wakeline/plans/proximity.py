@@ -13,13 +13,13 @@ from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 
 CELL = ("grid_row", "grid_column")
+RADIUS_GROWTH = 8
 
 # Reach is widened by this factor so that rounding cannot hide a cell.
 _SAFETY = 1.000001
 # Larger cells mean fewer copies of each probe but more pairs to reject.
 _CELL_PER_RADIUS = 3
 _PARTNERS_IN_CROWDED_CELL = 25
-_RADIUS_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ def nearest_within(
     by_distance = Window.partitionBy(probe_id).orderBy("distance_m", tie_break)
     answers = []
     for narrowing in range(widenings, -1, -1):
-        radius = radius_m / _RADIUS_GROWTH**narrowing
+        radius = radius_m / RADIUS_GROWTH**narrowing
         found = (
             pairs_within(probes, sites, radius, keys=keys, condition=condition)
             .withColumn("nearness", F.row_number().over(by_distance))

@@ -21,4 +21,4 @@ def min_slice_rows(spark: SparkSession) -> int:
 def slice_rows(spark: SparkSession, total_rows: int, coarseness: int = 1) -> int:
     """Rows per slice such that a few slices fill a shuffle partition and hashing evens them out."""
     slices = min(4 * shuffle_partitions(spark), MAX_SLICES)
-    return max(coarseness * min_slice_rows(spark), -(-total_rows // slices))
+    return max(1, coarseness * min_slice_rows(spark), -(-total_rows // slices))

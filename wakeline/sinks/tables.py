@@ -27,23 +27,23 @@ def _number(name: str) -> int:
 
 
 class AppendTable:
-    """A table to which rows are only added."""
+    """A table to which rows are only added. Given a `schema`, it can be read before its first batch."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, Folder(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None) -> None:
+        self.spark, self.folder, self.schema = spark, Folder(spark, folder).create(), schema
 
     def batches(self) -> list[int]:
         return [_number(name) for name in self.folder.names("batch-")]
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch and return its stored rows."""
-        self.folder.publish(batch_name(batch), rows.write.parquet)
+    def append(self, batch: int, rows: DataFrame, *, in_order: bool = False) -> DataFrame:
+        """Store a batch and return its stored rows. With `in_order`, a stream reads its partitions in turn."""
+        self.folder.publish(batch_name(batch), rows.write.parquet, in_order=in_order)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path_of(batch_name(batch)))
 
     def read(self, *batches: int) -> DataFrame:
         """The given batches, or the whole table."""
         paths = [self.folder.path_of(batch_name(batch)) for batch in batches] or [self.folder.path]
-        return self.spark.read.parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
 
 
 class UpsertTable:

@@ -1,5 +1,6 @@
 """Folder bookkeeping through Hadoop's file system API, so that paths mean what they mean to Spark."""
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -75,16 +76,19 @@ class Folder:
         if not self._files.rename(source._location, destination._location):
             raise OSError(f"cannot move {source.path} to {destination.path}")
 
-    def publish(self, name: str, write: Callable[[str], None]) -> None:
+    def publish(self, name: str, write: Callable[[str], None], *, in_order: bool = False) -> None:
         """Make the subfolder `name` appear complete or not at all. If it is there already, nothing is done.
 
         `write` fills a hidden folder, which is then renamed. That is atomic on HDFS, local disks and stores
-        with a hierarchical namespace.
+        with a hierarchical namespace. With `in_order`, the files are dated in the order of their names, so a
+        stream that takes a few at a time gets them in that order.
         """
         if self.child(name).exists():
             return
         hidden = f"_writing-{uuid.uuid4().hex}"
         write(self.path_of(hidden))
+        if in_order:
+            self.child(hidden)._date_by_name()
         self.move(hidden, self, name)
 
     def write_note(self, name: str, text: str) -> None:
@@ -104,6 +108,11 @@ class Folder:
         finally:
             stream.close()
 
+    def _date_by_name(self) -> None:
+        names, finished_ms = self.names(), int(time.time() * 1000)
+        for written_ms, name in enumerate(names, start=finished_ms - len(names)):
+            self._files.setTimes(self.child(name)._location, written_ms, -1)
+
 
 class OwnedFolder(Folder):
     """A folder that this run named and made itself. No other kind can be removed."""

@@ -18,9 +18,8 @@ def capture_appends(spark: SparkSession, source: str, output: str, *, chunk_byte
     """Add to `output/appends` the bytes that the files below `source` have gained since the last call.
 
     New bytes are read in parallel chunks, each numbered by its offset in its file. Files must only grow.
-    Each call adds one batch, whose files a reader has to take together to see the chunks in order.
     """
-    appends = AppendTable(spark, f"{output}/appends")
+    appends = AppendTable(spark, f"{output}/appends", FILE_APPENDS)
     sizes = UpsertTable(spark, f"{output}/sizes", ["file_path"])
     logs = Folder(spark, source)
     if not logs.exists():
@@ -55,6 +54,6 @@ def capture_appends(spark: SparkSession, source: str, output: str, *, chunk_byte
                 yield origin.append_column("chunk", pa.array([chunk], pa.binary()))
 
     if not ranges.isEmpty():
-        spread = ranges.repartition(shuffle_partitions(spark), "file_path", "append_no")
-        appends.append(len(appends.batches()), spread.mapInArrow(read_chunks, FILE_APPENDS))
+        spread = ranges.repartitionByRange(shuffle_partitions(spark), "file_path", "append_no")
+        appends.append(len(appends.batches()), spread.mapInArrow(read_chunks, FILE_APPENDS), in_order=True)
     return appends

@@ -95,8 +95,9 @@ class StoredTopic(Topic):
 
         placed = computed_once(self._partitioned(messages, order))
         first_free = F.get(F.lit(own_ends).cast("array<bigint>"), F.col("partition_no").cast("int"))
-        numbered = Ordered.of(placed, ["partition_no"], order).scan(record_offset=running_count()).rows
-        records = numbered.drop(SLICE).withColumns(
+        numbered = Ordered.of(placed, ["partition_no"], order).scan(record_offset=running_count())
+        in_order = numbered.rows.orderBy(*RECORD_KEYS) if numbered.is_sliced else numbered.rows
+        records = in_order.drop(SLICE).withColumns(
             {
                 "topic": F.lit(self.name),
                 "record_offset": first_free + F.col("record_offset") - 1,
@@ -111,7 +112,7 @@ class StoredTopic(Topic):
             records.write.parquet(path)
             Folder(self.spark, path).write_note(_END_OFFSETS, json.dumps(ends))
 
-        self.folder.publish(f"delivery-{len(deliveries):010d}-{delivery}", write)
+        self.folder.publish(f"delivery-{len(deliveries):010d}-{delivery}", write, in_order=True)
 
 
 class KafkaTopic(Topic):

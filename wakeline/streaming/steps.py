@@ -148,6 +148,15 @@ class _Memory:
         self._made.append(self.folder.owned_child(table))
         return self._made[-1]
 
+    def is_finishing(self) -> bool:
+        """Whether a final step has begun but is not committed. It may have written output, so it must be redone."""
+        return self.folder.child(f"finishing-{self.last_step + 1}").exists()
+
+    def run_final(self, advance: Callable[[Step], None]) -> None:
+        if not self.is_finishing():
+            self.folder.write_note(f"finishing-{self.last_step + 1}", "")
+        self.run(self.last_step + 1, advance)
+
     def run(self, number: int, advance: Callable[[Step], None]) -> None:
         """Run and commit a step unless it is committed already, then remove what this run no longer needs."""
         if number <= self.last_step:
@@ -182,8 +191,12 @@ def run_steps(
     def handle(batch: DataFrame, batch_number: int) -> None:
         memory.run(2 * batch_number, lambda step: advance(step, batch))
 
+    def finish() -> None:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+        memory.run_final(lambda step: advance(step, spark.range(1).select(*columns).limit(0)))
+
+    if memory.is_finishing():
+        finish()
     run_batches(stream, work_folder, handle, options)
     if options.end_of_input and memory.last_step % 2 == 0:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
-        no_rows = spark.range(1).select(*columns).limit(0)
-        memory.run(memory.last_step + 1, lambda step: advance(step, no_rows))
+        finish()
