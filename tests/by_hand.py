@@ -28,7 +28,8 @@ def sessions_of(stored: Iterable[dict]) -> Iterable[list[dict]]:
 
 def file_contents(appends: Iterable[dict]) -> dict[str, bytes]:
     files = grouped(appends, ("file_path",), ("append_no",))
-    return {path: b"".join({row["append_no"]: row["chunk"] for row in rows}.values()) for (path,), rows in files.items()}
+    chunks = {path: {row["append_no"]: row["chunk"] for row in rows} for (path,), rows in files.items()}
+    return {path: b"".join(once.values()) for path, once in chunks.items()}
 
 
 def finished_lines(content: bytes) -> list[tuple[int, str]]:
@@ -108,7 +109,8 @@ def page_rank(edges: list[tuple]) -> dict:
         moves[nodes.index(source), nodes.index(target)] += weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores))
 
 
 def shortest_paths(edges: list[tuple], origins: Iterable) -> dict:

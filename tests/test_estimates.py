@@ -107,4 +107,5 @@ def test_similar_vessels_in_crowded_waters(spark, tiny_slices):
     dice = random.Random(9)
     visits = [(f"v{n}", 0, cell) for n in range(200) for cell in dice.sample(range(16), dice.randint(3, 9))]
     visits += [(f"moored {n}", 5, 5) for n in range(100)]
-    check_partners(tuples(similarity.similar_vessels(frame(spark, visits, "mmsi string, cell_y int, cell_x int"))), visits)
+    stored = frame(spark, visits, "mmsi string, cell_y int, cell_x int")
+    check_partners(tuples(similarity.similar_vessels(stored)), visits)

@@ -68,7 +68,8 @@ def test_replay_exports_lines_in_bounded_files(spark, tmp_path, output):
 
 def test_the_track_store_has_one_folder_per_current_day(spark, tmp_path, output):
     for days in ([0, 1], [1, 2]):
-        source = write_parquet(tmp_path / "fixes.parquet", fix_rows(("7", 86400 * d, 1, 1) for d in days), POSITION_FIXES)
+        rows = fix_rows(("7", 86400 * day, 1, 1) for day in days)
+        source = write_parquet(tmp_path / "fixes.parquet", rows, POSITION_FIXES)
         assert history.build_track_store(spark, source, output).count() == 2
     days = sorted(folder.name for folder in (tmp_path / "output/track_store").glob("fix_day=*"))
     assert days == ["fix_day=2021-03-06", "fix_day=2021-03-07"]

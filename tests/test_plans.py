@@ -115,7 +115,8 @@ def test_no_pair_is_missed_at_poles_or_the_date_line(spark, tiny_slices, dice, r
     rows = [(number, *place) for number, place in enumerate(places)]
     points, structs = located(rows), frame(spark, rows, POINTS).select(F.struct("*"))
     pairs = pairs_within(structs.toDF("a"), structs.toDF("b"), radius_m).selectExpr("a.id AS a", "b.id AS b")
-    assert_same_rows(pairs, [(a, b) for a in points for b in points if by_hand.metres(points[a], points[b]) <= radius_m])
+    wanted = [(a, b) for a in points for b in points if by_hand.metres(points[a], points[b]) <= radius_m]
+    assert_same_rows(pairs, wanted)
 
 
 def test_components_of_a_long_chain_and_a_star_in_small_pieces(spark, tiny_slices, dice):

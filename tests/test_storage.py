@@ -62,7 +62,8 @@ def test_an_upsert_table_reads_the_same_across_a_snapshot(spark, tmp_path):
     table, model = UpsertTable(spark, tmp_path, ["key"]), {}
     for batch in range(19):
         upserted, deleted = batch % 5, batch * 2 % 7
-        table.merge(batch, frame(spark, [(upserted, batch)], "key int, value int"), frame(spark, [(deleted,)], "key int"))
+        upserts = frame(spark, [(upserted, batch)], "key int, value int")
+        table.merge(batch, upserts, frame(spark, [(deleted,)], "key int"))
         model.pop(deleted, None)
         model[upserted] = batch
     assert table.folder.names("snapshot-")

@@ -16,7 +16,7 @@ from tests.building import at, fix_rows, setting, tuples, write_parquet
 from tests.comparing import assert_same_rows, expected
 from wakeline.jobs import live_feed, live_fixes
 from wakeline.schemas import FEED_LINES, POSITION_FIXES, TOPIC_RECORDS
-from wakeline.sinks.tables import AppendTable
+from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sinks.text_files import read_lines
 from wakeline.sources.tables import read_table, stream_folder
 from wakeline.sources.topics import StoredTopic
@@ -59,6 +59,37 @@ def test_a_session_is_delivered_when_it_closes_and_a_straggler_can_fuse_two(spar
     assert inbox.run(spark, live_fixes.annotate_sessions, FINISH).count() == 5
 
 
+def test_an_interrupted_ending_is_completed_before_the_stream_goes_on(spark, inbox, monkeypatch):
+    append = AppendTable.append
+
+    def fail_after_final_write(table, batch, rows):
+        append(table, batch, rows)
+        if batch % 2:
+            raise OSError("interrupted")
+
+    inbox.deliver_fixes(("a", 0, 1, 1), ("b", 9000, 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendTable, "append", fail_after_final_write)
+        inbox.run(spark, live_fixes.alert_silences, FINISH)
+    inbox.deliver_fixes(("c", 30_000, 1, 1))
+    assert sorted(tuples(inbox.run(spark, live_fixes.alert_silences), "mmsi")) == [("a",), ("b",)]
+
+
+def test_a_batch_that_is_retried_after_its_upsert_counts_once(spark, inbox, monkeypatch):
+    merge = UpsertTable.merge
+
+    def fail_after_merging(table, batch, rows):
+        merge(table, batch, rows)
+        raise OSError("interrupted")
+
+    inbox.deliver_fixes(("a", 50, 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(UpsertTable, "merge", fail_after_merging)
+        inbox.run(spark, live_fixes.keep_latest_positions)
+    inbox.deliver_fixes(("a", 0, 2, 2))
+    assert tuples(inbox.run(spark, live_fixes.keep_latest_positions), "ts", "latitude", "fixes") == [(at(50), 1, 2)]
+
+
 def test_an_ongoing_stop_is_reported_once_while_it_lasts(spark, inbox):
     for minutes, alerts in ((range(0, 9), 0), (range(9, 15), 1), (range(15, 30), 1)):
         inbox.deliver_fixes(*(("a", 60 * minute, 1, 1) for minute in minutes))

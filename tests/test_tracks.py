@@ -85,7 +85,7 @@ def test_a_repeated_first_step_may_skip_fixes(spark):
     tracks = by_vessel(fix_frame(spark, [("v", second, kind, 0) for second, kind in enumerate([1, 1, 9, 1, 2, 3, 4])]))
     steps = {f"step_{kind}": F.col("latitude") == kind for kind in (1, 2, 3, 4)}
     matches = patterns.match_sequence(tracks, steps, repeat_first=True, within=timedelta(seconds=6))
-    assert sorted(map(tuple, matches.select("opening.seq", "step_4.seq", "repeats").collect())) == [(2, 7, 2), (4, 7, 1)]
+    assert sorted(matches.select("opening.seq", "step_4.seq", "repeats").collect()) == [(2, 7, 2), (4, 7, 1)]
     with pytest.raises(ValueError, match="time bound"):
         patterns.match_sequence(tracks, steps, repeat_first=True)
 

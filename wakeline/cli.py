@@ -13,7 +13,7 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from wakeline.jobs import history, live_feed, live_fixes, merges, transport
+from wakeline.jobs import history, live_feed, live_fixes, merges, models, transport
 from wakeline.queries.catalog import save_query
 from wakeline.rules import TrackRules
 from wakeline.session import build_session
@@ -55,10 +55,16 @@ COMMANDS: Sequence[Callable] = (
     history.sketch_vessel_counts,
     merges.merge_backfill,
     merges.merge_session_load,
+    models.learn_noise_filter,
+    models.learn_activity,
+    models.learn_vessel_kind,
+    models.learn_forecast,
+    models.cluster_sessions,
+    models.rank_unusual_sessions,
     save_query,
 )
 
-_TOPIC_HELP = "kafka://BROKERS#NAME, or FOLDER#NAME for a topic that is stored as a table"
+_TOPIC_HELP = "kafka://BROKERS#NAME, or FOLDER#NAME for a topic stored as a table; add :N to publish to N partitions"
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -92,9 +98,11 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     place, _, name = address.rpartition("#")
     if not place:
         raise ValueError(f"a topic is given as {_TOPIC_HELP}, not as {address!r}")
+    name, _, partitions = name.partition(":")
+    sizing = {"partitions": int(partitions)} if partitions else {}
     if place.startswith("kafka://"):
-        return KafkaTopic(spark, place.removeprefix("kafka://"), name)
-    return StoredTopic(spark, place, name)
+        return KafkaTopic(spark, place.removeprefix("kafka://"), name, **sizing)
+    return StoredTopic(spark, place, name, **sizing)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

@@ -18,6 +18,7 @@ from wakeline.operators.tracks import (
     usable,
 )
 from wakeline.plans.lineage import computed_once
+from wakeline.plans.ordered import Ordered
 from wakeline.rules import ALERTING, CLEANING, TrackRules
 from wakeline.schemas import FEED_LINES, POSITION_FIXES
 from wakeline.sinks.console import Console, print_lines
@@ -91,7 +92,7 @@ def export_tracks(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Clean a table of typed fixes, export them as lines to `output/text`, and return them with those lines."""
-    tracks = annotate(by_vessel(usable(read_checked(spark, source, POSITION_FIXES))), rules)
+    tracks = annotated_archive(spark, source, rules)
     lines = computed_once(render(drop_noise(tracks).rows).select("seq", "head", "speed_kmh", "bearing_deg", "rendered"))
     write_lines(lines.select("rendered"), f"{output}/text", max_file_bytes)
     return lines
@@ -102,7 +103,7 @@ def build_track_store(spark: SparkSession, source: str, output: str, *, rules: T
 
     Files cover ranges of cells, so a busy day or harbour is written by many tasks and readers can skip files.
     """
-    tracks = annotate(by_vessel(usable(read_checked(spark, source, POSITION_FIXES))), rules)
+    tracks = annotated_archive(spark, source, rules)
     place = ("fix_day", "cell_y", "cell_x")
     stored = stored_fixes(tracks).rows.select(*TRACK_COLUMNS, *place)
     laid_out = stored.repartitionByRange(*place, "seq").sortWithinPartitions(*place)
@@ -115,6 +116,11 @@ def sketch_vessel_counts(spark: SparkSession, source: str, output: str) -> DataF
     return sketches.distinct_vessels(replace_table(sketches.vessel_sketches(fixes), f"{output}/sketches"))
 
 
+def annotated_archive(spark: SparkSession, source: str, rules: TrackRules = CLEANING) -> Ordered:
+    """The annotated tracks of a table of typed fixes."""
+    return annotate(by_vessel(usable(read_checked(spark, source, POSITION_FIXES))), rules)
+
+
 def _clean_fixes(
     lines: DataFrame,
     order: Sequence[str],

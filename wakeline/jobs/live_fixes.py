@@ -7,6 +7,7 @@ below `output` and, started again with the same `output`, resumes without losing
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,9 +94,17 @@ def keep_latest_positions(
 
 
 def summarize_delays(spark: SparkSession, source: str, output: str, *, options: RunOptions = LIVE) -> UpsertTable:
-    """Keep a bounded histogram of each feed's delivery delay in `output/delays`, for `delay_quantiles`."""
+    """Keep estimates of each feed's delivery delay in `output/delays`, from the bounded `output/histogram`."""
+    histogram = UpsertTable(spark, f"{output}/histogram", ["feed", "bucket"])
+    estimates = UpsertTable(spark, f"{output}/delays", ["feed"])
+
+    def update(changed: DataFrame, batch: int) -> None:
+        _merge_aggregates(histogram, changed, batch)
+        estimates.merge(batch, monitors.delay_quantiles(histogram.read()))
+
     stream = stream_folder(spark, source, POSITION_FIXES, options.batch_limit)
-    return _upsert(monitors.delay_histogram(stream), output, "delays", ["feed", "bucket"], options)
+    run_batches(monitors.delay_histogram(stream), output, update, options, "update")
+    return estimates
 
 
 def monitor_throughput(
@@ -130,5 +139,12 @@ def _upsert(
     aggregate: DataFrame, output: str, table_name: str, keys: Sequence[str], options: RunOptions
 ) -> UpsertTable:
     table = UpsertTable(aggregate.sparkSession, f"{output}/{table_name}", keys)
-    run_batches(aggregate, output, lambda changed, batch: table.merge(batch, changed), options, "update")
+    run_batches(aggregate, output, partial(_merge_aggregates, table), options, "update")
     return table
+
+
+def _merge_aggregates(table: UpsertTable, changed: DataFrame, batch: int) -> None:
+    if batch in table.batches():
+        # Spark commits its own state only as a batch is read, so a retried one must be read all the same.
+        changed.write.format("noop").mode("append").save()
+    table.merge(batch, changed)

@@ -22,7 +22,9 @@ from wakeline.streaming.tailing import file_positions, finished_lines
 
 POSITION_TOPIC = "first"
 ALERT_TOPIC = "longtermevent"
+FILES_PER_BATCH = 2000
 
+_LIVE_IN_LIMITED_BATCHES = RunOptions(batch_limit=FILES_PER_BATCH)
 _LOAD_REPORT = "file_path string, feed string, line_count bigint, fixes bigint, rejected bigint"
 
 
@@ -47,7 +49,7 @@ def publish_files(spark: SparkSession, source: str, topic: Topic, *, delivery: s
 
 
 def tail_files(
-    spark: SparkSession, source: str, output: str, topic: Topic, *, options: RunOptions = LIVE
+    spark: SparkSession, source: str, output: str, topic: Topic, *, options: RunOptions = _LIVE_IN_LIMITED_BATCHES
 ) -> UpsertTable:
     """Publish each finished line of growing log files, and save every file's position in `output/positions`.
 
@@ -114,7 +116,9 @@ def relay_files(
     )
 
 
-def ingest_folder(spark: SparkSession, source: str, output: str, *, options: RunOptions = LIVE) -> AppendTable:
+def ingest_folder(
+    spark: SparkSession, source: str, output: str, *, options: RunOptions = _LIVE_IN_LIMITED_BATCHES
+) -> AppendTable:
     """Load each position file that lands in `source`, once, into `output/fixes` and `output/quarantine`.
 
     `output/report` gets one row per file with lines, counted from what was stored.

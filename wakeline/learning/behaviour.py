@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import seconds_between
+from wakeline.functions.clock import MINUTE, seconds_between, time_bucket
 from wakeline.functions.geo import Point, distance_m, wrap_deg
 from wakeline.learning.classifier import Classifier, feature_array, held_out_report, is_held_out
 from wakeline.operators.audits import agreed_labels
@@ -58,28 +58,38 @@ def _legs(stored: DataFrame) -> DataFrame:
 
 
 def _fix_cases(stored: DataFrame) -> DataFrame:
-    fix = F.struct("ts", "latitude", "longitude")
+    """Each fix with its own leg and the track around it. Windows slide over minutes, not over single fixes."""
+    legs = computed_once(_legs(stored).withColumn("minute", time_bucket("ts", MINUTE)))
+    averaged = ("speed_kmh", "distance_m", "veer_deg")
+    minutes = legs.groupBy("mmsi", "minute").agg(
+        F.min("ts").alias("ts"),
+        *(F.min_by(name, "ts").alias(name) for name in ("latitude", "longitude")),
+        *(F.avg(name).alias(name) for name in averaged),
+    )
     aggregates = {
-        "mean_kmh": F.avg("speed_kmh"),
+        **{f"mean_{name}": F.avg(name) for name in averaged},
         "top_kmh": F.max("speed_kmh"),
-        "mean_step_m": F.avg("distance_m"),
-        "mean_veer_deg": F.avg("veer_deg"),
         "spread_deg": F.stddev_pop("latitude"),
     }
+    fix = F.struct("ts", "latitude", "longitude")
     windows = {
         name: Sliding(aggregate, -_SURROUNDINGS, _SURROUNDINGS)
-        for name, aggregate in {**aggregates, "first": F.first("fix"), "last": F.last("fix")}.items()
+        for name, aggregate in {**aggregates, "first": F.first(fix), "last": F.last(fix)}.items()
     }
-    progress_m = distance_m(Point.of("first"), Point.of("last"))
-    progress_kmh = F.try_divide(progress_m * 3.6, seconds_between("first.ts", "last.ts"))
+    surroundings = with_sliding(minutes, ["mmsi"], **windows).select(
+        "mmsi",
+        "minute",
+        *aggregates,
+        distance_m(Point.of("first"), Point.of("last")).alias("progress_m"),
+        seconds_between("first.ts", "last.ts").alias("elapsed_s"),
+    )
+    progress_kmh = F.try_divide(F.col("progress_m") * 3.6, "elapsed_s")
     features = {
-        **{name: F.col(name) for name in ("speed_kmh", "interval_s", "distance_m", *aggregates)},
-        "progress_m": progress_m,
+        **{name: F.col(name) for name in ("speed_kmh", "interval_s", "distance_m", "progress_m", *aggregates)},
         "progress_kmh": progress_kmh,
-        "straightness": F.try_divide(progress_kmh, "mean_kmh"),
+        "straightness": F.try_divide(progress_kmh, "mean_speed_kmh"),
     }
-    surrounded = with_sliding(_legs(stored).withColumn("fix", fix), ["mmsi"], **windows)
-    return surrounded.select("seq", "mmsi", feature_array(features).alias("features"))
+    return legs.join(surroundings, ["mmsi", "minute"]).select("seq", "mmsi", feature_array(features).alias("features"))
 
 
 def _vessel_cases(stored: DataFrame) -> DataFrame:

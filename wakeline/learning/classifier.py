@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import is_finite
 from wakeline.plans.lineage import computed_once
+from wakeline.plans.sizing import shuffle_partitions
 from wakeline.sources.folder import Folder
 
 MAX_CLASSES = 100
@@ -43,7 +44,10 @@ class Classifier:
 
         The model is saved in `folder`, and the saved copy is returned.
         """
-        examples = computed_once(cases.where(~F.col("held_out") & F.col(label).isNotNull()).select("features", label))
+        examples = cases.where(~F.col("held_out") & F.col(label).isNotNull()).select("features", label)
+        # The forest samples rows by position, so they are laid out by content to make training repeatable.
+        examples = examples.repartition(shuffle_partitions(cases.sparkSession), "features")
+        examples = computed_once(examples.sortWithinPartitions("features", label))
         classes = sorted(row[0] for row in examples.select(label).distinct().take(MAX_CLASSES + 1))
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"{label} has more than {MAX_CLASSES} classes")

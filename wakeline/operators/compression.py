@@ -3,6 +3,7 @@
 The error of a dropped fix is its distance from where its two kept neighbours place the vessel at its time.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,6 +27,9 @@ _KEPT_COLUMNS = ("seq", "mmsi", "session_start", "ts", "latitude", "longitude")
 _STRETCH = ("mmsi", "session_start", "split_us")
 _UNSPLIT = -(2**63)
 _SLICES_PER_STRETCH = 10
+# No task is ever given a longer stretch. It is 46 days of one stored fix per second.
+_MOST_FIXES_IN_MEMORY = 4_000_000
+_WORTHWHILE_SHRINKAGE = 0.9
 
 
 def synopsis_error(stored: Ordered) -> DataFrame:
@@ -81,12 +85,16 @@ def _error_m(first: str, last: str) -> Column:
 
 
 def _short_stretches(fixes: DataFrame, tolerance_m: float, max_fixes: int) -> DataFrame:
-    """Split at the worst fix until no stretch has over `max_fixes`. That fix is part of both new stretches."""
+    """Split the stretches of over `max_fixes` at their worst fix, which becomes part of both halves.
+
+    A shuttle's track sheds just one leg per split. When a pass gains that little, and what is left fits in
+    memory, the tasks take over early.
+    """
     fix, now = F.struct("ts", "latitude", "longitude"), F.unix_micros("ts")
-    short = []
+    short, longest = [], math.inf
     while True:
-        too_long = fixes.groupBy(*_STRETCH).count().where(F.col("count") > max_fixes)
-        if too_long.isEmpty():
+        before, longest = longest, fixes.groupBy(*_STRETCH).count().agg(F.max("count")).first()[0] or 0
+        if longest <= max_fixes or before * _WORTHWHILE_SHRINKAGE < longest <= _MOST_FIXES_IN_MEMORY:
             return reduce(DataFrame.unionByName, short, fixes)
         ends = fixes.groupBy(*_STRETCH).agg(
             (F.count("*") > max_fixes).alias("is_long"), F.min(fix).alias("first"), F.max(fix).alias("last")
@@ -113,26 +121,26 @@ def _split_until_close(
     time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, starts: np.ndarray, tolerance_m: float
 ) -> np.ndarray:
     """Indexes of the kept fixes of the stretches that begin at `starts`. Each pass splits all of them at once."""
-    is_kept = np.zeros(len(time), dtype=bool)
-    is_kept[starts] = is_kept[starts - 1] = True
-    open_fixes = np.flatnonzero(~is_kept)
-    while open_fixes.size:
-        kept = np.flatnonzero(is_kept)
-        stretch = np.searchsorted(kept, open_fixes)
-        first, last = kept[stretch - 1], kept[stretch]
-        share = (time[open_fixes] - time[first]) / (time[last] - time[first])
+    first, last = starts, np.append(starts[1:], len(time)) - 1
+    kept = [first, last]
+    while (has_inner := last - first > 1).any():
+        first, last = first[has_inner], last[has_inner]
+        inner = last - first - 1
+        begins = np.cumsum(inner) - inner
+        fix = np.arange(inner.sum()) + (first + 1 - begins).repeat(inner)
+        share = (time[fix] - time[first].repeat(inner)) / (time[last] - time[first]).repeat(inner)
         eastward = longitude[last] - longitude[first]
         eastward -= np.rint(eastward / 360) * 360
         error = metres_between_arrays(
-            latitude[open_fixes],
-            longitude[open_fixes],
-            latitude[first] + (latitude[last] - latitude[first]) * share,
-            longitude[first] + eastward * share,
+            latitude[fix],
+            longitude[fix],
+            latitude[first].repeat(inner) + (latitude[last] - latitude[first]).repeat(inner) * share,
+            longitude[first].repeat(inner) + eastward.repeat(inner) * share,
         )
-        begins = np.flatnonzero(np.diff(stretch, prepend=-1))
-        greatest = np.repeat(np.maximum.reduceat(error, begins), np.diff(begins, append=len(error)))
-        worst = np.flatnonzero((error == greatest) & (error > tolerance_m))
-        earliest = worst[np.diff(stretch[worst], prepend=-1) > 0]
-        is_kept[open_fixes[earliest]] = True
-        open_fixes = open_fixes[(greatest > tolerance_m) & ~is_kept[open_fixes]]
-    return np.flatnonzero(is_kept)
+        greatest = np.maximum.reduceat(error, begins)
+        at_greatest = np.flatnonzero(error == greatest.repeat(inner))
+        splits = greatest > tolerance_m
+        worst = fix[at_greatest[np.searchsorted(at_greatest, begins[splits])]]
+        kept.append(worst)
+        first, last = np.concatenate([first[splits], worst]), np.concatenate([worst, last[splits]])
+    return np.unique(np.concatenate(kept))

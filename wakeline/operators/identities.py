@@ -42,13 +42,16 @@ def split_shared_identities(
     fixes. `track_reports` counts its distinct reports; a false position ends up alone in its track.
     """
 
-    def is_reachable(metres: Column, seconds: Column, horizon: timedelta) -> Column:
-        in_range = metres <= seconds * (max_speed_kmh / 3.6) + _POSITION_ERROR_M
-        return F.coalesce((seconds <= horizon.total_seconds()) & in_range, F.lit(False))
+    def reach_m(seconds: Column | float) -> Column | float:
+        return seconds * (max_speed_kmh / 3.6) + _POSITION_ERROR_M
 
-    def continues(a: str, b: str) -> Column:
-        return is_reachable(distance_m(Point.of(a), Point.of(b)), _seconds(a, b), horizons[0])
+    def is_reachable(a: str, b: str, horizon: timedelta, sailing: timedelta) -> Column:
+        """Whether `b` comes within `horizon` of `a`, and a ship gets there in no more than the `sailing` time."""
+        seconds, metres = _seconds(a, b), distance_m(Point.of(a), Point.of(b))
+        in_range = metres <= reach_m(F.least(seconds, F.lit(sailing.total_seconds())))
+        return F.when((F.col(a) < F.col(b)) & (seconds <= horizon.total_seconds()), in_range).otherwise(False)
 
+    continues = partial(is_reachable, horizon=horizons[-1], sailing=horizons[0])
     distinct = fixes.groupBy(*REPORT).agg(F.min("seq").alias("seq"))
     reports = computed_once(
         Ordered.of(distinct, ["mmsi"], ["ts", "seq"], like=fixes)
@@ -58,20 +61,19 @@ def split_shared_identities(
         .rows.select("mmsi", "fix", "fragment", (~continues("fix", "after")).alias("is_end"))
     )
 
-    ends = reports.where("is_end").select("mmsi", F.col("fragment").alias("earlier"), F.col("fix").alias("a"))
-    starts = reports.where("fragment = fix.seq").select("mmsi", F.col("fragment").alias("later"), F.col("fix").alias("b"))
+    ends = reports.where("is_end").selectExpr("mmsi", "fragment AS earlier", "fix AS a")
+    starts = reports.where("fragment = fix.seq").selectExpr("mmsi", "fragment AS later", "fix AS b")
     links = []
     for horizon in horizons:
         reach = buckets_between("a.ts", shifted("a.ts", horizon), 2 * horizon)
-        metres = distance_m(Point.of("a"), Point.of("b"))
         widenings = math.ceil(math.log(horizon / horizons[0], RADIUS_GROWTH))
         nearest = partial(nearest_within, count=_RIVALS, probe_id="earlier", tie_break="b", widenings=widenings)
         candidates = (nearest if widenings else pairs_within)(
             ends.withColumn("bucket", F.explode(reach)),
             starts.withColumn("bucket", time_bucket("b.ts", 2 * horizon)),
-            horizon.total_seconds() * max_speed_kmh / 3.6 + _POSITION_ERROR_M,
+            reach_m(horizon.total_seconds()),
             keys=["mmsi", "bucket"],
-            condition=F.when(F.col("a") < F.col("b"), is_reachable(metres, _seconds("a", "b"), horizon)),
+            condition=is_reachable("a", "b", horizon, sailing=horizon),
         )
         links.append(computed_once(_best_continuations(candidates)))
         if horizon != horizons[-1]:

@@ -10,12 +10,15 @@ from wakeline.sources.folder import Folder
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None or not Folder(spark, current).uri.startswith(f"{Folder(spark, configured).uri}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wakeline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
     return context.getCheckpointDir()
 
 

@@ -1,19 +1,20 @@
 """Reading, moving and parsing raw lines."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.jobs import history, transport
-from wakeline.jobs.transport import POSITION_TOPIC
+from wakeline.jobs.transport import FILES_PER_BATCH, POSITION_TOPIC
 from wakeline.operators import audits, lines
 from wakeline.queries import inputs
 from wakeline.sinks.text_files import read_lines
 from wakeline.sources.line_files import read_line_files, restore_files
 from wakeline.sources.tables import read_table, table_path
 from wakeline.sources.topics import StoredTopic, record_lines, scan_topic
-from wakeline.streaming.replay import replay
+from wakeline.streaming.replay import Result, land_in_order, replay
 from wakeline.streaming.steps import RunOptions
 
 
@@ -61,7 +62,7 @@ def bulk_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load report after the recorded files have landed in a watched folder."""
     files = read_table(spark, data_dir, "landed_files")
-    return replay(files, F.unix_micros("landed_at"), transport.ingest_folder, deliver=restore_files).read()
+    return replay(files, F.unix_micros("landed_at"), transport.ingest_folder, restore_files, FILES_PER_BATCH).read()
 
 
 def topic_tap_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +89,17 @@ def topic_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that tailing the growing log files publishes, with their byte positions."""
     topic = StoredTopic(spark, inputs.scratch(spark), POSITION_TOPIC)
-    replay(read_table(spark, data_dir, "file_appends"), F.col("append_no"), partial(transport.tail_files, topic=topic))
+    _replay_appends(spark, data_dir, partial(transport.tail_files, topic=topic))
     return record_lines(topic.read()).select("file_path", "line_no", "end_position", "topic", "line")
 
 
 def file_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, what reached the text archive through the topic and what is still unfinished."""
     topic = StoredTopic(spark, inputs.scratch(spark), POSITION_TOPIC)
-    relay = partial(transport.relay_files, topic=topic, archive=inputs.scratch(spark))
-    return replay(read_table(spark, data_dir, "file_appends"), F.col("append_no"), relay)
+    return _replay_appends(spark, data_dir, partial(transport.relay_files, topic=topic, archive=inputs.scratch(spark)))
+
+
+def _replay_appends(spark: SparkSession, data_dir: str, job: Callable[..., Result]) -> Result:
+    arrival = F.col("append_no")
+    deliver = partial(land_in_order, arrival=arrival)
+    return replay(read_table(spark, data_dir, "file_appends"), arrival, job, deliver, FILES_PER_BATCH)

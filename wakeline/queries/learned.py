@@ -2,44 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.learning import behaviour, forecast, noise, sessions
+from wakeline.jobs import models
 from wakeline.operators import identities, lanes, tracks
 from wakeline.queries import inputs
-from wakeline.queries.reports import session_summaries
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_table, table_path
 
 
 def learned_noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fix scored for being a false position, by a model learned from the labelled verdicts."""
-    labels = read_table(spark, data_dir, "fix_labels")
-    return noise.learn_noise_filter(inputs.annotated_tracks(spark, data_dir), labels, inputs.scratch(spark))
+    fixes, labels = table_path(data_dir, "position_fixes"), table_path(data_dir, "fix_labels")
+    return models.learn_noise_filter(spark, fixes, labels, inputs.scratch(spark))
 
 
 def learned_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fix with what its vessel was probably doing."""
-    labels = read_table(spark, data_dir, "fix_labels")
-    return behaviour.learn_activity(inputs.stored_tracks(spark, data_dir).rows, labels, inputs.scratch(spark))
+    fixes, labels = table_path(data_dir, "position_fixes"), table_path(data_dir, "fix_labels")
+    return models.learn_activity(spark, fixes, labels, inputs.scratch(spark))
 
 
 def learned_vessel_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel with the kind that its movement suggests."""
-    labels = read_table(spark, data_dir, "vessel_labels")
-    return behaviour.learn_vessel_kind(inputs.stored_tracks(spark, data_dir).rows, labels, inputs.scratch(spark))
+    fixes, labels = table_path(data_dir, "position_fixes"), table_path(data_dir, "vessel_labels")
+    return models.learn_vessel_kind(spark, fixes, labels, inputs.scratch(spark))
 
 
 def position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and real positions five to ten minutes ahead, for the held-out vessels."""
-    return forecast.forecast_positions(inputs.stored_tracks(spark, data_dir).rows, inputs.scratch(spark))
+    return models.learn_forecast(spark, table_path(data_dir, "position_fixes"), inputs.scratch(spark))
 
 
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions grouped into six styles of movement."""
-    return sessions.cluster_sessions(session_summaries(spark, data_dir), inputs.scratch(spark))
+    return models.cluster_sessions(spark, table_path(data_dir, "position_fixes"), inputs.scratch(spark))
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions ranked by how unusual their speeds, stops and silences are for their waters."""
-    return sessions.unusual_sessions(inputs.stored_tracks(spark, data_dir).rows, inputs.scratch(spark))
+    return models.rank_unusual_sessions(spark, table_path(data_dir, "position_fixes"), inputs.scratch(spark))
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import encounters, places, resampling, routes, similarity, voyages
+from wakeline.operators import encounters, patterns, places, resampling, routes, similarity, tracks, voyages
 from wakeline.queries import inputs
-from wakeline.queries.patterns import vessel_stops
+from wakeline.rules import ALERTING
 
 
 def stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ def convoys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vessels_at_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every one-vessel stop, the three nearest other vessels."""
-    return encounters.nearest_vessels(vessel_stops(spark, data_dir), inputs.stored_tracks(spark, data_dir))
+    fleet = tracks.by_vessel(inputs.usable_fixes(spark, data_dir))
+    stops = patterns.vessel_stops(tracks.drop_noise(tracks.annotate(fleet, ALERTING)))
+    return encounters.nearest_vessels(stops, tracks.stored_fixes(tracks.annotate(fleet)))
 
 
 def stop_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from wakeline.jobs.transport import ALERT_TOPIC
 from wakeline.queries import inputs
 from wakeline.sources.tables import read_table
 from wakeline.sources.topics import StoredTopic
-from wakeline.streaming.monitors import delay_quantiles
 from wakeline.streaming.replay import replay
 
 
@@ -94,7 +93,7 @@ def stream_close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of each feed's delivery delay."""
-    return delay_quantiles(_replayed(spark, data_dir, "position_fixes", live_fixes.summarize_delays))
+    return _replayed(spark, data_dir, "position_fixes", live_fixes.summarize_delays)
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable) -> DataFrame:

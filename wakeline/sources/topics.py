@@ -157,15 +157,15 @@ class KafkaTopic(Topic):
         )
 
     def to_kafka(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Rows for Spark's Kafka sink. Kafka orders by arrival, so one task sends to each topic partition."""
+        """Rows for Spark's Kafka sink. Kafka orders by arrival, so rows that must keep their order share a task."""
         headers = [
             F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
             for name in order
         ]
         return (
             self._partitioned(messages, order)
-            .repartition("partition_no")
-            .sortWithinPartitions("partition_no", *order)
+            .repartition(order[0])
+            .sortWithinPartitions(*order)
             .select(
                 F.col("partition_no").cast("int").alias("partition"),
                 F.col("record_value").alias("value"),

@@ -60,7 +60,8 @@ def settled_fixes(step: Step, fixes: DataFrame, lateness: timedelta) -> DataFram
     """
     passed_before = _complete_until(step, lateness)
     if not step.is_final:
-        accepted = on_time(step, fixes, lateness)
+        # Sorted files let each later step skip the pages that are not due.
+        accepted = on_time(step, fixes, lateness).sortWithinPartitions("ts")
         step.add("waiting_fixes", accepted, until=_complete_until(step, timedelta(0)))
     waiting, frontier = step.recall("waiting_fixes"), frontier_us(step, lateness)
     step.forget("waiting_fixes", before=frontier + 1)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.plans.lineage import scratch_folder
-from wakeline.streaming.steps import CATCH_UP, FINISH
+from wakeline.sinks.tables import AppendTable
+from wakeline.streaming.steps import RunOptions
 
 LOADS_SETTING = "spark.wakeline.replayLoads"
 
@@ -29,11 +30,18 @@ def append_parquet(load: DataFrame, inbox: str) -> None:
     load.write.mode("append").parquet(inbox)
 
 
+def land_in_order(load: DataFrame, inbox: str, arrival: Column) -> None:
+    """Deliver a load as files that land one after the other, for a job that takes only a few at a time."""
+    table = AppendTable(load.sparkSession, inbox)
+    table.append(len(table.batches()), load.orderBy(arrival), in_order=True)
+
+
 def replay(
     table: DataFrame,
     arrival: Column,
     job: Callable[..., Result],
     deliver: Callable[[DataFrame, str], None] = append_parquet,
+    batch_limit: int | None = None,
 ) -> Result:
     """Deliver the rows of `table`, unchanged and in order of `arrival`, to a folder that `job` watches.
 
@@ -46,6 +54,6 @@ def replay(
     *earlier, last = cut_into_loads(table, arrival, int(spark.conf.get(LOADS_SETTING, "2")))
     for load in earlier:
         deliver(load, inbox)
-        job(spark, inbox, output, options=CATCH_UP)
+        job(spark, inbox, output, options=RunOptions(every=None, batch_limit=batch_limit))
     deliver(last, inbox)
-    return job(spark, inbox, output, options=FINISH)
+    return job(spark, inbox, output, options=RunOptions(every=None, end_of_input=True, batch_limit=batch_limit))
