@@ -4,7 +4,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -26,6 +26,18 @@ def sessions_of(stored: Iterable[dict]) -> Iterable[list[dict]]:
     return grouped(stored, ("mmsi", "session_start"), ("ts",)).values()
 
 
+def parsed(line: str) -> tuple | None:
+    """Epoch milliseconds, vessel, latitude and longitude of a valid line."""
+    try:
+        time, mmsi, *position = (field.strip("".join(map(chr, range(33)))) for field in line.split(",")[:4])
+        epoch, latitude, longitude = (float(text.replace("_", "?")) for text in (time, *position))
+        millis = int(epoch) * (1000 if len(str(int(epoch))) == 10 else 1)
+        datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+    except (ValueError, OverflowError):
+        return None
+    return (millis, mmsi, latitude, longitude) if math.isfinite(latitude) and math.isfinite(longitude) else None
+
+
 def file_contents(appends: Iterable[dict]) -> dict[str, bytes]:
     files = grouped(appends, ("file_path",), ("append_no",))
     chunks = {path: {row["append_no"]: row["chunk"] for row in rows} for (path,), rows in files.items()}

@@ -1,10 +1,12 @@
 """Batch and transport jobs: arguments, reruns and interruptions."""
 
+import random
 from datetime import timedelta
 
 import pytest
 
 from tests.building import at, fix_frame, fix_rows, tuples, write_parquet
+from tests.comparing import assert_same_rows, expected
 from wakeline import cli
 from wakeline.jobs import history, merges, transport
 from wakeline.operators.lines import InvalidLineError
@@ -100,6 +102,20 @@ def test_an_interrupted_backfill_is_completed_and_a_repeated_one_ignored(spark,
     assert spark.read.parquet(f"{output}/tracks/batch-*1-*").where("mmsi = 'untouched'").isEmpty()
 
 
+def test_backfills_into_sparse_tracks_rewrite_only_what_they_affect(spark, tmp_path, output):
+    dice, fixes, seconds = random.Random(2), [], 0
+    for _ in range(900):
+        seconds += dice.choice([0, 60, 4000, 4000, 8000, 8100, 8100] * 3 + [9000])
+        fixes.append(("7", seconds, seconds / 1e6, dice.uniform(0, 0.005)))
+    rows = dice.sample(fix_rows(fixes), len(fixes))
+    archive = write_parquet(tmp_path / "position_fixes.parquet", rows[60:], POSITION_FIXES)
+    for part in (rows[:30], rows[:60]):
+        backfill = write_parquet(tmp_path / "backfill_fixes.parquet", part, POSITION_FIXES)
+        tracks = merges.merge_backfill(spark, archive, backfill, output)
+    assert_same_rows(tracks.read(), expected(tmp_path, "backfill_track_merge"))
+    assert spark.read.parquet(f"{output}/tracks/batch-*2-*").count() < len(rows) / 2
+
+
 def test_a_late_load_fuses_sessions_and_counts_once(spark, output):
     fixes = fix_frame(spark, [("7", 100, 1, 1), ("7", 16_000, 1, 1), ("7", 8000, 1, 1), ("7", 0, 1, 1)])
     for load in ("seq < 3", "seq >= 3", "seq < 3"):

@@ -2,11 +2,22 @@
 
 from datetime import datetime, timedelta, timezone
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests import by_hand
 from tests.building import frame, tuples
-from wakeline.operators.lines import drop_repeats, invalid_lines, parse_lines, valid_fixes
+from wakeline.operators.lines import PARSED_COLUMNS, drop_repeats, invalid_lines, parse_lines, valid_fixes
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+NUMBER_LIKE = st.one_of(
+    st.floats().map(repr),
+    st.integers(-(10**15), 10**15).map(str),
+    st.text("0123456789" * 3 + "+-.eEdx_ \t\n", max_size=11),
+)
+LINE_LIKE = st.lists(NUMBER_LIKE, min_size=3, max_size=5).map(",".join)
+
 
 def lines_of(spark, texts, feeds=None):
     rows = zip(range(len(texts)), feeds or "a" * len(texts), texts)
@@ -58,6 +69,19 @@ def test_each_invalid_line_gets_the_first_reason_that_applies(spark):
     assert valid_fixes(parsed).isEmpty()
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(LINE_LIKE, min_size=40, max_size=80))
+def test_parsing_agrees_with_plain_python(spark, texts):
+    fixes = valid_fixes(parse_lines(lines_of(spark, texts)))
+    found = {seq: tuple(fix) for seq, *fix in tuples(fixes.selectExpr("seq", "unix_millis(ts)", *PARSED_COLUMNS[1:]))}
+    assert [found.get(seq) for seq in range(len(texts))] == [by_hand.parsed(text) for text in texts]
+
+
+def test_a_known_epoch_unit_overrides_the_length(spark):
+    fix = valid_fixes(parse_lines(lines_of(spark, ["86400,1,2,3", "1614960620123,1,2,3"]), epoch_unit="seconds"))
+    assert tuples(fix, "ts") == [(EPOCH + timedelta(days=1),)]
+
+
 def test_only_a_feeds_consecutive_repeats_are_dropped(spark):
     lines = lines_of(spark, ["A", "A", "A", "B", "A", None, None, "", None], feeds="abaaaaaac")
     kept = drop_repeats(lines)

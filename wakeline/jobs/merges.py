@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import micros, shifted, time_bucket
@@ -10,6 +10,7 @@ from wakeline.operators.sessions import fix_spans, link_spans, merge_spans, sess
 from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, TRACK_COLUMNS, annotate, by_vessel, usable
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
+from wakeline.plans.ordered import following, previous
 from wakeline.rules import CLEANING, TrackRules
 from wakeline.schemas import POSITION_FIXES
 from wakeline.sinks.tables import AppendTable, UpsertTable
@@ -26,17 +27,16 @@ def merge_backfill(
     appears whole, so an interrupted run leaves readable tables and the next run completes it.
     """
     original = read_checked(spark, archive, POSITION_FIXES)
-    recovered = AppendTable(spark, f"{output}/recovered")
+    recovered = AppendTable(spark, f"{output}/recovered", POSITION_FIXES)
     tracks = UpsertTable(spark, f"{output}/tracks", ["seq"])
     columns = (*TRACK_COLUMNS, "from_backfill")
 
     def archive_up_to(addition: int) -> DataFrame:
-        fixes = original.withColumns({"from_backfill": F.lit(False), "is_added": F.lit(False)})
-        for batches, is_added in ((range(1, addition), False), (range(max(addition, 1), addition + 1), True)):
-            if batches:
-                flags = {"from_backfill": F.lit(True), "is_added": F.lit(is_added)}
-                fixes = fixes.unionByName(recovered.read(*batches).withColumns(flags))
-        return fixes
+        """The archive with its additions so far. The fixes of the last one are marked `is_added`."""
+        fixes = original.withColumn("addition", F.lit(0))
+        for number in range(1, addition + 1):
+            fixes = fixes.unionByName(recovered.read(number).withColumn("addition", F.lit(number)))
+        return fixes.withColumns({"from_backfill": F.col("addition") > 0, "is_added": F.col("addition") == addition})
 
     if not tracks.batches():
         initial = annotate(by_vessel(usable(archive_up_to(0))), rules).rows
@@ -49,8 +49,7 @@ def merge_backfill(
         recovered.append(additions + 1, unseen)
 
     for addition in sorted(set(recovered.batches()) - set(tracks.batches())):
-        affected = computed_once(_sessions_with_additions(usable(archive_up_to(addition)), rules.gap))
-        judged = computed_once(annotate(by_vessel(affected), rules).rows.select(*columns, "is_noisy"))
+        judged = computed_once(_reannotated(usable(archive_up_to(addition)), rules).select(*columns, "is_noisy"))
         tracks.merge(addition, judged.where("NOT is_noisy").select(*columns), deletes=judged.where("is_noisy"))
     return tracks
 
@@ -83,21 +82,53 @@ def upsert_sessions(load: DataFrame, output: str, gap: timedelta = CLEANING.gap)
             "fixes",
             F.lit(False).alias("is_new"),
         )
-        spans = computed_once(_in_sessions_with("is_new", spans.drop("bucket").unionByName(stored), gap))
+        spans = computed_once(_in_sessions_with_news(spans.drop("bucket").unionByName(stored), gap))
         replaced = spans.where("NOT is_new").select("mmsi", F.col("first_ts").alias("session_start"))
     table.merge(len(merged), session_bounds(merge_spans(spans, gap), gap), replaced, label)
     return table
 
 
-def _in_sessions_with(flag: str, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The spans of those sessions in which any span has `flag`."""
-    is_touched = F.max(flag).over(Window.partitionBy(*SESSION_KEYS))
+def _in_sessions_with_news(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The spans of those sessions in which any span `is_new`."""
+    is_touched = F.max("is_new").over(Window.partitionBy(*SESSION_KEYS))
     return link_spans(spans, micros(gap)).withColumn("is_touched", is_touched).where("is_touched")
 
 
-def _sessions_with_additions(fixes: DataFrame, gap: timedelta) -> DataFrame:
-    """All fixes of the sessions that hold an added one. No annotation reaches beyond its session."""
-    spans = fix_spans(fixes, gap, F.max("is_added").alias("is_added"))
-    touched = _in_sessions_with("is_added", spans, gap).select("mmsi", "bucket")
-    bucketed = fixes.select(*FIX_COLUMNS, "from_backfill", time_bucket("ts", gap).alias("bucket"))
-    return salted_join(bucketed, touched, ["mmsi", "bucket"], "left_semi").drop("bucket")
+def _reannotated(fixes: DataFrame, rules: TrackRules) -> DataFrame:
+    """The new annotation of every fix that the added ones can change.
+
+    Those are the added fixes themselves, the one before and the two after each, and all fixes whose session
+    now starts earlier.
+    """
+    nearby = computed_once(_around_additions(fixes, rules.gap))
+    annotated = annotate(by_vessel(nearby, ties=["seq", "is_added"]), rules).scan(
+        follows_addition=previous(F.coalesce(F.col("is_added") | F.col("prev.is_added"), F.lit(False))),
+        precedes_addition=following("is_added"),
+    )
+    changed = annotated.rows.where("is_added OR follows_addition OR precedes_addition OR start_has_moved")
+    return changed.withColumn("session_start", F.col("new_start"))
+
+
+def _around_additions(fixes: DataFrame, gap: timedelta) -> DataFrame:
+    """The fixes of the time buckets that may change, and of enough neighbouring ones to annotate those.
+
+    Session starts are worked out on the buckets, so even an endless session is read only near the additions.
+    """
+
+    def any_span(flag: str, start: int, end: int) -> Column:
+        return F.max(flag).over(Window.partitionBy("mmsi").orderBy("first_ts", "last_ts").rowsBetween(start, end))
+
+    old_ts = F.when(~F.col("is_added"), F.col("ts"))
+    old_bounds = F.min(old_ts).alias("old_first_ts"), F.max(old_ts).alias("old_last_ts")
+    spans = fix_spans(fixes, gap, F.max("is_added").alias("has_addition"), *old_bounds)
+    has_moved = F.col("old_first_ts").isNotNull() & (F.col("session_start") != F.col("old_session_start"))
+    needed = (
+        link_spans(link_spans(spans, micros(gap)), micros(gap), prefix="old_")
+        .withColumn("start_has_moved", has_moved)
+        .withColumn("may_change", F.col("start_has_moved") | any_span("has_addition", -2, 1))
+        .withColumn("is_needed", any_span("may_change", -1, 2))
+        .where("is_needed")
+        .select("mmsi", "bucket", "start_has_moved", F.col("session_start").alias("new_start"))
+    )
+    bucketed = fixes.select(*FIX_COLUMNS, "from_backfill", "is_added", time_bucket("ts", gap).alias("bucket"))
+    return salted_join(bucketed, needed, ["mmsi", "bucket"]).drop("bucket")

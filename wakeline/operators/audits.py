@@ -134,13 +134,17 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def session_losses(sent_lines: DataFrame, arrived_lines: DataFrame, gap: timedelta = CLEANING.gap) -> DataFrame:
     """Per session of the sent reports, how many of them are found among the arrived ones."""
-    lines = sent_lines.select("line", F.lit(True).alias("is_sent")).union(
-        arrived_lines.select("line", F.lit(False))
+    # Most lines are on both sides. Matching them first halves the parsing and spreads a huge file's lines.
+    lines = (
+        sent_lines.select("line", F.lit(True).alias("is_sent"))
+        .union(arrived_lines.select("line", F.lit(False)))
+        .groupBy("line")
+        .agg(F.max("is_sent").alias("was_sent"), F.min("is_sent").alias("is_lost"))
     )
     reports = (
         valid_fixes(parse_lines(lines))
         .groupBy(*REPORT)
-        .agg(F.max("is_sent").alias("was_sent"), F.min("is_sent").alias("is_lost"))
+        .agg(F.max("was_sent").alias("was_sent"), F.min("is_lost").alias("is_lost"))
         .where("was_sent")
     )
     lost_ts = F.when(F.col("is_lost"), F.col("ts"))

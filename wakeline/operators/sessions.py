@@ -23,15 +23,17 @@ def fix_spans(fixes: DataFrame, gap: timedelta, *measures: Column) -> DataFrame:
     )
 
 
-def link_spans(spans: DataFrame, gap_us: Column | int, keys: Sequence[str] = ("mmsi",)) -> DataFrame:
-    """Add the `session_start` of each span. Spans may overlap, as a stored session and later fixes do."""
+def link_spans(spans: DataFrame, gap_us: Column | int, keys: Sequence[str] = ("mmsi",), prefix: str = "") -> DataFrame:
+    """Add the `session_start` of each span. Spans may overlap, as a stored session and later fixes do.
+
+    With `prefix`, the columns of that name describe a subset of each span's fixes, and its sessions are found.
+    """
+    first, last, start = (f"{prefix}{name}" for name in ("first_ts", "last_ts", "session_start"))
     in_order = Window.partitionBy(*keys).orderBy("first_ts", "last_ts")
-    heard_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(micros_between(heard_until, "first_ts") > gap_us, F.lit(True))
+    heard_until = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(micros_between(heard_until, first) > gap_us, F.lit(True))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return spans.withColumn("session_start", F.when(opens, F.col("first_ts"))).withColumn(
-        "session_start", F.max("session_start").over(so_far)
-    )
+    return spans.withColumn(start, F.when(opens, F.col(first))).withColumn(start, F.max(start).over(so_far))
 
 
 def merge_spans(spans: DataFrame, gap: timedelta, *measures: Column) -> DataFrame:
@@ -83,8 +85,9 @@ def session_summaries(annotated: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def gap_sweep(fixes: DataFrame, gaps_minutes: Sequence[int] = (1, 2, 5, 15, 60, 135, 360)) -> DataFrame:
-    """Describe the sessions that each candidate gap would give. The fixes are read once for all gaps."""
-    spans = fix_spans(fixes, min(gaps_minutes) * MINUTE).withColumn(
+    """Describe the sessions that each candidate gap would give. Those of the smallest are merged for the rest."""
+    smallest = min(gaps_minutes) * MINUTE
+    spans = merge_spans(fix_spans(fixes, smallest), smallest).withColumn(
         "gap_minutes", F.explode(F.lit(sorted(set(gaps_minutes))))
     )
     sessions = (

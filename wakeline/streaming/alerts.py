@@ -11,7 +11,7 @@ from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, drop_noise, sto
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import SLICE
 from wakeline.rules import ALERTING, CLEANING, MIN_STOP_DURATION, STOP_PATTERN_WITHIN, TrackRules
-from wakeline.streaming.event_time import frontier_us, instant, newest_time
+from wakeline.streaming.event_time import frontier_us, instant
 from wakeline.streaming.steps import Step
 from wakeline.streaming.tracks import closed_sessions, closing_sessions, continue_tracks, open_sessions
 
@@ -64,18 +64,17 @@ def vessel_patterns(step: Step, fixes: DataFrame, rules: TrackRules = ALERTING)
 
 
 def silences(step: Step, fixes: DataFrame, gap: timedelta = CLEANING.gap) -> DataFrame:
-    """The last fix of each vessel that has now been silent for over `gap`, whether or not it returns."""
-    return (
-        closed_sessions(step, fixes, gap)
-        .select(
-            F.col("last_fix.seq").alias("last_seq"),
-            "mmsi",
-            "last_ts",
-            "last_fix.latitude",
-            "last_fix.longitude",
-            shifted("last_ts", gap).alias("silent_at"),
-        )
-        .where(F.col("silent_at") < newest_time(step))
+    """The last fix of each vessel that has been silent for over `gap`, whether or not it returns.
+
+    A silence is certain once no fix that would break it can still arrive in time.
+    """
+    return closed_sessions(step, fixes, gap, only_if_silent=True).select(
+        F.col("last_fix.seq").alias("last_seq"),
+        "mmsi",
+        "last_ts",
+        "last_fix.latitude",
+        "last_fix.longitude",
+        shifted("last_ts", gap).alias("silent_at"),
     )
 
 

@@ -20,7 +20,7 @@ from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import SLICE, Ordered
 from wakeline.rules import TrackRules
-from wakeline.streaming.event_time import END_OF_TIME, frontier_us, instant, on_time, settled_fixes
+from wakeline.streaming.event_time import END_OF_TIME, frontier_us, instant, newest_time, on_time, settled_fixes
 from wakeline.streaming.steps import Step
 
 
@@ -77,11 +77,17 @@ def closed_session_fixes(step: Step, tracks: DataFrame) -> DataFrame:
     return closed
 
 
-def closed_sessions(step: Step, fixes: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that close in this step, as spans with their `last_fix`. Fixes may be up to `gap` late."""
+def closed_sessions(step: Step, fixes: DataFrame, gap: timedelta, *, only_if_silent: bool = False) -> DataFrame:
+    """The sessions that close in this step, as spans with their `last_fix`. Fixes may be up to `gap` late.
+
+    The end of the input closes all sessions or, with `only_if_silent`, those whose gap event time has passed.
+    """
     last_fix = F.max(F.struct("ts", "seq", "latitude", "longitude")).alias("last_fix")
     spans = step.with_recalled("open_sessions", fix_spans(on_time(step, fixes, gap), gap, last_fix))
     sessions = computed_once(merge_spans(spans, gap, F.max("last_fix").alias("last_fix")))
-    is_open = shifted("last_ts", gap) > instant(frontier_us(step, gap))
-    step.carry_over("open_sessions", sessions.where(is_open))
+    end = shifted("last_ts", gap)
+    is_open = end > instant(frontier_us(step, gap))
+    if only_if_silent:
+        is_open |= end >= newest_time(step)
+    step.remember("open_sessions", sessions.where(is_open))
     return sessions.where(~is_open)
