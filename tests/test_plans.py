@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.building import frame, setting, tuples
 from tests.comparing import assert_same_rows
-from wakeline.plans import ordered
+from wakeline.plans import joins, ordered
 from wakeline.plans.components import connected_components
 from wakeline.plans.density import density_clusters
 from wakeline.plans.graph_blocks import page_rank, shortest_paths
@@ -106,6 +106,13 @@ def test_salted_join_equals_the_plain_join(spark, tiny_slices, dice, how):
     assert_same_rows(joined, rows.join(other, "key", how).toArrow())
 
 
+def test_only_the_largest_keys_are_salted_when_too_many_are_crowded(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SLICES", 4)
+    rows = spark.range(900).select("id", F.when(F.col("id") < 300, 0).otherwise(F.col("id") % 20).alias("key"))
+    assert tuples(joins._fanouts(rows, ["key"], 5), "key") == [(0,)]
+    assert salted_join(rows, spark.range(20).toDF("key"), ["key"]).count() == 900
+
+
 @pytest.mark.parametrize("radius_m", [150, 1500])
 def test_no_pair_is_missed_at_poles_or_the_date_line(spark, tiny_slices, dice, radius_m):
     places = [(90.0, 5.0), (-90.0, 0.0), (0.0, 180.0), (0.0, -180.0)]

@@ -6,7 +6,7 @@ import pytest
 from tests.building import at, frame, setting, tuples
 from wakeline.sinks import console
 from wakeline.sinks.tables import AppendTable, UpsertTable
-from wakeline.sinks.text_files import HourlyFiles
+from wakeline.sinks.text_files import HourlyFiles, read_lines, write_lines
 from wakeline.sources.folder import Folder
 from wakeline.sources.line_files import read_line_files
 from wakeline.sources.topics import KafkaTopic, StoredTopic, scan_topic
@@ -22,6 +22,12 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_divided(spark, tmp_path, bl
     assert lines == list(enumerate(["a", "b", "c", "", "", "", "é é é é é", "last"], start=1))
 
 
+def test_written_lines_are_read_back_exactly(spark, tmp_path):
+    lines = ["\N{BYTE ORDER MARK}a", "", "b\r", " c ", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}d"]
+    write_lines(frame(spark, zip(lines), "line string").coalesce(1), f"{tmp_path}/text", max_file_bytes=10)
+    assert sorted(tuples(read_lines(spark, str(tmp_path)), "line")) == sorted(zip(lines))
+
+
 def test_a_stored_topic_continues_its_offsets_and_ignores_a_retry(spark, tmp_path):
     topic = StoredTopic(spark, tmp_path, "first")
     for delivery, line_numbers in (("one", [2, 1]), ("two", [3]), ("one", [2, 1])):

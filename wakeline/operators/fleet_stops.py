@@ -149,13 +149,20 @@ def _stops(digests: DataFrame, within: timedelta) -> DataFrame:
     """The sessions that raise an alert, each with the `horizon` after which an opening session must end.
 
     The fix that follows the pause is the session's own third, or else the first of the next session to end.
+    That one matters only if it ends `within` the bound, so in the same time bucket or first in the next.
     """
-    fleet = Ordered.of(digests, [], ["session_end", "mmsi"]).scan(next_end=following("session_end"))
+    sessions = digests.withColumn("bucket", time_bucket("session_end", within))
+    next_buckets_first = sessions.groupBy((F.col("bucket") - 1).alias("bucket")).agg(
+        F.min("session_end").alias("session_end"), F.lit("").alias("mmsi")
+    )
+    padded = sessions.unionByName(next_buckets_first, allowMissingColumns=True)
+    fleet = Ordered.of(padded, ["bucket"], ["session_end", "mmsi"], like=sessions)
     completed_at = F.when(F.col("third").isNotNull(), F.col("session_end")).otherwise(F.col("next_end"))
     return (
-        fleet.rows.withColumn("horizon", shifted(completed_at, -within))
+        fleet.scan(next_end=following("session_end"))
+        .rows.withColumn("horizon", shifted(completed_at, -within))
         .where(F.col("pause").isNotNull() & (F.col("session_end") > F.col("horizon")))
-        .drop(SLICE, "next_end")
+        .drop(SLICE, "bucket", "next_end")
     )
 
 

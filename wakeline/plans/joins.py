@@ -35,19 +35,16 @@ def salted_join(
 def _fanouts(rows: DataFrame, keys: list[str], group_rows: int) -> DataFrame | None:
     """How many ways to split each crowded key, ready to broadcast, or None if no key is crowded.
 
-    Only the `MAX_SLICES` largest keys are listed. Any other holds a negligible share and is joined unsalted.
+    Should more than `MAX_SLICES` keys be crowded, only those above that share of their rows are listed, of which
+    there must be fewer. The others are small beside the whole and are joined unsalted.
     """
     spark = rows.sparkSession
     per_group = min(_SAMPLES_PER_GROUP, group_rows)
     groups = F.ceil(F.col("count") / per_group)
-    crowded = (
-        rows.sample(fraction=per_group / group_rows, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(groups > 2)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SLICES)
-        .select(*keys, F.least(groups, F.lit(4 * shuffle_partitions(spark))).alias("_fanout"))
-        .toArrow()
-    )
-    return F.broadcast(spark.createDataFrame(crowded)) if crowded.num_rows else None
+    crowded = rows.sample(fraction=per_group / group_rows, seed=0).groupBy(*keys).count().where(groups > 2)
+    columns = (*keys, F.least(groups, F.lit(4 * shuffle_partitions(spark))).alias("_fanout"))
+    listed = crowded.select(*columns).limit(MAX_SLICES + 1).toArrow()
+    if listed.num_rows > MAX_SLICES:
+        total = crowded.agg(F.sum("count")).first()[0]
+        listed = crowded.where(F.col("count") > total / MAX_SLICES).select(*columns).toArrow()
+    return F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None

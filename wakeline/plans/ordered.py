@@ -226,12 +226,11 @@ class Ordered:
     def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a hot key inherits from the others. There are at most two rows per cut."""
         position = F.struct(*self.order)
-        summaries = (
-            self.rows.where(self.is_hot)
-            .groupBy(*self.slice_keys)
-            .agg(*(scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()))
-        )
-        frames = Frames(self.keys, [SLICE])
+        summarized = [scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()]
+        # Without keys, Spark would warn of an unpartitioned window over this small table; the hash stands in.
+        key_hash = F.max(F.expr(_key_hash_sql(self.keys))).alias("_key_hash")
+        summaries = self.rows.where(self.is_hot).groupBy(*self.slice_keys).agg(key_hash, *summarized)
+        frames = Frames(self.keys or ["_key_hash"], [SLICE])
         inherited = [scan.window(F.col(name), frames, False).alias(name) for name, scan in scans.items()]
         return computed_once(
             summaries.select(F.struct(*self.slice_keys).alias("_of"), F.struct(*inherited).alias("_carried"))

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.text import BYTE_ORDER_MARK
 from wakeline.sources.folder import Folder
 
 MAX_FILE_BYTES = 2**30
@@ -22,9 +23,24 @@ def write_lines(lines: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BY
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `line` of the finished files below `folder`, split at LF only, and the name of its own `folder`."""
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"), F.col("value").alias("line")
+    """Each `line` of the files that `write_lines` left below `folder`, exactly, and the name of its own `folder`.
+
+    Spark drops a byte order mark from a file's first line. The file's size gives that away, and it is put back.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("address"),
+        "_metadata.file_size",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
+    )
+    shortened = (
+        lines.groupBy("address", "file_size")
+        .agg(F.min("place").alias("place"), F.sum(F.octet_length("line") + 1).alias("bytes_read"))
+        .where(F.col("file_size") - F.col("bytes_read") == len(BYTE_ORDER_MARK.encode()))
+        .select("address", "place", F.lit(BYTE_ORDER_MARK).alias("mark"))
+    )
+    return lines.join(shortened, ["address", "place"], "left").select(
+        F.element_at(F.split("address", "/"), -2).alias("folder"), F.concat_ws("", "mark", "line").alias("line")
     )
 
 
