@@ -92,7 +92,7 @@ def test_a_recurrence_that_never_forgets_is_still_exact(spark):
 
     with setting(spark, MIN_SLICE_ROWS_SETTING, 20), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
         sequence = Ordered.of(spark.range(100).withColumn("key", F.lit("one")), ["key"], ["id"])
-        totals = run_recurrence(sequence, Recurrence(add_up, {"id": F.col("id")}, "total bigint"), ["id"])
+        totals = run_recurrence(sequence, Recurrence(add_up, ["id"], "total bigint"), ["id"])
         assert sequence.is_sliced
         assert_same_rows(totals, list(enumerate(accumulate(range(100)))))
 

@@ -1,33 +1,62 @@
 """Every query that has a SQL statement must return exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
+from tests.building import setting
 from tests.comparing import assert_same_rows, expected
+from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.queries import sql, streams
 from wakeline.queries.catalog import QUERIES
+from wakeline.streaming.replay import LOADS_SETTING
 
 STATED = sorted(file.name.removesuffix(".sql") for file in resources.files(sql).iterdir() if file.name.endswith(".sql"))
 STREAMED = [name for name in STATED if hasattr(streams, name)]
+BATCH = [name for name in STATED if name not in STREAMED]
+ON_SAMPLE = ["clean_tracks", "annotate_tracks", "long_term_stops", "trips", "close_encounters", "track_cleaning_job"]
 
 
-def check(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def batch_results(spark, awkward_dir):
+    with setting(spark, MIN_SLICE_ROWS_SETTING, 5):
+        return run_side_by_side(spark, awkward_dir, BATCH)
+
+
+@pytest.fixture(scope="module")
+def stream_results(spark, awkward_dir):
+    with setting(spark, LOADS_SETTING, 3):
+        return run_side_by_side(spark, awkward_dir, STREAMED)
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, samples):
+    return run_side_by_side(spark, str(samples / "sf0.01"), ON_SAMPLE)
+
+
+def run_side_by_side(spark, data_dir, names):
+    """Small queries mostly wait for Spark to plan and schedule, so several can share the machine."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+def check(results, data_dir, name):
     wanted = expected(data_dir, name)
     assert wanted.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), wanted)
+    assert_same_rows(results[name].result(), wanted)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMED])
-def test_batch_query_on_awkward_tables_cut_into_slices(spark, sliced_dir, name):
-    check(spark, sliced_dir, name)
+@pytest.mark.parametrize("name", BATCH)
+def test_batch_query_on_awkward_tables_cut_into_slices(batch_results, awkward_dir, name):
+    check(batch_results, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_stream_on_awkward_tables_with_a_restart(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
+def test_stream_on_awkward_tables_with_two_restarts(stream_results, awkward_dir, name):
+    check(stream_results, awkward_dir, name)
 
 
-@pytest.mark.parametrize("name", ["clean_tracks", "annotate_tracks", "long_term_stops", "trips", "close_encounters"])
-def test_query_on_sample_tables_with_default_settings(spark, samples, name):
-    check(spark, str(samples / "sf0.01"), name)
+@pytest.mark.parametrize("name", ON_SAMPLE)
+def test_query_on_sample_tables_with_default_settings(sample_results, samples, name):
+    check(sample_results, samples / "sf0.01", name)

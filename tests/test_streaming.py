@@ -33,6 +33,8 @@ class Inbox:
     def deliver(self, rows: list[tuple], schema: str) -> None:
         write_parquet(self.path / f"{self.rows}.parquet", rows, schema)
         self.rows += len(rows)
+        # Streams order files by their modification time.
+        time.sleep(0.02)
 
     def deliver_fixes(self, *fixes: tuple) -> None:
         self.deliver(fix_rows(fixes, first_seq=self.rows + 1), POSITION_FIXES)
@@ -59,6 +61,19 @@ def test_a_session_is_delivered_when_it_closes_and_a_straggler_can_fuse_two(spar
     assert inbox.run(spark, live_fixes.annotate_sessions, FINISH).count() == 5
 
 
+def test_an_endless_session_does_not_keep_closed_ones_in_memory(spark, inbox):
+    for day in range(3):
+        brief = [("brief", seconds, 2, 2) for seconds in range(80_000, 86_400, 100) if day == 0]
+        endless = [("endless", 86_400 * day + seconds, 1, 1) for seconds in range(0, 86_400, 100)]
+        inbox.deliver_fixes(*sorted(brief + endless, key=lambda fix: fix[1]))
+    assert inbox.run(spark, live_fixes.annotate_sessions, RunOptions(every=None, batch_limit=1)).count() == 64
+    parts = Path(inbox.output, "_state").glob("*parked_fixes-*")
+    assert {mmsi for part in parts for mmsi in pq.read_table(part)["mmsi"].to_pylist()} == {"endless"}
+
+    sessions = inbox.run(spark, live_fixes.annotate_sessions, FINISH).groupBy("mmsi", "session_start").count()
+    assert sorted(tuples(sessions)) == [("brief", at(80_000), 64), ("endless", at(0), 3 * 864)]
+
+
 def test_an_interrupted_ending_is_completed_before_the_stream_goes_on(spark, inbox, monkeypatch):
     append = AppendTable.append
 
@@ -145,7 +160,6 @@ def test_a_topic_can_be_the_feed(spark, inbox, printed):
         return ("first", partition, offset, at(seconds), None, f"{at(seconds).timestamp()},7,1,1".encode())
 
     inbox.deliver([record(0, 0, 0), record(1, 0, 9000), record(0, 1, 9001)], TOPIC_RECORDS)
-    time.sleep(0.01)
     inbox.deliver([record(0, 2, 9001), record(1, 1, 9002), ("other", *record(1, 2, 9003)[1:])], TOPIC_RECORDS)
     topic, options = StoredTopic(spark, inbox.path, "first"), RunOptions(None, end_of_input=True, batch_limit=1)
     sessions = live_feed.audit_sessions(spark, topic, inbox.output, console=printed, options=options)

@@ -3,12 +3,13 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MICROS_PER_SECOND, micros
 from wakeline.functions.geo import wrap_deg
-from wakeline.functions.local_geo import metres_between
+from wakeline.functions.local_geo import metres_between, metres_between_arrays
 from wakeline.operators.tracks import FIX_COLUMNS
 from wakeline.plans.ordered import Ordered, running_count
 from wakeline.plans.recurrence import Recurrence, State, run_recurrence
@@ -23,24 +24,28 @@ def despike(tracks: Ordered, rules: TrackRules = CLEANING) -> DataFrame:
     """
     gap_us, limit_kmh = micros(rules.gap), rules.noise_kmh
 
-    def advance(kept: State, fix: tuple) -> tuple[State, tuple]:
+    def advance(kept: State, fix: tuple) -> tuple[State, tuple | None]:
         if kept is None:
             return fix, (None, 0)
         kept_us, kept_latitude, kept_longitude, kept_seq, kept_no = kept
         now_us, latitude, longitude, _, fix_no = fix
-        if now_us - kept_us <= gap_us:
-            seconds = (now_us - kept_us) // MICROS_PER_SECOND
-            metres = metres_between(kept_latitude, kept_longitude, latitude, longitude) if seconds else math.inf
-            if metres / max(seconds, 1) * 3.6 > limit_kmh:
-                return kept, (None, None)
-        return fix, (kept_seq, fix_no - kept_no - 1)
+        seconds = (now_us - kept_us) // MICROS_PER_SECOND
+        if now_us - kept_us > gap_us or (
+            seconds and metres_between(kept_latitude, kept_longitude, latitude, longitude) / seconds * 3.6 <= limit_kmh
+        ):
+            return fix, (kept_seq, fix_no - kept_no - 1)
+        return kept, None
 
-    inputs = {"micros": F.unix_micros("ts")} | {
-        name: F.col(name) for name in ("latitude", "longitude", "seq", "fix_no")
-    }
-    recurrence = Recurrence(advance, inputs, "prev_seq bigint, skipped bigint")
-    judged = run_recurrence(tracks.scan(fix_no=running_count()), recurrence, FIX_COLUMNS)
-    return judged.where(F.col("skipped").isNotNull())
+    def may_matter(kept: State, now_us: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, *_) -> np.ndarray:
+        """No chain of kept fixes outruns the speed limit, which rules out most of a shared id's other ships."""
+        elapsed_us = now_us - kept[0]
+        reach_m = elapsed_us / MICROS_PER_SECOND * limit_kmh / 3.6 + 1
+        return (elapsed_us > gap_us) | (metres_between_arrays(kept[1], kept[2], latitude, longitude) <= reach_m)
+
+    inputs = ("micros", "latitude", "longitude", "seq", "fix_no")
+    numbered = tracks.scan(fix_no=running_count()).with_columns(micros=F.unix_micros("ts"))
+    recurrence = Recurrence(advance, inputs, "prev_seq bigint, skipped bigint", may_matter)
+    return run_recurrence(numbered, recurrence, FIX_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -76,13 +81,9 @@ def smooth(stored: Ordered, noise: KalmanNoise = KalmanNoise()) -> DataFrame:
         rates = (north_rate - north * rate_gain, east_rate - east * rate_gain)
         return (*fix, *offsets, *rates, var * retained, cov * retained, rate_var - cov * rate_gain), offsets
 
-    inputs = {
-        "session": F.unix_micros("session_start"),
-        "micros": F.unix_micros("ts"),
-        "latitude": F.col("latitude"),
-        "longitude": F.col("longitude"),
-    }
-    return run_recurrence(stored, Recurrence(advance, inputs, "north double, east double"), FIX_COLUMNS).select(
+    timed = stored.with_columns(session_us=F.unix_micros("session_start"), micros=F.unix_micros("ts"))
+    recurrence = Recurrence(advance, ("session_us", "micros", "latitude", "longitude"), "north double, east double")
+    return run_recurrence(timed, recurrence, FIX_COLUMNS).select(
         "seq",
         "mmsi",
         "ts",

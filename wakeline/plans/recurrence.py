@@ -6,12 +6,13 @@ that forget their past, as those of a track do, settle in two or three passes.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -24,68 +25,70 @@ State = Sequence[float] | None
 
 @dataclass(frozen=True)
 class Recurrence:
-    """`advance(state, row)` returns the next state and a tuple of `outputs` for a tuple of `inputs`.
+    """`advance(state, row)` returns the next state, and a tuple of `outputs` or None to drop the row.
 
-    A state is a short tuple of finite numbers, or None before a key's first row. Inputs are non-null numbers.
+    A state is a short tuple of finite numbers, or None before a key's first row. A row is a tuple of the
+    `inputs` columns, which hold non-null numbers. `may_matter(state, *columns)` can rule out in bulk the rows
+    of a run that `advance` would drop without a change of state.
     """
 
-    advance: Callable[[State, tuple], tuple[State, tuple]]
-    inputs: Mapping[str, Column]
+    advance: Callable[[State, tuple], tuple[State, tuple | None]]
+    inputs: Sequence[str]
     outputs: str
+    may_matter: Callable[..., np.ndarray] | None = None
 
 
 def run_recurrence(ordered: Ordered, recurrence: Recurrence, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of every row, followed by the recurrence's outputs for it."""
-    advance, keys = recurrence.advance, ordered.slice_keys
-    inputs = [f"_in_{name}" for name in recurrence.inputs]
-    rows = (
-        ordered.rows.withColumns(dict(zip(inputs, recurrence.inputs.values())))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, *ordered.order)
-    )
+    """The `keep` columns of every row that is not dropped, followed by the recurrence's outputs for it."""
+    keys = ordered.slice_keys
+    rows = ordered.rows.repartition(*keys).sortWithinPartitions(*keys, *ordered.order)
     entries = {}
     if ordered.is_sliced:
-        entries = _settle(computed_once(rows.where(ordered.is_hot).select(*keys, *inputs)), advance, keys, inputs)
+        entries = _settle(computed_once(rows.where(ordered.is_hot).select(*keys, *recurrence.inputs)), recurrence, keys)
     outputs = StructType.fromDDL(recurrence.outputs)
     arrow_types = [to_arrow_type(field.dataType) for field in outputs]
     names = [*keep, *outputs.names]
 
     def with_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, results, _ in _walk(batches, advance, keys, inputs, entries):
-            added = [pa.array(values, kind) for values, kind in zip(zip(*results), arrow_types)]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), *added], names)
+        for batch, results, _ in _walk(batches, recurrence, keys, entries):
+            if results:
+                added = [pa.array(values, kind) for values, kind in zip(zip(*results.values()), arrow_types)]
+                yield pa.RecordBatch.from_arrays([*batch.select(keep).take(list(results)).columns, *added], names)
 
     schema = StructType([*rows.select(*keep).schema, *outputs])
-    return rows.select(*dict.fromkeys([*keys, *keep, *inputs])).mapInArrow(with_outputs, schema)
+    return rows.select(*dict.fromkeys([*keys, *keep, *recurrence.inputs])).mapInArrow(with_outputs, schema)
 
 
-def _walk(batches, advance, keys, inputs, entries) -> Iterator[tuple[pa.RecordBatch, list, dict]]:
-    """Yield each batch with its rows' outputs and the state that each of its slices has reached."""
-    current, state = None, None
+def _walk(
+    batches: Iterator[pa.RecordBatch], recurrence: Recurrence, keys: Sequence[str], entries: dict[tuple, State]
+) -> Iterator[tuple[pa.RecordBatch, dict[int, tuple], dict[tuple, State]]]:
+    """Yield each batch with the outputs by row index, and the state that each of its slices has reached."""
+    advance, current, state = recurrence.advance, None, None
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
         starts = group_starts(batch, keys)
         names = zip(*(batch[key].take(starts).to_pylist() for key in keys))
-        rows = list(zip(*(batch[name].to_numpy().tolist() for name in inputs)))
-        results, reached = [], {}
-        for name, (start, end) in zip(names, pairwise([*starts, batch.num_rows])):
+        columns = [batch[name].to_numpy() for name in recurrence.inputs]
+        results, reached = {}, {}
+        for name, run in zip(names, np.split(np.arange(batch.num_rows), starts[1:])):
             if name != current:
                 current, state = name, entries.get(name)
-            for row in rows[start:end]:
+            if state is not None and recurrence.may_matter is not None:
+                run = run[recurrence.may_matter(state, *(column[run] for column in columns))]
+            for index, row in zip(run.tolist(), zip(*(column[run].tolist() for column in columns))):
                 state, result = advance(state, row)
-                results.append(result)
+                if result is not None:
+                    results[index] = result
             reached[name] = state
         yield batch, results, reached
 
 
-def _settle(hot: DataFrame, advance, keys: Sequence[str], inputs: Sequence[str]) -> dict[tuple, State]:
+def _settle(hot: DataFrame, recurrence: Recurrence, keys: Sequence[str]) -> dict[tuple, State]:
     """The true state at the start of each slice. Only one small state per slice leaves the tasks."""
 
     def exits(rows: DataFrame, entries: dict) -> dict[tuple, State]:
         def final_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             states = {}
-            for _, _, reached in _walk(batches, advance, keys, inputs, entries):
+            for _, _, reached in _walk(batches, recurrence, keys, entries):
                 states.update(reached)
             yield pa.record_batch([pa.array(map(json.dumps, states.items()), pa.string())], ["exit"])
 

@@ -1,6 +1,8 @@
 """Running a stream in steps that can remember rows and survive restarts."""
 
 import json
+import math
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
@@ -16,6 +18,8 @@ from wakeline.sources.folder import Folder, OwnedFolder
 
 _MANIFEST = "manifest.json"
 _JOB_ID = "job-id"
+# PySpark sets up its callbacks on first use, which is not safe for jobs that start in parallel threads.
+_CALLBACK_SETUP = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,9 @@ def run_batches(
     output_mode: str = "append",
 ) -> None:
     """Call `handle` with each micro-batch and its number. After a failure, the same batch comes again."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{work_folder}/_checkpoint")
-        .foreachBatch(handle)
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{work_folder}/_checkpoint")
+    with _CALLBACK_SETUP:
+        writer = writer.foreachBatch(handle)
     if options.every is None:
         query = writer.trigger(availableNow=True).start()
     else:
@@ -82,12 +84,12 @@ class Step:
         self._memory, self._pool = memory, pool
         self._writes: list[tuple[str | None, Future]] = []
 
-    def recall(self, name: str, since: int | None = None) -> DataFrame | None:
-        """A remembered table, or None. With `since`, only the parts that are needed until then or later."""
+    def recall(self, name: str, since: float = -math.inf, before: float = math.inf) -> DataFrame | None:
+        """A remembered table, or None. `since` and `before` choose among its parts by their `until`."""
         self.wait(name)
         table = self._tables.get(name, {"parts": {}})
         folder = self._memory.folder
-        paths = [folder.path_of(part) for part, until in table["parts"].items() if since is None or until >= since]
+        paths = [folder.path_of(part) for part, until in table["parts"].items() if since <= until < before]
         return folder.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths) if paths else None
 
     def with_recalled(self, name: str, rows: DataFrame) -> DataFrame:

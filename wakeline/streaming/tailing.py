@@ -23,14 +23,14 @@ def finished_lines(step: Step, appends: DataFrame) -> DataFrame:
     Each file's appends must arrive in order; repeats count once. An unfinished line is held back, and so is
     one that ends in a CR which an LF may yet follow.
     """
-    chunks = appends.select("file_path", "append_no", "chunk")
+    chunks = appends.select("file_path", "append_no", "chunk").distinct()
     files = file_positions(step)
     if files is not None:
         read_so_far = files.select("file_path", F.col("append_no").alias("last_read"))
         chunks = salted_join(chunks, read_so_far, ["file_path"], "left")
         chunks = chunks.where(F.coalesce(F.col("append_no") > F.col("last_read"), F.lit(True))).drop("last_read")
     unknown = F.lit(None).cast("bigint")
-    chunks = step.with_recalled("files", chunks.distinct().withColumns({"line_no": unknown, "position": unknown}))
+    chunks = step.with_recalled("files", chunks.withColumns({"line_no": unknown, "position": unknown}))
     lines = computed_once(_assemble(chunks))
 
     is_finished = F.col("is_finished")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import shifted
+from wakeline.functions.clock import micros, shifted
 from wakeline.operators.sessions import fix_spans, merge_spans
 from wakeline.operators.tracks import (
     FIX_COLUMNS,
@@ -23,6 +23,8 @@ from wakeline.rules import TrackRules
 from wakeline.streaming.event_time import END_OF_TIME, frontier_us, instant, newest_time, on_time, settled_fixes
 from wakeline.streaming.steps import Step
 
+_LONG_SESSION = timedelta(hours=12)
+
 
 def continue_tracks(step: Step, fixes: DataFrame, rules: TrackRules, lateness: timedelta) -> Ordered:
     """Annotate the fixes that settle in this step, together with the last fix of each session that was open.
@@ -58,8 +60,8 @@ def open_sessions(tracks: DataFrame) -> DataFrame:
 def closed_session_fixes(step: Step, tracks: DataFrame) -> DataFrame:
     """All fixes of the sessions of `continue_tracks` that close in this step.
 
-    Fixes of open sessions are parked in parts that are written once, read when one of their sessions closes,
-    and forgotten with the last of them. A vessel that never falls silent therefore slows down no step.
+    Fixes of open sessions are parked in parts that are read only when one of their sessions closes, and are
+    forgotten with the last of them. A vessel that never falls silent therefore slows down no step.
     """
     columns, is_open = (*TRACK_COLUMNS, "is_noisy"), F.col("is_open")
     start = F.unix_micros("session_start")
@@ -68,11 +70,13 @@ def closed_session_fixes(step: Step, tracks: DataFrame) -> DataFrame:
     ).first()
 
     closed = tracks.where(~is_open).select(*columns, "session_end")
-    if oldest_closing is not None:
-        parked = step.recall("parked_fixes", since=oldest_closing)
-        closed = closed.unionByName(salted_join(parked, closing_sessions(tracks), SESSION_KEYS))
-    step.forget("parked_fixes", before=END_OF_TIME if oldest_open is None else oldest_open)
+    for table in ("parked_fixes", "long_parked_fixes"):
+        parked = None if oldest_closing is None else step.recall(table, since=oldest_closing)
+        if parked is not None:
+            closed = closed.unionByName(salted_join(parked, closing_sessions(tracks), SESSION_KEYS))
+        step.forget(table, before=END_OF_TIME if oldest_open is None else oldest_open)
     if oldest_open is not None:
+        _set_long_sessions_aside(step, tracks, newest)
         step.add("parked_fixes", tracks.where(is_open & ~F.col("is_held")).select(*columns), until=newest)
     return closed
 
@@ -91,3 +95,12 @@ def closed_sessions(step: Step, fixes: DataFrame, gap: timedelta, *, only_if_sil
         is_open |= end >= newest_time(step)
     step.remember("open_sessions", sessions.where(is_open))
     return sessions.where(~is_open)
+
+
+def _set_long_sessions_aside(step: Step, tracks: DataFrame, newest_us: int) -> None:
+    """Now and then, move what is still open out of the old parked parts, so that the rest can be forgotten."""
+    aged_us = newest_us - micros(_LONG_SESSION)
+    if step.recall("parked_fixes", before=aged_us - micros(_LONG_SESSION)) is not None:
+        aged = step.recall("parked_fixes", before=aged_us)
+        step.add("long_parked_fixes", salted_join(aged, open_sessions(tracks), SESSION_KEYS), until=aged_us)
+        step.forget("parked_fixes", before=aged_us)
