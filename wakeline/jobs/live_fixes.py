@@ -4,7 +4,7 @@
 below `output` and, started again with the same `output`, resumes without losing or repeating a row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -90,7 +90,9 @@ def keep_latest_positions(
 ) -> UpsertTable:
     """Keep every vessel's last known position in `output/positions`. Fixes may arrive in any order."""
     stream = stream_folder(spark, source, POSITION_FIXES, options.batch_limit)
-    return _upsert(monitors.latest_positions(stream), output, "positions", ["mmsi"], options)
+    table = UpsertTable(spark, f"{output}/positions", ["mmsi"])
+    run_batches(monitors.latest_positions(stream), output, partial(_merge_aggregates, table), options, "update")
+    return table
 
 
 def summarize_delays(spark: SparkSession, source: str, output: str, *, options: RunOptions = LIVE) -> UpsertTable:
@@ -116,9 +118,16 @@ def monitor_throughput(
     options: RunOptions = LIVE,
 ) -> UpsertTable:
     """Keep each feed's volume per sliding window in `output/throughput`. This job reads raw feed lines."""
+    panes = UpsertTable(spark, f"{output}/panes", monitors.PANE_KEYS)
+    windows = UpsertTable(spark, f"{output}/throughput", ["feed", "window_start"])
+
+    def update(changed: DataFrame, batch: int) -> None:
+        stored = _merge_aggregates(panes, changed, batch)
+        windows.merge(batch, monitors.feed_throughput(panes.read(), stored))
+
     stream = stream_folder(spark, source, FEED_LINES, options.batch_limit)
-    windows = monitors.feed_throughput(stream, forget_after=forget_after)
-    return _upsert(windows, output, "throughput", ["feed", "window_start"], options)
+    run_batches(monitors.lines_per_pane(stream, forget_after), output, update, options, "update")
+    return windows
 
 
 def _append(
@@ -135,16 +144,8 @@ def _append(
     return table
 
 
-def _upsert(
-    aggregate: DataFrame, output: str, table_name: str, keys: Sequence[str], options: RunOptions
-) -> UpsertTable:
-    table = UpsertTable(aggregate.sparkSession, f"{output}/{table_name}", keys)
-    run_batches(aggregate, output, partial(_merge_aggregates, table), options, "update")
-    return table
-
-
-def _merge_aggregates(table: UpsertTable, changed: DataFrame, batch: int) -> None:
+def _merge_aggregates(table: UpsertTable, changed: DataFrame, batch: int) -> DataFrame:
     if batch in table.batches():
         # Spark commits its own state only as a batch is read, so a retried one must be read all the same.
         changed.write.format("noop").mode("append").save()
-    table.merge(batch, changed)
+    return table.merge(batch, changed)

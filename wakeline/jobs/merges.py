@@ -27,16 +27,15 @@ def merge_backfill(
     appears whole, so an interrupted run leaves readable tables and the next run completes it.
     """
     original = read_checked(spark, archive, POSITION_FIXES)
-    recovered = AppendTable(spark, f"{output}/recovered", POSITION_FIXES)
+    recovered = AppendTable(spark, f"{output}/recovered", f"{POSITION_FIXES}, addition int")
     tracks = UpsertTable(spark, f"{output}/tracks", ["seq"])
     columns = (*TRACK_COLUMNS, "from_backfill")
 
     def archive_up_to(addition: int) -> DataFrame:
         """The archive with its additions so far. The fixes of the last one are marked `is_added`."""
-        fixes = original.withColumn("addition", F.lit(0))
-        for number in range(1, addition + 1):
-            fixes = fixes.unionByName(recovered.read(number).withColumn("addition", F.lit(number)))
-        return fixes.withColumns({"from_backfill": F.col("addition") > 0, "is_added": F.col("addition") == addition})
+        number = F.col("addition")
+        fixes = original.withColumn("addition", F.lit(0)).unionByName(recovered.read().where(number <= addition))
+        return fixes.withColumns({"from_backfill": number > 0, "is_added": number == addition})
 
     if not tracks.batches():
         initial = annotate(by_vessel(usable(archive_up_to(0))), rules).rows
@@ -46,7 +45,7 @@ def merge_backfill(
     reports = read_checked(spark, backfill, POSITION_FIXES).distinct()
     unseen = computed_once(reports.join(archive_up_to(additions), "seq", "left_anti"))
     if not unseen.isEmpty():
-        recovered.append(additions + 1, unseen)
+        recovered.append(additions + 1, unseen.withColumn("addition", F.lit(additions + 1)))
 
     for addition in sorted(set(recovered.batches()) - set(tracks.batches())):
         judged = computed_once(_reannotated(usable(archive_up_to(addition)), rules).select(*columns, "is_noisy"))

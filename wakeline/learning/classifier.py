@@ -18,6 +18,7 @@ MAX_CLASSES = 100
 
 _CLASSES_NOTE = "classes.json"
 _MISSING = -1.0
+_MIN_EXAMPLES_PER_TASK = 2000
 
 
 def is_held_out() -> Column:
@@ -45,14 +46,15 @@ class Classifier:
         The model is saved in `folder`, and the saved copy is returned.
         """
         examples = cases.where(~F.col("held_out") & F.col(label).isNotNull()).select("features", label)
-        # The forest samples rows by position, so they are laid out by content to make training repeatable.
-        examples = examples.repartition(shuffle_partitions(cases.sparkSession), "features")
-        examples = computed_once(examples.sortWithinPartitions("features", label))
-        classes = sorted(row[0] for row in examples.select(label).distinct().take(MAX_CLASSES + 1))
+        counts = dict(examples.groupBy(label).count().take(MAX_CLASSES + 1))
+        classes = sorted(counts)
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
         if len(classes) < 2:
             return cls(classes, None)
+        # The forest samples rows by position, so they are laid out by content to make training repeatable.
+        tasks = min(sum(counts.values()) // _MIN_EXAMPLES_PER_TASK + 1, shuffle_partitions(cases.sparkSession))
+        examples = computed_once(examples.repartition(tasks, "features").sortWithinPartitions("features", label))
         index = F.array_position(F.lit(classes), F.col(label)) - 1.0
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0).fit(

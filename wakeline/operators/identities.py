@@ -5,10 +5,9 @@ first across seconds and then across ever longer silences. Each pass sees only t
 ones left, and searches outward from each, so even an id that a whole fleet sends yields few candidates per fix.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +20,15 @@ from wakeline.plans.components import connected_components
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import Ordered, following, latest, previous
-from wakeline.plans.proximity import RADIUS_GROWTH, nearest_within, pairs_within
+from wakeline.plans.proximity import nearest_within
 from wakeline.rules import CLEANING, KNOT_KMH
 
 HORIZONS = (timedelta(seconds=40), timedelta(minutes=4), CLEANING.gap)
 
 _POSITION_ERROR_M = 30.0
+_WIDE_SEARCH_M = 10_000.0
 # In choosing a continuation, a second of silence weighs as much as this distance.
 _METRES_PER_SILENT_SECOND = 2.0
-# After a longer silence, a ship is taken to continue at one of this many nearest starts.
-_RIVALS = 3
 
 
 def split_shared_identities(
@@ -41,19 +39,30 @@ def split_shared_identities(
     A track keeps to one id and has no silence beyond the last horizon. `track_id` is the `seq` of one of its
     fixes. `track_reports` counts its distinct reports; a false position ends up alone in its track.
     """
+    reports = computed_once(_fragments(fixes, max_speed_kmh, horizons))
+    tracks = connected_components(_links(reports, max_speed_kmh, horizons)).toDF("fragment", "track_id")
+    assigned = computed_once(
+        salted_join(reports, tracks, ["fragment"], "left").select(
+            "mmsi", "fix.ts", "fix.latitude", "fix.longitude", F.coalesce("track_id", "fragment").alias("track_id")
+        )
+    )
+    sizes = assigned.groupBy("track_id").agg(F.count("*").alias("track_reports"))
+    return salted_join(fixes.select(*FIX_COLUMNS), salted_join(assigned, sizes, ["track_id"]), REPORT).select(
+        *FIX_COLUMNS, "track_id", "track_reports"
+    )
 
-    def reach_m(seconds: Column | float) -> Column | float:
-        return seconds * (max_speed_kmh / 3.6) + _POSITION_ERROR_M
 
-    def is_reachable(a: str, b: str, horizon: timedelta, sailing: timedelta) -> Column:
-        """Whether `b` comes within `horizon` of `a`, and a ship gets there in no more than the `sailing` time."""
-        seconds, metres = _seconds(a, b), distance_m(Point.of(a), Point.of(b))
-        in_range = metres <= reach_m(F.least(seconds, F.lit(sailing.total_seconds())))
-        return F.when((F.col(a) < F.col(b)) & (seconds <= horizon.total_seconds()), in_range).otherwise(False)
+def _fragments(fixes: DataFrame, max_speed_kmh: float, horizons: Sequence[timedelta]) -> DataFrame:
+    """Each distinct report with its `fragment`. Only short hops are taken on trust; longer ones may be another ship."""
+
+    def continues(a: str, b: str) -> Column:
+        seconds = _seconds(a, b)
+        reach = _reach_m(F.least(seconds, F.lit(horizons[0].total_seconds())), max_speed_kmh)
+        is_close = (seconds <= horizons[-1].total_seconds()) & (distance_m(Point.of(a), Point.of(b)) <= reach)
+        return F.coalesce(is_close, F.lit(False))
 
-    continues = partial(is_reachable, horizon=horizons[-1], sailing=horizons[0])
     distinct = fixes.groupBy(*REPORT).agg(F.min("seq").alias("seq"))
-    reports = computed_once(
+    return (
         Ordered.of(distinct, ["mmsi"], ["ts", "seq"], like=fixes)
         .with_columns(fix=F.struct("ts", "seq", "latitude", "longitude"))
         .scan(before=previous("fix"), after=following("fix"))
@@ -61,43 +70,45 @@ def split_shared_identities(
         .rows.select("mmsi", "fix", "fragment", (~continues("fix", "after")).alias("is_end"))
     )
 
+
+def _links(reports: DataFrame, max_speed_kmh: float, horizons: Sequence[timedelta]) -> DataFrame:
+    """Pairs of an `earlier` fragment and the `later` one that continues it. Each end and start is used once."""
     ends = reports.where("is_end").selectExpr("mmsi", "fragment AS earlier", "fix AS a")
     starts = reports.where("fragment = fix.seq").selectExpr("mmsi", "fragment AS later", "fix AS b")
     links = []
     for horizon in horizons:
-        reach = buckets_between("a.ts", shifted("a.ts", horizon), 2 * horizon)
-        widenings = math.ceil(math.log(horizon / horizons[0], RADIUS_GROWTH))
-        nearest = partial(nearest_within, count=_RIVALS, probe_id="earlier", tie_break="b", widenings=widenings)
-        candidates = (nearest if widenings else pairs_within)(
-            ends.withColumn("bucket", F.explode(reach)),
-            starts.withColumn("bucket", time_bucket("b.ts", 2 * horizon)),
-            reach_m(horizon.total_seconds()),
-            keys=["mmsi", "bucket"],
-            condition=is_reachable("a", "b", horizon, sailing=horizon),
-        )
-        links.append(computed_once(_best_continuations(candidates)))
-        if horizon != horizons[-1]:
+        if links:
             ends = computed_once(ends.join(links[-1], "earlier", "left_anti"))
             starts = computed_once(starts.join(links[-1], "later", "left_anti"))
-
-    tracks = connected_components(reduce(DataFrame.union, links)).toDF("fragment", "track_id")
-    assigned = computed_once(
-        salted_join(reports, tracks, ["fragment"], "left").select(
-            "mmsi", "fix.ts", "fix.latitude", "fix.longitude", F.coalesce("track_id", "fragment").alias("track_id")
-        )
-    )
-    sizes = assigned.groupBy("track_id").agg(F.count("*").alias("track_reports"))
-    return salted_join(fixes.select(*FIX_COLUMNS), salted_join(assigned, sizes, ["track_id"]), REPORT).select(
-        *FIX_COLUMNS, "track_id", "track_reports"
+        links.append(computed_once(_continuations(ends, starts, max_speed_kmh, horizon)))
+    return reduce(DataFrame.union, links)
+
+
+def _continuations(ends: DataFrame, starts: DataFrame, max_speed_kmh: float, horizon: timedelta) -> DataFrame:
+    """Each end asks for the nearest start that it can reach, and each start accepts the nearest end that asks."""
+    seconds, width = _seconds("a", "b"), 2 * horizon
+    is_reachable = distance_m(Point.of("a"), Point.of("b")) <= _reach_m(seconds, max_speed_kmh)
+    silence_m = seconds * _METRES_PER_SILENT_SECOND
+    radius_m = _reach_m(horizon.total_seconds(), max_speed_kmh)
+    wishes = nearest_within(
+        ends.withColumn("bucket", F.explode(buckets_between("a.ts", shifted("a.ts", horizon), width))),
+        starts.withColumn("bucket", time_bucket("b.ts", width)),
+        radius_m,
+        count=1,
+        probe_id="earlier",
+        tie_break="b",
+        keys=["mmsi", "bucket"],
+        condition=F.when((F.col("a") < F.col("b")) & (seconds <= horizon.total_seconds()), is_reachable),
+        penalty_m=silence_m,
+        widenings=1 if radius_m < _WIDE_SEARCH_M else 2,
     )
+    nearest = F.min(F.struct(F.col("distance_m") + silence_m, "earlier"))
+    return wishes.groupBy("later").agg(nearest["earlier"].alias("earlier"))
 
 
 def _seconds(a: str, b: str) -> Column:
     return micros_between(f"{a}.ts", f"{b}.ts") / MICROS_PER_SECOND
 
 
-def _best_continuations(candidates: DataFrame) -> DataFrame:
-    """Each end asks for its cheapest start, and each start accepts the cheapest end that asks."""
-    cost = F.col("distance_m") + _seconds("a", "b") * _METRES_PER_SILENT_SECOND
-    wishes = candidates.groupBy("earlier").agg(F.min(F.struct(cost.alias("cost"), "later")).alias("wish"))
-    return wishes.groupBy("wish.later").agg(F.min(F.struct("wish.cost", "earlier"))["earlier"].alias("earlier"))
+def _reach_m(seconds: Column | float, speed_kmh: float) -> Column | float:
+    return seconds * (speed_kmh / 3.6) + _POSITION_ERROR_M

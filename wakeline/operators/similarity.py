@@ -31,13 +31,13 @@ def similar_vessels(stored: DataFrame, min_similarity: float = 0.5, slack: float
     first_guess = computed_once(_best(_measured(_signature_neighbours(visits), footprints)))
 
     to_beat = F.greatest(F.col("similarity"), F.lit(min_similarity)) + (slack - _ROUNDING_SLACK)
-    indexed = footprints.where(_is_in_prefix(F.lit(min_similarity + slack - _ROUNDING_SLACK)))
-    probes = (
-        salted_join(indexed, first_guess.select("mmsi", "similarity"), ["mmsi"], "left")
-        .withColumn("to_beat", to_beat)
-        .where(_is_in_prefix(F.col("to_beat")))
-    )
-    others = indexed.toDF("other_mmsi", "cell", "other_size", "other_remaining")
+    prefixes = footprints.where(_is_in_prefix(F.lit(min_similarity + slack - _ROUNDING_SLACK)))
+    prefixes = salted_join(prefixes, first_guess, ["mmsi"], "left").withColumn("to_beat", to_beat)
+    probes = prefixes.where(_is_in_prefix(F.col("to_beat"))).select(*footprints.columns, "to_beat")
+    # Of vessels with the very same footprint, one is enough to be found.
+    is_spare_twin = F.col("similarity").eqNullSafe(1.0) & (F.col("other_mmsi") > F.col("mmsi"))
+    others = prefixes.where(~is_spare_twin).select(*footprints.columns)
+    others = others.toDF("other_mmsi", "cell", "other_size", "other_remaining")
     most_shared = F.least("remaining", "other_remaining")
     contenders = (
         salted_join(others, probes, ["cell"], partners=_VESSELS_IN_CROWDED_CELL)

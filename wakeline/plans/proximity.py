@@ -13,13 +13,13 @@ from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 
 CELL = ("grid_row", "grid_column")
-RADIUS_GROWTH = 8
 
 # Reach is widened by this factor so that rounding cannot hide a cell.
 _SAFETY = 1.000001
 # Larger cells mean fewer copies of each probe but more pairs to reject.
 _CELL_PER_RADIUS = 3
 _PARTNERS_IN_CROWDED_CELL = 25
+_RADIUS_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -109,23 +109,27 @@ def nearest_within(
     tie_break: str,
     keys: Sequence[str] = (),
     condition: Column | None = None,
+    penalty_m: Column | float = 0.0,
     widenings: int = 2,
 ) -> DataFrame:
     """The `count` nearest rows of `pairs_within` for each probe, numbered from 1 in `nearness`.
 
     The search starts small and widens only for probes that are still short of sites, so a probe in a crowded
-    harbour is never compared with everything in the full radius.
+    harbour is never compared with everything in the full radius. `penalty_m` is added to a pair's distance when
+    ranking, and must not be negative.
     """
-    by_distance = Window.partitionBy(probe_id).orderBy("distance_m", tie_break)
+    remoteness = F.col("distance_m") + penalty_m
+    by_distance = Window.partitionBy(probe_id).orderBy(remoteness, tie_break)
     answers = []
     for narrowing in range(widenings, -1, -1):
-        radius = radius_m / RADIUS_GROWTH**narrowing
+        radius = radius_m / _RADIUS_GROWTH**narrowing
         found = (
             pairs_within(probes, sites, radius, keys=keys, condition=condition)
             .withColumn("nearness", F.row_number().over(by_distance))
             .where(F.col("nearness") <= count)
         )
         if narrowing:
+            found = found.where(remoteness <= radius)
             found = found.withColumn("_found", F.count("*").over(Window.partitionBy(probe_id)))
             found = computed_once(found.where(F.col("_found") == count).drop("_found"))
             probes = probes.join(found.select(probe_id), probe_id, "left_anti")

@@ -62,16 +62,21 @@ class UpsertTable:
 
     def merge(
         self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None, label: str = "changes"
-    ) -> None:
-        """Insert or replace the rows of `upserts`, and remove the keys of `deletes` that are not among them."""
+    ) -> DataFrame:
+        """Insert or replace the rows of `upserts`, and remove the keys of `deletes` that are not among them.
+
+        Returns the batch's stored changes.
+        """
         changes = upserts.withColumn("is_deleted", F.lit(False))
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self.folder.publish(f"{batch_name(batch)}-{label}", changes.write.parquet)
+        name = f"{batch_name(batch)}-{label}"
+        self.folder.publish(name, changes.write.parquet)
         parts = self._current_parts()
         if len(parts) > _CHANGES_PER_SNAPSHOT:
             self.folder.publish(f"snapshot-{_number(parts[-1]):010d}", self._overlay(parts).write.parquet)
+        return self.spark.read.schema(changes.schema).parquet(self.folder.path_of(name))
 
     def read(self) -> DataFrame:
         return self._overlay(self._current_parts()).drop("is_deleted")
