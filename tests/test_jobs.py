@@ -11,7 +11,7 @@ from wakeline import cli
 from wakeline.jobs import history, merges, transport
 from wakeline.operators.lines import InvalidLineError
 from wakeline.rules import TrackRules
-from wakeline.schemas import FEED_LINES, POSITION_FIXES, TOPIC_RECORDS
+from wakeline.schemas import FEED_LINES, FILE_APPENDS, POSITION_FIXES, TOPIC_RECORDS
 from wakeline.sinks.tables import UpsertTable
 from wakeline.sinks.text_files import read_lines
 from wakeline.sources.logs import capture_appends
@@ -135,6 +135,16 @@ def test_real_log_files_are_followed_as_they_grow(spark, tmp_path, output):
     assert tuples(published, "record_offset", "end_position", "line") == [(0, 5, "one"), (1, 11, "café")]
 
 
+def test_the_relay_accounts_for_every_byte_of_its_archive(spark, tmp_path, output):
+    topic, archive = StoredTopic(spark, tmp_path / "topic", "first"), tmp_path / "archive"
+    for append_no, chunk in enumerate([b"one\r", b"\n\xff\n\nrest"]):
+        write_parquet(tmp_path / f"in/{append_no}.parquet", [("a.log", append_no, at(0), chunk)], FILE_APPENDS)
+        report = transport.relay_files(spark, str(tmp_path / "in"), output, topic, str(archive))
+    content = b"".join(file.read_bytes() for file in sorted(archive.glob("*/part-*")))
+    assert content.decode() == "one\n\N{REPLACEMENT CHARACTER}\n\n"
+    assert tuples(report) == [("a.log", 3, len(content), len("rest"))]
+
+
 def test_files_are_ingested_once_in_limited_batches(spark, tmp_path, output):
     (tmp_path / "in/a").mkdir(parents=True)
     for names in (["2.csv", "3.csv"], ["1.csv"]):

@@ -3,6 +3,7 @@
 import math
 import random
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wakeline.plans.components import connected_components
 from wakeline.plans.density import density_clusters
 from wakeline.plans.graph_blocks import page_rank, shortest_paths
 from wakeline.plans.joins import salted_join
+from wakeline.plans.lineage import checkpoint_root
 from wakeline.plans.ordered import Ordered
 from wakeline.plans.proximity import pairs_within
 from wakeline.plans.recurrence import Recurrence, run_recurrence
@@ -165,6 +167,12 @@ def test_shortest_paths_across_blocks(spark, cut_graph):
     assert_same_rows(paths, [(node, *path) for node, path in by_hand.shortest_paths(cut_graph, origins).items()])
 
 
+def test_a_cluster_without_a_shared_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_annotation_is_one_shuffle_and_one_sort_over_pruned_columns(spark, sliced_dir):
     plan = plan_of(QUERIES["annotate_tracks"](spark, sliced_dir))
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
