@@ -45,7 +45,7 @@ def _contract(links: DataFrame, edges_in_memory: int) -> DataFrame:
         for batch in at_least(batches, edges_in_memory):
             ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
             nodes, index = np.unique(ends, return_inverse=True)
-            root = _smallest_reachable(len(nodes), *index.reshape(2, -1))
+            root = smallest_reachable(len(nodes), *index.reshape(2, -1))
             is_leaf = root != np.arange(len(nodes))
             columns = [pa.array(part, batch.schema.types[0]) for part in (nodes[is_leaf], nodes[root[is_leaf]])]
             yield pa.record_batch(columns, schema=batch.schema)
@@ -54,7 +54,8 @@ def _contract(links: DataFrame, edges_in_memory: int) -> DataFrame:
     return written_once(by_node.mapInArrow(to_stars, links.schema))
 
 
-def _smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the smallest one that the links from `a` to `b` connect it to."""
     root = np.arange(size)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
