@@ -17,10 +17,12 @@ class Tokens(NamedTuple):
     vocabulary: pa.Array
 
 
-def by_bytes(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `text` takes `limit` bytes at most, not counting that of the first row."""
+def by_bytes(
+    batches: Iterator[pa.RecordBatch], limit: int = 1 << 21, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose `column` takes `limit` bytes at most, not counting that of the first row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         starts = run_starts(ends // limit)
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch[start:end]

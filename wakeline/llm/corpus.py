@@ -21,12 +21,13 @@ def text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """The `KEY` and `text` of each document, without nulls."""
+def texts(docs: DataFrame, *further: Column) -> DataFrame:
+    """The `KEY` and `text` of each document, without nulls, and any `further` columns."""
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"),
         text_hash().alias("text_hash"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+        *further,
     )
 
 
