@@ -1,14 +1,28 @@
 """Ready-made reports of the corpus operators, each a function of a session and a folder of Parquet tables."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import quality_classifier, quality_rules, secret_scan, simhash
+from wakeline.llm import (
+    decontamination,
+    identifiers,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sanitisation,
+    secret_scan,
+    simhash,
+    substring_dedup,
+)
 from wakeline.sources.tables import table_path
 
 GOOD_SCORE = 0.7
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
@@ -43,6 +57,51 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return secret_scan.scan_secrets(read(spark, sf_dir)).select("doc_id", *_span_report(list(secret_scan.PATTERNS)))
 
 
+def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds identifiers, or terms that would give one away."""
+    return sanitisation.sanitise(read(spark, sf_dir)).select("doc_id", *_span_report(list(identifiers.PATTERNS)))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return substring_dedup.remove_repeated_substrings(read(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_line_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the chunks of lines that came before, and how many chunks it had and lost."""
+    return line_dedup.remove_repeated_chunks(read(spark, sf_dir).select("doc_id", "text"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which benchmark items every document contains, and the highest containment among them."""
+    found = decontamination.find_contamination(read(spark, sf_dir), read(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packed_with_word_tokens(read(spark, sf_dir))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def packed_with_word_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the word tokenizer in `tokenizer_dir`, which defaults to the variable TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _span_report(pattern_kinds: Sequence[str]) -> list[Column]:
     """A count for each kind that a pattern finds, a digest of those spans, and all spans as text."""
 
