@@ -13,7 +13,7 @@ import numpy as np
 
 # The linear program counts as solved once it is provably this close to its optimum.
 _GAP = 2e-4
-_PRICING_ROUNDS_PER_SIZE = 4
+_MAX_ROUNDS = 60
 _PIVOTS_PER_ROUND = 64
 _EPSILON = 1e-9
 
@@ -47,14 +47,13 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, max_sizes: int =
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and the fractional numbers of them that meet `demand` with the fewest sequences.
 
-    This is the revised simplex method, starting from patterns of one size each.
+    This is the revised simplex method. Every basis on its way meets the demand, so it can stop after any round.
     """
-    basis = np.diag(room // sizes).astype(float)
-    inverse = np.diag(1 / np.diag(basis))
     # A slight disturbance of the demand keeps the method from cycling among equally good bases.
-    usage = inverse @ (demand + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes)))
+    basis, usage = _greedy_basis(sizes, demand + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes)), room)
+    inverse = np.linalg.inv(basis.T)
     prices, lower_bound = inverse.sum(axis=0), sizes @ demand / room
-    for _ in range(_PRICING_ROUNDS_PER_SIZE * len(sizes)):
+    for _ in range(_MAX_ROUNDS):
         columns = _best_patterns(sizes, prices, room)
         lower_bound = max(lower_bound, usage.sum() / (columns @ prices).max())
         if usage.sum() <= lower_bound * (1 + _GAP):
@@ -78,6 +77,21 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
     return basis.astype(np.int64), usage
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first solution: fill a pattern with the longest sizes left, and use it until one of them runs out."""
+    basis, usage = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    left, is_left = demand.copy(), np.ones(len(sizes), bool)
+    for number, pattern in enumerate(basis):
+        space = room
+        while len(fitting := np.flatnonzero(is_left & (sizes <= space))):
+            pattern[fitting[-1]], space = divmod(space, sizes[fitting[-1]])
+        used = np.flatnonzero(pattern)
+        scarcest = used[np.argmin(left[used] / pattern[used])]
+        usage[number], is_left[scarcest] = left[scarcest] / pattern[scarcest], False
+        left = np.maximum(left - usage[number] * pattern, 0)
+    return basis, usage
+
+
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> np.ndarray:
     """For each of the ascending sizes, the dearest pattern that holds it, by an unbounded knapsack."""
     value, pattern = np.zeros(room + 1), np.zeros((room + 1, len(sizes)))
