@@ -15,16 +15,16 @@ class InvalidLineError(ValueError):
     """A job that was told to accept valid lines only has met another."""
 
 
-def mark_repeats(lines: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+def mark_repeats(lines: DataFrame, order: Sequence[str] = ("seq",), largest_feed: int | None = None) -> DataFrame:
     """Add `is_repeat`: whether the raw line equals the one just before it in its feed. Nulls are equal."""
-    feeds = Ordered.of(lines, ["feed"], order).scan(_before=previous(F.struct("line")))
+    feeds = Ordered.of(lines, ["feed"], order, largest_key=largest_feed).scan(_before=previous(F.struct("line")))
     is_repeat = F.col("_before").isNotNull() & F.col("line").eqNullSafe(F.col("_before.line"))
     return feeds.rows.withColumn("is_repeat", is_repeat).drop("_before", SLICE)
 
 
-def drop_repeats(lines: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+def drop_repeats(lines: DataFrame, order: Sequence[str] = ("seq",), largest_feed: int | None = None) -> DataFrame:
     """Drop the lines that merely repeat their feed's previous one: A A B A gives A B A."""
-    return mark_repeats(lines, order).where(~F.col("is_repeat")).drop("is_repeat")
+    return mark_repeats(lines, order, largest_feed).where(~F.col("is_repeat")).drop("is_repeat")
 
 
 def parse_lines(lines: DataFrame, epoch_unit: str = "auto") -> DataFrame:

@@ -27,6 +27,9 @@ SESSION_KEYS = ("mmsi", "session_start")
 HISTORY = "history"
 HISTORY_COLUMNS = ("prev", "prev_motion", "session_start")
 
+# A time, five flags and two doubles at their longest.
+_RENDERED_VALUE_BYTES = 29 + 5 * 5 + 2 * 24
+
 
 def usable(fixes: DataFrame) -> DataFrame:
     """The reports that have a time, a vessel and finite coordinates, on the map or not."""
@@ -41,7 +44,7 @@ def mappable(fixes: DataFrame) -> DataFrame:
 
 def by_vessel(fixes: DataFrame, ties: Sequence[str] = ("seq",)) -> Ordered:
     """Tracks of usable fixes: ordered per vessel by `ts`, then by `ties`."""
-    return Ordered.of(fixes, ["mmsi"], ["ts", *ties])
+    return Ordered.of(fixes, ["mmsi"], ["ts", *ties]).with_hot_rows_stored()
 
 
 def exceeds(value: Column, threshold: Column | float) -> Column:
@@ -106,6 +109,12 @@ def render(fixes: DataFrame) -> DataFrame:
     return fixes.withColumn("head", head).withColumn("rendered", F.concat("head", tail))
 
 
+def longest_rendering(fixes: DataFrame) -> int:
+    """A bound on the bytes of the lines that `render` makes. Only the vessel id has no fixed limit."""
+    longest_id = fixes.agg(F.max(F.octet_length("mmsi"))).first()[0] or 0
+    return len(text.TRACK_HEAD_LAYOUT + text.TRACK_TAIL_LAYOUT) + _RENDERED_VALUE_BYTES + longest_id
+
+
 def _resume(tracks: Ordered, *names: str) -> Ordered:
     if HISTORY not in tracks.rows.columns:
         return tracks

@@ -16,6 +16,17 @@ def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where successive runs of these lengths begin, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The ranges from each start, one after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def concatenated(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     schema = batches[0].schema
     columns = [pa.concat_arrays([batch[name] for batch in batches]) for name in schema.names]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.plans.sizing import MAX_SLICES, min_slice_rows, shuffle_partitions
+from wakeline.plans.lineage import written_once
+from wakeline.plans.sizing import MAX_SLICES, is_tiny, min_slice_rows, shuffle_partitions
 
 _SAMPLES_PER_GROUP = 32
 
@@ -21,30 +22,40 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how}")
-    keys = list(keys)
-    fanouts = _fanouts(rows, keys, max(1, min_slice_rows(rows.sparkSession) // partners))
-    if fanouts is None:
+    spark, keys = rows.sparkSession, list(keys)
+    if is_tiny(rows) and is_tiny(other):
         return rows.join(other, keys, how)
-    fanout = F.coalesce("_fanout", F.lit(1).cast("bigint"))
-    # The salt is a hash of the row, so a retried task sends each row to the same place.
-    salted = rows.join(fanouts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), fanout))
-    copied = other.join(fanouts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), fanout - 1)))
-    return salted.drop("_fanout").join(copied.drop("_fanout"), [*keys, "_salt"], how).drop("_salt")
+    crowded = _crowded_keys(rows, keys, max(1, min_slice_rows(spark) // partners))
+    listed = crowded.drop("count").limit(MAX_SLICES + 1).toArrow()
+    if listed.num_rows == 0:
+        return rows.join(other, keys, how)
+    if listed.num_rows <= MAX_SLICES:
+        return _join_listed(rows, other, keys, how, spark.createDataFrame(listed))
 
+    # Too many keys to broadcast, so each side looks up its fan-outs in a join. That takes one step per row, and need
+    # only be salted for the keys above a share of 1 / MAX_SLICES, of which there must be fewer than MAX_SLICES.
+    crowded = written_once(crowded)
+    largest = crowded.where(F.col("count") > crowded.agg(F.sum("count")).first()[0] / MAX_SLICES).drop("count")
+    fanouts = crowded.select(*keys, F.col("_fanout").alias("_found"))
+    sides = (_join_listed(side, fanouts, keys, "left", largest) for side in (rows, other))
+    return _join_fanned_out(*(side.withColumnRenamed("_found", "_fanout") for side in sides), keys, how)
 
-def _fanouts(rows: DataFrame, keys: list[str], group_rows: int) -> DataFrame | None:
-    """How many ways to split each crowded key, ready to broadcast, or None if no key is crowded.
 
-    Should more than `MAX_SLICES` keys be crowded, only those above that share of their rows are listed, of which
-    there must be fewer. The others are small beside the whole and are joined unsalted.
-    """
-    spark = rows.sparkSession
+def _crowded_keys(rows: DataFrame, keys: list[str], group_rows: int) -> DataFrame:
+    """The keys that fill several groups, with their `count` in a sample and the `_fanout` to split them by."""
     per_group = min(_SAMPLES_PER_GROUP, group_rows)
     groups = F.ceil(F.col("count") / per_group)
     crowded = rows.sample(fraction=per_group / group_rows, seed=0).groupBy(*keys).count().where(groups > 2)
-    columns = (*keys, F.least(groups, F.lit(4 * shuffle_partitions(spark))).alias("_fanout"))
-    listed = crowded.select(*columns).limit(MAX_SLICES + 1).toArrow()
-    if listed.num_rows > MAX_SLICES:
-        total = crowded.agg(F.sum("count")).first()[0]
-        listed = crowded.where(F.col("count") > total / MAX_SLICES).select(*columns).toArrow()
-    return F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None
+    return crowded.withColumn("_fanout", F.least(groups, F.lit(4 * shuffle_partitions(rows.sparkSession))))
+
+
+def _join_listed(rows: DataFrame, other: DataFrame, keys: list[str], how: str, fanouts: DataFrame) -> DataFrame:
+    return _join_fanned_out(*(side.join(F.broadcast(fanouts), keys, "left") for side in (rows, other)), keys, how)
+
+
+def _join_fanned_out(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    fanout = F.coalesce("_fanout", F.lit(1).cast("bigint"))
+    # The salt is a hash of the row, so a retried task sends each row to the same place.
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), fanout))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), fanout - 1)))
+    return salted.drop("_fanout").join(copied.drop("_fanout"), [*keys, "_salt"], how).drop("_salt")

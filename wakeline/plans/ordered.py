@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.plans.lineage import computed_once
-from wakeline.plans.sizing import slice_rows
+from wakeline.plans.lineage import computed_once, written_once
+from wakeline.plans.sizing import is_tiny, min_slice_rows, slice_rows
 
+# Numbers the slices of a hot key in their order, from 1 at least. It is 0 for all other keys.
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 64
@@ -146,6 +147,7 @@ class Ordered:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts
+    has_hot_copy: bool = False
 
     @classmethod
     def of(
@@ -156,14 +158,19 @@ class Ordered:
         *,
         like: DataFrame | None = None,
         coarseness: int = 1,
+        largest_key: int | None = None,
     ) -> "Ordered":
         """Order `rows` within `keys`; without keys, the whole table is one sequence.
 
         Finding hot keys counts and samples the table. If `rows` is costly to compute, pass as `like` a cheap
         frame whose key and order columns are distributed about the same. `coarseness` multiplies the smallest
-        slice, for work in which every cut is costly.
+        slice, for work in which every cut is costly. A known bound on the rows of the `largest_key` may spare the
+        search.
         """
-        cuts = _choose_cuts(rows if like is None else like, keys, order, coarseness)
+        like = rows if like is None else like
+        is_bounded = largest_key is not None and largest_key < 2 * min_slice_rows(rows.sparkSession)
+        needs_no_cuts = keys and coarseness and (is_bounded or is_tiny(like))
+        cuts = Cuts() if needs_no_cuts else _choose_cuts(like, keys, order, coarseness)
         return cls(rows, tuple(keys), tuple(order), cuts).with_rows(rows)
 
     @property
@@ -173,8 +180,8 @@ class Ordered:
     @property
     def is_hot(self) -> Column:
         """Whether the row's key is one of those that are cut."""
-        hashes = ", ".join(f"{value}L" for value in self.cuts.hot_hashes)
-        return F.expr(f"{_key_hash_sql(self.keys)} IN ({hashes})") if hashes else F.lit(False)
+        # By the slice number, Spark sees that only the copy need be read. Elsewhere it would inline the search for it.
+        return F.col(SLICE) > 0 if self.has_hot_copy or not self.is_sliced else self._has_hot_key
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -186,13 +193,24 @@ class Ordered:
         if not self.is_sliced:
             return replace(self, rows=rows.withColumn(SLICE, F.lit(0)))
         point = F.struct(F.expr(_key_hash_sql(self.keys)).alias("_key_hash"), *self.order)
-        rows = rows.withColumns({"_point": F.when(self.is_hot, point), SLICE: F.lit(0)})
+        rows = rows.withColumns({"_point": F.when(self._has_hot_key, point), SLICE: F.lit(0)})
         # A binary search for the number of cuts at or before the row, one projection per step.
         for power in reversed(range(self.cuts.count.bit_length())):
             further = F.col(SLICE) + 2**power
             reached = F.col("_point") >= F.get(self.cuts.points, further - 1)
             rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return replace(self, rows=rows.drop("_point"))
+        number = F.when(F.col("_point").isNotNull(), F.col(SLICE) + 1).otherwise(0)
+        return replace(self, rows=rows.withColumn(SLICE, number).drop("_point"), has_hot_copy=False)
+
+    def with_hot_rows_stored(self) -> "Ordered":
+        """The same rows, with those of hot keys read from a copy.
+
+        Every scan summarizes the hot rows anew. With the copy, a chain of scans reads the table itself just once more.
+        """
+        if not self.is_sliced:
+            return self
+        cold = self.rows.where(~self._has_hot_key).withColumn(SLICE, F.lit(0))
+        return replace(self, rows=cold.union(written_once(self.rows.where(self._has_hot_key))), has_hot_copy=True)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Ordered":
         """Apply a change that keeps the key, order and slice columns as they are."""
@@ -223,6 +241,11 @@ class Ordered:
         )
         return replace(self, rows=rows.drop("_of", "_carried"))
 
+    @property
+    def _has_hot_key(self) -> Column:
+        hashes = ", ".join(f"{value}L" for value in self.cuts.hot_hashes)
+        return F.expr(f"{_key_hash_sql(self.keys)} IN ({hashes})")
+
     def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a hot key inherits from the others. There are at most two rows per cut."""
         position = F.struct(*self.order)

@@ -1,6 +1,6 @@
 """How finely work is divided, read from the session's settings."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_SLICE_ROWS_SETTING = "spark.wakeline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -8,6 +8,8 @@ DEFAULT_MIN_SLICE_ROWS = 25_000
 # Bounds everything that is collected or broadcast to describe hot keys, whatever the size of the data.
 MAX_SLICES = 65_536
 
+_LEAST_BYTES_PER_ROW = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -22,3 +24,10 @@ def slice_rows(spark: SparkSession, total_rows: int, coarseness: int = 1) -> int
     """Rows per slice such that a few slices fill a shuffle partition and hashing evens them out."""
     slices = min(4 * shuffle_partitions(spark), MAX_SLICES)
     return max(1, coarseness * min_slice_rows(spark), -(-total_rows // slices))
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the inputs of `rows` take too few bytes to fill a slice, so that no job need look for hot keys."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return size < _LEAST_BYTES_PER_ROW * min_slice_rows(rows.sparkSession)
