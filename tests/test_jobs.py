@@ -14,7 +14,6 @@ from wakeline.rules import TrackRules
 from wakeline.schemas import FEED_LINES, FILE_APPENDS, POSITION_FIXES, TOPIC_RECORDS
 from wakeline.sinks.tables import UpsertTable
 from wakeline.sinks.text_files import read_lines
-from wakeline.sources.logs import capture_appends
 from wakeline.sources.topics import StoredTopic, record_lines
 from wakeline.streaming.steps import CATCH_UP, RunOptions
 
@@ -123,16 +122,31 @@ def test_a_late_load_fuses_sessions_and_counts_once(spark, output):
     assert tuples(table.read()) == [("7", at(0), at(16_000 + 8100), 4)]
 
 
-def test_real_log_files_are_followed_as_they_grow(spark, tmp_path, output):
-    log, topic = tmp_path / "logs/unit 1.csv", StoredTopic(spark, tmp_path / "topic", "first")
-    log.parent.mkdir()
-    for appended in (b"one\r\ncaf\xc3", b"", b"\xa9\rthree\r"):
-        with log.open("ab") as file:
-            file.write(appended)
-        appends = capture_appends(spark, str(log.parent), f"{output}/capture", chunk_bytes=4)
-        transport.tail_files(spark, appends.folder.path, f"{output}/tail", topic, options=CATCH_UP)
+def test_an_append_that_comes_after_its_turn_is_set_aside_and_a_repeat_is_not(spark, tmp_path, output):
+    topic, chunks = StoredTopic(spark, tmp_path / "topic", "first"), [b"one\r\ncaf\xc3", b"lost\n", b"\xa9\rthree\r"]
+    for load, numbers in enumerate(([0, 2], [1, 2])):
+        write_parquet(tmp_path / f"in/{load}.parquet", [("a.log", n, at(0), chunks[n]) for n in numbers], FILE_APPENDS)
+        transport.tail_files(spark, str(tmp_path / "in"), output, topic, options=CATCH_UP)
     published = record_lines(topic.read()).orderBy("record_offset")
     assert tuples(published, "record_offset", "end_position", "line") == [(0, 5, "one"), (1, 11, "café")]
+    set_aside = spark.read.parquet(f"{output}/out_of_order/*")
+    assert tuples(set_aside, "chunk", "reason") == [(b"lost\n", "append_already_passed")]
+
+
+def test_exported_tracks_can_be_read_back(spark, tmp_path, output):
+    fixes = fix_rows([("7", 620, 54.5, 10.5), ("7", 920.25, 54.5, 10.5)])
+    history.export_tracks(spark, write_parquet(tmp_path / "fixes.parquet", fixes, POSITION_FIXES), output)
+    assert sorted(line for (line,) in tuples(read_lines(spark, f"{output}/text"), "line")) == RENDERED
+
+
+def test_replayed_alerts_and_tapped_records_are_printed(spark, tmp_path, output, printed):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/stop.csv").write_text("".join(f"161496062{second},7,1,1\n" for second in range(3)))
+    history.replay_stop_alerts(spark, str(tmp_path / "in"), output, console=printed)
+    write_parquet(tmp_path / "topic/0.parquet", [("first", 0, n, None, None, b"%d" % n) for n in (4, 5)], TOPIC_RECORDS)
+    topic = StoredTopic(spark, tmp_path / "topic", "first", start='{"first": {"0": 5}}')
+    transport.tap_topic(spark, topic, output, console=printed, options=CATCH_UP)
+    assert printed == ["LongTermStop Event", "Stream Value: 5"]
 
 
 def test_the_relay_accounts_for_every_byte_of_its_archive(spark, tmp_path, output):
@@ -180,4 +194,9 @@ def test_the_command_line_opens_topics(spark, tmp_path, output):
     write_parquet(tmp_path / "topic/0.parquet", [("first", 0, 0, None, None, b"hello")], TOPIC_RECORDS)
     cli.main(["tap-topic", "--topic", f"{tmp_path}/topic#first", "--output", output, "--catch-up", "--quiet"], spark)
     assert tuples(spark.read.parquet(f"{output}/shown/*"), "shown") == [("Stream Value: hello",)]
-    assert cli.open_topic(spark, "kafka://a:9092,b:9092#first").brokers == "a:9092,b:9092"
+
+    topic = cli.open_topic(spark, "kafka://a:9092,b:9092#first:12?start=latest&kafka.security.protocol=SSL")
+    assert (topic.brokers, topic.partitions, topic.read_options()["startingOffsets"]) == ("a:9092,b:9092", 12, "latest")
+    assert topic.read_options()["kafka.security.protocol"] == topic.write_options()["kafka.security.protocol"] == "SSL"
+    with pytest.raises(ValueError, match="number of partitions"):
+        cli.open_topic(spark, "kafka://a:9092#first")

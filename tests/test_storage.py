@@ -4,12 +4,13 @@ import pyarrow as pa
 import pytest
 
 from tests.building import at, frame, setting, tuples
+from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.sinks import console
 from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sinks.text_files import HourlyFiles, read_lines, write_lines
 from wakeline.sources.folder import Folder
 from wakeline.sources.line_files import read_line_files
-from wakeline.sources.topics import KafkaTopic, StoredTopic, scan_topic
+from wakeline.sources.topics import KafkaTopic, StoredTopic, in_waves, scan_topic
 
 MESSAGES = "feed string, line_no bigint, record_value string"
 
@@ -28,11 +29,14 @@ def test_written_lines_are_read_back_exactly(spark, tmp_path):
     assert sorted(tuples(read_lines(spark, str(tmp_path)), "line")) == sorted(zip(lines))
 
 
-def test_a_stored_topic_continues_its_offsets_and_ignores_a_retry(spark, tmp_path):
+def test_a_stored_topic_continues_its_offsets_and_ignores_a_retry_without_a_listing(spark, tmp_path, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder, *prefix: listed.append(folder.path) or names(folder, *prefix))
     topic = StoredTopic(spark, tmp_path, "first")
-    for delivery, line_numbers in (("one", [2, 1]), ("two", [3]), ("one", [2, 1])):
+    for delivery, line_numbers in (("one", [2, 1]), ("two", [3]), ("two", [3]), ("three", [4]), ("one", [2, 1])):
         topic.publish(frame(spark, [("a", n, "x") for n in line_numbers], MESSAGES), ["feed", "line_no"], delivery)
-    assert sorted(tuples(topic.read(), "record_offset", "line_no")) == [(0, 1), (1, 2), (2, 3)]
+    assert sorted(tuples(topic.read(), "record_offset", "line_no")) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+    assert topic.folder.path not in listed
 
 
 @pytest.mark.parametrize("name", ["", "first,second", "two words", ["first"], None])
@@ -42,7 +46,7 @@ def test_exactly_one_topic_must_be_named(spark, tmp_path, name):
 
 
 def test_rows_are_shaped_for_and_from_kafka(spark):
-    topic = KafkaTopic(spark, "broker:9092", "first")
+    topic = KafkaTopic(spark, "broker:9092", "first", partitions=1)
     assert topic.write_options() == {"kafka.bootstrap.servers": "broker:9092", "topic": "first", "kafka.acks": "all"}
     assert topic.read_options(batch_limit=5)["maxOffsetsPerTrigger"] == "5"
 
@@ -55,6 +59,14 @@ def test_rows_are_shaped_for_and_from_kafka(spark):
     assert tuples(scan_topic(records, "first")) == [("first-3", 8, at(0), "x\N{REPLACEMENT CHARACTER}")]
 
 
+def test_hot_feeds_are_sent_in_bounded_waves_that_keep_their_order(spark):
+    rows = [(feed, n, "x") for feed, size in (("a", 900), ("b", 700), ("cold", 5)) for n in range(size)]
+    with setting(spark, MIN_SLICE_ROWS_SETTING, 200):
+        waves = [sorted(tuples(wave)) for wave in in_waves(frame(spark, rows[::-1], MESSAGES), ["feed", "line_no"])]
+    assert sorted(sum(waves, []), key=lambda row: row[0]) == rows
+    assert max(map(len, waves)) < 600
+
+
 def test_a_failed_batch_leaves_no_trace_in_an_append_table(spark, tmp_path):
     table = AppendTable(spark, tmp_path)
     table.append(0, spark.range(2))
@@ -73,7 +85,8 @@ def test_an_upsert_table_reads_the_same_across_a_snapshot(spark, tmp_path):
         model.pop(deleted, None)
         model[upserted] = batch
     assert table.folder.names("snapshot-")
-    assert sorted(tuples(table.read())) == sorted(model.items())
+    for reader in (table, UpsertTable(spark, tmp_path, ["key"])):
+        assert sorted(tuples(reader.read())) == sorted(model.items())
 
 
 def test_hourly_files_finish_an_interrupted_delivery(spark, tmp_path, monkeypatch):

@@ -3,23 +3,29 @@
 import re
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import at, fix_rows, setting, tuples, write_parquet
-from tests.comparing import assert_same_rows, expected
+from tests.comparing import assert_same_rows, expected, run_sql
 from wakeline.jobs import live_feed, live_fixes
+from wakeline.queries.sql import statement
 from wakeline.schemas import FEED_LINES, POSITION_FIXES, TOPIC_RECORDS
+from wakeline.sinks.console import stay_silent
 from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sinks.text_files import read_lines
 from wakeline.sources.tables import read_table, stream_folder
 from wakeline.sources.topics import StoredTopic
+from wakeline.streaming import rolling
 from wakeline.streaming.replay import LOADS_SETTING, replay
 from wakeline.streaming.steps import CATCH_UP, FINISH, RunOptions, run_steps
 
@@ -155,10 +161,65 @@ def test_alerts_reach_both_the_console_and_small_hourly_files(spark, awkward_dir
     assert max(file.stat().st_size for file in Path(files.folder.path.removeprefix("file:")).glob("2*/part*")) <= 1000
 
 
-def test_a_topic_can_be_the_feed(spark, inbox, printed):
-    def record(partition, offset, seconds):
-        return ("first", partition, offset, at(seconds), None, f"{at(seconds).timestamp()},7,1,1".encode())
+def record(partition, offset, seconds):
+    return ("first", partition, offset, at(seconds), None, f"{at(seconds).timestamp()},7,1,1".encode())
+
+
+def test_partitions_that_advance_unevenly_lose_nothing(spark, awkward_dir, inbox, printed):
+    progress = F.percent_rank().over(Window.partitionBy("topic", "partition_no").orderBy("record_offset"))
+    load = F.floor(3.99 * F.pow(progress, F.pow(2, F.col("partition_no") - 1)))
+    records = tuples(read_table(spark, awkward_dir, "topic_records").withColumn("load", load))
+    for number in range(4):
+        inbox.deliver([row[:-1] for row in records if row[-1] == number], TOPIC_RECORDS)
+    topic = StoredTopic(spark, inbox.path, "first", partitions=len({row[1] for row in records}))
+
+    def run(job, console):
+        options = RunOptions(None, end_of_input=True, batch_limit=1)
+        return job(spark, topic, f"{inbox.output}/{job.__name__}", console=console, options=options)
+
+    jobs = (live_feed.clean_live_tracks, live_feed.audit_sessions, live_feed.print_stop_alerts)
+    with ThreadPoolExecutor() as pool:
+        tracks, sessions, alerts = pool.map(run, jobs, (stay_silent, stay_silent, printed))
+    assert_same_rows(tracks.read().select("seq.*", "*").drop("seq"), expected(awkward_dir, "topic_to_tracks_job"))
+    counted = f"SELECT mmsi, session_start, session_end, count(*) AS fixes FROM ({statement('topic_annotated', '135')})"
+    assert_same_rows(sessions.read(), run_sql(awkward_dir, f"{counted} GROUP BY ALL"))
+    matches = expected(awkward_dir, "topic_to_alerts_job").select(range(4))
+    assert_same_rows(alerts.read().select(*matches.column_names), matches)
+    assert printed == ["LongTermStop Event"] * matches.num_rows
+    assert not any(table.read(*table.batches()[:-1]).isEmpty() for table in (tracks, sessions, alerts))
+
+
+def test_an_idle_partition_is_not_waited_for_and_an_old_offset_is_set_aside(spark, inbox, printed):
+    inbox.deliver([record(0, 0, 0), record(0, 2, 10), record(1, 0, 20)], TOPIC_RECORDS)
+    inbox.deliver([record(0, 1, 5), record(0, 3, 20_000)], TOPIC_RECORDS)
+    topic, options = StoredTopic(spark, inbox.path, "first", 3), RunOptions(None, batch_limit=1, idle_batches=1)
+    sessions = live_feed.audit_sessions(spark, topic, inbox.output, console=printed, options=options)
+    assert tuples(sessions.read(), "session_start", "fixes") == [(at(0), 3)]
+    assert tuples(spark.read.parquet(f"{inbox.output}/out_of_order/*"), "record_offset") == [(1,)]
 
+
+def test_a_file_that_lands_after_its_turn_is_set_aside_with_a_warning(spark, inbox, caplog):
+    for numbers in ([3, 4], [1, 2, 5]):
+        inbox.deliver([(seq, "a", at(0), f"line {seq}") for seq in numbers], FEED_LINES)
+    forwarded = inbox.run(spark, live_feed.forward_without_repeats, RunOptions(None, batch_limit=1))
+    assert sorted(tuples(forwarded, "seq")) == [(3,), (4,), (5,)]
+    set_aside = spark.read.parquet(f"{inbox.output}/out_of_order/*")
+    assert sorted(tuples(set_aside, "seq", "reason")) == [(1, "seq_already_passed"), (2, "seq_already_passed")]
+    assert "2 rows came out of order" in caplog.text
+
+
+def test_text_files_roll_by_age_and_idle_time_and_not_with_every_batch(spark, inbox, monkeypatch):
+    times, rolled = [0, 200, 400, 600, 650, 1000, 1010], []
+    files = SimpleNamespace(append=lambda _, lines: rolled.append(sorted(seq for (seq,) in tuples(lines, "seq"))))
+    for seconds in times:
+        inbox.deliver([(seconds, "a", at(0), "line")], FEED_LINES)
+    monkeypatch.setattr(rolling, "time", SimpleNamespace(time=iter([*times, 1011]).__next__))
+    roll = partial(rolling.roll_lines, files=files, max_age=timedelta(minutes=10), max_idle=timedelta(minutes=5))
+    run_steps(stream_folder(spark, inbox.path, FEED_LINES, max_files=1), inbox.output, roll, FINISH)
+    assert rolled == [[0, 200, 400, 600], [650, 1000], [1010]]
+
+
+def test_a_topic_can_be_the_feed(spark, inbox, printed):
     inbox.deliver([record(0, 0, 0), record(1, 0, 9000), record(0, 1, 9001)], TOPIC_RECORDS)
     inbox.deliver([record(0, 2, 9001), record(1, 1, 9002), ("other", *record(1, 2, 9003)[1:])], TOPIC_RECORDS)
     topic, options = StoredTopic(spark, inbox.path, "first"), RunOptions(None, end_of_input=True, batch_limit=1)
@@ -196,14 +257,19 @@ def test_a_live_job_waits_for_its_input_and_keeps_only_its_latest_memory(spark,
     assert pq.read_table(remembered).num_rows == 3
 
 
-def test_throughput_can_forget_old_windows(spark, inbox):
-    job = partial(live_fixes.monitor_throughput, forget_after=timedelta(minutes=1))
+def test_throughput_remembers_only_recent_panes_and_still_counts_stragglers(spark, inbox):
+    def counts():
+        windows = inbox.run(spark, live_fixes.monitor_throughput).orderBy("window_start")
+        return tuples(windows, "line_count", "invalid_lines", "vessels")
+
     inbox.deliver([(1, "a", at(0), "1,7,1,1"), (2, "a", at(1), "1,7,1,1"), (3, "a", at(3600), None)], FEED_LINES)
-    counts = tuples(inbox.run(spark, job).orderBy("window_start"), "line_count", "invalid_lines", "vessels")
-    assert counts == [(2, 0, 1), (2, 0, 1), (1, 1, 0), (1, 1, 0)]
+    assert counts() == [(2, 0, 1), (2, 0, 1), (1, 1, 0), (1, 1, 0)]
+    inbox.deliver([(4, "a", at(2), "1,7,1,1"), (5, "a", at(300), "1,8,1,1")], FEED_LINES)
+    assert counts() == [(3, 0, 1), (4, 0, 2), (1, 0, 1), (1, 1, 0), (1, 1, 0)]
+    assert {pq.read_table(part).num_rows for part in Path(inbox.output, "_state").glob("panes-*")} == {1}
 
 
-@pytest.mark.parametrize("settings", [{"end_of_input": True}, {"batch_limit": 0}])
+@pytest.mark.parametrize("settings", [{"end_of_input": True}, {"batch_limit": 0}, {"idle_batches": 0}])
 def test_senseless_options_are_refused(settings):
     with pytest.raises(ValueError):
         RunOptions(**settings)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import timedelta
 from typing import get_args
+from urllib.parse import parse_qsl
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,6 @@ from wakeline.queries.catalog import save_query
 from wakeline.rules import TrackRules
 from wakeline.session import build_session
 from wakeline.sinks.console import print_lines, stay_silent
-from wakeline.sources.logs import capture_appends
 from wakeline.sources.topics import KafkaTopic, StoredTopic, Topic
 from wakeline.streaming.steps import RunOptions
 
@@ -41,7 +41,6 @@ COMMANDS: Sequence[Callable] = (
     live_fixes.monitor_throughput,
     transport.tap_topic,
     transport.publish_files,
-    capture_appends,
     transport.tail_files,
     transport.archive_topic,
     transport.relay_files,
@@ -64,7 +63,10 @@ COMMANDS: Sequence[Callable] = (
     save_query,
 )
 
-_TOPIC_HELP = "kafka://BROKERS#NAME, or FOLDER#NAME for a topic stored as a table; add :N to publish to N partitions"
+_TOPIC_HELP = (
+    "kafka://BROKERS#NAME:PARTITIONS, or FOLDER#NAME[:PARTITIONS] for a topic stored as a table; "
+    "settings may follow, as in ?start=latest&kafka.security.protocol=SSL"
+)
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -98,11 +100,15 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     place, _, name = address.rpartition("#")
     if not place:
         raise ValueError(f"a topic is given as {_TOPIC_HELP}, not as {address!r}")
+    name, _, query = name.partition("?")
     name, _, partitions = name.partition(":")
-    sizing = {"partitions": int(partitions)} if partitions else {}
-    if place.startswith("kafka://"):
-        return KafkaTopic(spark, place.removeprefix("kafka://"), name, **sizing)
-    return StoredTopic(spark, place, name, **sizing)
+    options = dict(parse_qsl(query))
+    start = options.pop("start", "earliest")
+    if not place.startswith("kafka://"):
+        return StoredTopic(spark, place, name, *([int(partitions)] if partitions else []), start=start)
+    if not partitions:
+        raise ValueError(f"a Kafka topic needs its number of partitions, as in {place}#{name}:12")
+    return KafkaTopic(spark, place.removeprefix("kafka://"), name, int(partitions), start, options)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -136,6 +142,7 @@ def _declare(command: argparse.ArgumentParser, parameter: inspect.Parameter) ->
         option("catch_up", bool, False, "stop once the present input is done")
         option("end_of_input", bool, False, "catch up, then close whatever is still open")
         option("batch_limit", int, None, "most files or Kafka records per batch")
+        option("idle_batches", int, None, "stop waiting for a topic partition after this many batches without a fix")
     elif parameter.name == "console":
         option("quiet", bool, False, "print nothing")
     elif _takes_topic(parameter):
@@ -149,7 +156,7 @@ def _value(spark: SparkSession, parameter: inspect.Parameter, parsed: argparse.N
         return replace(parameter.default, **{rule.name: getattr(parsed, rule.name) for rule in fields(TrackRules)})
     if parameter.annotation is RunOptions:
         every = None if parsed.catch_up or parsed.end_of_input else parsed.every
-        return RunOptions(every, parsed.end_of_input, parsed.batch_limit)
+        return RunOptions(every, parsed.end_of_input, parsed.batch_limit, parsed.idle_batches)
     if parameter.name == "console":
         return stay_silent if parsed.quiet else print_lines
     value = getattr(parsed, parameter.name)

@@ -4,6 +4,9 @@
 consecutive repeats, sets invalid lines aside in `output/quarantine`, and drops fixes that trail event time by
 a session gap or more. Started again with the same `output`, it resumes where it stopped. Stored output is
 exactly once; a batch that fails after printing is printed again.
+
+Rows that come after a higher `seq` or offset has been processed go to `output/out_of_order`. A topic must be given
+its true number of partitions. Each has its own event time, and a fix's `seq` is its partition and offset.
 """
 
 from collections.abc import Callable
@@ -20,6 +23,7 @@ from wakeline.sinks.text_files import MAX_FILE_BYTES, HourlyFiles
 from wakeline.sources.topics import Topic
 from wakeline.streaming import alerts
 from wakeline.streaming.intake import fresh_lines, open_feed, parsed_fixes
+from wakeline.streaming.rolling import roll_lines
 from wakeline.streaming.steps import LIVE, RunOptions, Step, run_steps
 from wakeline.streaming.tracks import closed_session_fixes, closed_sessions, continue_tracks
 
@@ -32,7 +36,7 @@ def forward_without_repeats(
 
     def advance(step: Step, batch: DataFrame) -> None:
         if not step.is_final:
-            table.append(step.number, fresh_lines(step, batch))
+            table.append(step.number, fresh_lines(step, batch, source, output).rows)
 
     run_steps(open_feed(spark, source, options.batch_limit), output, advance, options)
     return table
@@ -45,14 +49,18 @@ def clean_live_tracks(
     *,
     rules: TrackRules = CLEANING,
     write_text: bool = False,
+    roll_after: timedelta = timedelta(minutes=15),
+    roll_when_idle: timedelta = timedelta(minutes=5),
     console: Console = print_lines,
     options: RunOptions = LIVE,
 ) -> AppendTable:
     """Append each session's annotated, noise-free fixes to `output/tracks` and print them, once it has closed.
 
-    With `write_text`, the printed lines also go to hourly folders in `output/text`.
+    With `write_text`, the printed lines also go to hourly folders in `output/text`. Files roll at 1 GiB, by age
+    and by idle time; a job that only catches up rolls them with every batch.
     """
     files = HourlyFiles(spark, f"{output}/text") if write_text else None
+    max_age = timedelta(0) if options.every is None else roll_after
 
     def clean(step: Step, fixes: DataFrame) -> DataFrame:
         tracks = continue_tracks(step, fixes, rules, lateness=rules.gap)
@@ -61,7 +69,7 @@ def clean_live_tracks(
     def deliver(step: Step, cleaned: DataFrame) -> None:
         lines = render(cleaned).select("rendered")
         if files is not None:
-            files.append(step.delivery, lines)
+            roll_lines(step, lines, files, max_age, roll_when_idle)
         console(lines)
 
     return _run(spark, source, output, "tracks", clean, deliver, options)
@@ -133,10 +141,11 @@ def publish_stop_alerts(
     rules: TrackRules = ALERTING,
     options: RunOptions = LIVE,
 ) -> Topic:
-    """Publish each long-term stop alert to `topic`, with the `pause_seq` and `start_seq` that name its match."""
+    """Publish each long-term stop alert to `topic`, with the pause and the opening fix of its match beside it."""
+    beside = ["pause_seq", "start_seq", "mmsi", "pause_ts", "start_mmsi", "start_ts"]
 
     def deliver(step: Step, matches: DataFrame) -> None:
-        topic.publish(matches.withColumnRenamed("alert", "record_value"), ["pause_seq", "start_seq"], step.delivery)
+        topic.publish(matches.withColumnRenamed("alert", "record_value"), beside, step.delivery)
 
     _run_alerts(spark, source, output, rules, deliver, options)
     return topic
@@ -166,10 +175,11 @@ def _run(
     options: RunOptions,
 ) -> AppendTable:
     """Store what `compute` makes of each batch's fixes, then `deliver` the stored rows to the other sinks."""
-    table, quarantine = AppendTable(spark, f"{output}/{table_name}"), AppendTable(spark, f"{output}/quarantine")
+    table = AppendTable(spark, f"{output}/{table_name}")
 
     def advance(step: Step, batch: DataFrame) -> None:
-        deliver(step, table.append(step.number, compute(step, parsed_fixes(step, batch, quarantine))))
+        fixes = parsed_fixes(step, batch, source, output, options.idle_batches)
+        deliver(step, table.append(step.number, compute(step, fixes)))
 
     run_steps(open_feed(spark, source, options.batch_limit), output, advance, options)
     return table

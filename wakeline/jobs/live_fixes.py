@@ -1,7 +1,8 @@
 """Continuous jobs on a stream of typed fixes.
 
 `source` is a folder in which Parquet files of position fixes land in `seq` order. Each job keeps one table
-below `output` and, started again with the same `output`, resumes without losing or repeating a row.
+below `output` and, started again with the same `output`, resumes without losing or repeating a row. Where order
+matters, rows that come after a higher `seq` has been processed go to `output/out_of_order`.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from wakeline.rules import ALERTING, CLEANING, TrackRules
 from wakeline.schemas import FEED_LINES, POSITION_FIXES
 from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sources.tables import stream_folder
-from wakeline.streaming import alerts, event_time, monitors
+from wakeline.streaming import alerts, event_time, monitors, throughput
+from wakeline.streaming.arrivals import in_seq_order
 from wakeline.streaming.steps import LIVE, RunOptions, Step, run_batches, run_steps
 from wakeline.streaming.tracks import closed_session_fixes, continue_tracks
 
@@ -64,7 +66,7 @@ def divert_late_fixes(
 
     def late(step: Step, fixes: DataFrame) -> DataFrame:
         return (
-            event_time.with_newest_ts(step, fixes.select("seq", "feed", "mmsi", "ts"))
+            fixes.select("seq", "feed", "mmsi", "ts", "newest_ts")
             .where(event_time.is_late(gap))
             .withColumn("behind_ms", millis_between("ts", "newest_ts"))
             .withColumn("late_for_cleaning", event_time.is_late(CLEANING.gap))
@@ -80,8 +82,7 @@ def track_event_time(spark: SparkSession, source: str, output: str, *, options:
     def advance(step: Step, fixes: DataFrame) -> None:
         table.merge(step.number, event_time.feed_progress(step, fixes))
 
-    stream = usable(stream_folder(spark, source, POSITION_FIXES, options.batch_limit))
-    run_steps(stream, output, advance, replace(options, end_of_input=False))
+    _run(spark, source, output, advance, replace(options, end_of_input=False))
     return table
 
 
@@ -114,19 +115,21 @@ def monitor_throughput(
     source: str,
     output: str,
     *,
-    forget_after: timedelta | None = None,
+    recent: timedelta = timedelta(minutes=15),
     options: RunOptions = LIVE,
 ) -> UpsertTable:
-    """Keep each feed's volume per sliding window in `output/throughput`. This job reads raw feed lines."""
-    panes = UpsertTable(spark, f"{output}/panes", monitors.PANE_KEYS)
-    windows = UpsertTable(spark, f"{output}/throughput", ["feed", "window_start"])
+    """Keep each feed's volume per sliding window in `output/throughput`. This job reads raw feed lines.
 
-    def update(changed: DataFrame, batch: int) -> None:
-        stored = _merge_aggregates(panes, changed, batch)
-        windows.merge(batch, monitors.feed_throughput(panes.read(), stored))
+    Lines may come in any order. Counts older than `recent` move to `output/panes`, which only stragglers consult.
+    """
+    archive = AppendTable(spark, f"{output}/panes")
+    windows = UpsertTable(spark, f"{output}/throughput", throughput.WINDOW_KEYS)
+
+    def advance(step: Step, lines: DataFrame) -> None:
+        windows.merge(step.number, throughput.changed_windows(step, lines, archive, recent))
 
     stream = stream_folder(spark, source, FEED_LINES, options.batch_limit)
-    run_batches(monitors.lines_per_pane(stream, forget_after), output, update, options, "update")
+    run_steps(stream, output, advance, replace(options, end_of_input=False))
     return windows
 
 
@@ -139,13 +142,24 @@ def _append(
     options: RunOptions,
 ) -> AppendTable:
     table = AppendTable(spark, f"{output}/{table_name}")
-    stream = usable(stream_folder(spark, source, POSITION_FIXES, options.batch_limit))
-    run_steps(stream, output, lambda step, fixes: table.append(step.number, compute(step, fixes)), options)
+    _run(spark, source, output, lambda step, fixes: table.append(step.number, compute(step, fixes)), options)
     return table
 
 
+def _run(
+    spark: SparkSession, source: str, output: str, advance: Callable[[Step, DataFrame], object], options: RunOptions
+) -> None:
+    """Call `advance` with each batch's usable fixes and their `newest_ts`."""
+
+    def with_event_time(step: Step, batch: DataFrame) -> None:
+        advance(step, event_time.with_newest_ts(step, in_seq_order(step, batch, output)))
+
+    stream = usable(stream_folder(spark, source, POSITION_FIXES, options.batch_limit))
+    run_steps(stream, output, with_event_time, options)
+
+
 def _merge_aggregates(table: UpsertTable, changed: DataFrame, batch: int) -> DataFrame:
-    if batch in table.batches():
+    if table.has_merged(batch):
         # Spark commits its own state only as a batch is read, so a retried one must be read all the same.
         changed.write.format("noop").mode("append").save()
     return table.merge(batch, changed)

@@ -53,12 +53,12 @@ def tail_files(
 ) -> UpsertTable:
     """Publish each finished line of growing log files, and save every file's position in `output/positions`.
 
-    `source` is a folder in which Parquet files of file appends land, such as `capture_appends` writes.
+    `source` is a folder in which Parquet files of file appends land, each file's in order.
     """
     positions = UpsertTable(spark, f"{output}/positions", ["file_path"])
 
     def advance(step: Step, appends: DataFrame) -> None:
-        messages = finished_lines(step, appends).withColumnRenamed("line", "record_value")
+        messages = finished_lines(step, appends, output).withColumnRenamed("line", "record_value")
         topic.publish(messages, ["file_path", "line_no", "end_position"], step.delivery)
         touched = file_positions(step).join(appends.select("file_path").distinct(), "file_path")
         pending = F.zeroifnull(F.length("chunk")).cast("bigint").alias("pending_bytes")

@@ -46,18 +46,20 @@ def session_digests(clean: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFra
     )
 
 
-def long_term_stops(
-    digests: DataFrame, within: timedelta = STOP_PATTERN_WITHIN, *, only: Column | None = None
-) -> DataFrame:
+def long_term_stops(digests: DataFrame, within: timedelta = STOP_PATTERN_WITHIN) -> DataFrame:
     """One row per match: the vessel and `pause` fix of the stop, and the `start_mmsi` and `start` fix.
 
-    `only` restricts the sessions whose stops are reported; all sessions can still open a match. The result
-    grows with the square of the sessions that end together. `alerts_per_stop` counts it in linear time.
+    The result grows with the square of the sessions that end together. `alerts_per_stop` counts it in linear time.
     """
-    digests = computed_once(digests)
-    stops = _stops(digests, within)
-    if only is not None:
-        stops = stops.where(only)
+    return matches_among(computed_once(digests), within, only=F.lit(True))
+
+
+def matches_among(digests: DataFrame, within: timedelta, *, only: Column) -> DataFrame:
+    """`long_term_stops` of digests that are cheap to read again.
+
+    `only` restricts the sessions whose stops are reported; all sessions can still open a match.
+    """
+    stops = _stops(digests, within).where(only)
     stops = stops.select(
         "mmsi",
         "session_end",

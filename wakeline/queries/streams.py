@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.jobs import live_feed, live_fixes
-from wakeline.jobs.transport import ALERT_TOPIC
+from wakeline.jobs.transport import ALERT_TOPIC, POSITION_TOPIC
 from wakeline.queries import inputs
 from wakeline.sources.tables import read_table
 from wakeline.sources.topics import StoredTopic
 from wakeline.streaming.replay import replay
+from wakeline.streaming.steps import RunOptions
 
 
 def track_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,18 @@ def stop_alert_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("pause_seq", "start_seq", "topic", "record_key", "record_value")
 
 
+def topic_to_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated, noise-free tracks that the partitioned position topic yields, each fix with its record."""
+    return _replayed_topic(spark, data_dir, live_feed.clean_live_tracks).select("seq.*", "*").drop("seq")
+
+
+def topic_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that watching the partitioned position topic for long-term stops leaves in the alert topic."""
+    job = partial(live_feed.publish_stop_alerts, topic=StoredTopic(spark, inputs.scratch(spark), ALERT_TOPIC))
+    records = _replayed_topic(spark, data_dir, job)
+    return records.select("mmsi", "pause_ts", "start_mmsi", "start_ts", "topic", "record_key", "record_value")
+
+
 def session_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of fixes that reach each vessel session on the live feed."""
     return _replayed(spark, data_dir, "feed_lines", live_feed.audit_sessions)
@@ -98,3 +111,14 @@ def stream_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable) -> DataFrame:
     return replay(read_table(spark, data_dir, table), F.col("seq"), job).read()
+
+
+def _replayed_topic(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
+    """Records arrive by offset, so partitions whose offsets start low run far ahead of the others."""
+    records = read_table(spark, data_dir, "topic_records")
+    partitions = records.where(F.col("topic") == POSITION_TOPIC).select("partition_no").distinct().count()
+
+    def on_topic(spark: SparkSession, inbox: str, output: str, options: RunOptions):
+        return job(spark, StoredTopic(spark, inbox, POSITION_TOPIC, max(partitions, 1)), output, options=options)
+
+    return replay(records, F.col("record_offset"), on_topic).read()

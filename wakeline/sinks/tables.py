@@ -50,16 +50,22 @@ class UpsertTable:
     """A table with one row per key, for clusters without a table format that can merge.
 
     A batch stores only its changes, and readers lay them over the latest snapshot. Every few batches a new
-    snapshot is written, after which earlier folders are no longer read and may be expired.
+    snapshot is written, after which earlier folders are no longer read and may be expired. There is one writer at a
+    time, which lists the folder only once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
         self.spark, self.folder, self.keys = spark, Folder(spark, folder), list(keys)
+        self._written_parts: list[str] = []
 
     def batches(self) -> dict[int, str]:
         """The label of every batch that has been merged."""
         return {_number(name): name.split("-", 2)[2] for name in self.folder.names("batch-")}
 
+    def has_merged(self, batch: int) -> bool:
+        """Whether this batch or a later one is in the table."""
+        return any(_number(part) >= batch for part in self._current_parts())
+
     def merge(
         self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None, label: str = "changes"
     ) -> DataFrame:
@@ -73,15 +79,20 @@ class UpsertTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         name = f"{batch_name(batch)}-{label}"
         self.folder.publish(name, changes.write.parquet)
-        parts = self._current_parts()
+        parts = self._current_parts() if self.has_merged(batch) else [*self._current_parts(), name]
         if len(parts) > _CHANGES_PER_SNAPSHOT:
-            self.folder.publish(f"snapshot-{_number(parts[-1]):010d}", self._overlay(parts).write.parquet)
+            snapshot = f"snapshot-{_number(parts[-1]):010d}"
+            self.folder.publish(snapshot, self._overlay(parts).write.parquet)
+            parts = [snapshot]
+        self._written_parts = parts
         return self.spark.read.schema(changes.schema).parquet(self.folder.path_of(name))
 
     def read(self) -> DataFrame:
         return self._overlay(self._current_parts()).drop("is_deleted")
 
     def _current_parts(self) -> list[str]:
+        if self._written_parts:
+            return self._written_parts
         snapshot = self.folder.names("snapshot-")[-1:]
         covered = _number(snapshot[0]) if snapshot else -1
         return snapshot + [name for name in self.folder.names("batch-") if _number(name) > covered]

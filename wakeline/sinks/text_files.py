@@ -12,12 +12,15 @@ MAX_FILE_BYTES = 2**30
 HOUR_FOLDER_LAYOUT = "%Y-%m-%d--%H"
 
 
-def write_lines(lines: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
+def write_lines(
+    lines: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES, longest: int | None = None
+) -> None:
     """Replace the content of `folder` with the one column of `lines`, in files of `max_file_bytes` at most.
 
-    `lines` is read twice, first for its longest line, so it should be cheap to compute.
+    Without a bound on the bytes of the `longest` line, `lines` is read twice, so it should be cheap to compute.
     """
-    longest = lines.agg(F.max(F.octet_length(lines[0]))).first()[0] or 0
+    if longest is None:
+        longest = lines.agg(F.max(F.octet_length(lines[0]))).first()[0] or 0
     lines_per_file = max(1, max_file_bytes // (longest + 1))
     lines.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).text(folder, lineSep="\n")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import BYTE_ORDER_MARK, LINE_END
+from wakeline.plans.lineage import written_once
 from wakeline.sources.folder import Folder
 from wakeline.sources.tables import stream_folder
 
@@ -34,27 +35,22 @@ def stream_line_files(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def number_lines(raw: DataFrame, folder: str) -> DataFrame:
-    """Number the lines within each block of a file, then shift them by the sizes of the blocks before."""
-    in_block = Window.partitionBy("address", "block").orderBy("read_order")
-    earlier_blocks = Window.partitionBy("address").orderBy("block")
-    feed, file_path = _original_names(relative_path(F.col("address"), Folder(raw.sparkSession, folder)))
-    blocks = (
-        raw.groupBy("address", "block")
-        .count()
-        .select(
-            "address",
-            "block",
-            (F.sum("count").over(earlier_blocks) - F.col("count")).alias("lines_before"),
-            feed.alias("feed"),
-            file_path.alias("file_path"),
-        )
-    )
-    return (
-        raw.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("in_block", F.row_number().over(in_block))
-        .join(blocks, ["address", "block"])
-        .select("file_path", (F.col("lines_before") + F.col("in_block")).alias("line_no"), "feed", "line")
+    """Number the lines of each file without sorting them.
+
+    The files are read once. A block's lines get successive numbers as they are read, so it is enough to shift each
+    block by the sizes of the blocks before it. Spark broadcasts these shifts if they are few.
+    """
+    lines = written_once(raw.withColumn("read_order", F.monotonically_increasing_id()))
+    feed, file_path = _original_names(_relative_path(F.col("address"), Folder(raw.sparkSession, folder)))
+    last_line_no = F.sum("size").over(Window.partitionBy("address").orderBy("block"))
+    blocks = written_once(
+        lines.groupBy("address", "block")
+        .agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
+        .withColumns({"shift": last_line_no - F.col("last_read"), "feed": feed, "file_path": file_path})
+        .drop("size", "last_read")
     )
+    line_no = (F.col("read_order") + F.col("shift")).alias("line_no")
+    return lines.join(blocks, ["address", "block"]).select("file_path", line_no, "feed", "line")
 
 
 def split_into_lines(files: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
     root = Folder(files.sparkSession, folder).create().uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = open_store(root)
+        store, base = _open_store(root)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["file_text"]):
                 parent = posixpath.dirname(f"{base}/{name}")
@@ -90,12 +86,12 @@ def restore_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def _open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path behind a Hadoop address, for use inside a Python task."""
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def relative_path(address: Column, folder: Folder) -> Column:
+def _relative_path(address: Column, folder: Folder) -> Column:
     """The path below `folder` of a file whose percent-encoded address Spark has reported."""
     prefix = len(urlsplit(folder.uri).path) + 1
     path = F.regexp_replace(address, r"\A[^:/]+:(//[^/]*)?", "")

@@ -6,13 +6,14 @@ Both kinds deliver rows in the `TOPIC_RECORDS` schema and publish keyless record
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import utf8_text
-from wakeline.plans.lineage import computed_once
+from wakeline.plans.lineage import computed_once, scratch_folder, written_once
 from wakeline.plans.ordered import SLICE, Ordered, running_count
 from wakeline.schemas import TOPIC_RECORDS
 from wakeline.sources.folder import Folder
@@ -21,7 +22,7 @@ from wakeline.sources.tables import stream_folder
 RECORD_KEYS = ("partition_no", "record_offset")
 
 _LEGAL_NAME = re.compile(r"[A-Za-z0-9._-]{1,249}")
-_END_OFFSETS = "_end_offsets.json"
+_RECEIPT = "_receipt.json"
 
 
 def record_lines(records: DataFrame) -> DataFrame:
@@ -38,11 +39,13 @@ def scan_topic(records: DataFrame, name: str) -> DataFrame:
 
 
 class Topic(ABC):
-    """Exactly one topic, whose records are spread over `partitions` when publishing."""
+    """Exactly one topic, and its number of `partitions`. Publishing fills them all, and event time waits for all."""
 
     def __init__(self, spark: SparkSession, name: str, partitions: int) -> None:
         if not isinstance(name, str) or not _LEGAL_NAME.fullmatch(name):
             raise ValueError(f"exactly one topic must be named, not {name!r}")
+        if partitions < 1:
+            raise ValueError(f"a topic has at least 1 partition, not {partitions}")
         self.spark, self.name, self.partitions = spark, name, partitions
 
     @abstractmethod
@@ -51,7 +54,7 @@ class Topic(ABC):
 
     @abstractmethod
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
-        """The records from the earliest on, as a stream."""
+        """The records as a stream."""
 
     @abstractmethod
     def publish(self, messages: DataFrame, order: Sequence[str], delivery: str) -> None:
@@ -69,12 +72,18 @@ class Topic(ABC):
 class StoredTopic(Topic):
     """A topic in a Parquet table, which may hold other topics too. It takes one writer at a time.
 
-    A delivery appears whole or not at all, and repeating it changes nothing.
+    A delivery appears whole or not at all, and repeating it changes nothing. `start` is where a stream begins:
+    `earliest`, or JSON such as `{"first": {"0": 23}}` with the first offset to read in some partitions.
     """
 
-    def __init__(self, spark: SparkSession, table: str, name: str, partitions: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, table: str, name: str, partitions: int = 16, start: str = "earliest"
+    ) -> None:
         super().__init__(spark, name, partitions)
         self.folder = Folder(spark, table)
+        if start != "earliest" and not start.startswith("{"):
+            raise ValueError(f"a stored topic starts at the earliest record or at given offsets, not at {start!r}")
+        self.first_offsets = {} if start == "earliest" else json.loads(start).get(name, {})
 
     def read(self) -> DataFrame:
         records = self.spark.read.parquet(self.folder.path, recursiveFileLookup=True)
@@ -83,13 +92,20 @@ class StoredTopic(Topic):
     def read_stream(self, batch_limit: int | None = None, beside: str | None = None) -> DataFrame:
         """`batch_limit` counts files. `beside` declares the columns that were published beside the value."""
         schema = f"{TOPIC_RECORDS}, {beside}" if beside else TOPIC_RECORDS
-        return stream_folder(self.spark, self.folder.path, schema, batch_limit).where(F.col("topic") == self.name)
+        records = stream_folder(self.spark, self.folder.path, schema, batch_limit).where(F.col("topic") == self.name)
+        for partition, offset in self.first_offsets.items():
+            records = records.where((F.col("partition_no") != int(partition)) | (F.col("record_offset") >= offset))
+        return records
 
     def publish(self, messages: DataFrame, order: Sequence[str], delivery: str) -> None:
-        deliveries = self.folder.names("delivery-")
-        if any(name.split("-", 2)[2] == delivery for name in deliveries):
+        number, delivered, ends = self._deliveries(), self.folder.child("_delivered"), {}
+        if number:
+            # A delivery is noted by the call after it, so that no failure can come between storing and noting it.
+            latest, ends = json.loads(self.folder.child(_delivery_name(number - 1)).read_note(_RECEIPT))
+            if not delivered.child(latest).exists():
+                delivered.write_note(latest, "")
+        if delivered.child(delivery).exists():
             return
-        ends = json.loads(self.folder.child(deliveries[-1]).read_note(_END_OFFSETS)) if deliveries else {}
         own_ends = ends.setdefault(self.name, [])
         own_ends.extend([0] * (self.partitions - len(own_ends)))
 
@@ -110,9 +126,20 @@ class StoredTopic(Topic):
 
         def write(path: str) -> None:
             records.write.parquet(path)
-            Folder(self.spark, path).write_note(_END_OFFSETS, json.dumps(ends))
+            Folder(self.spark, path).write_note(_RECEIPT, json.dumps([delivery, ends]))
 
-        self.folder.publish(f"delivery-{len(deliveries):010d}-{delivery}", write, in_order=True)
+        self.folder.publish(_delivery_name(number), write, in_order=True)
+
+    def _deliveries(self) -> int:
+        """How many there are. They are numbered without gaps, so bisection finds the last without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.child(_delivery_name(number)).exists()
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_free)
 
 
 class KafkaTopic(Topic):
@@ -120,21 +147,34 @@ class KafkaTopic(Topic):
 
     Spark writes to Kafka at least once. The `order` columns go out as headers, by which a consumer can drop
     the copies that a retry leaves.
+
+    `start` is where a new job begins to read: `earliest`, `latest`, or Spark's JSON of offsets per partition.
+    `options` go to the reader and the writer as they are, such as `kafka.security.protocol`.
     """
 
-    def __init__(self, spark: SparkSession, brokers: str, name: str, partitions: int = 1) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        brokers: str,
+        name: str,
+        partitions: int,
+        start: str = "earliest",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(spark, name, partitions)
-        self.brokers = brokers
+        self.brokers, self.start, self.options = brokers, start, dict(options or {})
 
     def read_options(self, batch_limit: int | None = None) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return options if batch_limit is None else {**options, "maxOffsetsPerTrigger": str(batch_limit)}
+        limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": str(batch_limit)}
+        own = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": self.start}
+        return self.options | own | limit
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all"}
+        return self.options | {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all"}
 
     def read(self) -> DataFrame:
-        return self.from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
+        options = self.read_options() | {"startingOffsets": "earliest"}
+        return self.from_kafka(self.spark.read.format("kafka").options(**options).load())
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """`batch_limit` counts records."""
@@ -142,7 +182,8 @@ class KafkaTopic(Topic):
         return self.from_kafka(reader.load())
 
     def publish(self, messages: DataFrame, order: Sequence[str], delivery: str) -> None:
-        self.to_kafka(messages, order).write.format("kafka").options(**self.write_options()).save()
+        for wave in in_waves(messages.select(*order, "record_value"), order):
+            self.to_kafka(wave, order).write.format("kafka").options(**self.write_options()).save()
 
     @staticmethod
     def from_kafka(rows: DataFrame) -> DataFrame:
@@ -172,3 +213,26 @@ class KafkaTopic(Topic):
                 F.array(*headers).alias("headers"),
             )
         )
+
+
+def in_waves(messages: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+    """Split messages into parts that keep their order when sent in turn.
+
+    A feed, named by the first `order` column, is sent by one task. A part holds one slice of each hot feed, so that
+    no task sorts a whole one, and a retry sends only a slice again.
+    """
+    feeds = Ordered.of(written_once(messages), order[:1], order[1:])
+    if not feeds.is_sliced:
+        yield feeds.rows.drop(SLICE)
+        return
+    first_slices = feeds.rows.where(feeds.is_hot).groupBy(order[0]).agg(F.min(SLICE).alias("first_slice"))
+    numbered = feeds.rows.join(F.broadcast(first_slices), order[0], "left")
+    waves = numbered.select(*messages.columns, F.zeroifnull(F.col(SLICE) - F.col("first_slice")).alias("wave"))
+    folder = scratch_folder(messages.sparkSession, "waves").child("rows")
+    waves.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.path)
+    for name in sorted(folder.names("wave="), key=lambda name: int(name.removeprefix("wave="))):
+        yield messages.sparkSession.read.schema(messages.schema).parquet(folder.path_of(name))
+
+
+def _delivery_name(number: int) -> str:
+    return f"delivery-{number:010d}"

@@ -37,12 +37,12 @@ def long_term_stops(
     step.carry_over("openings", openings.where(~has_closed).drop("place", "session_end"))
 
     digests = fleet_stops.session_digests(openings.where(has_closed)).withColumn("is_decided", F.lit(False))
-    digests = step.with_recalled("digests", digests)
+    digests = computed_once(step.with_recalled("digests", digests))
     decided_until = frontier_us(step, rules.gap) - micros(within)
     is_decidable = F.col("session_end") <= instant(decided_until)
     may_open_match = F.col("session_end") > instant(decided_until - micros(within))
     step.carry_over("digests", digests.where(may_open_match).withColumn("is_decided", is_decidable))
-    matches = fleet_stops.long_term_stops(digests, within, only=is_decidable & ~F.col("is_decided"))
+    matches = fleet_stops.matches_among(digests, within, only=is_decidable & ~F.col("is_decided"))
     return fleet_stops.with_alert(fleet_stops.match_rows(matches))
 
 

@@ -1,23 +1,32 @@
 """Event time that advances with every fix, rather than with every batch.
 
 A fix is late if it trails the newest time seen before it by the allowed lateness or more. So once late fixes
-are dropped, none can ever arrive at or before the frontier: the newest time minus the lateness.
+are dropped, none can ever arrive at or before the frontier: event time minus the lateness.
+
+A topic is ordered only within each partition. There, a fix is judged against its own partition, and event time
+is that of the slowest one. What the others deliver ahead of it waits, so the result does not depend on their pace.
 """
 
 from datetime import timedelta
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import micros, micros_between, millis_between
 from wakeline.operators.tracks import FIX_COLUMNS
 from wakeline.plans.ordered import SLICE, Ordered, running_max
+from wakeline.plans.sizing import min_slice_rows
+from wakeline.streaming.arrivals import Arrivals
 from wakeline.streaming.steps import Step
 
 # Later than any timestamp of a fix, in epoch microseconds.
 END_OF_TIME = 400_000_000_000_000_000
 
 _NEWEST = "newest_us"
+_CLOCKS = "partition_clocks"
+_MAX_RANGES = 1024
 
 
 def instant(epoch_us: int | None) -> Column:
@@ -25,7 +34,7 @@ def instant(epoch_us: int | None) -> Column:
 
 
 def newest_time(step: Step) -> Column:
-    """The greatest `ts` that `with_newest_ts` has seen, or null."""
+    """Event time, or null before it has begun."""
     return instant(step.values.get(_NEWEST))
 
 
@@ -34,35 +43,77 @@ def frontier_us(step: Step, lateness: timedelta) -> int:
     return END_OF_TIME if step.is_final else _complete_until(step, lateness)
 
 
-def with_newest_ts(step: Step, fixes: DataFrame) -> DataFrame:
-    """Advance event time. Adds `newest_ts`, the greatest `ts` among all fixes with a smaller `seq`."""
+def with_newest_ts(step: Step, fixes: Arrivals) -> DataFrame:
+    """Advance event time. Adds `newest_ts`, the greatest `ts` among all fixes with a smaller `seq`.
+
+    The batch is divided into ranges of `seq`, and each range starts from the newest time of those before it.
+    """
+    if fixes.size == 0:
+        return fixes.rows.withColumn("newest_ts", newest_time(step))
+    wanted = min(4 * fixes.size // min_slice_rows(fixes.rows.sparkSession) + 1, _MAX_RANGES)
+    shift = min(((fixes.last_seq - fixes.first_seq) // wanted).bit_length(), 63)
+    rows = fixes.rows.withColumn("range_no", (F.shiftright("seq", shift) - (fixes.first_seq >> shift)).cast("int"))
+    ranges = rows.groupBy("range_no").agg(F.unix_micros(F.max("ts")), F.count("*")).collect()
+    if not ranges:
+        return fixes.rows.withColumn("newest_ts", newest_time(step))
+
+    newest = {number: newest_us for number, newest_us, _ in ranges}
+    in_turn = (newest.get(number, -END_OF_TIME) for number in range(max(newest) + 1))
+    *starts, step.values[_NEWEST] = accumulate(in_turn, max, initial=_complete_until(step, timedelta(0)))
+    listed = ", ".join("bigint(NULL)" if start == -END_OF_TIME else f"{start}L" for start in starts)
+    at_start = F.timestamp_micros(F.get(F.expr(f"array({listed})"), "range_no"))
+    by_range = Ordered.of(rows, ["range_no"], ["seq"], largest_key=max(size for *_, size in ranges))
+    return _with_running_newest(by_range).withColumn("newest_ts", F.greatest("newest_ts", at_start)).drop("range_no")
+
+
+def with_partition_newest_ts(step: Step, fixes: Arrivals, partitions: int, idle_batches: int | None) -> DataFrame:
+    """Advance a topic's event time. Adds `newest_ts`, the greatest `ts` among the earlier fixes of the same `feed`.
+
+    Event time begins once all `partitions` have delivered a fix. One that has delivered none for `idle_batches`
+    batches is not waited for, and when it returns, its fixes are judged against event time too.
+    """
     before = newest_time(step)
-    if step.is_final:
-        return fixes.withColumn("newest_ts", before)
-    step.values[_NEWEST] = fixes.agg(F.unix_micros(F.greatest(F.max("ts"), before))).first()[0]
-    in_batch = Ordered.of(fixes, [], ["seq"]).scan(newest_ts=running_max("ts", inclusive=False))
-    return in_batch.rows.withColumn("newest_ts", F.greatest("newest_ts", before)).drop(SLICE)
+    if fixes.size == 0:
+        return fixes.rows.withColumn("newest_ts", before)
+    clocks, heard_in = step.values.setdefault(_CLOCKS, {}), step.values.setdefault("partitions_heard_in", {})
+    earlier = pa.table({"feed": pa.array(list(clocks), pa.string()), "clock": pa.array(clocks.values(), pa.int64())})
+    for feed, newest_us in fixes.rows.groupBy("feed").agg(F.unix_micros(F.max("ts"))).collect():
+        clocks[feed], heard_in[feed] = max(newest_us, clocks.get(feed, newest_us)), step.number
+    if len(clocks) > partitions:
+        raise ValueError(f"the topic is said to have {partitions} partitions, but {len(clocks)} have delivered")
+
+    known = [(clock, heard_in[feed]) for feed, clock in clocks.items()]
+    unheard = [(-END_OF_TIME, -2)] * (len(clocks) < partitions)
+    idle_since = -END_OF_TIME if idle_batches is None else step.number - 2 * idle_batches
+    slowest = min((clock for clock, heard in known + unheard if heard > idle_since), default=-END_OF_TIME)
+    if slowest > _complete_until(step, timedelta(0)):
+        step.values[_NEWEST] = slowest
+
+    rows = _with_running_newest(Ordered.of(fixes.rows, ["feed"], ["seq"], largest_key=fixes.size))
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(earlier)), "feed", "left")
+    return rows.withColumn("newest_ts", F.greatest("newest_ts", F.timestamp_micros("clock"), before)).drop("clock")
 
 
 def is_late(lateness: timedelta) -> Column:
     return F.coalesce(micros_between("ts", "newest_ts") >= micros(lateness), F.lit(False))
 
 
-def on_time(step: Step, fixes: DataFrame, lateness: timedelta) -> DataFrame:
-    """Advance event time and drop the late fixes."""
-    return with_newest_ts(step, fixes.select(*FIX_COLUMNS)).where(~is_late(lateness)).drop("newest_ts")
+def on_time(fixes: DataFrame, lateness: timedelta) -> DataFrame:
+    """The fixes that are not late by their `newest_ts`."""
+    return fixes.where(~is_late(lateness)).select(*FIX_COLUMNS)
 
 
 def settled_fixes(step: Step, fixes: DataFrame, lateness: timedelta) -> DataFrame:
-    """Advance event time and return the fixes that the frontier has passed in this step.
+    """The fixes that were on time and that the frontier has passed in this step.
 
     Successive steps therefore deliver successive ranges of time. Fixes that have to wait are written once.
     """
-    passed_before = _complete_until(step, lateness)
+    passed_before = step.values.get("settled_until_us", -END_OF_TIME)
+    step.values["settled_until_us"] = _complete_until(step, lateness)
     if not step.is_final:
+        latest = max([_complete_until(step, timedelta(0)), *step.values.get(_CLOCKS, {}).values()])
         # Sorted files let each later step skip the pages that are not due.
-        accepted = on_time(step, fixes, lateness).sortWithinPartitions("ts")
-        step.add("waiting_fixes", accepted, until=_complete_until(step, timedelta(0)))
+        step.add("waiting_fixes", on_time(fixes, lateness).sortWithinPartitions("ts"), until=latest)
     waiting, frontier = step.recall("waiting_fixes"), frontier_us(step, lateness)
     step.forget("waiting_fixes", before=frontier + 1)
     if waiting is None:
@@ -71,9 +122,9 @@ def settled_fixes(step: Step, fixes: DataFrame, lateness: timedelta) -> DataFram
 
 
 def feed_progress(step: Step, fixes: DataFrame) -> DataFrame:
-    """Advance event time and return, per feed, how its fixes have trailed it since the stream began."""
+    """Per feed, how its fixes have trailed their `newest_ts` since the stream began."""
     lag = F.when(F.col("ts") < F.col("newest_ts"), millis_between("ts", "newest_ts"))
-    each_fix = with_newest_ts(step, fixes).select(
+    each_fix = fixes.select(
         "feed",
         F.lit(1).alias("fixes"),
         lag.isNotNull().cast("int").alias("out_of_order"),
@@ -92,6 +143,10 @@ def feed_progress(step: Step, fixes: DataFrame) -> DataFrame:
     return step.recall("feeds").withColumn("watermark_ts", instant(_complete_until(step, timedelta(milliseconds=1))))
 
 
+def _with_running_newest(fixes: Ordered) -> DataFrame:
+    return fixes.scan(newest_ts=running_max("ts", inclusive=False)).rows.drop(SLICE)
+
+
 def _complete_until(step: Step, lateness: timedelta) -> int:
     newest = step.values.get(_NEWEST)
     return -END_OF_TIME if newest is None else newest - micros(lateness)

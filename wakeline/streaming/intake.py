@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wakeline.operators.lines import drop_repeats, invalid_lines, parse_lines, valid_fixes
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
-from wakeline.plans.ordered import Ordered, running_count, running_max
 from wakeline.schemas import FEED_LINES
 from wakeline.sinks.tables import AppendTable
 from wakeline.sources.tables import stream_folder
 from wakeline.sources.topics import RECORD_KEYS, Topic, record_lines
+from wakeline.streaming.arrivals import Arrivals, in_offset_order, in_seq_order
+from wakeline.streaming.event_time import with_newest_ts, with_partition_newest_ts
 from wakeline.streaming.steps import Step
 
 
@@ -21,24 +22,38 @@ def open_feed(spark: SparkSession, source: str | Topic, batch_limit: int | None)
     return stream_folder(spark, source, FEED_LINES, batch_limit)
 
 
-def fresh_lines(step: Step, batch: DataFrame) -> DataFrame:
-    """A batch of `open_feed` without consecutive repeats. Each feed's last line is remembered for good."""
-    lines = batch if "seq" in batch.columns else _as_feed_lines(step, batch)
+def fresh_lines(step: Step, batch: DataFrame, source: str | Topic, output: str) -> Arrivals:
+    """A batch of `open_feed` without consecutive repeats. Each feed's last line is remembered for good.
+
+    A topic's feeds are its partitions, and the `seq` of its lines is the struct of partition and offset.
+    """
+    if isinstance(source, Topic):
+        arrivals, seq = in_offset_order(step, batch, output), F.struct(*RECORD_KEYS).alias("seq")
+        lines = record_lines(arrivals.rows).select(seq, "feed", F.col("record_time").alias("received_at"), "line")
+    else:
+        arrivals = in_seq_order(step, batch, output)
+        lines = arrivals.rows
     if step.is_final:
-        return lines
+        return Arrivals(lines)
     known = step.with_recalled("last_lines", lines.withColumn("is_new", F.lit(True)))
     last = known.groupBy("feed").agg(F.max("seq").alias("seq"), F.max_by("line", "seq").alias("line"))
     step.remember("last_lines", last)
-    return drop_repeats(known).where("is_new").drop("is_new")
+    return arrivals._replace(rows=drop_repeats(known, largest_feed=arrivals.size + 1).where("is_new").drop("is_new"))
 
 
-def parsed_fixes(step: Step, batch: DataFrame, quarantine: AppendTable) -> DataFrame:
-    """The fixes in a batch of `open_feed`. Repeats are dropped and invalid lines go to `quarantine`."""
-    parsed = parse_lines(fresh_lines(step, batch))
+def parsed_fixes(
+    step: Step, batch: DataFrame, source: str | Topic, output: str, idle_batches: int | None = None
+) -> DataFrame:
+    """The fixes in a batch of `open_feed`, with their `newest_ts`. Invalid lines go to `output/quarantine`."""
+    lines = fresh_lines(step, batch, source, output)
+    parsed = parse_lines(lines.rows)
     if not step.is_final:
-        parsed = computed_once(parsed)
+        parsed, quarantine = computed_once(parsed), AppendTable(batch.sparkSession, f"{output}/quarantine")
         step.alongside(lambda: quarantine.append(step.number, invalid_lines(parsed)))
-    return valid_fixes(parsed)
+    fixes = lines._replace(rows=valid_fixes(parsed))
+    if isinstance(source, Topic):
+        return with_partition_newest_ts(step, fixes, source.partitions, idle_batches)
+    return with_newest_ts(step, fixes)
 
 
 def unseen_records(step: Step, records: DataFrame, ledger: AppendTable) -> DataFrame:
@@ -64,16 +79,3 @@ def unseen_records(step: Step, records: DataFrame, ledger: AppendTable) -> DataF
         return records
     earlier = ledger.read(*(batch for batch in ledger.batches() if batch < step.number))
     return records.join(earlier.where(F.col("record_offset").between(low, high)), list(RECORD_KEYS), "left_anti")
-
-
-def _as_feed_lines(step: Step, records: DataFrame) -> DataFrame:
-    """Interleave a topic's partitions by their senders' clocks, keeping each one's order, and number the lines."""
-    lines = record_lines(records).select("feed", "record_offset", "record_time", "line")
-    clocked = Ordered.of(lines, ["feed"], ["record_offset"]).scan(
-        received_at=running_max(F.coalesce("record_time", F.timestamp_micros(F.lit(0))))
-    )
-    clocked = computed_once(clocked.rows)
-    numbered_so_far = step.values.get("lines", 0)
-    step.values["lines"] = numbered_so_far + clocked.count()
-    merged = Ordered.of(clocked, [], ["received_at", "feed", "record_offset"]).scan(seq=running_count())
-    return merged.rows.select((F.col("seq") + numbered_so_far).alias("seq"), "feed", "received_at", "line")

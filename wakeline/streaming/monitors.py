@@ -4,18 +4,13 @@ They aggregate before they shuffle, so a hot key costs nothing. Run them in upda
 """
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import micros, micros_between, shifted, truncating_div
-from wakeline.operators.lines import parse_lines
+from wakeline.functions.clock import micros_between, truncating_div
 from wakeline.operators.tracks import mappable
 
-PANE_KEYS = ("feed", "pane_start", "is_valid", "mmsi")
-
-_PANE = timedelta(minutes=5)
 # Each delay bucket is this many times as wide as the one before. Ten thousand years need about 2,000 buckets.
 _DELAY_GROWTH = 1.02
 
@@ -27,48 +22,6 @@ def latest_positions(fixes: DataFrame) -> DataFrame:
     return mappable(fixes).groupBy("mmsi").agg(newest, F.count("*").alias("fixes")).select("mmsi", *fields, "fixes")
 
 
-def lines_per_pane(lines: DataFrame, forget_after: timedelta | None = None) -> DataFrame:
-    """Lines per `PANE_KEYS`: feed, five minutes of arrival time, and vessel. Invalid lines have a row of their own.
-
-    Without `forget_after`, no line is ever too late, and the state grows with the panes.
-    """
-    if forget_after is not None:
-        lines = lines.withWatermark("received_at", _interval(forget_after))
-    is_valid = F.col("reason").isNull()
-    return (
-        parse_lines(lines)
-        .groupBy(
-            "feed",
-            F.window("received_at", _interval(_PANE)),
-            is_valid.alias("is_valid"),
-            F.when(is_valid, F.col("mmsi")).otherwise("").alias("mmsi"),
-        )
-        .agg(F.count("*").alias("lines"))
-        .withColumn("pane_start", F.col("window.start"))
-        .select(*PANE_KEYS, "lines")
-    )
-
-
-def feed_throughput(panes: DataFrame, changed: DataFrame) -> DataFrame:
-    """Lines, invalid lines and the exact number of vessels per feed and sliding window of two panes.
-
-    `panes` is the stored `lines_per_pane`. Windows that end before the first of the `changed` panes are left out.
-    """
-    first_changed = changed.agg(F.min(F.unix_micros("pane_start"))).first()[0]
-    earliest = shifted(F.timestamp_micros(F.lit(first_changed).cast("bigint")), -_PANE)
-    return (
-        panes.where(F.col("pane_start") >= earliest)
-        .withColumn("window_start", F.explode(F.array(shifted("pane_start", -_PANE), "pane_start")))
-        .where(F.col("window_start") >= earliest)
-        .groupBy("feed", "window_start")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum(F.when(F.col("is_valid"), 0).otherwise(F.col("lines"))).alias("invalid_lines"),
-            F.count_distinct(F.when(F.col("is_valid"), F.col("mmsi"))).alias("vessels"),
-        )
-    )
-
-
 def delay_histogram(reports: DataFrame) -> DataFrame:
     """Each feed's delivery delays in logarithmic buckets, as in Masson et al., "DDSketch" (2019)."""
     delay = micros_between("ts", "received_at")
@@ -99,7 +52,3 @@ def delay_quantiles(histogram: DataFrame) -> DataFrame:
             quantile_ms(0.99).alias("p99_ms"),
         )
     )
-
-
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"

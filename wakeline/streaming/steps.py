@@ -29,17 +29,23 @@ class RunOptions:
     With `every`, it runs until it is stopped and starts a batch at that interval. Without, it catches up with
     its input and returns. `end_of_input` then also closes whatever is still open, such as the last sessions.
     `batch_limit` is the most that a batch takes: files from a folder, or records from Kafka.
+
+    Output from a topic waits for its slowest partition, by default for ever. With `idle_batches`, a partition that
+    brings no fix for that many batches is not waited for, and what it brings afterwards may be late.
     """
 
     every: timedelta | None = timedelta(seconds=1)
     end_of_input: bool = False
     batch_limit: int | None = None
+    idle_batches: int | None = None
 
     def __post_init__(self) -> None:
         if self.end_of_input and self.every is not None:
             raise ValueError("a job that runs until it is stopped has no end of input")
         if self.batch_limit is not None and self.batch_limit < 1:
             raise ValueError(f"the batch limit must be at least 1, not {self.batch_limit}")
+        if self.idle_batches is not None and self.idle_batches < 1:
+            raise ValueError(f"a partition is idle after 1 batch at the earliest, not after {self.idle_batches}")
 
 
 LIVE = RunOptions()

@@ -11,24 +11,21 @@ from wakeline.functions.text import LINE_END, utf8_text
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import Ordered, following, latest, running_count, running_sum
+from wakeline.sinks.tables import AppendTable
+from wakeline.streaming.arrivals import set_aside
 from wakeline.streaming.steps import Step
 
 _BYTES = "ISO-8859-1"
 _PIECE = rf"[^\r\n]*+(?:{LINE_END})|[^\r\n]++"
 
 
-def finished_lines(step: Step, appends: DataFrame) -> DataFrame:
+def finished_lines(step: Step, appends: DataFrame, output: str) -> DataFrame:
     """The lines that a batch of `FILE_APPENDS` completes: `file_path`, `line_no`, `end_position` and `line`.
 
-    Each file's appends must arrive in order; repeats count once. An unfinished line is held back, and so is
-    one that ends in a CR which an LF may yet follow.
+    Repeated appends count once. One that comes after a later append of its file was processed goes to
+    `output/out_of_order`. An unfinished line is held back, and so is one that ends in a CR which an LF may yet follow.
     """
-    chunks = appends.select("file_path", "append_no", "chunk").distinct()
-    files = file_positions(step)
-    if files is not None:
-        read_so_far = files.select("file_path", F.col("append_no").alias("last_read"))
-        chunks = salted_join(chunks, read_so_far, ["file_path"], "left")
-        chunks = chunks.where(F.coalesce(F.col("append_no") > F.col("last_read"), F.lit(True))).drop("last_read")
+    chunks = _in_append_order(step, appends.select("file_path", "append_no", "chunk"), output).distinct()
     unknown = F.lit(None).cast("bigint")
     chunks = step.with_recalled("files", chunks.withColumns({"line_no": unknown, "position": unknown}))
     lines = computed_once(_assemble(chunks))
@@ -55,6 +52,24 @@ def file_positions(step: Step) -> DataFrame | None:
     return step.recall("files")
 
 
+def _in_append_order(step: Step, chunks: DataFrame, output: str) -> DataFrame:
+    """The chunks beyond each file's position. A ledger, searched only if there are others, tells which are repeats."""
+    keys, ledger = ["file_path", "append_no"], AppendTable(chunks.sparkSession, f"{output}/ledger")
+    step.alongside(lambda: ledger.append(step.number, chunks.select(*keys)))
+    files = file_positions(step)
+    if files is None:
+        return chunks
+    marked = salted_join(chunks, files.selectExpr("file_path", "append_no AS last_read"), ["file_path"], "left")
+    is_passed = F.coalesce(F.col("append_no") <= F.col("last_read"), F.lit(False))
+    passed = marked.where(is_passed).drop("last_read")
+    if not passed.isEmpty():
+        earlier = ledger.read(*(batch for batch in ledger.batches() if batch < step.number))
+        missed = computed_once(passed.join(earlier, keys, "left_anti"))
+        if not missed.isEmpty():
+            set_aside(step, missed, output, "append_already_passed")
+    return marked.where(~is_passed).drop("last_read")
+
+
 def _assemble(chunks: DataFrame) -> DataFrame:
     """One row per line, finished or not. A file's remembered row comes first and says where counting resumes."""
     split = F.regexp_extract_all(F.decode("chunk", _BYTES), F.lit(_PIECE), 0)

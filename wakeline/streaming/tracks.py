@@ -87,7 +87,7 @@ def closed_sessions(step: Step, fixes: DataFrame, gap: timedelta, *, only_if_sil
     The end of the input closes all sessions or, with `only_if_silent`, those whose gap event time has passed.
     """
     last_fix = F.max(F.struct("ts", "seq", "latitude", "longitude")).alias("last_fix")
-    spans = step.with_recalled("open_sessions", fix_spans(on_time(step, fixes, gap), gap, last_fix))
+    spans = step.with_recalled("open_sessions", fix_spans(on_time(fixes, gap), gap, last_fix))
     sessions = computed_once(merge_spans(spans, gap, F.max("last_fix").alias("last_fix")))
     end = shifted("last_ts", gap)
     is_open = end > instant(frontier_us(step, gap))
