@@ -1,21 +1,11 @@
 """The haversine distance of `geo`, for the few steps that run in Python inside a task."""
 
-import math
-
 import numpy as np
 
 from wakeline.functions.geo import EARTH_RADIUS_M
 
 
-def metres_between(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
-    lat_a, lat_b = math.radians(lat_a), math.radians(lat_b)
-    north = math.sin((lat_b - lat_a) / 2)
-    east = math.sin((math.radians(lon_b) - math.radians(lon_a)) / 2)
-    haversine = north * north + math.cos(lat_b) * math.cos(lat_a) * east * east
-    return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(haversine)))
-
-
-def metres_between_arrays(lat_a, lon_a, lat_b, lon_b) -> np.ndarray:
+def metres_between(lat_a, lon_a, lat_b, lon_b) -> np.ndarray:
     lat_a, lat_b = np.radians(lat_a), np.radians(lat_b)
     north = np.sin((lat_b - lat_a) / 2)
     east = np.sin((np.radians(lon_b) - np.radians(lon_a)) / 2)

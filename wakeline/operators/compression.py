@@ -3,7 +3,6 @@
 The error of a dropped fix is its distance from where its two kept neighbours place the vessel at its time.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import micros_between
 from wakeline.functions.geo import Point, distance_m, interpolate
-from wakeline.functions.local_geo import metres_between_arrays
+from wakeline.operators.splitting import split_until_close
 from wakeline.operators.tracks import SESSION_KEYS
 from wakeline.plans.batches import group_starts, whole_groups
 from wakeline.plans.joins import salted_join
@@ -26,10 +25,8 @@ _KEPT_COLUMNS = ("seq", "mmsi", "session_start", "ts", "latitude", "longitude")
 # A stretch runs from one kept fix to another. `split_us` is the time of its first, unless that opens the session.
 _STRETCH = ("mmsi", "session_start", "split_us")
 _UNSPLIT = -(2**63)
-_SLICES_PER_STRETCH = 10
-# No task is ever given a longer stretch. It is 46 days of one stored fix per second.
-_MOST_FIXES_IN_MEMORY = 4_000_000
-_WORTHWHILE_SHRINKAGE = 0.9
+# No task is given a longer stretch. By default that is a million fixes, or 11 days of one stored fix per second.
+_SLICES_PER_STRETCH = 40
 
 
 def synopsis_error(stored: Ordered) -> DataFrame:
@@ -53,20 +50,20 @@ def synopsis_error(stored: Ordered) -> DataFrame:
     )
 
 
-def simplify(stored: DataFrame, tolerance_m: float = 50.0) -> DataFrame:
+def simplify(stored: DataFrame, tolerance_m: float = 50.0, max_fixes: int | None = None) -> DataFrame:
     """Thin each session by time-aware Douglas-Peucker splitting until no error exceeds `tolerance_m`.
 
-    Stretches too long for one task are split by Spark aggregations first. The rest is finished in the tasks,
+    Stretches of over `max_fixes` are split by Spark aggregations first. The rest is finished in the tasks,
     many stretches at a time. `skipped` counts the fixes dropped before each kept one.
     """
     fixes = computed_once(stored.select(*_KEPT_COLUMNS, F.lit(_UNSPLIT).alias("split_us")))
-    stretches = _short_stretches(fixes, tolerance_m, _SLICES_PER_STRETCH * min_slice_rows(stored.sparkSession))
-    stretches = stretches.withColumn("micros", F.unix_micros("ts"))
+    max_fixes = max_fixes or _SLICES_PER_STRETCH * min_slice_rows(stored.sparkSession)
+    stretches = _short_stretches(fixes, tolerance_m, max_fixes).withColumn("micros", F.unix_micros("ts"))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, _STRETCH):
             track = [rows[name].to_numpy() for name in ("micros", "latitude", "longitude")]
-            kept = _split_until_close(*track, group_starts(rows, _STRETCH), tolerance_m)
+            kept = split_until_close(*track, group_starts(rows, _STRETCH), tolerance_m)
             yield rows.take(kept).append_column("skipped", pa.array(np.diff(kept, prepend=-1) - 1))
 
     schema = stretches.withColumn("skipped", F.lit(0).cast("bigint")).schema
@@ -85,16 +82,11 @@ def _error_m(first: str, last: str) -> Column:
 
 
 def _short_stretches(fixes: DataFrame, tolerance_m: float, max_fixes: int) -> DataFrame:
-    """Split the stretches of over `max_fixes` at their worst fix, which becomes part of both halves.
-
-    A shuttle's track sheds just one leg per split. When a pass gains that little, and what is left fits in
-    memory, the tasks take over early.
-    """
+    """Split the stretches of over `max_fixes` at their worst fix, which becomes part of both halves."""
     fix, now = F.struct("ts", "latitude", "longitude"), F.unix_micros("ts")
-    short, longest = [], math.inf
+    short = []
     while True:
-        before, longest = longest, fixes.groupBy(*_STRETCH).count().agg(F.max("count")).first()[0] or 0
-        if longest <= max_fixes or before * _WORTHWHILE_SHRINKAGE < longest <= _MOST_FIXES_IN_MEMORY:
+        if fixes.groupBy(*_STRETCH).count().where(F.col("count") > max_fixes).isEmpty():
             return reduce(DataFrame.unionByName, short, fixes)
         ends = fixes.groupBy(*_STRETCH).agg(
             (F.count("*") > max_fixes).alias("is_long"), F.min(fix).alias("first"), F.max(fix).alias("last")
@@ -115,32 +107,3 @@ def _short_stretches(fixes: DataFrame, tolerance_m: float, max_fixes: int) -> Da
         )
         split = salted_join(long, long.groupBy(*_STRETCH).agg(worst.alias("worst_us")), _STRETCH)
         fixes = written_once(split.select(*_KEPT_COLUMNS, F.explode(belongs_to).alias("split_us")))
-
-
-def _split_until_close(
-    time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, starts: np.ndarray, tolerance_m: float
-) -> np.ndarray:
-    """Indexes of the kept fixes of the stretches that begin at `starts`. Each pass splits all of them at once."""
-    first, last = starts, np.append(starts[1:], len(time)) - 1
-    kept = [first, last]
-    while (has_inner := last - first > 1).any():
-        first, last = first[has_inner], last[has_inner]
-        inner = last - first - 1
-        begins = np.cumsum(inner) - inner
-        fix = np.arange(inner.sum()) + (first + 1 - begins).repeat(inner)
-        share = (time[fix] - time[first].repeat(inner)) / (time[last] - time[first]).repeat(inner)
-        eastward = longitude[last] - longitude[first]
-        eastward -= np.rint(eastward / 360) * 360
-        error = metres_between_arrays(
-            latitude[fix],
-            longitude[fix],
-            latitude[first].repeat(inner) + (latitude[last] - latitude[first]).repeat(inner) * share,
-            longitude[first].repeat(inner) + eastward.repeat(inner) * share,
-        )
-        greatest = np.maximum.reduceat(error, begins)
-        at_greatest = np.flatnonzero(error == greatest.repeat(inner))
-        splits = greatest > tolerance_m
-        worst = fix[at_greatest[np.searchsorted(at_greatest, begins[splits])]]
-        kept.append(worst)
-        first, last = np.concatenate([first[splits], worst]), np.concatenate([worst, last[splits]])
-    return np.unique(np.concatenate(kept))

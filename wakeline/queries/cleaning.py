@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.jobs import history, merges
-from wakeline.operators import compression, events, filters, sessions, tracks
+from wakeline.operators import compression, despiking, events, sessions, smoothing, tracks
 from wakeline.operators.tracks import TRACK_COLUMNS
 from wakeline.queries import inputs
 from wakeline.rules import CLEANING, CORRECTED
@@ -86,12 +86,12 @@ def incremental_session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def despike_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes that each vessel could have reached from the last fix kept."""
-    return filters.despike(tracks.by_vessel(tracks.mappable(read_table(spark, data_dir, "position_fixes"))))
+    return despiking.despike(tracks.by_vessel(tracks.mappable(read_table(spark, data_dir, "position_fixes"))))
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored fixes with their positions smoothed by a forward Kalman filter."""
-    return filters.smooth(inputs.stored_tracks(spark, data_dir))
+    return smoothing.smooth(inputs.stored_tracks(spark, data_dir))
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
