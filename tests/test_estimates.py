@@ -109,3 +109,11 @@ def test_similar_vessels_in_crowded_waters(spark, tiny_slices):
     visits += [(f"moored {n}", 5, 5) for n in range(100)]
     stored = frame(spark, visits, "mmsi string, cell_y int, cell_x int")
     check_partners(tuples(similarity.similar_vessels(stored)), visits)
+
+
+def test_unlike_vessels_in_shared_waters_are_seldom_compared(spark):
+    dice = random.Random(2)
+    visits = [(f"v{n}", cell, 20) for n in range(1000) for cell in dice.sample(range(100), 20)]
+    no_guess = frame(spark, [], "mmsi string, other_mmsi string, similarity double")
+    pairs = similarity.band_partners(frame(spark, visits, "mmsi string, cell bigint, size bigint"), no_guess, 0.5, 0.1)
+    assert pairs.count() < 0.03 * 1000**2

@@ -2,16 +2,17 @@
 
 import math
 import random
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.building import frame, setting, tuples
+from tests.building import fix_frame, frame, setting, tuples
 from tests.comparing import assert_same_rows
-from wakeline.plans import joins, ordered
+from wakeline.operators import despiking, tracks, voyages
+from wakeline.plans import joins, ordered, proximity
 from wakeline.plans.components import connected_components
 from wakeline.plans.density import density_clusters
 from wakeline.plans.graph_blocks import page_rank, shortest_paths
@@ -19,9 +20,8 @@ from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import checkpoint_root
 from wakeline.plans.ordered import Ordered
 from wakeline.plans.proximity import pairs_within
-from wakeline.plans.recurrence import Recurrence, run_recurrence
-from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.queries.catalog import QUERIES
+from wakeline.sources.tables import read_table
 
 POINTS = "id bigint, latitude double, longitude double"
 EDGES = "node bigint, target bigint, weight bigint"
@@ -87,16 +87,49 @@ def test_copies_with_one_key_and_time_are_spread_evenly(spark, tiny_slices):
     assert sequences.rows.groupBy(*sequences.slice_keys).count().agg(F.max("count")).first()[0] < 30_000 / 16
 
 
-def test_a_recurrence_that_never_forgets_is_still_exact(spark):
-    def add_up(state, row):
-        total = (state[0] if state else 0) + row[0]
-        return (total,), (total,)
+def test_the_passes_over_a_table_do_not_grow_with_the_scans(spark, sliced_dir):
+    table, rows_read = read_table(spark, sliced_dir, "position_fixes"), spark.sparkContext.accumulator(0)
 
-    with setting(spark, MIN_SLICE_ROWS_SETTING, 20), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
-        sequence = Ordered.of(spark.range(100).withColumn("key", F.lit("one")), ["key"], ["id"])
-        totals = run_recurrence(sequence, Recurrence(add_up, ["id"], "total bigint"), ["id"])
-        assert sequence.is_sliced
-        assert_same_rows(totals, list(enumerate(accumulate(range(100)))))
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    fleet = tracks.by_vessel(tracks.usable(table.mapInArrow(counted, table.schema)))
+    # A count and a sample choose the cuts, and the hot rows are copied.
+    assert fleet.is_sliced and rows_read.value == 3 * table.count()
+    assert voyages.trips(voyages.logbook(tracks.stored_fixes(tracks.annotate(fleet)))).count() > 0
+    assert rows_read.value == 4 * table.count()
+
+
+def test_despiking_a_shared_id_takes_a_pass_per_gap_and_not_per_slice(spark, tiny_slices, monkeypatch):
+    fleet = [("0", 600 * turn + ship, ship / 10, ship % 7) for turn in range(24) for ship in range(turn > 20, 500)]
+    sliced, walks, walk = tracks.by_vessel(fix_frame(spark, fleet)), [], despiking._walk
+    monkeypatch.setattr(despiking, "_walk", lambda *arguments: walks.append(None) or walk(*arguments))
+    found = despiking.despike(sliced, wave_rows=1).select("seq", "prev_seq", "skipped")
+    assert sliced.cuts.count > 25 and len(walks) <= 4
+    (track,) = by_hand.grouped(sliced.rows.toArrow().to_pylist(), ("mmsi",), ("ts", "seq")).values()
+    assert_same_rows(found, [(fix["seq"], *verdict) for fix, *verdict in by_hand.despiked(track)])
+
+
+def test_a_nearest_search_in_a_crowd_looks_at_few_pairs_per_probe(spark, dice, monkeypatch):
+    rows = [(number, dice.uniform(0, 0.002), dice.uniform(0, 0.002)) for number in range(3000)]
+    crowd, looked_at = frame(spark, rows, POINTS), []
+
+    def counted_pairs(probes, sites, radius_m, **named):
+        grid = proximity.Grid(3 * radius_m)
+        asking = grid.in_cells_within(probes, proximity.Point.of("a"), radius_m)
+        looked_at.append(asking.join(grid.in_own_cell(sites, proximity.Point.of("b")), list(proximity.CELL)).count())
+        return pairs_within(probes, sites, radius_m, **named)
+
+    monkeypatch.setattr(proximity, "pairs_within", counted_pairs)
+    probes, sites = crowd.select("id", F.struct("*").alias("a")), crowd.select(F.struct("*").alias("b"))
+    search = {"count": 1, "probe_id": "id", "tie_break": "b.id", "condition": F.expr("a.id != b.id"), "widenings": 0}
+    nearest = dict(tuples(proximity.nearest_within(probes, sites, 90.0, **search).selectExpr("id", "b.id AS other")))
+    points = located(rows)
+    assert len(nearest) == len(rows) and sum(looked_at) < 100 * len(rows)
+    for a in range(0, len(rows), 100):
+        assert nearest[a] == min(points.keys() - {a}, key=lambda b: by_hand.metres(points[a], points[b]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -108,11 +141,13 @@ def test_salted_join_equals_the_plain_join(spark, tiny_slices, dice, how):
     assert_same_rows(joined, rows.join(other, "key", how).toArrow())
 
 
-def test_only_the_largest_keys_are_salted_when_too_many_are_crowded(spark, tiny_slices, monkeypatch):
+def test_all_crowded_keys_are_salted_even_if_too_many_to_broadcast(spark, tiny_slices, monkeypatch):
+    joined_sides, join = [], joins._join_fanned_out
     monkeypatch.setattr(joins, "MAX_SLICES", 4)
+    monkeypatch.setattr(joins, "_join_fanned_out", lambda rows, *rest: joined_sides.append(rows) or join(rows, *rest))
     rows = spark.range(900).select("id", F.when(F.col("id") < 300, 0).otherwise(F.col("id") % 20).alias("key"))
-    assert tuples(joins._fanouts(rows, ["key"], 5), "key") == [(0,)]
-    assert salted_join(rows, spark.range(20).toDF("key"), ["key"]).count() == 900
+    assert_same_rows(salted_join(rows, spark.range(20).toDF("key"), ["key"]).select("id", "key"), rows.toArrow())
+    assert joined_sides[-1].where("_fanout > 2").count() == 900
 
 
 @pytest.mark.parametrize("radius_m", [150, 1500])

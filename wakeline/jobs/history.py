@@ -12,12 +12,13 @@ from wakeline.operators.tracks import (
     annotate,
     by_vessel,
     drop_noise,
+    longest_rendering,
     mappable,
     render,
     stored_fixes,
     usable,
 )
-from wakeline.plans.lineage import computed_once
+from wakeline.plans.lineage import written_once
 from wakeline.plans.ordered import Ordered
 from wakeline.rules import ALERTING, CLEANING, TrackRules
 from wakeline.schemas import FEED_LINES, POSITION_FIXES
@@ -64,9 +65,9 @@ def replay_tracks(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Clean the recorded position files in `source`, export the fixes as lines to `output/text`, and return them."""
-    cleaned = _clean_fixes(computed_once(read_line_files(spark, source)), _FILE_ORDER, output, rules)
-    cleaned = computed_once(cleaned.select(*_FILE_ORDER, *(name for name in TRACK_COLUMNS if name != "seq")))
-    write_lines(render(cleaned).select("rendered"), f"{output}/text", max_file_bytes)
+    cleaned = _clean_fixes(read_line_files(spark, source), _FILE_ORDER, output, rules)
+    cleaned = written_once(cleaned.select(*_FILE_ORDER, *(name for name in TRACK_COLUMNS if name != "seq")))
+    write_lines(render(cleaned).select("rendered"), f"{output}/text", max_file_bytes, longest_rendering(cleaned))
     return cleaned
 
 
@@ -74,7 +75,7 @@ def replay_stop_alerts(
     spark: SparkSession, source: str, output: str, *, rules: TrackRules = ALERTING, console: Console = print_lines
 ) -> DataFrame:
     """Print the long-term stop alerts that the recorded files in `source` raise; keep them in `output/alerts`."""
-    cleaned = _clean_fixes(computed_once(read_line_files(spark, source)), _FILE_ORDER, output, rules)
+    cleaned = _clean_fixes(read_line_files(spark, source), _FILE_ORDER, output, rules)
     matches = fleet_stops.long_term_stops(fleet_stops.session_digests(cleaned, _FILE_ORDER)).select(
         "mmsi", F.col("pause.ts").alias("pause_ts"), "start_mmsi", F.col("start.ts").alias("start_ts")
     )
@@ -92,10 +93,10 @@ def export_tracks(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Clean a table of typed fixes, export them as lines to `output/text`, and return them with those lines."""
-    tracks = annotated_archive(spark, source, rules)
-    lines = computed_once(render(drop_noise(tracks).rows).select("seq", "head", "speed_kmh", "bearing_deg", "rendered"))
-    write_lines(lines.select("rendered"), f"{output}/text", max_file_bytes)
-    return lines
+    cleaned = drop_noise(annotated_archive(spark, source, rules)).rows.select(*TRACK_COLUMNS)
+    cleaned = written_once(cleaned.drop("latitude", "longitude", "session_start"))
+    write_lines(render(cleaned).select("rendered"), f"{output}/text", max_file_bytes, longest_rendering(cleaned))
+    return render(cleaned).select("seq", "head", "speed_kmh", "bearing_deg", "rendered")
 
 
 def build_track_store(spark: SparkSession, source: str, output: str, *, rules: TrackRules = CLEANING) -> DataFrame:
@@ -130,7 +131,7 @@ def _clean_fixes(
     epoch_unit: str = "auto",
 ) -> DataFrame:
     """Drop repeats, parse, quarantine, annotate and drop noise. `order` is each feed's order of lines."""
-    parsed = computed_once(parse_lines(drop_repeats(lines, order), epoch_unit))
+    parsed = written_once(parse_lines(drop_repeats(lines, order), epoch_unit))
     if fail_on_invalid:
         require_all_valid(parsed)
     replace_table(invalid_lines(parsed), f"{output}/quarantine")

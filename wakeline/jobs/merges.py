@@ -9,7 +9,7 @@ from wakeline.functions.clock import micros, shifted, time_bucket
 from wakeline.operators.sessions import fix_spans, link_spans, merge_spans, session_bounds
 from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, TRACK_COLUMNS, annotate, by_vessel, usable
 from wakeline.plans.joins import salted_join
-from wakeline.plans.lineage import computed_once
+from wakeline.plans.lineage import computed_once, written_once
 from wakeline.plans.ordered import following, previous
 from wakeline.rules import CLEANING, TrackRules
 from wakeline.schemas import POSITION_FIXES
@@ -74,7 +74,10 @@ def upsert_sessions(load: DataFrame, output: str, gap: timedelta = CLEANING.gap)
     spans = fix_spans(usable(load), gap, F.lit(True).alias("is_new"))
     replaced = None
     if merged:
-        stored = table.read().select(
+        # Written out, the list has a known size, so Spark broadcasts a short one instead of shuffling the table.
+        vessels = written_once(usable(load).select("mmsi").distinct())
+        stored = table.read().join(vessels, "mmsi", "left_semi")
+        stored = stored.select(
             "mmsi",
             F.col("session_start").alias("first_ts"),
             shifted("session_end", -gap).alias("last_ts"),

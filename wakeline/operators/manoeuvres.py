@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import shifted
 from wakeline.functions.geo import Point, distance_m, wrap_deg
-from wakeline.operators.tracks import SESSION_KEYS
-from wakeline.plans.ordered import Ordered, following, latest, previous
-from wakeline.plans.sliding import Sliding, with_sliding
+from wakeline.plans.ordered import Ordered, following, latest, previous, running_count, running_sum, upcoming
 from wakeline.rules import CLEANING, TrackRules
 
+_NANOMETRES = 1e9
+_BEFORE_ANY_SEQ = -(2**63)
+
 
 def gradual_turns(
     stored: Ordered, min_step_deg: float = 1.0, min_turn_deg: float = 45.0, rules: TrackRules = CLEANING
@@ -49,29 +51,31 @@ def loitering(
     min_path_m: float = 2000.0,
     max_progress: float = 0.25,
 ) -> DataFrame:
-    """The fixes whose vessel sailed far in the last `period` but ended up close to where it began."""
-    steps = stored.scan(before=previous(F.struct("latitude", "longitude"))).rows.select(
-        "seq",
-        *SESSION_KEYS,
-        "ts",
-        "latitude",
-        "longitude",
-        F.coalesce(distance_m(Point.of("before"), Point.of()), F.lit(0.0)).alias("step_m"),
+    """The fixes whose vessel sailed far in the last `period` but ended up close to where it began.
+
+    Each fix puts a probe into its track where its period begins. The fix after the probe opens the period, and the
+    path is the difference of their odometer readings, which count whole nanometres and so lose nothing to rounding.
+    """
+    step = F.coalesce(distance_m(Point.of("before"), Point.of()) * _NANOMETRES, F.lit(0.0))
+    counted = stored.scan(before=previous(F.struct("latitude", "longitude"))).scan(
+        fix_no=running_count(), odometer=running_sum(F.rint(step).cast("bigint").cast("decimal(18, 0)"))
     )
-    windows = with_sliding(
-        steps,
-        SESSION_KEYS,
-        first=Sliding(F.first(F.struct("ts", "latitude", "longitude", "step_m")), -period),
-        fixes=Sliding(F.count("*"), -period),
-        steps_m=Sliding(F.sum("step_m"), -period),
+    fix, is_probe = F.struct("seq", "ts", "latitude", "longitude", "fix_no", "odometer"), F.col("is_probe")
+    rows = counted.rows.withColumn("is_probe", F.explode(F.lit([False, True]))).select(
+        "mmsi",
+        F.when(is_probe, F.greatest(shifted("ts", -period), "session_start")).otherwise(F.col("ts")).alias("ts"),
+        F.when(is_probe, _BEFORE_ANY_SEQ).otherwise(F.col("seq")).alias("seq"),
+        "is_probe",
+        fix.alias("last"),
     )
+    windows = stored.with_rows(rows).scan(first=upcoming(F.when(~is_probe, F.col("last")))).rows.where(is_probe)
     path, direct = F.col("path_m"), F.col("direct_m")
     return windows.select(
-        "seq",
+        "last.seq",
         "mmsi",
-        "ts",
+        "last.ts",
         F.col("first.ts").alias("window_start"),
-        "fixes",
-        (F.col("steps_m") - F.col("first.step_m")).alias("path_m"),
-        distance_m(Point.of("first"), Point.of()).alias("direct_m"),
+        (F.col("last.fix_no") - F.col("first.fix_no") + 1).alias("fixes"),
+        ((F.col("last.odometer") - F.col("first.odometer")).cast("double") / _NANOMETRES).alias("path_m"),
+        distance_m(Point.of("first"), Point.of("last")).alias("direct_m"),
     ).where((F.col("fixes") >= min_fixes) & (path >= min_path_m) & (direct < path * max_progress))

@@ -1,9 +1,8 @@
 """Vessels that work the same waters, by the Jaccard similarity of the map cells they visit.
 
 Sorting vessels by MinHash signature puts near twins next to each other, which settles crowds of look-alikes
-with a few comparisons per vessel. Vessels that might still do clearly better are then searched exactly, by
-prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): two sets can
-only be that similar if they share one of their rarest cells.
+with a few comparisons per vessel. Vessels that might still do clearly better then look for partners that agree
+with them in a whole band of MinHashes. Every pair found either way is measured exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,55 +11,52 @@ from pyspark.sql import functions as F
 from wakeline.operators.places import cell_id
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
-from wakeline.plans.ordered import Ordered, previous, running_count
+from wakeline.plans.ordered import Ordered, previous
 
 _SORT_ORDERS = 8
 _HASHES_PER_ORDER = 4
+# A pair of similarity 0.6 shares a band with probability 0.999, one of 0.1 with 0.005.
+_BANDS, _HASHES_PER_BAND = 48, 4
 _ROUNDING_SLACK = 1e-9
-_VESSELS_IN_CROWDED_CELL = 100
+_VESSELS_IN_CROWDED_BUCKET = 100
 
 
 def similar_vessels(stored: DataFrame, min_similarity: float = 0.5, slack: float = 0.1) -> DataFrame:
     """At most one partner per vessel, with their exact `shared_cells` and `similarity`.
 
-    Every vessel whose best possible similarity is `min_similarity + slack` or more gets a partner, and that
-    partner is within `slack` of the best.
+    Nearly every vessel whose best possible similarity is `min_similarity + slack` or more gets a partner that is
+    within `slack` of the best.
     """
     visits = computed_once(stored.select("mmsi", cell_id("cell_y", "cell_x").alias("cell")).distinct())
-    footprints = computed_once(_rarest_first(visits))
+    sizes = visits.groupBy("mmsi").agg(F.count("*").alias("size"))
+    footprints = computed_once(salted_join(visits, sizes, ["mmsi"]))
     first_guess = computed_once(_best(_measured(_signature_neighbours(visits), footprints)))
+    contenders = band_partners(footprints, first_guess, min_similarity, slack)
+    found = first_guess.unionByName(_measured(contenders, footprints))
+    return _best(found.where(F.col("similarity") >= min_similarity))
+
 
+def band_partners(footprints: DataFrame, first_guess: DataFrame, min_similarity: float, slack: float) -> DataFrame:
+    """The pairs that share a band, and whose sizes would let them beat the vessel's first guess by `slack`."""
+    hashes = (F.min(F.xxhash64("cell", "band", F.lit(number))) for number in range(_HASHES_PER_BAND))
+    buckets = computed_once(
+        footprints.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy("mmsi", "size", "band")
+        .agg(F.xxhash64(*hashes).alias("bucket"))
+        .join(first_guess, "mmsi", "left")
+    )
     to_beat = F.greatest(F.col("similarity"), F.lit(min_similarity)) + (slack - _ROUNDING_SLACK)
-    prefixes = footprints.where(_is_in_prefix(F.lit(min_similarity + slack - _ROUNDING_SLACK)))
-    prefixes = salted_join(prefixes, first_guess, ["mmsi"], "left").withColumn("to_beat", to_beat)
-    probes = prefixes.where(_is_in_prefix(F.col("to_beat"))).select(*footprints.columns, "to_beat")
+    probes = buckets.select("mmsi", "size", "bucket", to_beat.alias("to_beat")).where(F.col("to_beat") <= 1)
     # Of vessels with the very same footprint, one is enough to be found.
     is_spare_twin = F.col("similarity").eqNullSafe(1.0) & (F.col("other_mmsi") > F.col("mmsi"))
-    others = prefixes.where(~is_spare_twin).select(*footprints.columns)
-    others = others.toDF("other_mmsi", "cell", "other_size", "other_remaining")
-    most_shared = F.least("remaining", "other_remaining")
-    contenders = (
-        salted_join(others, probes, ["cell"], partners=_VESSELS_IN_CROWDED_CELL)
-        .where((F.col("mmsi") != F.col("other_mmsi")) & (_jaccard(most_shared) >= F.col("to_beat")))
+    others = buckets.where(~is_spare_twin).selectExpr("mmsi AS other_mmsi", "size AS other_size", "bucket")
+    may_beat = _jaccard(F.least("size", "other_size")) >= F.col("to_beat")
+    return (
+        salted_join(others, probes, ["bucket"], partners=_VESSELS_IN_CROWDED_BUCKET)
+        .where((F.col("mmsi") != F.col("other_mmsi")) & may_beat)
         .select("mmsi", "other_mmsi")
         .distinct()
     )
-    found = first_guess.unionByName(_measured(contenders, footprints))
-    return _best(found.where(F.col("similarity") >= min_similarity))
-
-
-def _rarest_first(visits: DataFrame) -> DataFrame:
-    """Each visit with its vessel's footprint `size` and how many cells are `remaining` from this one on."""
-    popularity = visits.groupBy("cell").agg(F.count("*").alias("visitors"))
-    ranked = Ordered.of(computed_once(salted_join(visits, popularity, ["cell"])), ["mmsi"], ["visitors", "cell"])
-    return ranked.scan(rank=running_count(), remaining=running_count(backward=True)).rows.select(
-        "mmsi", "cell", (F.col("rank") + F.col("remaining") - 1).alias("size"), "remaining"
-    )
-
-
-def _is_in_prefix(similarity: Column) -> Column:
-    """Whether a partner could reach `similarity` if this were the rarest cell that the two share."""
-    return F.col("remaining") >= similarity * F.col("size")
 
 
 def _signature_neighbours(visits: DataFrame) -> DataFrame:

@@ -6,14 +6,12 @@ blocks. Components stay in one block where they fit; larger ones are cut into ra
 be chosen to keep neighbours close.
 """
 
-import heapq
-from collections import defaultdict
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.plans.batches import ranges
 from wakeline.plans.components import connected_components
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
@@ -22,6 +20,7 @@ from wakeline.plans.sizing import shuffle_partitions
 
 # Every cut through a component costs further passes, so blocks are larger than other slices.
 _COARSENESS = 8
+_PATH = ["cost", "hops", "origin"]
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -66,37 +65,49 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The best path to each reachable `node` of `edges(node, target, weight)` from any of `origins(node)`.
 
     Paths are compared by their `cost`, then their `hops`, then their `origin`. Weights are whole and not
-    negative.
+    negative. After the first round, only blocks that have been offered a better path work, and only from there.
     """
-
-    def relax(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        outgoing = defaultdict(list)
-        for node, target, weight in block[["node", "target", "weight"]].to_numpy().tolist():
-            outgoing[node].append((target, weight))
-        queue = sorted(known[["cost", "hops", "origin", "node"]].to_numpy().tolist())
-        settled = {}
-        while queue:
-            cost, hops, origin, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = (node, cost, hops, origin, node not in outgoing)
-                for target, weight in outgoing.get(node, ()):
-                    heapq.heappush(queue, [cost + weight, hops + 1, origin, target])
-        return pd.DataFrame(settled.values(), columns=["node", "cost", "hops", "origin", "is_news"])
-
     schema = "node bigint, cost bigint, hops bigint, origin bigint, is_news boolean"
     blocks, homes = _in_blocks(edges)
     zero = F.lit(0).cast("bigint")
-    best = origins.select("node", zero.alias("cost"), zero.alias("hops"), F.col("node").alias("origin"))
-    while True:
+    paths = computed_once(origins.select("node", zero, zero, "node", F.lit(True)).toDF("node", *_PATH, "is_news"))
+    while not (news := paths.where("is_news")).isEmpty():
+        active = homes.join(news, "node", "left_semi").select("block").distinct().collect()
+        is_active = F.col("block").isin([row.block for row in active])
+        improved = _per_block(blocks.where(is_active), homes.where(is_active), paths, _relax, schema)
         paths = computed_once(
-            _per_block(blocks, homes, best, relax, schema)
+            improved.union(paths.withColumn("is_news", F.lit(False)))
             .groupBy("node")
-            .agg(F.min(F.struct("cost", "hops", "origin", "is_news")).alias("path"))
+            .agg(F.min(F.struct(*_PATH, "is_news")).alias("path"))
             .select("node", "path.*")
         )
-        best = paths.drop("is_news")
-        if paths.where("is_news").isEmpty():
-            return best
+    return paths.drop("is_news")
+
+
+def _relax(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Spread the news through a block, all nodes of the front at once, and give the paths that improved."""
+    block = block.sort_values("node")
+    nodes, ends = np.unique(np.concatenate([block["node"], block["target"]]), return_inverse=True)
+    source, target = ends.reshape(2, -1)
+    first_edge, degree = np.searchsorted(source, np.arange(len(nodes))), np.bincount(source, minlength=len(nodes))
+    steps = np.stack([block["weight"].to_numpy(np.int64), np.ones_like(source), np.zeros_like(source)], axis=1)
+
+    at = np.searchsorted(nodes, known["node"])
+    path, is_improved = np.full((len(nodes), len(_PATH)), np.iinfo(np.int64).max), np.zeros(len(nodes), bool)
+    path[at] = known[_PATH].to_numpy(np.int64)
+    front = at[known["is_news"].to_numpy(bool)]
+    while len(front):
+        used = ranges(first_edge[front], degree[front])
+        reached = np.tile(target[used], 2)
+        # The present paths compete too, and win ties because the sort is stable.
+        offers = np.concatenate([path[target[used]], path[source[used]] + steps[used]])
+        order = np.lexsort((*offers.T[::-1], reached))
+        best = order[np.unique(reached[order], return_index=True)[1]]
+        best = best[best >= len(used)]
+        front = reached[best]
+        path[front], is_improved[front] = offers[best], True
+    columns = {"node": nodes, **dict(zip(_PATH, path.T)), "is_news": degree == 0}
+    return pd.DataFrame(columns)[is_improved]
 
 
 def _in_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, Point, distance_m
 from wakeline.plans.joins import salted_join
-from wakeline.plans.lineage import computed_once
+from wakeline.plans.lineage import written_once
 
 CELL = ("grid_row", "grid_column")
 
@@ -20,6 +20,10 @@ _SAFETY = 1.000001
 _CELL_PER_RADIUS = 3
 _PARTNERS_IN_CROWDED_CELL = 25
 _RADIUS_GROWTH = 8
+# In a crowd, the first radius shrinks by this factor until few candidates per row are left, or it is very small.
+_CROWD_SHRINKAGE = 3
+_CANDIDATES_PER_ROW = 16
+_SMALLEST_RADIUS_M = 0.1
 
 
 @dataclass(frozen=True)
@@ -114,24 +118,34 @@ def nearest_within(
 ) -> DataFrame:
     """The `count` nearest rows of `pairs_within` for each probe, numbered from 1 in `nearness`.
 
-    The search starts small and widens only for probes that are still short of sites, so a probe in a crowded
-    harbour is never compared with everything in the full radius. `penalty_m` is added to a pair's distance when
-    ranking, and must not be negative.
+    The search starts the smaller the more crowded the sites are, and widens only for probes that are still short
+    of sites. So a probe in a crowded harbour is never compared with everything in it. `penalty_m` is added to a
+    pair's distance when ranking, and must not be negative.
     """
     remoteness = F.col("distance_m") + penalty_m
     by_distance = Window.partitionBy(probe_id).orderBy(remoteness, tie_break)
-    answers = []
-    for narrowing in range(widenings, -1, -1):
-        radius = radius_m / _RADIUS_GROWTH**narrowing
+    radii, answers = [radius_m / _RADIUS_GROWTH**narrowing for narrowing in range(widenings + 1)], []
+    while radii[-1] > _SMALLEST_RADIUS_M and candidates_per_row(probes, sites, radii[-1], keys) > _CANDIDATES_PER_ROW:
+        radii.append(radii[-1] / _CROWD_SHRINKAGE)
+    for radius in reversed(radii):
         found = (
             pairs_within(probes, sites, radius, keys=keys, condition=condition)
             .withColumn("nearness", F.row_number().over(by_distance))
             .where(F.col("nearness") <= count)
         )
-        if narrowing:
+        if radius < radius_m:
             found = found.where(remoteness <= radius)
             found = found.withColumn("_found", F.count("*").over(Window.partitionBy(probe_id)))
-            found = computed_once(found.where(F.col("_found") == count).drop("_found"))
+            found = written_once(found.where(F.col("_found") == count).drop("_found"))
             probes = probes.join(found.select(probe_id), probe_id, "left_anti")
         answers.append(found)
     return reduce(DataFrame.unionByName, answers)
+
+
+def candidates_per_row(probes: DataFrame, sites: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> float:
+    """How many pairs `pairs_within` would look at for each row that it shuffles. No pair is made to count them."""
+    grid = Grid(radius_m * _CELL_PER_RADIUS)
+    asking = grid.in_cells_within(probes, Point.of("a"), radius_m).select(*keys, *CELL, F.lit(1).alias("asks"))
+    rows = asking.union(grid.in_own_cell(sites, Point.of("b")).select(*keys, *CELL, F.lit(0)))
+    cells = rows.groupBy(*keys, *CELL).agg(F.sum("asks").cast("double").alias("probes"), F.count("*").alias("rows"))
+    return cells.agg(F.sum(F.col("probes") * (F.col("rows") - F.col("probes"))) / F.sum("rows")).first()[0] or 0.0
