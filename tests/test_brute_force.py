@@ -1,17 +1,19 @@
 """Queries without a SQL statement, against brute-force versions on the awkward tables."""
 
 import math
+import random
 from collections import Counter
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.building import tuples, write_parquet
+from tests.building import at, fix_frame, frame, tuples, write_parquet
 from tests.comparing import assert_same_rows, expected, run_sql
-from wakeline.operators import routes, voyages
-from wakeline.operators.tracks import FIX_COLUMNS
+from wakeline.operators import compression, occupancy, routes, smoothing, splitting, voyages
+from wakeline.operators.tracks import FIX_COLUMNS, by_vessel
 from wakeline.queries import cleaning, ingest, inputs, reports, spatial
 from wakeline.schemas import FEED_LINES
 
@@ -35,9 +37,9 @@ def test_despiking(spark, sliced_dir):
     assert_same_rows(cleaning.despike_tracks(spark, sliced_dir), wanted)
 
 
-def test_smoothing(spark, sliced_dir):
+def smoothed_by_hand(stored):
     wanted = []
-    for track in by_hand.sessions_of(rows_of(sliced_dir, "track_store")):
+    for track in by_hand.sessions_of(stored):
         seconds = [(fix["ts"] - track[0]["ts"]).total_seconds() for fix in track]
         latitudes = by_hand.kalman_filtered(seconds, [fix["latitude"] for fix in track])
         longitudes = by_hand.kalman_filtered(seconds, np.unwrap([fix["longitude"] for fix in track], period=360))
@@ -45,18 +47,62 @@ def test_smoothing(spark, sliced_dir):
             (fix["seq"], fix["mmsi"], fix["ts"], latitude, math.remainder(longitude, 360))
             for fix, latitude, longitude in zip(track, latitudes, longitudes)
         ]
+    return wanted
+
+
+def test_smoothing(spark, sliced_dir):
+    wanted = smoothed_by_hand(rows_of(sliced_dir, "track_store"))
     assert_same_rows(cleaning.smooth_tracks(spark, sliced_dir), wanted, atol=1e-9)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sliced_dir"])
-def test_simplifying(spark, request, tables):
+def test_smoothing_a_session_of_several_blocks_at_the_fastest_rate(spark):
+    dice = random.Random(6)
+    fixes = fix_frame(spark, [("7", second, dice.uniform(-80, 80), dice.uniform(-80, 80)) for second in range(5000)])
+    stored = fixes.withColumn("session_start", F.lit(at(0)))
+    assert_same_rows(smoothing.smooth(by_vessel(stored)), smoothed_by_hand(stored.toArrow().to_pylist()), atol=1e-9)
+
+
+@pytest.mark.parametrize("latitude, longitude", [(0, 0), (75, 179.99), (-89.9, 20)])
+def test_skipping_blocks_hides_no_worst_fix_of_a_shuttle(latitude, longitude):
+    jitter, seconds = np.random.default_rng(1).normal(0, 1e-4, (2, 2000)), np.arange(2000) * 10
+    way = np.abs(seconds % 3000 - 1500) / 30_000
+    north, east = latitude + way + jitter[0], (longitude + way + jitter[1] + 180) % 360 - 180
+    track = [{"ts": at(int(s)), "latitude": y, "longitude": x} for s, y, x in zip(seconds, north, east)]
+    kept = splitting.split_until_close(seconds, north, east, np.array([0, 1500]), 50.0)
+    assert set(kept) == {*by_hand.simplified(track, 0, 1499), *by_hand.simplified(track, 1500, 1999)}
+
+
+def test_daily_occupancy(spark, tiny_slices):
+    dice, stops = random.Random(8), []
+    for vessel in range(40):
+        end = 0
+        for _ in range(6):
+            start = end + 3600 * dice.choice([1, 4, 8])
+            end = start + dice.choice([3600, 4 * 3600, 8 * 3600, 30 * 3600, 600.5])
+            stops.append((len(stops), str(vessel), at(start), at(end), dice.choice([1, 1, 1, 2, vessel, None])))
+    wanted = []
+    for place in {stop[4] for stop in stops} - {None}:
+        for midnight in (at(3600 * (24 * day - 16)) for day in range(12)):
+            clipped = [(s, max(s[2], midnight), min(s[3], midnight + timedelta(1))) for s in stops if s[4] == place]
+            if here := [(stop, since, until) for stop, since, until in clipped if since < until]:
+                fewest, peak = min((-sum(a <= now < b for _, a, b in here), now) for _, now, _ in here)
+                stays = sorted(int((s[3] - s[2]).total_seconds()) for s, since, _ in here if since == s[2])
+                seconds = sum((until - since).total_seconds() for _, since, until in here)
+                totals = (len({stop[1] for stop, *_ in here}), seconds, -fewest, peak, len(stays))
+                wanted.append((place, midnight.date(), *totals, stays[(len(stays) - 1) // 2] if stays else None))
+    schema = "start_seq bigint, mmsi string, stop_start timestamp, stop_end timestamp, place_id bigint"
+    assert_same_rows(occupancy.daily_occupancy(frame(spark, stops, schema)), wanted)
+
+
+@pytest.mark.parametrize("tables, max_fixes", [("awkward_dir", None), ("sliced_dir", 50)])
+def test_simplifying(spark, request, tables, max_fixes):
     data_dir, wanted = request.getfixturevalue(tables), []
     for track in by_hand.sessions_of(rows_of(data_dir, "track_store")):
         kept = sorted(by_hand.simplified(track, 0, len(track) - 1))
         for before, index in zip([-1, *kept], kept):
             names = ("seq", "mmsi", "session_start", "ts", "latitude", "longitude")
             wanted.append((*(track[index][name] for name in names), index - before - 1))
-    assert_same_rows(cleaning.simplify_tracks(spark, data_dir), wanted)
+    assert_same_rows(compression.simplify(inputs.stored_tracks(spark, data_dir).rows, max_fixes=max_fixes), wanted)
 
 
 def test_route_deviation_whole_and_in_tiles(spark, awkward_dir):

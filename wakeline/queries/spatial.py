@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import encounters, patterns, places, resampling, routes, similarity, tracks, voyages
+from wakeline.operators import encounters, occupancy, patterns, places, resampling, routes, similarity, tracks, voyages
+from wakeline.plans.lineage import computed_once
 from wakeline.queries import inputs
 from wakeline.rules import ALERTING
 
@@ -70,6 +71,13 @@ def stop_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.stop_places(stop_episodes(spark, data_dir))
 
 
+def harbour_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crowded each harbour or anchorage gets per day, and how long arriving vessels stay."""
+    stops = computed_once(stop_episodes(spark, data_dir))
+    placed = places.stop_places(stops).select("start_seq", "place_id")
+    return occupancy.daily_occupancy(stops.join(placed, "start_seq"))
+
+
 def place_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells ranked by their importance in the network of trips."""
     return places.place_rank(trip_flows(spark, data_dir))
