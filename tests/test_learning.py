@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.building import fix_frame, frame, tuples
+from tests.building import fix_frame, fix_rows, frame, tuples, write_parquet
 from tests.comparing import expected, run_sql
 from wakeline.learning import behaviour, forecast, noise, sessions
 from wakeline.learning.classifier import Classifier, is_held_out
 from wakeline.operators import identities, lanes
 from wakeline.operators.tracks import annotate, by_vessel, stored_fixes
 from wakeline.queries import inputs, learned
-from wakeline.schemas import FIX_LABELS
+from wakeline.queries.sql import statement
+from wakeline.schemas import FIX_LABELS, POSITION_FIXES
 from wakeline.sources.tables import read_table
 
 DEGREE_M = 111_125.1
@@ -53,10 +54,24 @@ def test_the_noise_filter_beats_the_fixed_rule(spark, data_dir, tmp_path):
     assert Classifier.load(spark, f"{tmp_path}/model").classes == [False, True]
 
 
-def test_activities_are_recognized(spark, data_dir):
-    truth = agreed(data_dir, "fix_labels", "seq", "activity")
-    pairs = held_out_pairs(learned.learned_activity(spark, data_dir), "seq", "activity", truth)
+def test_every_activity_is_recognized_and_reported(spark, data_dir, tmp_path):
+    labels = read_table(spark, data_dir, "fix_labels")
+    activities = behaviour.learn_activity(inputs.stored_tracks(spark, data_dir).rows, labels, str(tmp_path))
+    pairs = held_out_pairs(activities, "seq", "activity", agreed(data_dir, "fix_labels", "seq", "activity"))
     assert np.mean([actual == predicted for actual, predicted in pairs]) >= 0.85
+    reported = dict(tuples(spark.read.parquet(f"{tmp_path}/report"), "class", "recall"))
+    for activity in {actual for actual, _ in pairs}:
+        hits = [predicted == activity for actual, predicted in pairs if actual == activity]
+        assert reported[activity] == pytest.approx(np.mean(hits))
+        assert len(hits) < 20 or np.mean(hits) >= 0.5
+
+
+def test_stray_labels_cost_no_case_its_answer(spark, tmp_path):
+    label = F.when(F.col("id") < 150, F.concat(F.lit("stray "), "id")).otherwise((F.col("id") % 2).cast("string"))
+    features = F.array((F.col("id") % 2).cast("double"))
+    cases = spark.range(600).withColumns({"label_text": label, "features": features, "held_out": F.lit(False)})
+    model = Classifier.train(cases, "label_text", str(tmp_path), trees=2, depth=2, max_classes=120)
+    assert sorted(tuples(model.predict(cases), "id", "predicted")) == [(n, str(n % 2)) for n in range(600)]
 
 
 def test_vessel_kinds_are_recognized_without_a_look_at_held_out_labels(spark, samples, tmp_path):
@@ -112,16 +127,55 @@ def test_session_clusters_are_as_tight_as_repeated_k_means(spark, data_dir):
     assert scatter(clustered[:, 4]) <= 1.25 * min(scatter(k_means(seed)) for seed in range(10))
 
 
-def test_what_is_unusual_depends_on_the_sea_area(spark, tmp_path):
-    def sailing(mmsi, latitude, kmh, silence=0):
+def test_what_is_unusual_depends_on_what_others_do_in_the_sea_area(spark, tmp_path):
+    def sailing(mmsi, latitude, kmh, silence=0, stop=range(0), day=0):
         times = [60 * step + silence * (step > 10) for step in range(20)]
-        return [(mmsi, seconds, latitude + kmh / 3.6 * seconds / DEGREE_M, 0.5) for seconds in times]
+        under_way = [seconds - 60 * sum(paused <= step for paused in stop) for step, seconds in enumerate(times)]
+        return [(mmsi, 86400 * day + t, latitude + kmh / 3.6 * s / DEGREE_M, 0.5) for t, s in zip(times, under_way)]
+
+    fleet = [sailing(f"slow {n}", 10, 4 + n % 3) + sailing(f"fast {n}", 20, 40 + n % 3) for n in range(100)]
+    fleet += [sailing("racer", 10, 41), sailing("dark", 10, 5, 7000), sailing("idler", 20, 41, stop=range(5, 15))]
+    # However often it comes, a vessel does not make its own 40 knots normal.
+    fleet += [sailing("regular", 20, 74, day=day) for day in range(150)]
+    write_parquet(tmp_path / "position_fixes.parquet", fix_rows(sum(fleet, [])), POSITION_FIXES)
+    ranked = learned.unusual_sessions(spark, str(tmp_path))
+    reasons = {"racer": "speed", "regular": "speed", "dark": "silence", "idler": "stops"}
+    assert set(tuples(ranked.where("rank <= 153"), "mmsi", "main_reason")) == set(reasons.items())
+    assert sorted(tuples(ranked, "rank")) == [(rank,) for rank in range(1, 354)]
+
+
+def test_a_diagonal_route_and_its_fork_are_one_connected_network(spark):
+    dice, fixes = random.Random(4), []
+    for number in range(30):
+        north, east = dice.gauss(0, 150) / DEGREE_M, dice.gauss(0, 150) / DEGREE_M
+        for step in range(200):
+            north, east = north + 0.002 * (step < 100 or number % 3 > 0), east + 0.002
+            fixes.append((str(number), 60 * step, north, east))
+    hops = lanes.shipping_lanes(stored_from(spark, fixes)).toArrow()
+    edges = [(row[:2], row[2:]) for row in tuples(hops, "lane_id", "waypoint_no", "next_lane_id", "next_waypoint_no")]
+    component = by_hand.components([edge for edge in edges if edge[1][0] is not None])
+    assert len({component[waypoint] for waypoint, _ in edges}) == 1
+    assert max(hops["waypoint_no"].to_pylist()) >= 10
+    ends = [north for north, after in tuples(hops, "latitude", "next_lane_id") if after is None]
+    assert {round(north, 1) for north in ends} == {0.2, 0.4}
+
+
+def test_lanes_cover_most_of_the_transit_traffic(spark, samples):
+    data_dir = str(samples / "sf0.1")
+    hops = learned.shipping_lanes(spark, data_dir).where("next_lane_id IS NOT NULL")
+    south, west, north, east = np.array(tuples(hops, "latitude", "longitude", "next_latitude", "next_longitude")).T
+    transit = f"FROM ({statement('track_store')}) JOIN fix_labels USING (seq) WHERE activity = 'transit'"
+
+    def metres_to_network(latitude, longitude):
+        def offset(y, x):
+            return ((x - longitude + 180) % 360 - 180) * math.cos(math.radians(latitude)) + 1j * (y - latitude)
+
+        start, end = offset(south, west), offset(north, east)
+        nearest = start + (end - start) * np.clip((-start / (end - start)).real, 0, 1)
+        return np.abs(nearest[np.abs(end - start) < 1]).min() * DEGREE_M
 
-    fleet = [sailing(f"slow {n}", 10.1, 10 + n % 3) + sailing(f"fast {n}", 20.1, 40 + n % 3) for n in range(100)]
-    fleet += [sailing("racer", 10.1, 41), sailing("dark", 10.1, 11, silence=7000)]
-    ranked = sessions.unusual_sessions(stored_from(spark, sum(fleet, [])).rows, str(tmp_path))
-    assert set(tuples(ranked.where("rank <= 2"), "mmsi", "main_reason")) == {("racer", "speed"), ("dark", "silence")}
-    assert sorted(tuples(ranked, "rank")) == [(rank,) for rank in range(1, 203)]
+    distances = [metres_to_network(*fix) for fix in tuples(run_sql(data_dir, transit), "latitude", "longitude")]
+    assert np.mean(np.array(distances) <= 500) >= 0.7
 
 
 def test_a_two_way_route_across_the_date_line_gives_two_lanes(spark, tiny_slices):

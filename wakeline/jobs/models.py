@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs.history import annotated_archive
-from wakeline.learning import behaviour, forecast, noise, sessions
+from wakeline.learning import anomalies, behaviour, forecast, noise, sessions
 from wakeline.operators.sessions import session_summaries
 from wakeline.operators.tracks import stored_fixes
-from wakeline.rules import CLEANING
+from wakeline.rules import CLEANING, PLAUSIBLE
 from wakeline.schemas import FIX_LABELS, VESSEL_LABELS
 from wakeline.sinks.tables import replace_table
 from wakeline.sources.tables import read_checked
@@ -44,7 +44,8 @@ def cluster_sessions(spark: SparkSession, source: str, output: str, *, clusters:
 
 def rank_unusual_sessions(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Learn what is normal in each sea area. Writes those `norms` and the `ranking` of all sessions."""
-    return replace_table(sessions.unusual_sessions(_stored(spark, source), output), f"{output}/ranking")
+    plausible = stored_fixes(annotated_archive(spark, source, PLAUSIBLE)).rows
+    return replace_table(anomalies.unusual_sessions(plausible, output), f"{output}/ranking")
 
 
 def _stored(spark: SparkSession, source: str) -> DataFrame:

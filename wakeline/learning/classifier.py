@@ -14,8 +14,6 @@ from wakeline.plans.lineage import computed_once
 from wakeline.plans.sizing import shuffle_partitions
 from wakeline.sources.folder import Folder
 
-MAX_CLASSES = 100
-
 _CLASSES_NOTE = "classes.json"
 _MISSING = -1.0
 _MIN_EXAMPLES_PER_TASK = 2000
@@ -40,18 +38,20 @@ class Classifier:
     forest: RandomForestClassificationModel | None
 
     @classmethod
-    def train(cls, cases: DataFrame, label: str, folder: str, *, trees: int, depth: int) -> "Classifier":
+    def train(
+        cls, cases: DataFrame, label: str, folder: str, *, trees: int, depth: int, max_classes: int = 256
+    ) -> "Classifier":
         """Learn from the `cases(held_out, features, <label>)` that are labelled and not held out.
 
-        The model is saved in `folder`, and the saved copy is returned.
+        The forest learns the `max_classes` commonest labels, so that stray spellings cannot swell it. Cases with
+        rarer ones are still classified. The model is saved in `folder`, and the saved copy is returned.
         """
         examples = cases.where(~F.col("held_out") & F.col(label).isNotNull()).select("features", label)
-        counts = dict(examples.groupBy(label).count().take(MAX_CLASSES + 1))
+        counts = dict(examples.groupBy(label).count().orderBy(F.desc("count"), label).take(max_classes))
         classes = sorted(counts)
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
         if len(classes) < 2:
             return cls(classes, None)
+        examples = examples.where(F.col(label).isin(classes))
         # The forest samples rows by position, so they are laid out by content to make training repeatable.
         tasks = min(sum(counts.values()) // _MIN_EXAMPLES_PER_TASK + 1, shuffle_partitions(cases.sparkSession))
         examples = computed_once(examples.repartition(tasks, "features").sortWithinPartitions("features", label))

@@ -1,4 +1,4 @@
-"""What is typical and what is unusual about sessions, learned without labels."""
+"""Styles of movement, learned from sessions without labels."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,23 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import map_cell
 from wakeline.operators.tracks import SESSION_KEYS
 from wakeline.plans.lineage import computed_once
-from wakeline.plans.ordered import Ordered, running_count
-from wakeline.rules import KNOT_KMH
 from wakeline.sinks.tables import replace_table
 
 STYLE_FEATURES = ("mean_speed_kmh", "max_speed_kmh", "pause_share", "turn_share")
 
-# What is compared with an area's norm, and the least spread that the norm is assumed to have.
-_MIN_SPREAD = {"speed": 1.0, "stops": 0.1, "silence": 0.25}
-# An area's norm is blended with the worldwide one as if that were this many more visits.
-_PRIOR_VISITS = 10
-# A session with this many fixes counts half; its averages are mostly chance.
-_DOUBTFUL_FIXES = 5
-_QUARTILES_PER_SIGMA = 1.349
-
 
 def cluster_sessions(
     summaries: DataFrame, output: str, clusters: int = 6, min_fixes: int = 10, restarts: int = 4
@@ -70,63 +59,5 @@ def assign_styles(sessions: DataFrame, centres: DataFrame) -> DataFrame:
     return sessions.withColumn("cluster_no", F.array_min(F.array(*map(distance_to, centres.collect())))["cluster_no"])
 
 
-def unusual_sessions(stored: DataFrame, output: str) -> DataFrame:
-    """Rank sessions by how far they depart from what is normal in the one-degree sea areas they visit.
-
-    Three things are compared: speed under way, the share of pauses, and the longest silence. Each gets a score
-    in robust standard deviations; `score` combines them and `main_reason` names the largest. The norms are
-    saved in `output/norms`.
-    """
-    area = ("area_y", "area_x")
-    visits = computed_once(
-        stored.groupBy(
-            *SESSION_KEYS,
-            map_cell(F.col("latitude"), 1).alias("area_y"),
-            map_cell(F.col("longitude"), 1).alias("area_x"),
-        ).agg(
-            F.count("*").alias("fixes"),
-            F.avg(F.when(F.col("speed_kmh") >= KNOT_KMH, F.col("speed_kmh"))).alias("speed"),
-            F.avg(F.when(~F.col("is_gap_end"), F.col("is_pause").cast("int"))).alias("stops"),
-            F.log1p(F.max("interval_s")).alias("silence"),
-        )
-    )
-    norms = replace_table(_area_norms(visits, area), f"{output}/norms")
-
-    fixes = F.sum("fixes")
-    scores = {}
-    for name in _MIN_SPREAD:
-        departure = (F.col(name) - F.col(f"usual_{name}")) / F.col(f"{name}_spread")
-        scores[f"{name}_score"] = F.sqrt(F.zeroifnull(F.sum(F.col("fixes") * departure**2)) / (fixes + _DOUBTFUL_FIXES))
-    reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in _MIN_SPREAD]
-    # The globe has only 65,000 such areas, so their norms can be broadcast.
-    scored = computed_once(
-        visits.join(F.broadcast(norms), list(area))
-        .groupBy(*SESSION_KEYS)
-        .agg(fixes.alias("fixes"), *(score.alias(name) for name, score in scores.items()))
-        .withColumns(
-            {"score": F.sqrt(sum(F.col(name) ** 2 for name in scores)), "main_reason": F.greatest(*reasons)["name"]}
-        )
-    )
-    ranked = Ordered.of(scored, [], ["score", *SESSION_KEYS]).scan(rank=running_count(backward=True))
-    return ranked.rows.select("rank", *scored.columns)
-
-
 def _standardized(means: list[float], deviations: list[float]) -> list[Column]:
     return [(F.col(name) - mean) / deviation for name, mean, deviation in zip(STYLE_FEATURES, means, deviations)]
-
-
-def _area_norms(visits: DataFrame, area: tuple[str, str]) -> DataFrame:
-    """The median and spread of each measure per area, drawn toward the worldwide ones where visits are few."""
-    quartiles = {name: F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in _MIN_SPREAD}
-    worldwide = visits.agg(*(value.alias(name) for name, value in quartiles.items())).first()
-
-    def blended(name: str, local: Column, prior: float) -> Column:
-        return (F.zeroifnull(local) * F.count(name) + prior * _PRIOR_VISITS) / (F.count(name) + _PRIOR_VISITS)
-
-    norms = []
-    for name, local in quartiles.items():
-        low, median, high = worldwide[name] or (0.0, 0.0, 0.0)
-        spread = blended(name, local[2] - local[0], high - low) / _QUARTILES_PER_SIGMA
-        norms.append(blended(name, local[1], median).alias(f"usual_{name}"))
-        norms.append(F.greatest(spread, F.lit(_MIN_SPREAD[name])).alias(f"{name}_spread"))
-    return visits.groupBy(*area).agg(F.count("*").alias("visits"), *norms)

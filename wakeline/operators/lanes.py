@@ -1,52 +1,65 @@
 """Shipping lanes, learned from where several vessels sail the same way.
 
-Traffic is binned by map cell and heading. Bins that enough vessels use become waypoints, at the middle of their
-traffic. Where most traffic from one waypoint goes on to another, and is also that one's main supply, the two are
-chained. Each chain is a one-way lane, so the two directions of a route are separate lanes.
+Traffic is binned by map cell and heading. The grid cuts a lane lengthwise too, so each bin joins the busiest one that
+lies abreast of it and heads the same way. Merged bins that enough vessels use are waypoints, at the middle of their
+traffic, and the hops that vessels make between them are the network. Where most traffic from one waypoint goes on
+to another, and is also that one's main supply, the two are in one lane. Lanes are one-way; other hops link them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import CELLS_PER_DEGREE, METRES_PER_DEGREE, Point, compass_deg, distance_m, wrap_deg
+from wakeline.functions.geo import (
+    CELLS_PER_DEGREE,
+    METRES_PER_DEGREE,
+    Point,
+    compass_deg,
+    distance_m,
+    offset_m,
+    wrap_deg,
+)
 from wakeline.plans.components import connected_components
 from wakeline.plans.graph_blocks import shortest_paths
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import Ordered, following, latest, previous
+from wakeline.plans.proximity import pairs_within
 from wakeline.rules import KNOT_KMH
 
 _SECTORS = 8
 # A lane is as wide as four standard deviations across it, which holds 95% of normally spread traffic.
 _WIDTH_SIGMAS = 4
-_MAX_HOP_M = 3 * METRES_PER_DEGREE / CELLS_PER_DEGREE
+_CELL_M = METRES_PER_DEGREE / CELLS_PER_DEGREE
+_ABREAST_M, _ABREAST_DEG = 0.4 * _CELL_M, 25.0
+_MAX_HOP_M = 5 * _CELL_M
 _MAX_BEND_DEG = 75.0
+_MIN_HOP_PASSAGES = 2
 
 
-def shipping_lanes(stored: Ordered, min_vessels: int = 3, min_speed_kmh: float = 4 * KNOT_KMH) -> DataFrame:
-    """One row per waypoint of each lane. In order of `waypoint_no`, they trace the lane's centre line.
+def shipping_lanes(stored: Ordered, min_vessels: int = 2, min_speed_kmh: float = 4 * KNOT_KMH) -> DataFrame:
+    """The network, with one row per hop from a waypoint; a waypoint that no hop leaves has one row too.
 
-    Each has the traffic's `bearing_deg`, `width_m`, speed and volume there. On a lane's last waypoint,
-    `joins_lane_id` names the lane that most of its traffic goes on to, if any.
+    In order of `waypoint_no`, the waypoints of a lane trace its centre line. Each has the traffic's `bearing_deg`,
+    `width_m`, speed and volume there. The columns that begin with `next_` name where the hop leads, which at a fork
+    or a confluence is another lane, and `hop_passages` says how often it was sailed.
     """
     crossings = computed_once(_cell_crossings(stored.where(F.col("speed_kmh") >= min_speed_kmh)))
+    crossings = computed_once(_in_merged_bins(crossings))
     waypoints = computed_once(_waypoints(crossings).where(F.col("vessels") >= min_vessels))
     hops = computed_once(_hops(stored.with_rows(salted_join(crossings, waypoints.select("node"), ["node"]))))
 
     main_exits = hops.groupBy("node").agg(F.max(F.struct("count", "target"))["target"].alias("target"))
     main_entries = hops.groupBy("target").agg(F.max(F.struct("count", "node"))["node"].alias("node"))
     chained = computed_once(main_exits.join(main_entries, ["node", "target"]))
-    numbered = computed_once(
-        shortest_paths(chained.withColumn("weight", F.lit(1)), _lane_starts(chained)).select(
-            "node", F.col("origin").alias("lane_id"), (F.col("hops") + 1).alias("waypoint_no")
-        )
-    )
-    junctions = (
-        main_exits.join(chained, "node", "left_anti")
-        .join(numbered.select(F.col("node").alias("target"), F.col("lane_id").alias("joins_lane_id")), "target")
-        .drop("target")
-    )
-    return numbered.join(waypoints, "node").join(junctions, "node", "left").drop("node")
+    along = shortest_paths(chained.withColumn("weight", F.lit(1)), _lane_starts(chained))
+    lane = (F.coalesce("origin", "node").alias("lane_id"), (F.zeroifnull("hops") + 1).alias("waypoint_no"))
+    placed = computed_once(waypoints.join(along, "node", "left").select(*lane, *waypoints.columns))
+
+    supported = hops.where(F.col("count") >= _MIN_HOP_PASSAGES).drop("count").unionByName(main_exits)
+    network = hops.join(supported.unionByName(main_entries), ["node", "target"], "left_semi")
+    onward = [F.col(name).alias(f"next_{name}") for name in ("lane_id", "waypoint_no", "latitude", "longitude")]
+    edges = placed.select(F.col("node").alias("target"), *onward).join(network, "target")
+    return placed.join(edges.withColumnRenamed("count", "hop_passages"), "node", "left").drop("node", "target")
 
 
 def _cell_crossings(moving: Ordered) -> DataFrame:
@@ -65,6 +78,23 @@ def _cell_crossings(moving: Ordered) -> DataFrame:
     return crossings.withColumn("node", (row * (360 * CELLS_PER_DEGREE + 1) + column) * _SECTORS + sector)
 
 
+def _in_merged_bins(crossings: DataFrame) -> DataFrame:
+    """Move each bin's crossings to the busiest bin abreast of it, or to the one that this in turn joins."""
+    bins = computed_once(_waypoints(crossings).select(F.struct("passages", "node", *Point._fields, "bearing_deg")))
+    east, north = offset_m(Point.of("b"), Point.of("a"))
+    heading = F.radians("b.bearing_deg")
+    ahead, aside = east * F.sin(heading) + north * F.cos(heading), east * F.cos(heading) - north * F.sin(heading)
+    is_abreast = (F.abs(ahead) <= _ABREAST_M) & (F.abs(aside) <= _ABREAST_M / 2)
+    is_parallel = F.abs(wrap_deg(F.col("a.bearing_deg") - F.col("b.bearing_deg"))) <= _ABREAST_DEG
+    pairs = pairs_within(bins.toDF("a"), bins.toDF("b"), 1.2 * _ABREAST_M, condition=is_abreast & is_parallel)
+    joins = computed_once(pairs.groupBy(F.col("a.node").alias("node")).agg(F.max("b").alias("host")))
+    hosts = joins.selectExpr("node", "host.node AS via").join(joins.withColumnRenamed("node", "via"), "via")
+    # Longitudes are counted on from the host's, so that they can be averaged across the date line.
+    longitude = F.col("host.longitude") + wrap_deg(F.col("longitude") - F.col("host.longitude"))
+    moved = salted_join(crossings, hosts, ["node"]).withColumns({"node": F.col("host.node"), "longitude": longitude})
+    return moved.drop("via", "host")
+
+
 def _mean_bearing() -> Column:
     heading = F.radians("bearing_deg")
     return compass_deg(F.sum(F.sin(heading)), F.sum(F.cos(heading))).alias("bearing_deg")
@@ -74,7 +104,7 @@ def _waypoints(crossings: DataFrame) -> DataFrame:
     """The middle, direction and width of the traffic in each bin."""
     bins = crossings.groupBy("node").agg(
         F.avg("latitude").alias("latitude"),
-        F.avg("longitude").alias("longitude"),
+        wrap_deg(F.avg("longitude")).alias("longitude"),
         _mean_bearing(),
         F.avg("speed_kmh").alias("mean_speed_kmh"),
         F.count_distinct("mmsi").alias("vessels"),

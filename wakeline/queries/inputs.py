@@ -22,8 +22,8 @@ def clean_tracks(spark: SparkSession, data_dir: str, rules: TrackRules = CLEANIN
     return tracks.drop_noise(annotated_tracks(spark, data_dir, rules))
 
 
-def stored_tracks(spark: SparkSession, data_dir: str) -> Ordered:
-    return tracks.stored_fixes(annotated_tracks(spark, data_dir))
+def stored_tracks(spark: SparkSession, data_dir: str, rules: TrackRules = CLEANING) -> Ordered:
+    return tracks.stored_fixes(annotated_tracks(spark, data_dir, rules))
 
 
 def recorded_files(spark: SparkSession, data_dir: str) -> str:

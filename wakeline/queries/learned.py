@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.jobs import models
 from wakeline.operators import identities, lanes, tracks
 from wakeline.queries import inputs
+from wakeline.rules import CORRECTED
 from wakeline.sources.tables import read_table, table_path
 
 
@@ -42,8 +43,8 @@ def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network of one-way shipping lanes, as waypoints with direction and width."""
-    return lanes.shipping_lanes(inputs.stored_tracks(spark, data_dir))
+    """The network of one-way shipping lanes, as waypoints with direction and width, and the hops between them."""
+    return lanes.shipping_lanes(inputs.stored_tracks(spark, data_dir, CORRECTED))
 
 
 def split_shared_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ class TrackRules:
 CLEANING = TrackRules()
 CORRECTED = TrackRules(wrap_bearing=True, skip_first_delta=True)
 ALERTING = TrackRules(gap=timedelta(minutes=2))
+# Only what no vessel can do is noise, so that fast and erratic sailing stays in sight.
+PLAUSIBLE = TrackRules(noise_kmh=70 * KNOT_KMH, noise_turn_deg=360.0)
 
 STOP_PATTERN_WITHIN = timedelta(seconds=20)
 MIN_STOP_DURATION = timedelta(minutes=10)
