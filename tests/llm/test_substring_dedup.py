@@ -14,6 +14,7 @@ from wakeline.llm.substring_dedup import remove_repeated_substrings
 from wakeline.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff", b"abc" * 30]), min_size=1).map(b"".join)
+SORTED_RUN = st.lists(st.binary(min_size=2, max_size=2), min_size=1).map(sorted)
 
 
 @settings(deadline=None, max_examples=150)
@@ -28,11 +29,12 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(data, depth):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.binary(min_size=2, max_size=2), min_size=1).map(sorted), min_size=1))
-def test_sorted_runs_are_merged(runs):
-    strings = [string for run in runs for string in run]
-    order = merge_runs(np.array(strings, "S2"), np.array([len(run) for run in runs]))
-    assert [strings[index] for index in order] == sorted(strings)
+@given(st.lists(st.tuples(st.integers(0, 2), SORTED_RUN), min_size=1).map(sorted))
+def test_the_sorted_runs_of_each_group_are_merged(runs):
+    members = [(group, string) for group, run in runs for string in run]
+    strings, lengths = np.array([string for _, string in members], "S2"), np.array([len(run) for _, run in runs])
+    order = merge_runs(strings, np.arange(len(strings)), lengths, np.array([group for group, _ in runs]))
+    assert [members[index] for index in order] == sorted(members)
 
 
 def by_brute_force(rows, length):

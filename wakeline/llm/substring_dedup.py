@@ -4,8 +4,8 @@
 2. Each shard lists its anchors, a hash for every dozen bytes or so, and learns which of them other shards have.
    A string whose anchor no other shard has cannot occur in one.
 3. Each shard's suffix array and common prefixes settle the repeats within it. The first copies of its other
-   strings with a shared anchor leave it as sorted runs, one per bucket of anchors.
-4. A bucket's runs are merged by binary search, which settles the repeats between shards.
+   strings with a shared anchor leave it as sorted runs, one per anchor.
+4. Each anchor's runs are merged by binary search, which settles the repeats between shards.
 
 Hashes only decide where bytes are compared, never whether they are equal. A string leaves a shard once however
 often it occurs there, and the strings under a crowded anchor are spread over all buckets.
@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import binary_array, by_bytes, changes, flat_bytes, offsets_of, ranges, run_starts
+from wakeline.llm.arrays import binary_array, by_bytes, changes, flat_bytes, run_starts
 from wakeline.llm.corpus import KEY, broadcast_if_small, staged, texts
 from wakeline.llm.suffix_array import MAX_BYTES
 from wakeline.llm.suffix_shards import STRETCH_SQL, Shard, gram_hashes, grams_per_window, merge_bucket
-from wakeline.plans.batches import whole_groups
+from wakeline.plans.batches import offsets_of, ranges, whole_groups
 from wakeline.plans.sizing import shuffle_partitions
 
 _ANCHORS_PER_BUCKET = 1_000_000
@@ -31,7 +31,7 @@ _LIKENESS_GRAM = 16
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_length: int = 50, shard_bytes: int = 1 << 19, bucket_windows: int = 400_000
+    docs: DataFrame, min_length: int = 50, shard_bytes: int = 1 << 19, bucket_windows: int = 200_000
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which a document with a smaller id holds too.
 
@@ -55,7 +55,7 @@ def remove_repeated_substrings(
     searched = staged(_search_shards(shards, shared, min_length, _buckets(shared, anchors_per_bucket)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merge_bucket(by_bytes(batches, 2 * bucket_windows), min_length)
+        return merge_bucket(by_bytes(batches, 8 * bucket_windows), min_length)
 
     within_shards = searched.where(F.col("bucket").isNull()).select(F.inline("stretches"))
     between_shards = searched.where(F.col("bucket").isNotNull()).groupBy("bucket").applyInArrow(merge, STRETCH_SQL)
@@ -99,7 +99,7 @@ def _shards(pieces: DataFrame, shard_bytes: int) -> DataFrame:
         for shard, batch in enumerate(by_bytes(batches, shard_bytes)):
             yield batch.append_column("shard", pa.array(np.full(batch.num_rows, shard)))
 
-    together = pieces.hint("rebalance", "likeness").sortWithinPartitions("likeness").drop("likeness")
+    together = pieces.repartitionByRange("likeness", *KEY, "start").sortWithinPartitions("likeness").drop("likeness")
     numbered = together.mapInArrow(number, "doc_id long, text_hash long, start long, text binary, shard long")
     shard = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("shard")
     return numbered.withColumns({"shard": shard, "size": F.length("text")})
@@ -146,7 +146,7 @@ def _search_shards(shards: DataFrame, shared: DataFrame, window: int, buckets: i
         is_crowded = np.frombuffer(b"".join(known["crowded"].to_pylist()), bool)
         return Shard(pieces, window).search(anchors, anchors[is_crowded], buckets)
 
-    schema = f"bucket long, stretches array<struct<{STRETCH_SQL}>>, text binary, ranked binary"
+    schema = f"bucket long, stretches array<struct<{STRETCH_SQL}>>, routes binary, text binary, ranked binary"
     return shards.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(search, schema)
 
 

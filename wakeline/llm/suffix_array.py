@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from wakeline.llm.arrays import changes
+from wakeline.llm.arrays import changes, run_starts
+from wakeline.plans.batches import offsets_of, ranges
 
 # Two ranks and a position share one 64-bit sort key.
 _BITS = 21
@@ -75,19 +76,26 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, tied: np.ndarray, limit
     return shared[order]
 
 
-def merge_runs(strings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The order that sorts fixed-width byte `strings`, which are sorted runs of the given lengths.
+def merge_runs(strings: np.ndarray, order: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Merge the sorted runs of each group into one. `order` lists indexes of fixed-width `strings`, run by run.
 
-    Neighbouring runs are merged by binary search until one is left. Tagging each string with the number of its pair
-    of runs lets one search serve all pairs.
+    The runs have the given `lengths`, and those of a group follow each other. Neighbours are merged by binary search
+    until each group has one run. Tagging each string with the number of its pair lets one search serve all pairs.
     """
-    tagged = np.empty(len(strings), [("pair", ">u4"), ("string", strings.dtype)])
-    tagged["string"] = strings
-    run, order = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(strings))
-    while run.any():
-        left, right = np.flatnonzero(run % 2 == 0), np.flatnonzero(run % 2)
-        tagged["pair"] = run = run // 2
-        keys = tagged.view(f"S{tagged.itemsize}")
-        merged = np.insert(left, np.searchsorted(keys[left], keys[right]), right)
-        tagged, order = keys[merged].view(tagged.dtype), order[merged]
+
+    def tagged(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        members = order[ranges(starts[runs], lengths[runs])]
+        keys = np.empty(len(members), [("pair", ">u4"), ("string", strings.dtype)])
+        keys["pair"], keys["string"] = np.repeat(np.arange(len(runs)), lengths[runs]), strings.take(members)
+        return members, keys.view(f"S{keys.itemsize}")
+
+    order, lengths, starts = order.copy(), lengths.copy(), offsets_of(lengths)[:-1]
+    place = ranges(0, np.diff(run_starts(groups), append=len(groups)))
+    while place.any():
+        is_left, right = place % 2 == 0, np.flatnonzero(place % 2)
+        (known, known_keys), (new, new_keys) = tagged(right - 1), tagged(right)
+        lengths[right - 1] += lengths[right]
+        merged = np.insert(known, np.searchsorted(known_keys, new_keys), new)
+        order[ranges(starts[right - 1], lengths[right - 1])] = merged
+        starts, lengths, place = starts[is_left], lengths[is_left], place[is_left] // 2
     return order

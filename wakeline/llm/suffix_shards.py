@@ -1,17 +1,19 @@
 """What the tasks of `substring_dedup` do with one shard of text, and with one bucket of sorted runs.
 
 A window is a string of the minimum length at some place in a document. Windows that follow each other are passed
-on as a stretch: a document, the first window's `start`, and the number of `windows`.
+on as a stretch: a document, the first window's `start`, and the number of `windows`. A window's route is its anchor
+or, if that is crowded, its own hash. A run holds the windows of one shard and route, in the order of the suffix array.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 
-from wakeline.llm.arrays import binary_array, changes, flat_bytes, offsets_of, ranges, run_starts
+from wakeline.llm.arrays import binary_array, changes, flat_bytes, run_starts
 from wakeline.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes, words_at
+from wakeline.plans.batches import offsets_of, ranges
 
 # With an `echo` of zero, a stretch is repeated from an earlier document. Otherwise its windows equal those that
 # many bytes before them in the same document, and share their fate.
@@ -22,12 +24,12 @@ _PLACE = ("doc_id", "text_hash", "start")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gram_hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes from each position."""
+def gram_hashes(text: np.ndarray, length: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A hash of the `length` bytes from each position, or from each of those `at`."""
     words = words_at(text, length) & np.uint64(256 ** min(length, 8) - 1)
-    hashes = np.zeros(len(text), np.uint64)
+    hashes = np.zeros(len(text[at]), np.uint64)
     for offset in (*range(0, length - 8, 8), max(length - 8, 0)):
-        hashes += words[offset : offset + len(text)]
+        hashes += words[offset : offset + len(text)][at]
         hashes *= _MIXER
         hashes ^= hashes >> 32
     return hashes
@@ -73,7 +75,7 @@ class Shard:
         repeated, echo = self._repeats(order, common_prefixes(self.text, order, tied, self.window))
 
         anchors, counts = self.anchors()
-        is_shared = np.isin(anchors, shared)
+        is_shared = _is_among(anchors, shared)
         doubtful = np.flatnonzero(self.is_window)[ranges(offsets_of(counts)[:-1][is_shared], counts[is_shared])]
         settled = np.concatenate([np.flatnonzero(repeated), doubtful[echo[doubtful] > 0]])
         stretches, _ = self._stretches(settled, echo[settled])
@@ -81,10 +83,9 @@ class Shard:
 
         is_first = ~repeated[doubtful] & (echo[doubtful] == 0)
         sent, route = doubtful[is_first], np.repeat(anchors[is_shared], counts[is_shared])[is_first]
-        if len(crowded):
-            route = np.where(np.isin(route, crowded), gram_hashes(self.text, self.window)[sent], route)
-        runs = self._runs(sent, (route % buckets).astype(np.int64), order)
-        return pa.concat_tables([runs, here], promote_options="default")
+        is_crowded = _is_among(route, crowded)
+        route[is_crowded] = gram_hashes(self.text, self.window, sent[is_crowded])
+        return pa.concat_tables([self._runs(sent, route, buckets, order), here], promote_options="default")
 
     def _repeats(self, order: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By position: whether a smaller id has the window, and otherwise how far back its piece has it."""
@@ -106,26 +107,26 @@ class Shard:
         piece = self.piece[at]
         return _stretches(self.doc_id[piece], self.text_hash[piece], at + self.shift[piece], echo, piece, *apart)
 
-    def _runs(self, sent: np.ndarray, bucket: np.ndarray, order: np.ndarray) -> pa.Table:
-        """Per bucket: the stretches, their bytes, and the order of their windows in the suffix array."""
-        by_bucket = np.argsort(bucket, kind="stable")
-        sent, bucket = sent[by_bucket], bucket[by_bucket]
-        stretches, starts = self._stretches(sent, np.zeros_like(sent), bucket)
-        sizes = np.diff(starts, append=len(sent)) + self.window - 1
-        first_stretch = np.append(run_starts(bucket[starts]), len(starts))
-        first_window = np.append(starts, len(sent))[first_stretch]
-
-        number = np.full(len(order), -1, np.int32)
-        number[sent] = np.arange(len(sent))
-        ranked = number[order]
-        ranked = ranked[ranked >= 0]
-        ranked = ranked[np.argsort(bucket[ranked], kind="stable")] - np.repeat(first_window[:-1], np.diff(first_window))
+    def _runs(self, sent: np.ndarray, route: np.ndarray, buckets: int, order: np.ndarray) -> pa.Table:
+        """Per bucket: the stretches, their `routes` and bytes, and the windows of each run as `ranked` by `order`."""
+        stretches, firsts = self._stretches(sent, np.zeros_like(sent), route)
+        grouped = np.lexsort((route[firsts], route[firsts] % buckets))
+        counts, firsts = np.diff(firsts, append=len(sent))[grouped], firsts[grouped]
+        at, route, sizes = sent[firsts], route[firsts], counts + self.window - 1
+        bucket = (route % buckets).astype(np.int64)
+        bounds = np.append(run_starts(bucket), len(bucket))
+
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        first_of_run = np.repeat(np.maximum.accumulate(offsets_of(counts)[:-1] * changes(route)), counts)
+        ranked = np.argsort(first_of_run << 32 | place[ranges(at, counts)], kind="stable") - first_of_run
         return pa.table(
             {
-                "bucket": bucket[first_window[:-1]],
-                "stretches": pa.ListArray.from_arrays(first_stretch, stretches),
-                "text": binary_array(self.text[ranges(sent[starts], sizes)], offsets_of(sizes)[first_stretch]),
-                "ranked": binary_array(ranked.astype(np.int32), first_window),
+                "bucket": bucket[bounds[:-1]],
+                "stretches": pa.ListArray.from_arrays(bounds, stretches.take(grouped)),
+                "routes": binary_array(route, bounds),
+                "text": binary_array(self.text[ranges(at, sizes)], offsets_of(sizes)[bounds]),
+                "ranked": binary_array(ranked.astype(np.int32), offsets_of(counts)[bounds]),
             }
         )
 
@@ -133,37 +134,49 @@ class Shard:
 def merge_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Merge the shards' sorted runs, and give the stretches of windows that a smaller id has too.
 
-    Between batches, only the first holder of each different window is remembered.
+    Between batches, only the first holder of each different window is remembered, as one more run per route.
     """
-    entry = np.dtype([("string", f"S{window}"), *((name, np.int64) for name in _PLACE)])
-    held = np.empty(0, entry)
+    held = {}
     for runs in batches:
-        new = _merged_windows(runs, entry)
-        held = np.insert(held, np.searchsorted(held["string"], new["string"]), new)
-        opens = changes(held["string"])
-        is_later = held["doc_id"] > np.minimum.reduceat(held["doc_id"], np.flatnonzero(opens))[np.cumsum(opens) - 1]
-        later = [held[name][is_later] for name in _PLACE]
-        in_place = np.lexsort(later[::-1])
-        stretches, _ = _stretches(*(column[in_place] for column in later), np.zeros_like(in_place))
+        windows = _unpacked(runs, window)
+        if held:
+            windows = {name: np.concatenate([values, held[name]]) for name, values in windows.items()}
+        route, strings = windows["route"], windows["string"]
+        firsts = run_starts(windows["source"], route)
+        by_route = np.argsort(route[firsts])
+        firsts, lengths = firsts[by_route], np.diff(firsts, append=len(route))[by_route]
+        order = windows["ranked"][ranges(firsts, lengths)] + np.repeat(firsts, lengths)
+        order = merge_runs(strings, order, lengths, route[firsts])
+
+        opens, doc_id = changes(strings.take(order)), windows["doc_id"][order]
+        is_later = doc_id > np.minimum.reduceat(doc_id, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        later = np.sort(order[is_later])
+        stretches, _ = _stretches(*(windows[name][later] for name in _PLACE), np.zeros_like(later))
         yield pa.RecordBatch.from_struct_array(stretches)
-        held = held[~is_later]
 
+        held = {name: values.take(order[~is_later]) for name, values in windows.items()}
+        held["source"][:] = -1
+        held["ranked"] = ranges(0, np.diff(run_starts(held["route"]), append=len(held["route"])))
 
-def _merged_windows(runs: pa.RecordBatch, entry: np.dtype) -> np.ndarray:
-    window, stretches = entry["string"].itemsize, runs["stretches"].flatten()
+
+def _unpacked(runs: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
+    """One element per window. Its `source` is the row that brought it."""
+    stretches, text = runs["stretches"].flatten(), flat_bytes(runs["text"])[0]
     counts = stretches.field("windows").to_numpy()
-    ranked, bounds = flat_bytes(runs["ranked"])
-    ranked, bounds = ranked.view(np.int32), bounds // 4
-    number = ranked + np.repeat(bounds[:-1], np.diff(bounds))
-    stretch = np.repeat(np.arange(len(counts)), counts)[number]
-
-    windows = np.empty(len(number), entry)
-    strings = sliding_window_view(flat_bytes(runs["text"])[0], window)[number + stretch * (window - 1)]
-    windows["string"] = strings.view(entry["string"]).ravel()
-    for name in _PLACE:
-        windows[name] = stretches.field(name).to_numpy()[stretch]
-    windows["start"] += number - offsets_of(counts)[stretch]
-    return windows[merge_runs(windows["string"], np.diff(bounds))]
+    all_strings = np.ndarray(len(text) - window + 1, f"S{window}", text, strides=(1,))
+    return {
+        "source": np.repeat(pc.list_parent_indices(runs["stretches"]).to_numpy(), counts),
+        "route": np.repeat(flat_bytes(runs["routes"])[0].view(np.uint64), counts),
+        "doc_id": np.repeat(stretches.field("doc_id").to_numpy(), counts),
+        "text_hash": np.repeat(stretches.field("text_hash").to_numpy(), counts),
+        "start": ranges(stretches.field("start").to_numpy(), counts),
+        "string": all_strings[ranges(offsets_of(counts + window - 1)[:-1], counts)],
+        "ranked": flat_bytes(runs["ranked"])[0].view(np.int32),
+    }
+
+
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(known)).to_numpy(zero_copy_only=False)
 
 
 def _stretches(
