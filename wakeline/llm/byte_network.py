@@ -9,7 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wakeline.llm.arrays import flat_bytes, offsets_of, ranges
+from wakeline.llm.arrays import flat_bytes
+from wakeline.plans.batches import offsets_of, ranges
 
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 120

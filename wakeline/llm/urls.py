@@ -50,4 +50,4 @@ def _without_dot_segments(path: Column) -> Column:
 
     # A last segment of dots names a folder, and an empty path the root.
     closed = F.regexp_replace(path, r"(^|/\.\.?)$", "$1/")
-    return let(F.split(closed, "/"), lambda segments: F.aggregate(F.slice(segments, 2, F.size(segments)), F.lit(""), step))
+    return let(F.split(closed, "/"), lambda parts: F.aggregate(F.slice(parts, 2, F.size(parts)), F.lit(""), step))
