@@ -96,10 +96,10 @@ def test_the_passes_over_a_table_do_not_grow_with_the_scans(spark, sliced_dir):
             yield batch
 
     fleet = tracks.by_vessel(tracks.usable(table.mapInArrow(counted, table.schema)))
-    # A count and a sample choose the cuts, and the hot rows are copied.
-    assert fleet.is_sliced and rows_read.value == 3 * table.count()
+    # One pass samples the table to choose the cuts, one copies the hot rows, and one reads the others.
+    assert fleet.is_sliced and rows_read.value == 2 * table.count()
     assert voyages.trips(voyages.logbook(tracks.stored_fixes(tracks.annotate(fleet)))).count() > 0
-    assert rows_read.value == 4 * table.count()
+    assert rows_read.value == 3 * table.count()
 
 
 def test_despiking_a_shared_id_takes_a_pass_per_gap_and_not_per_slice(spark, tiny_slices, monkeypatch):

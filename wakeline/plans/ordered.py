@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.plans.lineage import computed_once, written_once
-from wakeline.plans.sizing import is_tiny, min_slice_rows, slice_rows
+from wakeline.plans.sizing import input_bytes, is_tiny, min_slice_rows, slice_count, slice_rows
 
 # Numbers the slices of a hot key in their order, from 1 at least. It is 0 for all other keys.
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 64
-_MAX_SAMPLE = 1_000_000
+_MAX_SAMPLE = 2_000_000
+_USUAL_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,7 @@ class Ordered:
     ) -> "Ordered":
         """Order `rows` within `keys`; without keys, the whole table is one sequence.
 
-        Finding hot keys counts and samples the table. If `rows` is costly to compute, pass as `like` a cheap
+        Finding hot keys samples the table. If `rows` is costly to compute, pass as `like` a cheap
         frame whose key and order columns are distributed about the same. `coarseness` multiplies the smallest
         slice, for work in which every cut is costly. A known bound on the rows of the `largest_key` may spare the
         search.
@@ -265,25 +266,35 @@ def _key_hash_sql(keys: Sequence[str]) -> str:
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarseness: int) -> Cuts:
-    """Cut every key that would fill two slices or more, judging by a sample of about `_MAX_SAMPLE` at most."""
-    total = rows.count()
-    # A whole table in one sequence is cut however small it is, so that no window ever runs unpartitioned.
-    size = slice_rows(rows.sparkSession, total, coarseness if keys else 0)
-    if total < 2 * size:
-        return Cuts()
-    stride = min(_SAMPLES_PER_SLICE, size, _MAX_SAMPLE * size // total)
-    sample = (
-        rows.select(F.expr(_key_hash_sql(keys)).alias("_key_hash"), *order)
-        .sample(fraction=stride / size, seed=0)
-        .toArrow()
-        .sort_by([(name, "ascending") for name in ("_key_hash", *order)])
-    )
+    """Cut every key that would fill two slices or more, judging by a sample of `_MAX_SAMPLE` rows at most.
+
+    The sampling rate is guessed from the size of the input. Only if that guess proves far off are the rows counted.
+    """
+    spark, points = rows.sparkSession, rows.select(F.expr(_key_hash_sql(keys)).alias("_key_hash"), *order)
+    wanted = min(_SAMPLES_PER_SLICE * slice_count(spark), _MAX_SAMPLE // 4)
+
+    def draw(assumed_rows: int) -> tuple[pa.Table, int]:
+        fraction = wanted / max(assumed_rows, wanted)
+        sample = points.sample(fraction=fraction, seed=0).limit(_MAX_SAMPLE).toArrow()
+        # A whole table in one sequence is cut however small it is, so that no window ever runs unpartitioned.
+        size = slice_rows(spark, sample.num_rows * max(assumed_rows, wanted) // wanted, coarseness if keys else 0)
+        return sample, max(1, round(size * fraction))
+
+    guess = input_bytes(rows) // _USUAL_BYTES_PER_ROW
+    sample, stride = draw(guess)
+    is_too_thin = guess > wanted and 2 * sample.num_rows < wanted and 2 * stride < _SAMPLES_PER_SLICE
+    if is_too_thin or sample.num_rows == _MAX_SAMPLE:
+        total = rows.count()
+        if total < 2 * slice_rows(spark, total, coarseness if keys else 0):
+            return Cuts()
+        sample, stride = draw(total)
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     hashes, starts, counts = np.unique(sample["_key_hash"].to_numpy(), return_index=True, return_counts=True)
     is_hot = counts >= 2 * stride
     if not is_hot.any():
         return Cuts()
 
     chosen = [np.arange(start, start + count, stride)[1:] for start, count in zip(starts[is_hot], counts[is_hot])]
-    points = sample.take(np.concatenate(chosen)).to_struct_array().combine_chunks()
-    one_row = pa.table({"points": pa.ListArray.from_arrays([0, len(points)], points)})
-    return Cuts(tuple(hashes[is_hot].tolist()), len(points), rows.sparkSession.createDataFrame(one_row).scalar())
+    cuts = sample.take(np.concatenate(chosen)).to_struct_array().combine_chunks()
+    one_row = pa.table({"points": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+    return Cuts(tuple(hashes[is_hot].tolist()), len(cuts), spark.createDataFrame(one_row).scalar())

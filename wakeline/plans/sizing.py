@@ -20,14 +20,21 @@ def min_slice_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices a table is cut at most: a few per shuffle partition, so that hashing evens them out."""
+    return min(4 * shuffle_partitions(spark), MAX_SLICES)
+
+
 def slice_rows(spark: SparkSession, total_rows: int, coarseness: int = 1) -> int:
-    """Rows per slice such that a few slices fill a shuffle partition and hashing evens them out."""
-    slices = min(4 * shuffle_partitions(spark), MAX_SLICES)
-    return max(1, coarseness * min_slice_rows(spark), -(-total_rows // slices))
+    return max(1, coarseness * min_slice_rows(spark), -(-total_rows // slice_count(spark)))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's figure for the size of what `rows` is computed from. It is exact for files, and otherwise a guess."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the inputs of `rows` take too few bytes to fill a slice, so that no job need look for hot keys."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return size < _LEAST_BYTES_PER_ROW * min_slice_rows(rows.sparkSession)
+    return input_bytes(rows) < _LEAST_BYTES_PER_ROW * min_slice_rows(rows.sparkSession)

@@ -7,6 +7,7 @@ A topic is ordered only within each partition. There, a fix is judged against it
 is that of the slowest one. What the others deliver ahead of it waits, so the result does not depend on their pace.
 """
 
+import logging
 from datetime import timedelta
 from itertools import accumulate
 
@@ -28,6 +29,8 @@ _NEWEST = "newest_us"
 _CLOCKS = "partition_clocks"
 _MAX_RANGES = 1024
 
+_log = logging.getLogger(__name__)
+
 
 def instant(epoch_us: int | None) -> Column:
     return F.timestamp_micros(F.lit(epoch_us).cast("bigint"))
@@ -88,6 +91,8 @@ def with_partition_newest_ts(step: Step, fixes: Arrivals, partitions: int, idle_
     slowest = min((clock for clock, heard in known + unheard if heard > idle_since), default=-END_OF_TIME)
     if slowest > _complete_until(step, timedelta(0)):
         step.values[_NEWEST] = slowest
+    elif unheard:
+        _log.warning("event time stands still: only %d of %d partitions have delivered", len(clocks), partitions)
 
     rows = _with_running_newest(Ordered.of(fixes.rows, ["feed"], ["seq"], largest_key=fixes.size))
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(earlier)), "feed", "left")
