@@ -44,8 +44,9 @@ def test_a_plan_holds_every_piece_once_and_no_pattern_overflows(histogram, max_s
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(spark, dice, name):
-    fragments = [*" .,'\n\v\x1c\x85\xa0\u0301!9ΣİÉß中", "It", "'s", "ll", "word", "<|endoftext|>", "<|ENDOFTEXT|>", " "]
+    fragments = [*"  .,'\n\v\x1c\x85\xa0\u0301!9ΣİÉß中", "It", "'s", "ll", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(dice.choices(fragments, k=30)) for _ in range(1000)]
+    texts += [f"{chr(code)} A{chr(code)}e{chr(dice.randrange(0x600))}{chr(code)}." for code in range(0x600)]
     blocks, id_type = token_blocks(documents(spark, enumerate(texts)), tokenizer_file(name), 1, 2048)
     found = [np.frombuffer(ids, id_type).tolist() for _, ids in sorted(tuples(blocks, "doc_id", "ids"))]
     assert found == ids_of(texts, tokenizer_file(name))

@@ -1,6 +1,7 @@
 """Turn texts into blocks of token ids with a ready-made tokenizer."""
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +9,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wakeline.llm.arrays import binary_array, by_bytes, offsets_of, ranges
+from wakeline.llm.arrays import binary_array, by_bytes
 from wakeline.llm.corpus import KEY, texts
+from wakeline.plans.batches import offsets_of, ranges
 
-_REMEMBERED_WORDS = 1_000_000
+# About 250 MB per Python worker.
+_REMEMBERED_WORDS = 1_390_000
 _PROBE = " The Tide's  high,\tÉté ends.\r\n12 Ships... wait, It said.\v\fYes "
+# Latin, Greek and Cyrillic letters lie below this code point, and none of them combines with its neighbours.
+_FIRST_COMPLEX_LETTER = 0x530
+
+
+class _Spelling(dict):
+    """How the tokenizer's model gets to see a letter, by code point. A space stands for any that is not simple."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        is_simple = code < _FIRST_COMPLEX_LETTER and self.normalizer is not None and self.splitter is not None
+        parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chr(code))) if is_simple else []
+        self[code] = parts[0][0] if len(parts) == 1 else " "
+        return self[code]
 
 
 class _WordIds(dict):
@@ -20,10 +39,11 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
         super().__init__()
-        self.tokenizer, self.id_type = tokenizer, id_type
+        self.tokenizer, self.model, self.spelling = tokenizer, tokenizer.model, _Spelling(tokenizer)
+        self.type_code = id_type.char
 
     def whole(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.id_type).tobytes()
+        return array(self.type_code, self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
     def by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
@@ -31,11 +51,14 @@ class _WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        stem = word.rstrip(b".,")
-        if stem.lower() != word and stem[-1:].isalpha() and stem.decode().isalpha():
-            ids = self[stem.lower()] + self[word[len(stem) :]]
-        else:
+        stem = word.rstrip(b".,").lower()
+        if not (letters := stem.decode()).isalpha() or " " in (spelled := letters.translate(self.spelling)):
             ids = self.whole(word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            # Preparing a word takes the tokenizer longer than its model takes to split it.
+            ids = array(self.type_code, [token.id for token in self.model.tokenize(spelled)]).tobytes()
         self[word] = ids
         return ids
 
@@ -50,12 +73,15 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, block_tokens
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     ending = np.array([end_id], id_type).tobytes()
+    # A worker keeps its copy of a broadcast value from task to task, and with it the words that it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        kept = per_worker.value
+        if "encode" not in kept:
+            kept["encode"] = _encoder(kept["definition"], id_type)
         for batch in by_bytes(batches):
-            encode = encode or _encoder(definition, id_type)
-            encoded = [encode(text.as_buffer().to_pybytes()) + ending for text in batch["text"]]
+            encoded = [kept["encode"](text.as_buffer().to_pybytes()) + ending for text in batch["text"]]
             totals = np.array([len(ids) for ids in encoded]) // id_type.itemsize
             blocks = -(-totals // block_tokens)
             row, start = np.repeat(np.arange(batch.num_rows), blocks), ranges(0, blocks) * block_tokens
@@ -68,7 +94,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, block_tokens
     return texts(docs).mapInArrow(tokenize, schema), id_type
 
 
-def _encoder(definition: str, id_type: np.dtype):
+def _encoder(definition: str, id_type: np.dtype) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
