@@ -43,16 +43,6 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return values.cast(pa.binary())
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The ranges from each start, one after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first or differs from the one before."""
     changed = np.zeros(len(columns[0]), bool)
