@@ -95,6 +95,7 @@ def test_patterns_find_what_their_plain_forms_do(spark, dice):
 
     fragments = [*"=: '\"é\n", "Token=", "API_KEY", "passwd: ", "to\N{KELVIN SIGN}en", "AKIA", "01234567", "abc" * 4]
     rows = [*enumerate("".join(dice.choices(fragments, k=25)) for _ in range(1500)), *odd_rows()]
+    rows.append((2000, "secret=token: no-retry-inside-a-dropped-match"))
     found = [
         (doc_id, [tuple(span.values()) for span in spans if span["kind"] in PATTERNS])
         for doc_id, spans in tuples(scan_secrets(documents(spark, rows)), "doc_id", "spans")

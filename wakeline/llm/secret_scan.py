@@ -20,11 +20,12 @@ from wakeline.llm.spans import SPANS_ARROW, SPANS_SQL, Span, rewritten
 # What is reported on sight: a value given to a secret's name, a cloud access key id, and a long hex string.
 PATTERNS = {
     "assign": re.compile(
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{6,}""", re.ASCII
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
     ),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
+_MIN_ASSIGNED_CHARS = 6
 
 # Candidates. Base64 may be wrapped over lines, and in JSON or source code the line ends are escaped.
 _LINE_END = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
@@ -63,7 +64,9 @@ def scan_secrets(docs: DataFrame, max_layers: int = 3) -> DataFrame:
 
 def _on_sight(text: str) -> Iterator[Span]:
     for kind, pattern in PATTERNS.items():
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text))
+        for match in pattern.finditer(text):
+            if kind != "assign" or len(match[1]) >= _MIN_ASSIGNED_CHARS:
+                yield Span(kind, *match.span())
 
 
 def _confirmed(text: str, layers: int) -> Iterator[Span]:
