@@ -14,7 +14,8 @@ KEY = ["doc_id", "text_hash"]
 BROADCAST_ROWS_SETTING = "spark.wakeline.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STRONG_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def text_hash() -> Column:
@@ -31,15 +32,20 @@ def texts(docs: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def staged(frame: DataFrame) -> DataFrame:
-    """Write a step's result to shared storage, and free the shuffle files that are then no longer needed."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def staged(frame: DataFrame, *, compact: bool = False) -> DataFrame:
+    """Write a step's result to shared storage, and free the shuffle files that are then no longer needed.
+
+    `compact` spends more time on compression, for a table about as large as the corpus.
+    """
+    settings, wanted = frame.sparkSession.conf, _SHUFFLE_CLEANUP | (_STRONG_COMPRESSION if compact else {})
+    before = {name: settings.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            settings.set(name, value)
         return written_once(frame)
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def is_small(table: DataFrame, weight: Column | None = None) -> bool:

@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, with sharded suffix arrays.
 
 1. The texts are dealt into shards of bounded size, with like texts side by side.
-2. Each shard lists its anchors, a hash for every dozen bytes or so, and learns which of them other shards have.
+2. Each shard lists its anchors, a hash for every ten bytes or so, and learns which of them other shards have.
    A string whose anchor no other shard has cannot occur in one.
 3. Each shard's suffix array and common prefixes settle the repeats within it. The first copies of its other
    strings with a shared anchor leave it as sorted runs, one per anchor.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import binary_array, by_bytes, changes, flat_bytes, run_starts
-from wakeline.llm.corpus import KEY, broadcast_if_small, staged, texts
+from wakeline.llm.corpus import KEY, staged, texts
 from wakeline.llm.suffix_array import MAX_BYTES
 from wakeline.llm.suffix_shards import STRETCH_SQL, Shard, gram_hashes, grams_per_window, merge_bucket
 from wakeline.plans.batches import offsets_of, ranges, whole_groups
@@ -46,13 +46,13 @@ def remove_repeated_substrings(
     if min_length < 1 or shard_bytes + piece_bytes + min_length > MAX_BYTES:
         raise ValueError(f"min_length must be positive, and a shard and a quarter must fit {MAX_BYTES} bytes")
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    shards = staged(_shards(_pieces(corpus, min_length, piece_bytes), shard_bytes))
+    shards = staged(_shards(_pieces(corpus, min_length, piece_bytes), shard_bytes), compact=True)
 
     windows_per_anchor = (grams_per_window(min_length) + 1) / 2
     anchors = _anchors(shards, min_length, _buckets(shards, _ANCHORS_PER_BUCKET * windows_per_anchor))
     anchors_per_bucket = bucket_windows / windows_per_anchor
     shared = staged(_shared_anchors(anchors, crowd=anchors_per_bucket / 16))
-    searched = staged(_search_shards(shards, shared, min_length, _buckets(shared, anchors_per_bucket)))
+    searched = staged(_search_shards(shards, shared, min_length, _buckets(shared, anchors_per_bucket)), compact=True)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merge_bucket(by_bytes(batches, 8 * bucket_windows), min_length)
@@ -61,7 +61,7 @@ def remove_repeated_substrings(
     between_shards = searched.where(F.col("bucket").isNotNull()).groupBy("bucket").applyInArrow(merge, STRETCH_SQL)
     stretches = F.collect_list(F.struct("start", "windows", "echo")).alias("stretches")
     marks = staged(within_shards.unionByName(between_shards).groupBy(*KEY).agg(stretches))
-    return _cut(corpus.join(broadcast_if_small(marks, F.size("stretches")), KEY, "left"), min_length)
+    return _cut(corpus.join(marks, KEY, "left"), min_length)
 
 
 def _buckets(table: DataFrame, size_per_bucket: float) -> int:

@@ -37,7 +37,7 @@ def gram_hashes(text: np.ndarray, length: int, at: np.ndarray | slice = slice(No
 
 def grams_per_window(window: int) -> int:
     """More grams mean fewer anchors, but shorter ones, which unrelated texts share more often."""
-    return window * 3 // 7 + 1
+    return window * 3 // 8 + 1
 
 
 class Shard:
