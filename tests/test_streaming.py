@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tests.building import at, fix_rows, setting, tuples, write_parquet
 from tests.comparing import assert_same_rows, expected, run_sql
 from wakeline.jobs import live_feed, live_fixes
+from wakeline.plans.lineage import written_once
 from wakeline.queries.sql import statement
 from wakeline.schemas import FEED_LINES, POSITION_FIXES, TOPIC_RECORDS
 from wakeline.sinks.console import stay_silent
 from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sinks.text_files import read_lines
+from wakeline.sources.folder import Folder
 from wakeline.sources.tables import read_table, stream_folder
 from wakeline.sources.topics import StoredTopic
 from wakeline.streaming import rolling
@@ -257,6 +259,13 @@ def test_a_live_job_waits_for_its_input_and_keeps_only_its_latest_memory(spark,
     assert pq.read_table(remembered).num_rows == 3
 
 
+def test_a_batch_leaves_no_scratch_tables_behind(spark, inbox):
+    inbox.deliver([(1, "a", at(0), "line")], FEED_LINES)
+    stream, files = stream_folder(spark, inbox.path, FEED_LINES), []
+    run_steps(stream, inbox.output, lambda _, lines: files.extend(written_once(lines).inputFiles()), CATCH_UP)
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_throughput_remembers_only_recent_panes_and_still_counts_stragglers(spark, inbox):
     def counts():
         windows = inbox.run(spark, live_fixes.monitor_throughput).orderBy("window_start")

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sources.folder import Folder
+from wakeline.sources.folder import Folder, OwnedFolder
+
+_made_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,8 +28,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder in shared storage that is removed when the application ends."""
-    return Folder(spark, checkpoint_root(spark)).temporary_child(f"{purpose}-{uuid.uuid4().hex}")
+    """A new, empty folder in shared storage that is removed when the `scratch_scope` or the application ends."""
+    root, made = Folder(spark, checkpoint_root(spark)), _made_in_scope.get()
+    if made is None:
+        return root.temporary_child(f"{purpose}-{uuid.uuid4().hex}")
+    made.append(root.owned_child(purpose))
+    return made[-1].create()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes meanwhile, so that a stream does not pile them up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def computed_once(frame: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.plans.lineage import scratch_scope
 from wakeline.sources.folder import Folder, OwnedFolder
 
 _MANIFEST = "manifest.json"
@@ -61,9 +62,14 @@ def run_batches(
     output_mode: str = "append",
 ) -> None:
     """Call `handle` with each micro-batch and its number. After a failure, the same batch comes again."""
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{work_folder}/_checkpoint")
     with _CALLBACK_SETUP:
-        writer = writer.foreachBatch(handle)
+        writer = writer.foreachBatch(handle_and_tidy)
     if options.every is None:
         query = writer.trigger(availableNow=True).start()
     else:
