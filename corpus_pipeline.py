@@ -22,12 +22,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated chunks of lines out of the texts. A document that this leaves blank goes."""
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    left = cleaned.select(F.when(F.col("n_removed_chunks") > 0, F.col("text")).alias("shortened"), "row")
-    text = F.coalesce("shortened", "row.text")
-    changed = {"text": text, "n_chars": F.length(text)}
-    return left.where(F.coalesce(F.col("shortened").rlike(r"\S"), F.lit(True))).select(
+    """Take repeated chunks of lines out of the texts, and count `n_chars` anew. A document left blank by this goes."""
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return cleaned.where((F.col("n_removed_chunks") == 0) | F.col("text").rlike(r"\S")).select(
         *(changed.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema)
     )
 

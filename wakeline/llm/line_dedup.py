@@ -40,12 +40,11 @@ def remove_repeated_chunks(docs: DataFrame, hash_lines: int = 2, min_lines: int
             ),
         )
 
-    joined = texts(docs, F.struct("*").alias("row")).join(per_document, KEY, "left")
-    columns = {name: F.col("row")[name] for name in docs.columns}
-    columns |= {name: F.col("result")[name] for name in ("text", "n_chunks", "n_removed_chunks")}
-    return joined.select("row", let(chunks, rebuilt).alias("result")).select(
-        *(column.alias(name) for name, column in columns.items())
-    )
+    joined = texts(docs, F.struct("*").dropFields("text").alias("row")).join(per_document, KEY, "left")
+    # Filters are not pushed through an outer generator, so a later one does not rebuild each text again.
+    cleaned = joined.select("row", F.inline_outer(F.array(let(chunks, rebuilt))))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {name: F.col(name) for name in cleaned.columns[1:]}
+    return cleaned.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def line_chunks(text: Column, hash_lines: int = 2, min_lines: int = 2) -> Column:
