@@ -40,15 +40,19 @@ def near_duplicates(
     as `wakeline.llm` describes.
     """
     prints = staged(fingerprints(docs, shingle_words))
-    different = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    counts = (F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    different = staged(prints.groupBy("fingerprint").agg(*counts))
     links = close_links(different.select("fingerprint"), max_distance, pivots, cell_size)
-    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Most documents have no near duplicate, and need no label but their own id.
     members = staged(
-        different.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+        different.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
     smallest = staged(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
     labels = staged(look_up(members, smallest, ["component"]).select("fingerprint", "component_id"))
-    return look_up(prints, labels, ["fingerprint"]).select(*KEY, "fingerprint", "component_id")
+    labelled = look_up(prints, labels, ["fingerprint"], "left")
+    return labelled.select(*KEY, "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -98,8 +102,9 @@ def _cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     The bits that vary in a cell are dealt into one more share than a close pair can differ in. Such a pair agrees
     on some share, so it stays together in one of the cells that fix a share.
     """
-    pending, settled = prints.withColumns({name: F.lit(0).cast("long") for name in _CELL}), []
+    masked, settled = prints.withColumn("mask", F.lit(0).cast("long")), []
     while True:
+        pending = masked.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = pending.groupBy(*_CELL).agg(F.count("*").alias("size"), varying.alias("varying"))
         masks = _narrower_masks(F.col("varying"), max_distance + 1)
@@ -108,8 +113,7 @@ def _cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
             return reduce(DataFrame.unionByName, settled, pending)
         marked = look_up(pending, crowded, _CELL, "left")
         settled.append(marked.where(F.col("masks").isNull()).drop("masks"))
-        split = marked.select("fingerprint", F.explode("masks").alias("mask"))
-        pending = staged(split.distinct().withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+        masked = staged(marked.select("fingerprint", F.explode("masks").alias("mask")).distinct())
 
 
 def _narrower_masks(varying: Column, shares: int) -> Column:
