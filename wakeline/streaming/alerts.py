@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import bucket_start, micros, shifted, time_bucket
 from wakeline.operators import encounters, fleet_stops, patterns, voyages
 from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, drop_noise, stored_fixes
-from wakeline.plans.lineage import computed_once
+from wakeline.plans.lineage import computed_once, written_once
 from wakeline.plans.ordered import SLICE
 from wakeline.rules import ALERTING, CLEANING, MIN_STOP_DURATION, STOP_PATTERN_WITHIN, TrackRules
 from wakeline.streaming.event_time import frontier_us, instant
@@ -37,7 +37,7 @@ def long_term_stops(
     step.carry_over("openings", openings.where(~has_closed).drop("place", "session_end"))
 
     digests = fleet_stops.session_digests(openings.where(has_closed)).withColumn("is_decided", F.lit(False))
-    digests = computed_once(step.with_recalled("digests", digests))
+    digests = written_once(step.with_recalled("digests", digests))
     decided_until = frontier_us(step, rules.gap) - micros(within)
     is_decidable = F.col("session_end") <= instant(decided_until)
     may_open_match = F.col("session_end") > instant(decided_until - micros(within))
