@@ -13,8 +13,8 @@ from wakeline.llm.arrays import binary_array, by_bytes
 from wakeline.llm.corpus import KEY, texts
 from wakeline.plans.batches import offsets_of, ranges
 
-# About 250 MB per Python worker.
-_REMEMBERED_WORDS = 1_390_000
+# About 100 MB per Python worker. The words that were met first are the common ones, and are never forgotten.
+_REMEMBERED_WORDS, _LASTING_WORDS = 650_000, 500_000
 _PROBE = " The Tide's  high,\tÉté ends.\r\n12 Ships... wait, It said.\v\fYes "
 # Latin, Greek and Cyrillic letters lie below this code point, and none of them combines with its neighbours.
 _FIRST_COMPLEX_LETTER = 0x530
@@ -50,7 +50,8 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+            while len(self) > _LASTING_WORDS:
+                self.popitem()
         stem = word.rstrip(b".,").lower()
         if not (letters := stem.decode()).isalpha() or " " in (spelled := letters.translate(self.spelling)):
             ids = self.whole(word)
