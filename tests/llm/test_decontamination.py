@@ -48,6 +48,13 @@ def test_every_contained_item_is_found_and_no_other(spark, request, joins, items
     assert sorted(tuples(found, "doc_id", "contaminated", "matches"), key=str) == sorted(wanted, key=str)
 
 
+def test_a_page_that_holds_a_whole_benchmark_matches_every_item(spark, dice):
+    questions = [prose(dice, 25) for _ in range(4000)]
+    docs = documents(spark, [(1, "\n".join(questions)), (2, prose(dice, 500))])
+    found = dict(tuples(find_contamination(docs, frame(spark, enumerate(questions), ITEMS)), "doc_id", "matches"))
+    assert found == {1: [{"item_id": item_id, "containment": 1.0} for item_id in range(4000)], 2: []}
+
+
 def test_empty_tables_have_no_matches(spark, items):
     unmatched = find_contamination(documents(spark, [(1, "text")]), frame(spark, [], ITEMS))
     assert tuples(unmatched, "doc_id", "matches") == [(1, [])]

@@ -42,16 +42,12 @@ def find_contamination(
         .distinct()
         .withColumns({"item": F.xxhash64("hashes"), "needed": _needed(F.size("shingles"), threshold)})
     )
-    candidates = staged(_candidates(texts(docs), hashes, staged(_sketches(items, threshold))))
-
-    with_items = look_up(candidates, items.drop("hashes"), ["item"], weight=F.size("shingles"))
-    suspects = with_items.groupBy(*KEY).agg(
-        F.collect_list(F.struct("item_id", "shingles", "needed")).alias("items"),
-        F.sum(F.size("shingles")).alias("weight"),
-    )
-    joined = texts(docs).join(broadcast_if_small(staged(suspects), F.col("weight")), KEY, "left")
-    verified = F.when(F.col("items").isNotNull(), let(shingles, lambda own: _contained(F.col("items"), own)))
-    matched = joined.select(*KEY, F.coalesce(verified, F.array()).alias("matches"))
+    corpus = texts(docs)
+    candidates = staged(_candidates(corpus, hashes, staged(_sketches(items, threshold))))
+    in_order = F.sort_array(F.collect_list(F.struct("item_id", "containment")))
+    matches = staged(_verified(corpus, shingles, candidates, items).groupBy(*KEY).agg(in_order.alias("matches")))
+    joined = corpus.select(*KEY).join(broadcast_if_small(matches, F.size("matches")), KEY, "left")
+    matched = joined.withColumn("matches", F.coalesce("matches", F.array()))
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -106,10 +102,19 @@ def _candidates(corpus: DataFrame, hashes: Column, sketches: DataFrame) -> DataF
     return shared.where(F.col("count") >= F.col("hits")).select(*KEY, "item")
 
 
-def _contained(items: Column, shingles: Column) -> Column:
-    def match(item: Column, found: Column) -> Column:
-        containment = (found / F.size(item["shingles"])).alias("containment")
-        return F.when(found >= item["needed"], F.struct(item["item_id"].alias("item_id"), containment))
+def _verified(corpus: DataFrame, shingles: Column, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The candidates whose document has the `needed` number of the item's shingles, with their `containment`.
 
-    found = F.transform(items, lambda item: F.size(F.array_intersect(shingles, item["shingles"])))
-    return F.sort_array(F.array_compact(F.zip_with(items, found, match)))
+    Shingles are joined one by one, so a page that holds a whole benchmark costs its length plus that of the items,
+    not their product, and is spread over all tasks.
+    """
+    each_shingle = F.explode("shingles").alias("shingle")
+    suspects = corpus.join(broadcast_if_small(staged(candidates.select(*KEY).distinct())), KEY, "left_semi")
+    own = suspects.select(*KEY, F.explode(shingles).alias("shingle"))
+    held = look_up(own, staged(items.select(each_shingle).distinct()), ["shingle"], "left_semi")
+
+    pair = [*KEY, "item_id", "item", "needed", "size"]
+    with_items = look_up(candidates, items.drop("hashes"), ["item"], weight=F.size("shingles"))
+    wanted = with_items.withColumn("size", F.size("shingles")).select(*pair, each_shingle)
+    found = wanted.join(held, [*KEY, "shingle"], "left_semi").groupBy(*pair).count()
+    return found.where(F.col("count") >= F.col("needed")).withColumn("containment", F.col("count") / F.col("size"))
