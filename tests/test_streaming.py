@@ -163,15 +163,27 @@ def test_alerts_reach_both_the_console_and_small_hourly_files(spark, awkward_dir
     assert max(file.stat().st_size for file in Path(files.folder.path.removeprefix("file:")).glob("2*/part*")) <= 1000
 
 
+def test_stop_alerts_forget_the_sessions_that_can_open_no_more_matches(spark, inbox, printed):
+    for hour in range(4):
+        times = [3600 * hour + seconds for seconds in (0, 5, 10, 15)]
+        inbox.deliver([(t, "a", at(t), f"{at(t).timestamp()},vessel {hour},1,1") for t in times], FEED_LINES)
+    job = partial(live_feed.print_stop_alerts, console=printed)
+    alerts = inbox.run(spark, job, RunOptions(None, batch_limit=1))
+    assert sorted(tuples(alerts, "mmsi", "pause_ts")) == [(f"vessel {n}", at(3600 * n + 5)) for n in range(3)]
+    (remembered,) = Path(inbox.output, "_state").glob("session_openings-*")
+    assert pq.read_table(remembered)["mmsi"].to_pylist() == ["vessel 2"]
+
+
 def record(partition, offset, seconds):
     return ("first", partition, offset, at(seconds), None, f"{at(seconds).timestamp()},7,1,1".encode())
 
 
-def test_partitions_that_advance_unevenly_lose_nothing(spark, awkward_dir, inbox, printed):
+@pytest.mark.parametrize("batches", [1, 4, 10])
+def test_partitions_that_advance_unevenly_lose_nothing(spark, awkward_dir, inbox, printed, batches):
     progress = F.percent_rank().over(Window.partitionBy("topic", "partition_no").orderBy("record_offset"))
-    load = F.floor(3.99 * F.pow(progress, F.pow(2, F.col("partition_no") - 1)))
+    load = F.floor((batches - 0.01) * F.pow(progress, F.pow(2, F.col("partition_no") - 1)))
     records = tuples(read_table(spark, awkward_dir, "topic_records").withColumn("load", load))
-    for number in range(4):
+    for number in range(batches):
         inbox.deliver([row[:-1] for row in records if row[-1] == number], TOPIC_RECORDS)
     topic = StoredTopic(spark, inbox.path, "first", partitions=len({row[1] for row in records}))
 

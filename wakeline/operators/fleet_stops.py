@@ -19,31 +19,41 @@ from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import SLICE, Ordered, following, running_count, running_min
 from wakeline.rules import STOP_PATTERN_WITHIN
 
+_OPENING_FIXES = 3
 _STOPS_IN_CROWDED_BUCKET = 25
 
 
-def session_openings(clean: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFrame:
-    """The first three clean fixes of each session, numbered by `place`. Spark prunes before it shuffles."""
-    in_order = Window.partitionBy(*SESSION_KEYS).orderBy("ts", *ties)
-    return clean.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 3)
+def session_openings(clean: DataFrame, *further: Column, ties: Sequence[str] = ("seq",)) -> DataFrame:
+    """Per session: its end, its first three clean fixes as the array `opening`, and any `further` aggregates.
 
+    One row of a session may lack a time and only give the `session_end`. Spark prunes before it shuffles.
+    """
+    in_order = Window.partitionBy(*SESSION_KEYS).orderBy(F.asc_nulls_first("ts"), *ties)
+    first_rows = clean.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= _OPENING_FIXES + 1)
+    fix = F.when(F.col("ts").isNotNull(), F.struct("ts", *ties, "is_pause", "is_gap_start"))
+    opening = F.slice(F.sort_array(F.collect_list(fix)), 1, _OPENING_FIXES)
+    return (
+        first_rows.groupBy(*SESSION_KEYS)
+        .agg(F.max("session_end").alias("session_end"), opening.alias("opening"), *further)
+        .where(F.size("opening") > 0)
+    )
 
-def session_digests(clean: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFrame:
-    """Per session: its end, its `start` fix, its second fix if that is a `pause`, and its `third` fix."""
 
-    def fix_at(place: int, condition: Column, *extra: str) -> Column:
-        return F.max(F.when((F.col("place") == place) & condition, F.struct("ts", *ties, *extra)))
+def opening_digests(openings: DataFrame) -> DataFrame:
+    """Replace each `opening` by its `start` fix, its second fix if that is a `pause`, and its `third` fix."""
+    start, second, third = (F.get("opening", place) for place in range(_OPENING_FIXES))
+    return openings.withColumns(
+        {
+            "start": start.dropFields("is_pause", "is_gap_start"),
+            "pause": F.when(second["is_pause"], second.dropFields("is_pause", "is_gap_start")),
+            "third": third.dropFields("is_pause"),
+        }
+    ).drop("opening")
 
-    return (
-        session_openings(clean, ties)
-        .groupBy(*SESSION_KEYS)
-        .agg(
-            F.max("session_end").alias("session_end"),
-            fix_at(1, F.lit(True)).alias("start"),
-            fix_at(2, F.col("is_pause")).alias("pause"),
-            fix_at(3, F.lit(True), "is_gap_start").alias("third"),
-        )
-    )
+
+def session_digests(clean: DataFrame, ties: Sequence[str] = ("seq",)) -> DataFrame:
+    """Per session: its end, its `start` fix, its second fix if that is a `pause`, and its `third` fix."""
+    return opening_digests(session_openings(clean, ties=ties))
 
 
 def long_term_stops(digests: DataFrame, within: timedelta = STOP_PATTERN_WITHIN) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import bucket_start, micros, shifted, time_bucket
 from wakeline.operators import encounters, fleet_stops, patterns, voyages
 from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, drop_noise, stored_fixes
-from wakeline.plans.lineage import computed_once, written_once
+from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import SLICE
 from wakeline.rules import ALERTING, CLEANING, MIN_STOP_DURATION, STOP_PATTERN_WITHIN, TrackRules
 from wakeline.streaming.event_time import frontier_us, instant
@@ -24,25 +24,29 @@ def long_term_stops(
 ) -> DataFrame:
     """Matches of the fleet-wide stop pattern.
 
-    Remembers the first three clean fixes of each open session, and the digests of those that ended lately.
-    A stop is decided once every session that ends `within` after its own is known.
+    Remembers the first three clean fixes of each session that is open or ended lately, in one table that the step
+    also searches. A stop is decided once every session that ends `within` after its own is known.
     """
     tracks = continue_tracks(step, fixes, rules, rules.gap)
     new_clean = drop_noise(tracks).rows.where(~F.col("is_held"))
-    openings = fleet_stops.session_openings(
-        step.with_recalled("openings", new_clean.select(*SESSION_KEYS, "ts", "seq", "is_pause", "is_gap_start"))
+    rows = (
+        new_clean.select(*SESSION_KEYS, "ts", "seq", "is_pause", "is_gap_start")
+        .unionByName(closing_sessions(tracks.rows), allowMissingColumns=True)
+        .withColumn("was_decided", F.lit(False))
     )
-    openings = computed_once(openings.join(closing_sessions(tracks.rows), list(SESSION_KEYS), "left"))
-    has_closed = F.col("session_end").isNotNull()
-    step.carry_over("openings", openings.where(~has_closed).drop("place", "session_end"))
-
-    digests = fleet_stops.session_digests(openings.where(has_closed)).withColumn("is_decided", F.lit(False))
-    digests = written_once(step.with_recalled("digests", digests))
-    decided_until = frontier_us(step, rules.gap) - micros(within)
-    is_decidable = F.col("session_end") <= instant(decided_until)
-    may_open_match = F.col("session_end") > instant(decided_until - micros(within))
-    step.carry_over("digests", digests.where(may_open_match).withColumn("is_decided", is_decidable))
-    matches = fleet_stops.matches_among(digests, within, only=is_decidable & ~F.col("is_decided"))
+    if (recalled := step.recall("session_openings")) is not None:
+        columns = (*SESSION_KEYS, "session_end", F.inline("opening"), F.col("is_decided").alias("was_decided"))
+        rows = rows.unionByName(recalled.where("may_open_match").select(*columns))
+
+    end, decided_until = F.col("session_end"), frontier_us(step, rules.gap) - micros(within)
+    status = {
+        "is_decided": end.isNotNull() & (end <= instant(decided_until)),
+        "may_open_match": end.isNull() | (end > instant(decided_until - micros(within))),
+    }
+    openings = fleet_stops.session_openings(rows, F.max("was_decided").alias("was_decided"))
+    step.remember("session_openings", openings.withColumns(status))
+    digests = fleet_stops.opening_digests(step.recall("session_openings").where(end.isNotNull()))
+    matches = fleet_stops.matches_among(digests, within, only=F.col("is_decided") & ~F.col("was_decided"))
     return fleet_stops.with_alert(fleet_stops.match_rows(matches))
 
 
