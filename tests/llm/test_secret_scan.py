@@ -85,6 +85,24 @@ def test_candidates_are_decoded_before_they_are_reported(spark):
         assert found == (spans, before + ("[SECRET]" if kind else secret) + after)
 
 
+def test_a_key_is_found_however_a_page_lays_out_its_lines(spark):
+    line_breaks = ["", " ", " \r\n", "<br>", "<br />\n", "\n> ", "\n# ", "\n// ", "\n * ", '\\n" +\n  "', "',\n'"]
+    cases = [
+        (kind, f"-----BEGIN KEY-----{line_break}", wrapped(key, line_break), f"{line_break}-----END KEY-----")
+        for line_break in line_breaks
+        for kind, key in [*KEYS.items(), (None, KEYS["rsa_key"][:-9]), (None, NOISE(300))]
+    ]
+    cases += [
+        ("wrapped_key", "use ", wrapped(KEYS["wrapped_key"]), " and more words"),
+        ("wrapped_key", f"{'_' * 80}\n", wrapped(KEYS["wrapped_key"]), ""),
+        ("rsa_key", f"{'_' * 80}\n", wrapped(KEYS["rsa_key"]), ""),
+        ("rsa_key", "dump\n", "\n".join(textwrap.wrap(KEYS["rsa_key"].hex().upper(), 60)), "\nend"),
+    ]
+    result = scan_secrets(documents(spark, enumerate("".join(case[1:]) for case in cases))).orderBy("doc_id")
+    found = [[tuple(s.values()) for s in spans if s["kind"] not in PATTERNS] for (spans,) in tuples(result, "spans")]
+    assert found == [[(kind, len(before), len(before + key))] if kind else [] for kind, before, key, _ in cases]
+
+
 def test_patterns_find_what_their_plain_forms_do(spark, dice):
     def by_plain_patterns(text):
         name = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""

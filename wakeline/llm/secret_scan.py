@@ -27,9 +27,14 @@ PATTERNS = {
 }
 _MIN_ASSIGNED_CHARS = 6
 
-# Candidates. Base64 may be wrapped over lines, and in JSON or source code the line ends are escaped.
-_LINE_END = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_BASE64_LINE = re.compile(rf"(?:{_LINE_END})?([A-Za-z0-9+/_-]+={{0,2}})")
+# What stands between the lines of a wrapped value: white space, escaped or HTML line ends, the marks of comments
+# and quoted mail, or the quotes, commas and plus signs that join strings in source code.
+_LINE_BREAK = re.compile(r"""[\s"',#*>]+|\\[rnt]|<br ?/?>|(?:\+|//)(?=[\s"'])""")
+# The dashes around BEGIN and END in a key file. They are digits of URL-safe base64, but no part of the key.
+_ARMOUR = "-----"
+
+# Candidates.
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _BASE64_START = re.compile(r"(?<!\\)[A-Za-z0-9+/_-]{40,}")
 _HEX = re.compile(r"[0-9A-Fa-f]{64,}|[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){31,}")
 _TOKEN = re.compile(r"(?<![\w-])(?=([\w-]{16,}\.[\w-]+\.[\w-]{40,}))", re.ASCII)
@@ -44,6 +49,7 @@ def scan_secrets(docs: DataFrame, max_layers: int = 3) -> DataFrame:
     A span's kind is a name from `PATTERNS`, `signed_token`, or an encoding of private keys: `rsa_key`, `dsa_key`,
     `ec_key`, `wrapped_key` and `encrypted_key` (PKCS #8), or `openssh_key`. Spans of different kinds may overlap.
     Up to `max_layers` encodings are peeled off, so a key file that was encoded again for a manifest is found.
+    So is one whose lines were run together by a web page, quoted, commented out, or split into string literals.
     A null or empty text has no spans; other odd input is treated as `wakeline.llm` describes.
     """
 
@@ -86,17 +92,34 @@ def _decoded_candidates(text: str) -> Iterator[tuple[int, int, bytes]]:
         digits = match[0].replace(":", "")
         if len(digits) % 2 == 0:
             yield *match.span(), bytes.fromhex(digits)
+    for lines in _wrapped_values(text.replace(_ARMOUR, "." * len(_ARMOUR))):
+        digits = "".join(line[0] for line in lines)
+        is_wrapped_hex = len(lines) > 1 and len(digits) % 2 == 0 and _HEX.fullmatch(digits)
+        yield lines[0].start(), lines[-1].end(), bytes.fromhex(digits) if is_wrapped_hex else from_base64(digits)
+
+
+def _wrapped_values(text: str) -> Iterator[list[re.Match]]:
+    """The runs of lines that may spell one value: lines of one width, and perhaps a shorter or padded last one."""
     at = 0
     while first := _BASE64_START.search(text, at):
         lines = [_BASE64_LINE.match(text, first.start())]
-        width = len(lines[0][1])
-        while len(lines[-1][1].rstrip("=")) == width and (line := _BASE64_LINE.match(text, lines[-1].end())):
-            if len(line[1]) > width:
-                break
-            lines.append(line)
-        # The last line may be a word of the text that follows, and lines of one length may be separate values.
-        count = len(lines)
-        for start, end in sorted({(0, count), (0, max(1, count - 1)), *((n, n + 1) for n in range(count))}):
-            digits = "".join(line[1] for line in lines[start:end])
-            yield lines[start].start(1), lines[end - 1].end(), from_base64(digits)
+        width = len(lines[0][0])
+        while (following := _next_line(text, lines[-1])) and len(following[0]) == width:
+            lines.append(following)
+        yield lines
+        # A shorter line may end this value, but also be a word of the text or begin another value.
+        if following and len(following[0]) < width:
+            yield [*lines, following]
+        # Lines of one width may be separate values.
+        if len(lines) > 1:
+            yield from ([line] for line in lines)
         at = lines[-1].end()
+
+
+def _next_line(text: str, line: re.Match) -> re.Match | None:
+    if line[0].endswith("="):
+        return None
+    at = line.end()
+    while gap := _LINE_BREAK.match(text, at):
+        at = gap.end()
+    return _BASE64_LINE.match(text, at)
