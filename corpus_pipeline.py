@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm import queries
-from wakeline.llm.corpus import staged, without
+from wakeline.llm.corpus import KEY, staged, text_hash, without
 from wakeline.llm.decontamination import find_contamination
 from wakeline.llm.line_dedup import remove_repeated_chunks
 from wakeline.llm.quality_rules import judge_quality
@@ -31,10 +31,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row of those with that id."""
-    firsts = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of several rows with that id one stays, and never one whose text is a near duplicate of an earlier document.
+    """
+    firsts = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
+    chosen = firsts.groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    kept = rows.join(chosen, KEY, "left_semi")
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
