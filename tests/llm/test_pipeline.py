@@ -47,6 +47,14 @@ def test_every_stage_removes_its_own_kind_of_document(spark, dice, question, tmp
     assert {piece[:1] for piece in pieces} == ids and all(zlib.crc32(data) == crc for _, data, crc in pieces)
 
 
+def test_a_copy_does_not_displace_the_original_text_that_shares_its_id(spark, dice, tmp_path):
+    originals = [(doc_id, prose(dice, 60)) for doc_id in range(20)]
+    copies = [(doc_id + 10, text) for doc_id, text in originals[:10]]
+    docs = documents(spark, [*copies, *originals, originals[-1]])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(tuples(kept, "doc_id", "text")) == originals
+
+
 def test_an_empty_corpus_passes_every_stage(spark, question, tmp_path):
     write_parquet(tmp_path / "documents.parquet", [], "doc_id bigint, text string")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
