@@ -19,6 +19,7 @@ from tests.building import at, fix_rows, setting, tuples, write_parquet
 from tests.comparing import assert_same_rows, expected, run_sql
 from wakeline.jobs import live_feed, live_fixes
 from wakeline.plans.lineage import written_once
+from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.queries.sql import statement
 from wakeline.schemas import FEED_LINES, POSITION_FIXES, TOPIC_RECORDS
 from wakeline.sinks.console import stay_silent
@@ -28,6 +29,8 @@ from wakeline.sources.folder import Folder
 from wakeline.sources.tables import read_table, stream_folder
 from wakeline.sources.topics import StoredTopic
 from wakeline.streaming import rolling
+from wakeline.streaming.arrivals import Arrivals
+from wakeline.streaming.event_time import with_newest_ts, with_partition_newest_ts
 from wakeline.streaming.replay import LOADS_SETTING, replay
 from wakeline.streaming.steps import CATCH_UP, FINISH, RunOptions, run_steps
 
@@ -56,6 +59,18 @@ def inbox(tmp_path):
     return Inbox(tmp_path)
 
 
+@pytest.mark.parametrize("clock", [with_newest_ts, partial(with_partition_newest_ts, partitions=1, idle_batches=None)])
+@pytest.mark.parametrize("slice_rows", [199, 200])
+def test_a_batch_is_shuffled_for_its_event_times_only_if_it_exceeds_a_slice(spark, clock, slice_rows):
+    seconds = [seq * 37 % 211 for seq in range(200)]
+    ts = F.timestamp_seconds(int(at(0).timestamp()) + F.col("id") * 37 % 211)
+    fixes = spark.range(0, 200, 1, 4).selectExpr("id AS seq", "string(id div 200) AS feed", "id").withColumn("ts", ts)
+    with setting(spark, MIN_SLICE_ROWS_SETTING, slice_rows):
+        timed = clock(SimpleNamespace(values={}, number=0), Arrivals(fixes, 200, 0, 199))
+    assert ("Exchange hashpartitioning" in timed._jdf.queryExecution().toString()) == (slice_rows < 200)
+    assert dict(tuples(timed, "seq", "newest_ts")) == {n: at(max(seconds[:n])) if n else None for n in range(200)}
+
+
 def test_a_session_is_delivered_when_it_closes_and_a_straggler_can_fuse_two(spark, inbox):
     inbox.deliver_fixes(("a", 0, 1, 1), ("a", 10, 1, 1), ("a", 200, 1, 1))
     assert inbox.run(spark, live_fixes.annotate_sessions).isEmpty()

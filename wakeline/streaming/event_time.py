@@ -55,7 +55,8 @@ def with_newest_ts(step: Step, fixes: Arrivals) -> DataFrame:
         return fixes.rows.withColumn("newest_ts", newest_time(step))
     wanted = min(4 * fixes.size // min_slice_rows(fixes.rows.sparkSession) + 1, _MAX_RANGES)
     shift = min(((fixes.last_seq - fixes.first_seq) // wanted).bit_length(), 63)
-    rows = fixes.rows.withColumn("range_no", (F.shiftright("seq", shift) - (fixes.first_seq >> shift)).cast("int"))
+    range_no = (F.shiftright("seq", shift) - (fixes.first_seq >> shift)).cast("int")
+    rows = _gathered_if_few(fixes).withColumn("range_no", range_no)
     ranges = rows.groupBy("range_no").agg(F.unix_micros(F.max("ts")), F.count("*")).collect()
     if not ranges:
         return fixes.rows.withColumn("newest_ts", newest_time(step))
@@ -80,7 +81,8 @@ def with_partition_newest_ts(step: Step, fixes: Arrivals, partitions: int, idle_
         return fixes.rows.withColumn("newest_ts", before)
     clocks, heard_in = step.values.setdefault(_CLOCKS, {}), step.values.setdefault("partitions_heard_in", {})
     earlier = pa.table({"feed": pa.array(list(clocks), pa.string()), "clock": pa.array(clocks.values(), pa.int64())})
-    for feed, newest_us in fixes.rows.groupBy("feed").agg(F.unix_micros(F.max("ts"))).collect():
+    rows = _gathered_if_few(fixes)
+    for feed, newest_us in rows.groupBy("feed").agg(F.unix_micros(F.max("ts"))).collect():
         clocks[feed], heard_in[feed] = max(newest_us, clocks.get(feed, newest_us)), step.number
     if len(clocks) > partitions:
         raise ValueError(f"the topic is said to have {partitions} partitions, but {len(clocks)} have delivered")
@@ -94,7 +96,7 @@ def with_partition_newest_ts(step: Step, fixes: Arrivals, partitions: int, idle_
     elif unheard:
         _log.warning("event time stands still: only %d of %d partitions have delivered", len(clocks), partitions)
 
-    rows = _with_running_newest(Ordered.of(fixes.rows, ["feed"], ["seq"], largest_key=fixes.size))
+    rows = _with_running_newest(Ordered.of(rows, ["feed"], ["seq"], largest_key=fixes.size))
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(earlier)), "feed", "left")
     return rows.withColumn("newest_ts", F.greatest("newest_ts", F.timestamp_micros("clock"), before)).drop("clock")
 
@@ -148,6 +150,11 @@ def feed_progress(step: Step, fixes: DataFrame) -> DataFrame:
     return step.recall("feeds").withColumn("watermark_ts", instant(_complete_until(step, timedelta(milliseconds=1))))
 
 
+def _gathered_if_few(fixes: Arrivals) -> DataFrame:
+    """The rows, in one partition if they fit the smallest slice. Such a batch is grouped without a shuffle."""
+    return fixes.rows.coalesce(1) if fixes.size <= min_slice_rows(fixes.rows.sparkSession) else fixes.rows
+
+
 def _with_running_newest(fixes: Ordered) -> DataFrame:
     return fixes.scan(newest_ts=running_max("ts", inclusive=False)).rows.drop(SLICE)
 
