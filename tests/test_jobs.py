@@ -4,8 +4,9 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
-from tests.building import at, fix_frame, fix_rows, tuples, write_parquet
+from tests.building import at, fix_frame, fix_rows, setting, tuples, write_parquet
 from tests.comparing import assert_same_rows, expected
 from wakeline import cli
 from wakeline.jobs import history, merges, transport
@@ -14,8 +15,9 @@ from wakeline.rules import TrackRules
 from wakeline.schemas import FEED_LINES, FILE_APPENDS, POSITION_FIXES, TOPIC_RECORDS
 from wakeline.sinks.tables import UpsertTable
 from wakeline.sinks.text_files import read_lines
+from wakeline.sources.line_files import stream_line_files
 from wakeline.sources.topics import StoredTopic, record_lines
-from wakeline.streaming.steps import CATCH_UP, RunOptions
+from wakeline.streaming.steps import CATCH_UP, RunOptions, run_batches
 
 LINES = ["1614960620.0,7,54.5,10.5", "time,mmsi,lat,lon", "1614960920250,7,54.5,10.5"]
 RENDERED = [
@@ -169,6 +171,37 @@ def test_files_are_ingested_once_in_limited_batches(spark, tmp_path, output):
     assert report.batches() == [0, 1, 2]
 
 
+def tasks_so_far(spark):
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+
+def land_small_files(folder, count, feeds):
+    paths = [f"feed{number % feeds}/{number}.csv" for number in range(count)]
+    for path in paths:
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text("\n".join(LINES))
+    return paths
+
+
+def test_small_files_are_ingested_many_to_a_task(spark, tmp_path, output):
+    paths = land_small_files(tmp_path / "in", 100 * spark.sparkContext.defaultParallelism, feeds=50)
+    settings, before = spark.conf.getAll, tasks_so_far(spark)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "16m"):
+        report = transport.ingest_folder(spark, str(tmp_path / "in"), output, options=CATCH_UP)
+    assert tasks_so_far(spark) - before < len(paths) / 4
+    assert sorted(tuples(report.read())) == sorted((path, path.split("/")[0], 3, 2, 1) for path in paths)
+    assert spark.conf.getAll == settings
+
+
+def test_a_stream_lists_the_files_of_a_batch_many_to_a_task(spark, tmp_path, output):
+    paths = land_small_files(tmp_path / "in", 100 * spark.sparkContext.defaultParallelism, feeds=1)
+    before, sizes = tasks_so_far(spark), []
+    stream = stream_line_files(spark, str(tmp_path / "in"))
+    run_batches(stream, output, lambda lines, _: sizes.append(lines.count()), CATCH_UP)
+    assert tasks_so_far(spark) - before < len(paths) / 4
+    assert sizes == [len(paths) * len(LINES)]
+
+
 def test_the_archive_prints_without_a_folder_and_knows_old_records(spark, tmp_path, output, printed):
     topic = StoredTopic(spark, tmp_path / "topic", "first")
     for offsets in ([5, 9], [7, 9, 10]):

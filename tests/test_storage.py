@@ -1,5 +1,7 @@
 """Sources and sinks."""
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 import pytest
 
@@ -10,6 +12,7 @@ from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sinks.text_files import HourlyFiles, read_lines, write_lines
 from wakeline.sources.folder import Folder
 from wakeline.sources.line_files import read_line_files
+from wakeline.sources.listing import LISTING_TASKS_SETTING, OPEN_COST_SETTING, many_small_files
 from wakeline.sources.topics import KafkaTopic, StoredTopic, in_waves, scan_topic
 
 MESSAGES = "feed string, line_no bigint, record_value string"
@@ -23,6 +26,18 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_divided(spark, tmp_path, bl
     assert lines == list(enumerate(["a", "b", "c", "", "", "", "é é é é é", "last"], start=1))
 
 
+def test_listing_settings_yield_to_the_user_and_last_until_the_last_job_ends(spark, tmp_path):
+    with setting(spark, OPEN_COST_SETTING, 12345):
+        with ExitStack() as first_job, ExitStack() as second_job:
+            first_job.enter_context(many_small_files(spark, str(tmp_path)))
+            second_job.enter_context(many_small_files(spark, str(tmp_path)))
+            first_job.close()
+            assert spark.conf.get(LISTING_TASKS_SETTING) == str(spark.sparkContext.defaultParallelism)
+            assert spark.conf.get(OPEN_COST_SETTING) == "12345"
+        assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+        assert spark.conf.get(OPEN_COST_SETTING) == "12345"
+
+
 def test_written_lines_are_read_back_exactly(spark, tmp_path):
     lines = ["\N{BYTE ORDER MARK}a", "", "b\r", " c ", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}d"]
     write_lines(frame(spark, zip(lines), "line string").coalesce(1), f"{tmp_path}/text", max_file_bytes=10)

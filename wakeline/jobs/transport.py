@@ -14,6 +14,7 @@ from wakeline.sinks.tables import AppendTable, UpsertTable
 from wakeline.sinks.text_files import write_lines
 from wakeline.sources.folder import Folder
 from wakeline.sources.line_files import number_lines, read_line_files, stream_line_files
+from wakeline.sources.listing import many_small_files
 from wakeline.sources.tables import stream_folder
 from wakeline.sources.topics import RECORD_KEYS, StoredTopic, Topic, record_lines
 from wakeline.streaming.intake import unseen_records
@@ -137,7 +138,8 @@ def ingest_folder(
         )
         report.append(batch, loaded.union(rejected).groupBy("file_path", "feed").agg(*counts))
 
-    run_batches(stream_line_files(spark, source, options.batch_limit), output, load, options)
+    with many_small_files(spark, source):
+        run_batches(stream_line_files(spark, source, options.batch_limit), output, load, options)
     return report
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.plans.lineage import scratch_scope
 from wakeline.sources.folder import Folder, OwnedFolder
+from wakeline.sources.listing import grouped_listing
 
 _MANIFEST = "manifest.json"
 _JOB_ID = "job-id"
@@ -71,13 +72,15 @@ def run_batches(
     with _CALLBACK_SETUP:
         writer = writer.foreachBatch(handle_and_tidy)
     if options.every is None:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
     else:
-        query = writer.trigger(processingTime=f"{options.every // timedelta(milliseconds=1)} milliseconds").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        writer = writer.trigger(processingTime=f"{options.every // timedelta(milliseconds=1)} milliseconds")
+    with grouped_listing(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 class Step:
