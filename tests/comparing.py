@@ -15,7 +15,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over those standard tables that `data_dir` holds."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in (*TABLES, "documents", "benchmark"):
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import pairwise
+from itertools import groupby, pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.building import fix_frame, frame, setting, tuples
 from tests.comparing import assert_same_rows
-from wakeline.operators import despiking, tracks, voyages
-from wakeline.plans import joins, ordered, proximity
+from wakeline.operators import despiking, identities, tracks, voyages
+from wakeline.plans import components, joins, ordered, proximity
 from wakeline.plans.components import connected_components
 from wakeline.plans.density import density_clusters
 from wakeline.plans.graph_blocks import page_rank, shortest_paths
@@ -20,6 +20,7 @@ from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import checkpoint_root
 from wakeline.plans.ordered import Ordered
 from wakeline.plans.proximity import pairs_within
+from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.queries.catalog import QUERIES
 from wakeline.sources.tables import read_table
 
@@ -132,6 +133,47 @@ def test_a_nearest_search_in_a_crowd_looks_at_few_pairs_per_probe(spark, dice, m
         assert nearest[a] == min(points.keys() - {a}, key=lambda b: by_hand.metres(points[a], points[b]))
 
 
+def test_a_nearest_search_without_a_crowd_takes_one_pass(spark, dice, monkeypatch):
+    rows = [(number, dice.uniform(0, 0.5), dice.uniform(0, 0.5)) for number in range(200)]
+    sea, passes = frame(spark, rows, POINTS), []
+    monkeypatch.setattr(proximity, "pairs_within", lambda *of, **named: passes.append(of) or pairs_within(*of, **named))
+    probes, sites = sea.select("id", F.struct("*").alias("a")), sea.select(F.struct("*").alias("b"))
+    search = {"count": 1, "probe_id": "id", "tie_break": "b.id", "condition": F.expr("a.id != b.id")}
+    found = dict(tuples(proximity.nearest_within(probes, sites, 2000.0, **search).selectExpr("id", "b.id AS other")))
+    points = located(rows)
+    nearest = {a: min((by_hand.metres(points[a], points[b]), b) for b in points.keys() - {a}) for a in points}
+    assert found == {a: b for a, (metres, b) in nearest.items() if metres <= 2000}
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize("slice_rows", [5, 25_000])
+def test_splitting_an_id_does_not_pass_over_all_links_again_and_again(spark, dice, monkeypatch, slice_rows):
+    reports = [("0", 30 * step, ship, step / 500) for step in range(400) for ship in range(3)]
+    copies = [*dice.sample(reports, 100), *[reports[7]] * 200, ("0", 0, -0.0, 0.0)]
+    fleet = dice.sample(reports + copies, len(reports + copies))
+    contracted, contract = [], components._contract
+    monkeypatch.setattr(components, "_contract", lambda *of: contracted.append(of[0].count()) or contract(*of))
+    with (
+        setting(spark, MIN_SLICE_ROWS_SETTING, slice_rows),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        found = identities.split_shared_identities(fix_frame(spark, fleet)).select("seq", "track_id", "track_reports")
+    in_order = sorted((report[1], fleet.index(report) + 1, report[2]) for report in reports)
+    starts = [next(fragment) for _, fragment in groupby(in_order, key=lambda report: report[2])]
+    track_ids = {ship: min(seq for _, seq, of in starts if of == ship) for ship in range(3)}
+    assert_same_rows(found, [(seq, track_ids[ship], 400) for seq, (_, _, ship, _) in enumerate(fleet, 1)])
+    assert sum(contracted) < len(reports) / 4
+
+
+def test_chain_components_do_not_depend_on_the_order_of_the_links(spark, tiny_slices, dice):
+    nodes = dice.sample(range(1000), 200)
+    edges = [*pairwise(nodes[:150]), *pairwise(nodes[150:198]), tuple(nodes[198:])]
+    links = frame(spark, [(*edge, dice.randrange(5)) for edge in edges], "a bigint, b bigint, place bigint")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 20):
+        labelled = components.chain_components(links, ["place"], edges_in_memory=20)
+    assert sorted(tuples(labelled)) == sorted(by_hand.components(edges).items())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, tiny_slices, dice, how):
     rows = frame(spark, [(dice.choice([1, 1, 2, None, n]), n) for n in range(300)], "key bigint, id bigint")

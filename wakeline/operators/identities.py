@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MICROS_PER_SECOND, buckets_between, micros_between, shifted, time_bucket
 from wakeline.functions.geo import Point, distance_m
 from wakeline.operators.audits import REPORT
 from wakeline.operators.tracks import FIX_COLUMNS
-from wakeline.plans.components import connected_components
+from wakeline.plans.components import chain_components
 from wakeline.plans.joins import salted_join
-from wakeline.plans.lineage import computed_once
+from wakeline.plans.lineage import computed_once, written_once
 from wakeline.plans.ordered import Ordered, following, latest, previous
 from wakeline.plans.proximity import nearest_within
 from wakeline.rules import CLEANING, KNOT_KMH
@@ -27,6 +27,8 @@ HORIZONS = (timedelta(seconds=40), timedelta(minutes=4), CLEANING.gap)
 
 _POSITION_ERROR_M = 30.0
 _WIDE_SEARCH_M = 10_000.0
+# Longer time buckets mean fewer copies of each end but more pairs to reject.
+_BUCKET_PER_HORIZON = 4
 # In choosing a continuation, a second of silence weighs as much as this distance.
 _METRES_PER_SILENT_SECOND = 2.0
 
@@ -39,21 +41,41 @@ def split_shared_identities(
     A track keeps to one id and has no silence beyond the last horizon. `track_id` is the `seq` of one of its
     fixes. `track_reports` counts its distinct reports; a false position ends up alone in its track.
     """
-    reports = computed_once(_fragments(fixes, max_speed_kmh, horizons))
-    tracks = connected_components(_links(reports, max_speed_kmh, horizons)).toDF("fragment", "track_id")
-    assigned = computed_once(
-        salted_join(reports, tracks, ["fragment"], "left").select(
-            "mmsi", "fix.ts", "fix.latitude", "fix.longitude", F.coalesce("track_id", "fragment").alias("track_id")
-        )
+    placed = computed_once(_fragments(fixes.select(*FIX_COLUMNS).dropna(subset=REPORT), max_speed_kmh, horizons))
+    tracks = chain_components(_links(placed, max_speed_kmh, horizons), ["mmsi", "ts"]).toDF("fragment", "track_id")
+    fragments = written_once(
+        placed.groupBy("fragment")
+        .agg(F.count_if("is_first_copy").alias("reports"))
+        .join(tracks, "fragment", "left")
+        .withColumn("track_id", F.coalesce("track_id", "fragment"))
     )
-    sizes = assigned.groupBy("track_id").agg(F.count("*").alias("track_reports"))
-    return salted_join(fixes.select(*FIX_COLUMNS), salted_join(assigned, sizes, ["track_id"]), REPORT).select(
+    sizes = fragments.groupBy("track_id").agg(F.zeroifnull(F.sum("reports")).alias("track_reports"))
+    labels = salted_join(fragments.drop("reports"), sizes, ["track_id"])
+    return salted_join(placed.select(*FIX_COLUMNS, "fragment"), labels, ["fragment"]).select(
         *FIX_COLUMNS, "track_id", "track_reports"
     )
 
 
+def _by_report(fixes: DataFrame) -> Ordered:
+    """Each id's fixes by time and `report`, the first `seq` among equal fixes. These are numbered in `copy`."""
+    ordered = Ordered.of(fixes.withColumn("report", F.col("seq")), ["mmsi"], ["ts", "report"])
+    if ordered.is_sliced:
+        # No cut may part a copy from its report, so the ids that are cut find their copies beforehand.
+        hot = fixes.where(ordered.is_hot)
+        reports = hot.groupBy(*REPORT).agg(F.min("seq").alias("report"), F.count("*").alias("copies"))
+        hot = written_once(salted_join(hot, reports.where("copies > 1").drop("copies"), REPORT, "left"))
+        rows = fixes.where(~ordered.is_hot).unionByName(hot, allowMissingColumns=True)
+        ordered = ordered.with_rows(rows.withColumn("report", F.coalesce("report", "seq")))
+    copies = Window.partitionBy(*ordered.slice_keys, "ts", "latitude", "longitude").orderBy("seq")
+    return (
+        ordered.transform(lambda rows: rows.repartition(*ordered.slice_keys))
+        .with_columns(report=F.min("seq").over(copies), copy=F.row_number().over(copies))
+        .then_by("copy")
+    )
+
+
 def _fragments(fixes: DataFrame, max_speed_kmh: float, horizons: Sequence[timedelta]) -> DataFrame:
-    """Each distinct report with its `fragment`. Only short hops are taken on trust; longer ones may be another ship."""
+    """Each fix with its `fragment`. Only short hops are taken on trust; longer ones may be another ship."""
 
     def continues(a: str, b: str) -> Column:
         seconds = _seconds(a, b)
@@ -61,20 +83,20 @@ def _fragments(fixes: DataFrame, max_speed_kmh: float, horizons: Sequence[timede
         is_close = (seconds <= horizons[-1].total_seconds()) & (distance_m(Point.of(a), Point.of(b)) <= reach)
         return F.coalesce(is_close, F.lit(False))
 
-    distinct = fixes.groupBy(*REPORT).agg(F.min("seq").alias("seq"))
     return (
-        Ordered.of(distinct, ["mmsi"], ["ts", "seq"], like=fixes)
-        .with_columns(fix=F.struct("ts", "seq", "latitude", "longitude"))
+        _by_report(fixes)
+        .with_columns(fix=_report(), is_first_copy=F.col("copy") == 1)
         .scan(before=previous("fix"), after=following("fix"))
-        .scan(fragment=latest(F.when(~continues("before", "fix"), F.col("seq"))))
-        .rows.select("mmsi", "fix", "fragment", (~continues("fix", "after")).alias("is_end"))
+        .with_columns(is_start=~continues("before", "fix"), is_end=~continues("fix", "after"))
+        .scan(fragment=latest(F.when(F.col("is_start"), F.col("report"))))
+        .rows.select(*FIX_COLUMNS, "report", "fragment", "is_first_copy", "is_start", "is_end")
     )
 
 
-def _links(reports: DataFrame, max_speed_kmh: float, horizons: Sequence[timedelta]) -> DataFrame:
-    """Pairs of an `earlier` fragment and the `later` one that continues it. Each end and start is used once."""
-    ends = reports.where("is_end").selectExpr("mmsi", "fragment AS earlier", "fix AS a")
-    starts = reports.where("fragment = fix.seq").selectExpr("mmsi", "fragment AS later", "fix AS b")
+def _links(placed: DataFrame, max_speed_kmh: float, horizons: Sequence[timedelta]) -> DataFrame:
+    """Pairs of an `earlier` fragment and the `later` one that continues it at `ts`. Each end and start is used once."""
+    ends = placed.where("is_end").select("mmsi", F.col("fragment").alias("earlier"), _report().alias("a"))
+    starts = placed.where("is_start").select("mmsi", F.col("fragment").alias("later"), _report().alias("b"))
     links = []
     for horizon in horizons:
         if links:
@@ -86,7 +108,7 @@ def _links(reports: DataFrame, max_speed_kmh: float, horizons: Sequence[timedelt
 
 def _continuations(ends: DataFrame, starts: DataFrame, max_speed_kmh: float, horizon: timedelta) -> DataFrame:
     """Each end asks for the nearest start that it can reach, and each start accepts the nearest end that asks."""
-    seconds, width = _seconds("a", "b"), 2 * horizon
+    seconds, width = _seconds("a", "b"), _BUCKET_PER_HORIZON * horizon
     is_reachable = distance_m(Point.of("a"), Point.of("b")) <= _reach_m(seconds, max_speed_kmh)
     silence_m = seconds * _METRES_PER_SILENT_SECOND
     radius_m = _reach_m(horizon.total_seconds(), max_speed_kmh)
@@ -102,8 +124,12 @@ def _continuations(ends: DataFrame, starts: DataFrame, max_speed_kmh: float, hor
         penalty_m=silence_m,
         widenings=1 if radius_m < _WIDE_SEARCH_M else 2,
     )
-    nearest = F.min(F.struct(F.col("distance_m") + silence_m, "earlier"))
-    return wishes.groupBy("later").agg(nearest["earlier"].alias("earlier"))
+    nearest = F.min(F.struct(F.col("distance_m") + silence_m, "earlier", "mmsi", "b.ts")).alias("wish")
+    return wishes.groupBy("later").agg(nearest).select("later", "wish.earlier", "wish.mmsi", "wish.ts")
+
+
+def _report() -> Column:
+    return F.struct("ts", F.col("report").alias("seq"), "latitude", "longitude")
 
 
 def _seconds(a: str, b: str) -> Column:

@@ -5,14 +5,14 @@ until every component is a star around its smallest node. The small-star step al
 connected within a task, so graphs with small components are done almost at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.plans.batches import at_least
+from wakeline.plans.batches import at_least, concatenated
 from wakeline.plans.joins import salted_join
 from wakeline.plans.lineage import written_once
 
@@ -38,22 +38,60 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
     return links.union(roots).withColumnRenamed("parent", "component")
 
 
+def chain_components(links: DataFrame, order: Sequence[str], edges_in_memory: int = _EDGES_IN_MEMORY) -> DataFrame:
+    """`connected_components` of chains, in which no node has over two links. The `order` columns sort the links.
+
+    Each task first merges the links of one range of that order into pieces, and only the joints between pieces
+    go on. If the order keeps a chain's links close, they are shuffled equally often however long it is.
+    """
+
+    def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in at_least(batches, edges_in_memory):
+            yield _like(batch, *_nodes_and_roots(batch))
+
+    a, b = links.drop(*order).columns
+    in_order = links.repartitionByRange(*order, a).sortWithinPartitions(*order).select(a, b).toDF("node", "piece")
+    homes = written_once(
+        in_order.mapInArrow(to_pieces, in_order.schema)
+        .groupBy("node")
+        .agg(F.min("piece").alias("piece"), F.max("piece").alias("other"))
+    )
+    joints = homes.where(F.col("piece") != F.col("other")).select("piece", "other")
+    merged = connected_components(joints, edges_in_memory).toDF("piece", "component")
+    return salted_join(homes.drop("other"), merged, ["piece"], "left").select(
+        "node", F.coalesce("component", "piece").alias("component")
+    )
+
+
 def _contract(links: DataFrame, edges_in_memory: int) -> DataFrame:
     """Bring each node's links together and replace them by links to the smallest node in sight."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in at_least(batches, edges_in_memory):
-            ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
-            nodes, index = np.unique(ends, return_inverse=True)
-            root = smallest_reachable(len(nodes), *index.reshape(2, -1))
-            is_leaf = root != np.arange(len(nodes))
-            columns = [pa.array(part, batch.schema.types[0]) for part in (nodes[is_leaf], nodes[root[is_leaf]])]
-            yield pa.record_batch(columns, schema=batch.schema)
+            # The parents of a node whose links straddle two batches must meet in one, or they might never merge.
+            if last is not None and last["node"].equals(batch["node"][:1]):
+                batch = concatenated([last, batch])
+            last = batch[-1:]
+            nodes, roots = _nodes_and_roots(batch)
+            is_leaf = roots != nodes
+            yield _like(batch, nodes[is_leaf], roots[is_leaf])
 
     by_node = links.distinct().hint("rebalance", "node").sortWithinPartitions("node")
     return written_once(by_node.mapInArrow(to_stars, links.schema))
 
 
+def _nodes_and_roots(links: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a batch of links, and the smallest node that these links connect each to."""
+    ends = pa.concat_arrays(links.columns).to_numpy(zero_copy_only=False)
+    nodes, index = np.unique(ends, return_inverse=True)
+    return nodes, nodes[smallest_reachable(len(nodes), *index.reshape(2, -1))]
+
+
+def _like(links: pa.RecordBatch, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, links.schema.types[0]) for column in columns], schema=links.schema)
+
+
 def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to `size` - 1, the smallest one that the links from `a` to `b` connect it to."""
     root = np.arange(size)

@@ -18,12 +18,15 @@ CELL = ("grid_row", "grid_column")
 _SAFETY = 1.000001
 # Larger cells mean fewer copies of each probe but more pairs to reject.
 _CELL_PER_RADIUS = 3
+_ROOMY_CELLS = (24, 8)
 _PARTNERS_IN_CROWDED_CELL = 25
 _RADIUS_GROWTH = 8
 # In a crowd, the first radius shrinks by this factor until few candidates per row are left, or it is very small.
 _CROWD_SHRINKAGE = 3
 _CANDIDATES_PER_ROW = 16
 _SMALLEST_RADIUS_M = 0.1
+# Crowding is judged on this many rows per square root of their number, which shows as many pairs at any size.
+_SAMPLES_PER_ROOT = 20
 
 
 @dataclass(frozen=True)
@@ -79,13 +82,15 @@ def pairs_within(
     *,
     keys: Sequence[str] = (),
     condition: Column | None = None,
+    cell_per_radius: int = _CELL_PER_RADIUS,
 ) -> DataFrame:
     """Join each probe to the sites at most `radius_m` away that share its `keys` and meet `condition`.
 
     Probes have a struct column `a` and sites a struct column `b`, each with a `latitude` and `longitude` on
-    the map. The result adds `distance_m`. Probes are copied into two or three cells; sites are not copied.
+    the map. The result adds `distance_m`. Probes are copied into two or three cells, or fewer if the cells are
+    made larger; sites are not copied.
     """
-    grid = Grid(radius_m * _CELL_PER_RADIUS)
+    grid = Grid(radius_m * cell_per_radius)
     a, b = Point.of("a"), Point.of("b")
     candidates = salted_join(
         grid.in_own_cell(sites, b),
@@ -119,33 +124,66 @@ def nearest_within(
     """The `count` nearest rows of `pairs_within` for each probe, numbered from 1 in `nearness`.
 
     The search starts the smaller the more crowded the sites are, and widens only for probes that are still short
-    of sites. So a probe in a crowded harbour is never compared with everything in it. `penalty_m` is added to a
-    pair's distance when ranking, and must not be negative.
+    of sites. So a probe in a crowded harbour is never compared with everything in it, and where nothing is crowded
+    one pass does. The `widenings` widest steps are long, and any others short. `penalty_m` is added to a pair's
+    distance when ranking, and must not be negative.
     """
     remoteness = F.col("distance_m") + penalty_m
     by_distance = Window.partitionBy(probe_id).orderBy(remoteness, tie_break)
     radii, answers = [radius_m / _RADIUS_GROWTH**narrowing for narrowing in range(widenings + 1)], []
-    while radii[-1] > _SMALLEST_RADIUS_M and candidates_per_row(probes, sites, radii[-1], keys) > _CANDIDATES_PER_ROW:
+    while radii[-1] > _SMALLEST_RADIUS_M:
         radii.append(radii[-1] / _CROWD_SHRINKAGE)
-    for radius in reversed(radii):
+    site_share = _sample_share(sites)
+    while radii:
+        radius, cell_per_radius = _widest_uncrowded(probes, sites, radii, keys, (_sample_share(probes), site_share))
+        radii = radii[: radii.index(radius)]
         found = (
-            pairs_within(probes, sites, radius, keys=keys, condition=condition)
+            pairs_within(probes, sites, radius, keys=keys, condition=condition, cell_per_radius=cell_per_radius)
             .withColumn("nearness", F.row_number().over(by_distance))
             .where(F.col("nearness") <= count)
         )
-        if radius < radius_m:
+        if radii:
             found = found.where(remoteness <= radius)
             found = found.withColumn("_found", F.count("*").over(Window.partitionBy(probe_id)))
             found = written_once(found.where(F.col("_found") == count).drop("_found"))
-            probes = probes.join(found.select(probe_id), probe_id, "left_anti")
+            probes = written_once(probes.join(found.select(probe_id), probe_id, "left_anti"))
         answers.append(found)
     return reduce(DataFrame.unionByName, answers)
 
 
-def candidates_per_row(probes: DataFrame, sites: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> float:
-    """How many pairs `pairs_within` would look at for each row that it shuffles. No pair is made to count them."""
-    grid = Grid(radius_m * _CELL_PER_RADIUS)
-    asking = grid.in_cells_within(probes, Point.of("a"), radius_m).select(*keys, *CELL, F.lit(1).alias("asks"))
-    rows = asking.union(grid.in_own_cell(sites, Point.of("b")).select(*keys, *CELL, F.lit(0)))
-    cells = rows.groupBy(*keys, *CELL).agg(F.sum("asks").cast("double").alias("probes"), F.count("*").alias("rows"))
-    return cells.agg(F.sum(F.col("probes") * (F.col("rows") - F.col("probes"))) / F.sum("rows")).first()[0] or 0.0
+def _sample_share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_ROOT / math.sqrt(max(1, rows.count())))
+
+
+def _widest_uncrowded(
+    probes: DataFrame, sites: DataFrame, radii: Sequence[float], keys: Sequence[str], shares: tuple[float, float]
+) -> tuple[float, int]:
+    """The first of `radii` that leaves few candidates per row, or else the last, and the size of its cells in radii."""
+
+    def is_uncrowded(radius: float, cell_per_radius: int) -> bool:
+        return candidates_per_row(probes, sites, radius, keys, cell_per_radius, shares) <= _CANDIDATES_PER_ROW
+
+    radius = next((radius for radius in radii[:-1] if is_uncrowded(radius, _CELL_PER_RADIUS)), radii[-1])
+    return radius, next((size for size in _ROOMY_CELLS if is_uncrowded(radius, size)), _CELL_PER_RADIUS)
+
+
+def candidates_per_row(
+    probes: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    keys: Sequence[str] = (),
+    cell_per_radius: int = _CELL_PER_RADIUS,
+    shares: tuple[float, float] = (1.0, 1.0),
+) -> float:
+    """How many pairs `pairs_within` would look at for each row that it shuffles. No pair is made to count them.
+
+    It is estimated from the given `shares` of probes and sites. That steers a search but never changes what it finds.
+    """
+    grid = Grid(radius_m * cell_per_radius)
+    probes, sites = probes.sample(fraction=shares[0], seed=0), sites.sample(fraction=shares[1], seed=1)
+    asking = grid.in_cells_within(probes, Point.of("a"), radius_m).select(*keys, *CELL, F.lit(True).alias("asks"))
+    rows = asking.union(grid.in_own_cell(sites, Point.of("b")).select(*keys, *CELL, F.lit(False)))
+    cells = rows.groupBy(*keys, *CELL).agg(
+        (F.count_if("asks") / shares[0]).alias("probes"), (F.count_if(~F.col("asks")) / shares[1]).alias("sites")
+    )
+    return cells.selectExpr("sum(probes * sites) / sum(probes + sites)").first()[0] or 0.0
