@@ -51,6 +51,8 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
     """
     # A slight disturbance of the demand keeps the method from cycling among equally good bases.
     basis, usage = _greedy_basis(sizes, demand + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes)), room)
+    # Starting Spark forks. OpenBLAS may then deadlock in an inversion, unless a product has restarted its threads.
+    np.matmul(np.ones((256, 256)), np.ones((256, 256)))
     inverse = np.linalg.inv(basis.T)
     prices, lower_bound = inverse.sum(axis=0), sizes @ demand / room
     for _ in range(_MAX_ROUNDS):
