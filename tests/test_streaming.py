@@ -21,6 +21,7 @@ from wakeline.jobs import live_feed, live_fixes
 from wakeline.plans.lineage import written_once
 from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.queries.sql import statement
+from wakeline.rules import ALERTING
 from wakeline.schemas import FEED_LINES, POSITION_FIXES, TOPIC_RECORDS
 from wakeline.sinks.console import stay_silent
 from wakeline.sinks.tables import AppendTable, UpsertTable
@@ -29,8 +30,8 @@ from wakeline.sources.folder import Folder
 from wakeline.sources.tables import read_table, stream_folder
 from wakeline.sources.topics import StoredTopic
 from wakeline.streaming import rolling
-from wakeline.streaming.arrivals import Arrivals
-from wakeline.streaming.event_time import with_newest_ts, with_partition_newest_ts
+from wakeline.streaming.arrivals import Arrivals, in_seq_order
+from wakeline.streaming.event_time import settled_fixes, with_newest_ts, with_partition_newest_ts
 from wakeline.streaming.replay import LOADS_SETTING, replay
 from wakeline.streaming.steps import CATCH_UP, FINISH, RunOptions, run_steps
 
@@ -84,6 +85,31 @@ def test_a_session_is_delivered_when_it_closes_and_a_straggler_can_fuse_two(spar
     assert inbox.run(spark, live_fixes.annotate_sessions, FINISH).count() == 5
 
 
+def test_later_steps_read_only_the_fixes_that_had_to_wait(spark, inbox):
+    stored, settled = [], []
+
+    def advance(step, batch):
+        fixes = settled_fixes(step, with_newest_ts(step, in_seq_order(step, batch, inbox.output)), ALERTING.gap)
+        stored.append(spark.read.parquet(*fixes.inputFiles()).count())
+        settled.append(sorted(ts for (ts,) in tuples(fixes, "ts")))
+
+    for start in (0, 1000):
+        inbox.deliver_fixes(*(("a", start + seconds, 1, 1) for seconds in range(0, 1000, 10)))
+    run_steps(stream_folder(spark, inbox.path, POSITION_FIXES, max_files=1), inbox.output, advance, FINISH)
+    assert settled == [[*map(at, range(low, high, 10))] for low, high in ((0, 880), (880, 1880), (1880, 2000))]
+    assert stored == [100, 12 + 100, 12]
+    assert not list(Path(inbox.output, "_state").glob("waiting_fixes-*"))
+
+
+def test_unusable_fixes_copies_and_a_batch_of_late_fixes_add_no_rows(spark, inbox):
+    inbox.deliver([(1, "feed", at(0), None, "a", 1.0, 1.0), (2, "feed", at(0), at(0), None, 1.0, 1.0)], POSITION_FIXES)
+    assert inbox.run(spark, live_fixes.annotate_sessions).isEmpty()
+    inbox.deliver(2 * [(3, "feed", at(500), at(500), "a", 1.0, 1.0)], POSITION_FIXES)
+    assert tuples(inbox.run(spark, live_fixes.annotate_sessions, FINISH), "seq") == [(3,)]
+    inbox.deliver_fixes(("late", 380, 1, 1))
+    assert tuples(inbox.run(spark, live_fixes.annotate_sessions, FINISH), "seq") == [(3,)]
+
+
 def test_an_endless_session_does_not_keep_closed_ones_in_memory(spark, inbox):
     for day in range(3):
         brief = [("brief", seconds, 2, 2) for seconds in range(80_000, 86_400, 100) if day == 0]

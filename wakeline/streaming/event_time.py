@@ -113,18 +113,20 @@ def on_time(fixes: DataFrame, lateness: timedelta) -> DataFrame:
 def settled_fixes(step: Step, fixes: DataFrame, lateness: timedelta) -> DataFrame:
     """The fixes that were on time and that the frontier has passed in this step.
 
-    Successive steps therefore deliver successive ranges of time. Fixes that have to wait are written once.
+    Successive steps therefore deliver successive ranges of time. Fixes that have to wait are written once, apart
+    from those that settle right away, which no later step reads.
     """
-    passed_before = step.values.get("settled_until_us", -END_OF_TIME)
+    passed_before, frontier = step.values.get("settled_until_us", -END_OF_TIME), frontier_us(step, lateness)
     step.values["settled_until_us"] = _complete_until(step, lateness)
     if not step.is_final:
         latest = max([_complete_until(step, timedelta(0)), *step.values.get(_CLOCKS, {}).values()])
+        until = F.when(F.col("ts") <= instant(frontier), frontier).otherwise(latest)
         # Sorted files let each later step skip the pages that are not due.
-        step.add("waiting_fixes", on_time(fixes, lateness).sortWithinPartitions("ts"), until=latest)
-    waiting, frontier = step.recall("waiting_fixes"), frontier_us(step, lateness)
+        step.add_parts("waiting_fixes", on_time(fixes, lateness), until, order="ts")
+    waiting = step.recall("waiting_fixes")
     step.forget("waiting_fixes", before=frontier + 1)
     if waiting is None:
-        return fixes.select(*FIX_COLUMNS)
+        return fixes.select(*FIX_COLUMNS).limit(0)
     return waiting.where((F.col("ts") > instant(passed_before)) & (F.col("ts") <= instant(frontier)))
 
 

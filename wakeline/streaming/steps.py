@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,6 +130,18 @@ class Step:
         table["parts"][part.name] = until
         self.alongside(lambda: rows.write.parquet(part.path), name)
 
+    def add_parts(self, name: str, rows: DataFrame, until: Column, order: str) -> None:
+        """Add one part for each of the few values of `until`, all in one write. Their files are sorted by `order`."""
+        written = self._memory.new_part(name)
+        # Labelling after the sort keeps the label out of the sort's memory.
+        labelled = rows.sortWithinPartitions(until, order).withColumn("until", until)
+        labelled.write.partitionBy("until").parquet(written.path)
+        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": {}})
+        for label in written.names("until="):
+            part = self._memory.new_part(name)
+            written.move(label, self._memory.folder, part.name)
+            table["parts"][part.name] = int(label.removeprefix("until="))
+
     def forget(self, name: str, before: int) -> None:
         """Drop the parts of a table that were added with an earlier `until`."""
         if table := self._tables.get(name):
