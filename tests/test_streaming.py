@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tests.building import at, fix_rows, setting, tuples, write_parquet
 from tests.comparing import assert_same_rows, expected, run_sql
 from wakeline.jobs import live_feed, live_fixes
-from wakeline.plans.lineage import written_once
+from wakeline.plans.lineage import computed_once, written_once
 from wakeline.plans.sizing import MIN_SLICE_ROWS_SETTING
 from wakeline.queries.sql import statement
 from wakeline.rules import ALERTING
@@ -60,6 +60,21 @@ def inbox(tmp_path):
     return Inbox(tmp_path)
 
 
+@pytest.fixture
+def stored_tracks(monkeypatch):
+    """For each step, the `plan` of the annotated fixes that it stores, their `columns` and their `times`."""
+    seen = []
+
+    def store(rows):
+        plan, stored = rows._jdf.queryExecution().executedPlan().toString(), computed_once(rows)
+        times = sorted(ts for (ts,) in tuples(stored, "ts"))
+        seen.append(SimpleNamespace(plan=plan, columns=rows.columns, times=times))
+        return stored
+
+    monkeypatch.setattr("wakeline.streaming.tracks.computed_once", store)
+    return seen
+
+
 @pytest.mark.parametrize("clock", [with_newest_ts, partial(with_partition_newest_ts, partitions=1, idle_batches=None)])
 @pytest.mark.parametrize("slice_rows", [199, 200])
 def test_a_batch_is_shuffled_for_its_event_times_only_if_it_exceeds_a_slice(spark, clock, slice_rows):
@@ -161,6 +176,22 @@ def test_an_ongoing_stop_is_reported_once_while_it_lasts(spark, inbox):
         assert tuples(found, "stop_start", "alert_ts") == [(at(60), at(660))] * alerts
 
 
+def test_encounters_store_only_what_contacts_need_and_sort_once(spark, inbox, stored_tracks):
+    sailing = [(mmsi, t, 1 + t / 20_000, east) for t in range(0, 600, 60) for mmsi, east in (("a", 1), ("b", 1.001))]
+    moored = [("moored", t, 1, 1) for t in range(1, 600, 60)]
+    inbox.deliver_fixes(*sorted(sailing + moored, key=lambda fix: fix[1]), (None, 600, 1, 1))
+    assert inbox.run(spark, live_fixes.warn_close_encounters).isEmpty()
+    # The moored vessel leaves. Its first leg starts at a pause, which is kept because the track goes on from it.
+    inbox.deliver_fixes(("moored", 601, 1.003, 1), ("c", 590, 0.999, 1), ("c", 620, 1.001, 1), ("c", 620, 1.001, 1))
+    warnings = inbox.run(spark, live_fixes.warn_close_encounters, FINISH)
+    assert sorted(tuples(warnings, "mmsi_a", "mmsi_b", "window_start", "contacts")) == [
+        ("a", "b", at(0), 9),
+        ("c", "moored", at(600), 1),
+    ]
+    assert [ts for ts in stored_tracks[0].times if ts.second] == [at(1), at(421)]
+    assert all(step.plan.count("Sort [") == 1 and "bearing_deg" not in step.columns for step in stored_tracks)
+
+
 def test_a_vessel_that_never_returns_raises_a_silence_alert(spark, inbox):
     inbox.deliver_fixes(("gone", 0, 1, 1), ("here", 2 * 8100, 2, 2))
     assert tuples(inbox.run(spark, live_fixes.alert_silences), "mmsi", "silent_at") == [("gone", at(8100))]

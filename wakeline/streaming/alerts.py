@@ -9,7 +9,7 @@ from wakeline.functions.clock import bucket_start, micros, shifted, time_bucket
 from wakeline.operators import encounters, fleet_stops, patterns, voyages
 from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, drop_noise, stored_fixes
 from wakeline.plans.lineage import computed_once
-from wakeline.plans.ordered import SLICE
+from wakeline.plans.ordered import SLICE, Ordered
 from wakeline.rules import ALERTING, CLEANING, MIN_STOP_DURATION, STOP_PATTERN_WITHIN, TrackRules
 from wakeline.streaming.event_time import frontier_us, instant
 from wakeline.streaming.steps import Step
@@ -108,7 +108,8 @@ def ongoing_stops(step: Step, fixes: DataFrame, duration: timedelta = MIN_STOP_D
 
 def close_encounters(step: Step, fixes: DataFrame, window: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Contacts per vessel pair in each time window that is now complete. Remembers the later moving fixes."""
-    tracks = continue_tracks(step, fixes, CLEANING, WARNING_LATENESS)
+    needed = ("speed_kmh", "is_noisy", "is_new")
+    tracks = continue_tracks(step, fixes, CLEANING, WARNING_LATENESS, columns=needed, thin=_without_noise_and_pauses)
     moving = step.with_recalled("moving_fixes", encounters.moving_fixes(stored_fixes(tracks).rows.where("is_new")))
     all_partners_known = frontier_us(step, WARNING_LATENESS) - micros(encounters.CONTACT_WITHIN)
     in_complete_window = F.col("ts") < instant(all_partners_known // micros(window) * micros(window))
@@ -119,3 +120,7 @@ def close_encounters(step: Step, fixes: DataFrame, window: timedelta = timedelta
         .groupBy(*encounters.PAIR, bucket_start(time_bucket("ts", window), window).alias("window_start"))
         .agg(F.count("*").alias("contacts"), F.min("distance_m").alias("min_distance_m"))
     )
+
+
+def _without_noise_and_pauses(tracks: Ordered) -> Ordered:
+    return tracks.where(F.col("is_held") | ~(F.col("is_noisy") | F.col("is_pause")))

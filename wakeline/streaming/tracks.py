@@ -1,5 +1,6 @@
 """Sessions and annotation on a stream. An open session is remembered as one row, however long it gets."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import micros, shifted
 from wakeline.operators.sessions import fix_spans, merge_spans
 from wakeline.operators.tracks import (
+    ANNOTATION_COLUMNS,
     FIX_COLUMNS,
     HISTORY,
     HISTORY_COLUMNS,
@@ -24,26 +26,39 @@ from wakeline.streaming.event_time import END_OF_TIME, frontier_us, instant, new
 from wakeline.streaming.steps import Step
 
 _LONG_SESSION = timedelta(hours=12)
-
-
-def continue_tracks(step: Step, fixes: DataFrame, rules: TrackRules, lateness: timedelta) -> Ordered:
+_ALL_ANNOTATIONS = (*ANNOTATION_COLUMNS, "is_noisy", "session_end", "closes_session", "is_new", "is_open")
+
+
+def continue_tracks(
+    step: Step,
+    fixes: DataFrame,
+    rules: TrackRules,
+    lateness: timedelta,
+    *,
+    columns: Sequence[str] = _ALL_ANNOTATIONS,
+    thin: Callable[[Ordered], Ordered] = lambda tracks: tracks,
+) -> Ordered:
     """Annotate the fixes that settle in this step, together with the last fix of each session that was open.
 
     `is_new` marks the former. `is_open` says that the fix's session may still grow. Then its `session_end` is
     provisional, and so is `is_gap_start` of its last fix, which `is_held` and comes again in the next step.
+
+    The result is stored, and read once for every use. To keep it small, name the `columns` that are needed besides
+    the fix and `is_held`, and let `thin` drop the annotated rows that are of no use. It must keep the held ones.
     """
     rows = step.with_recalled("track_ends", settled_fixes(step, fixes, lateness))
     is_new = F.col(HISTORY).isNull() if HISTORY in rows.columns else F.lit(True)
-    is_open = F.col("session_end") > instant(frontier_us(step, lateness))
-    is_held = is_open & F.col("closes_session")
+    frontier = instant(frontier_us(step, lateness))
+    is_open = F.col("session_end") > frontier
+    # Told without `session_end`, which costs a second, backward sort of all rows.
+    is_held = F.col("closes_session") & (shifted("ts", rules.gap) > frontier)
 
-    def with_status(annotated: DataFrame) -> DataFrame:
-        status = {"is_new": is_new, "is_open": is_open, "is_held": is_held}
-        history = F.when(is_held, F.struct(*HISTORY_COLUMNS)).alias(HISTORY)
-        kept = (*TRACK_COLUMNS, "is_noisy", "session_end", "closes_session", SLICE, *status)
-        return computed_once(annotated.withColumns(status).select(*kept, history))
+    def stored(annotated: DataFrame) -> DataFrame:
+        history = F.when(F.col("is_held"), F.struct(*HISTORY_COLUMNS)).alias(HISTORY)
+        return computed_once(annotated.select(*FIX_COLUMNS, *columns, SLICE, "is_held", history))
 
-    tracks = annotate(by_vessel(rows), rules).transform(with_status)
+    tracks = annotate(by_vessel(rows), rules).with_columns(is_new=is_new, is_open=is_open, is_held=is_held)
+    tracks = thin(tracks).transform(stored)
     step.carry_over("track_ends", tracks.rows.where("is_held").select(*FIX_COLUMNS, HISTORY))
     return tracks
 
