@@ -1,5 +1,6 @@
 """What streaming jobs promise beyond their final rows: timely output, bounded memory, and surviving failures."""
 
+import random
 import re
 import threading
 import time
@@ -169,6 +170,40 @@ def test_a_batch_that_is_retried_after_its_upsert_counts_once(spark, inbox, monk
     assert tuples(inbox.run(spark, live_fixes.keep_latest_positions), "ts", "latitude", "fixes") == [(at(50), 1, 2)]
 
 
+def test_patterns_are_sought_only_at_the_ends_of_runs_and_where_sessions_open(spark, inbox, stored_tracks):
+    moors = [("a", t, 1 + min(t, 300) / 20_000, 1) for t in range(0, 1000, 10)]
+    inbox.deliver_fixes(*moors, (None, 1000, 1, 1))
+    matches = inbox.run(spark, live_fixes.detect_patterns, FINISH)
+    assert sorted(tuples(matches, "pattern", "first_ts", "last_ts")) == [
+        ("pause_onset", at(300), at(310)),
+        ("signal_resumption", at(0), at(0)),
+    ]
+    assert stored_tracks[0].times == [*map(at, (0, 10, 300, 310, 860, 870))]
+    assert stored_tracks[0].plan.count("Sort [") == 1
+
+
+def test_patterns_match_across_noise_slices_and_batches(spark, inbox, tiny_slices, tmp_path):
+    dice, fixes = random.Random(1), []
+    for mmsi, count in (("hot", 400), ("b", 40), ("c", 40), (None, 5)):
+        seconds, latitude, is_moving = 0, 1.0, False
+        for _ in range(count):
+            seconds += dice.choice([0, 3, 5, 5, 9, 15, 40, 130]) * (1 if mmsi == "hot" else 2)
+            is_moving ^= dice.random() < 0.2
+            latitude += is_moving * 0.0001
+            fixes.append((mmsi, seconds, latitude + (dice.random() < 0.1), 1))
+    # Of these brief visits, those of three fixes are stops. The first batch settles them only in part.
+    fixes += [(f"visitor {count}", 870 + 4 * turn, 2, 2) for count in range(1, 7) for turn in range(count)]
+    fixes += [("visitor 3", 1500 + 4 * turn, 2, 2) for turn in range(3)] + [("d", 999, 3, 3)]
+    fixes.sort(key=lambda fix: fix[1])
+    for start, end in ((0, 1000), (1000, 5000), (5000, 50_000)):
+        inbox.deliver_fixes(*(fix for fix in fixes if start <= fix[1] < end))
+    write_parquet(tmp_path / "position_fixes.parquet", fix_rows(fixes), POSITION_FIXES)
+    wanted = expected(str(tmp_path), "stream_patterns")
+    assert set(wanted["pattern"].to_pylist()) == {"signal_resumption", "pause_onset", "vessel_stop"}
+    options = RunOptions(None, end_of_input=True, batch_limit=1)
+    assert_same_rows(inbox.run(spark, live_fixes.detect_patterns, options), wanted)
+
+
 def test_an_ongoing_stop_is_reported_once_while_it_lasts(spark, inbox):
     for minutes, alerts in ((range(0, 9), 0), (range(9, 15), 1), (range(15, 30), 1)):
         inbox.deliver_fixes(*(("a", 60 * minute, 1, 1) for minute in minutes))

stream_patterns: search only the fixes that can be part of a match

Symptom: All annotated fixes were stored, then read and shuffled again for each pattern, with a further pass per pattern step for hot vessel ids.
Evidence: On 2.88 million fixes, the two searches of each batch sorted 2.2 million rows to find 150,000 matches, and the run took 96 stages and 49 sorts.
Fix: Within the annotation's own sort, noise and the middle of each run of pauses or of sailing are dropped; the first seconds of a session stay whole. Hot ids are then judged on the fixes that are left. The matches are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1233 -> 1036 s, shuffle 3.80 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 7.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 4817 -> 3544 s, shuffle 22.82 -> 15.32 GB, spill 0.00 -> 0.00 GB, read 57.85 -> 49.49 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1461 -> 1145 s, shuffle 3.81 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 7.64 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import bucket_start, micros, shifted, time_bucket
+from wakeline.functions.clock import bucket_start, micros, micros_between, shifted, time_bucket
 from wakeline.operators import encounters, fleet_stops, patterns, voyages
-from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, drop_noise, stored_fixes
+from wakeline.operators.tracks import FIX_COLUMNS, SESSION_KEYS, by_vessel, drop_noise, stored_fixes
 from wakeline.plans.lineage import computed_once
 from wakeline.plans.ordered import SLICE, Ordered
 from wakeline.rules import ALERTING, CLEANING, MIN_STOP_DURATION, STOP_PATTERN_WITHIN, TrackRules
@@ -52,11 +52,13 @@ def long_term_stops(
 
 def vessel_patterns(step: Step, fixes: DataFrame, rules: TrackRules = ALERTING) -> DataFrame:
     """Signal resumptions, pause onsets and one-vessel stops. Remembers two clean fixes per open session."""
-    tracks = continue_tracks(step, fixes, rules, rules.gap)
-    columns = (*FIX_COLUMNS, "session_start", "is_gap_end", "is_gap_start", "is_pause")
+    needed = ("session_start", "is_gap_end", "is_gap_start", "is_pause")
+    tracks = continue_tracks(step, fixes, rules, rules.gap, columns=(*needed, "is_noisy"), thin=_without_steady_runs)
+    new_clean = drop_noise(tracks).rows.where(~F.col("is_held")).select(*FIX_COLUMNS, *needed)
     recalled = step.recall("recent_fixes")
-    clean = step.with_recalled("recent_fixes", drop_noise(tracks).rows.where(~F.col("is_held")).select(*columns))
-    matches = patterns.standard_patterns(tracks.with_rows(clean))
+    clean = step.with_recalled("recent_fixes", new_clean)
+    # An id that was hot may have few fixes left, and every cut costs a pass for each step of each pattern.
+    matches = patterns.standard_patterns(by_vessel(clean) if tracks.is_sliced else tracks.with_rows(clean))
 
     newest_first = Window.partitionBy(*SESSION_KEYS).orderBy(F.desc("ts"), F.desc("seq"))
     recent = clean.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2).drop("age")
@@ -122,5 +124,22 @@ def close_encounters(step: Step, fixes: DataFrame, window: timedelta = timedelta
     )
 
 
+def _without_steady_runs(tracks: Ordered) -> Ordered:
+    """Drop noise, and the fixes in the middle of a run of pauses or of sailing. The standard patterns match as before.
+
+    An onset joins the ends of two runs, and the other patterns lie in a session's first seconds, which are kept whole.
+    A run also ends with its slice and before a held fix, so nothing need be known of other slices or steps.
+    """
+    in_order = Window.partitionBy(*tracks.slice_keys).orderBy(*tracks.order)
+    state = F.when(~F.col("is_held"), F.col("is_pause"))
+    is_mid_run = (F.lag(state).over(in_order) == state) & (F.lead(state).over(in_order) == state)
+    is_opening = micros_between("session_start", "ts") < micros(STOP_PATTERN_WITHIN)
+    return (
+        tracks.where(F.col("is_held") | ~F.col("is_noisy"))
+        .with_columns(is_mid_run=F.coalesce(is_mid_run, F.lit(False)))
+        .where(is_opening | ~F.col("is_mid_run"))
+    )
+
+
 def _without_noise_and_pauses(tracks: Ordered) -> Ordered:
     return tracks.where(F.col("is_held") | ~(F.col("is_noisy") | F.col("is_pause")))
